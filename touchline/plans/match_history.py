@@ -80,7 +80,7 @@ class MatchHistory:
         saved = current_matches(match_logs, *_STORED_VALUES).drop(*SAVE_ORDER)
         self.table.replace(saved.withColumns(_without_nan(*_STORED_TEXT)))
 
-    def upsert(self, worklist: DataFrame, fetches: DataFrame) -> DataFrame:
+    def update(self, worklist: DataFrame, fetches: DataFrame) -> DataFrame:
         """Merge in the listed teams' current matches; fresh values win, nulls too.
 
         Returns the `action` for every fresh key: 'inserted', 'updated' or 'unchanged'. Only the
@@ -127,7 +127,7 @@ def match_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the current pages into the saved history and say what happened to each row."""
     history = MatchHistory(spark, scratch_folder(spark, "history"))
     history.seed(read_table(spark, data_dir, "match_logs"))
-    actions = history.upsert(*run_inputs(spark, data_dir))
+    actions = history.update(*run_inputs(spark, data_dir))
     return history.table.read().join(actions, list(MATCH_KEY), "left").fillna("kept", ["action"])
 
 

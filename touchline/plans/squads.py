@@ -28,7 +28,7 @@ class SquadTable:
         saved = current_players(player_seasons, *_FIGURES)
         self.table.replace(saved.selectExpr(*PLAYER_KEY, *_FIGURES, "'saved' AS origin"))
 
-    def refresh(self, worklist: DataFrame, fetches: DataFrame) -> None:
+    def update(self, worklist: DataFrame, fetches: DataFrame) -> None:
         """Replace every squad whose current page lists a player, so that departed players vanish.
 
         A team whose page failed keeps its saved squad.
@@ -65,7 +65,7 @@ def player_season_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace saved squads by those on the current pages, leaving all others alone."""
     squads = SquadTable(spark, scratch_folder(spark, "squads"))
     squads.seed(read_table(spark, data_dir, "player_seasons"))
-    squads.refresh(*run_inputs(spark, data_dir))
+    squads.update(*run_inputs(spark, data_dir))
     return squads.table.read()
 
 

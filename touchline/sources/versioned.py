@@ -66,12 +66,16 @@ class VersionedTable:
         """Make `rows` the whole table. They may be derived from `read()`."""
         self._write(rows, "full", self._live_versions())
 
-    def merge(self, rows: DataFrame) -> None:
-        """Replace all stored rows of every key that occurs in `rows`. Keys must not be null."""
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Replace all stored rows of every key that occurs in `rows`, and return `rows` as saved.
+
+        Keys must not be null.
+        """
         versions = self._live_versions()
-        self._write(rows, "changes" if versions else "full", versions)
+        written = self._write(rows, "changes" if versions else "full", versions)
         if len(versions) >= self.max_changes:
             self.replace(self.read())
+        return self._scan([written])
 
     def _live_versions(self) -> list[str]:
         names = finished_parts(self.spark, self.path)
@@ -85,7 +89,8 @@ class VersionedTable:
             reader = reader.schema(*schemas)
         return reader.parquet(*(f"{self.path}/{version}" for version in versions))
 
-    def _write(self, rows: DataFrame, kind: str, versions: Sequence[str]) -> None:
+    def _write(self, rows: DataFrame, kind: str, versions: Sequence[str]) -> str:
         number = int(versions[-1].split("-")[0]) + 1 if versions else 0
         version = write_part(rows, self.path, f"{number:010d}-{kind}")
         self._written_schemas[version] = rows.schema
+        return version
