@@ -99,11 +99,11 @@ def export_stacked(raw: DataFrame, output: str) -> DataFrame:
         layout = F.when(is_dataset, F.lit(names)).otherwise(layout)
     # Collecting the columns has bounded the number of datasets.
     starts = F.broadcast(rows.groupBy("dataset").agg(F.min("position").alias("start")))
-    stacked = rows.join(starts, "dataset").select(
-        "dataset",
-        F.expr("position - start AS row_index"),
-        layout.alias("names"),
-        cells_under(layout).alias("cells"),
+    stacked = (
+        rows.join(starts, "dataset")
+        .select("dataset", F.expr("position - start AS row_index"), "names", "cells")
+        .withColumn("cells", cells_under(layout))
+        .withColumn("names", layout)
     )
     return long_cells(stacked).withColumnRenamed("col_pos", "col_order")
 
