@@ -3,16 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import lookup
 from touchline.plans.current import played_matches
 from touchline.scratch import materialize, scratch_folder
 from touchline.sources.tables import read_table
 
+START_RATING = 1500
+K_FACTOR = 20
 _RATINGS = "team string, month_start date, n_matches bigint, rating double"
 
 
-def monthly_ratings(match_logs: DataFrame, start: float = 1500, k_factor: float = 20) -> DataFrame:
+def monthly_ratings(match_logs: DataFrame) -> DataFrame:
+    """Give each club's rating after every calendar month in which it played.
+
+    Clubs go by exact name. A match moves only the rating of the team that lists it, and all of a
+    month's matches are judged by the ratings at its start. Cups tie all leagues together, so the
+    months follow one another, each as a distributed step that reads only its own matches and
+    saves its ratings to the shared folder.
+    """
     spark = match_logs.sparkSession
+    pairings = _pairings_by_month(match_logs)
+    months = sorted(row.month_start for row in pairings.select("month_start").distinct().collect())
+    folder, reader = scratch_folder(spark, "ratings"), spark.read.schema(_RATINGS)
+    saved = []
+    for month in months:
+        ratings = reader.parquet(*saved[-1:])
+        saved.append(f"{folder}/{month}")
+        _play_month(ratings, pairings.where(F.col("month_start") == month)).write.parquet(saved[-1])
+    return reader.parquet(*saved).where("n_matches > 0")
+
+
+def _pairings_by_month(match_logs: DataFrame) -> DataFrame:
+    """Total each team's matches and `score` per opponent and month, stored month by month."""
     pairings = (
         played_matches(match_logs, "team", "opponent")
         .dropna(subset=["team", "opponent"])
@@ -22,24 +43,25 @@ def monthly_ratings(match_logs: DataFrame, start: float = 1500, k_factor: float
             F.expr("sum(decode(match_result, 'W', 1D, 'D', 0.5D, 0D)) AS score"),
         )
     )
-    pairings = materialize(pairings.hint("rebalance", "month_start"), "pairings", ["month_start"])
-    months = sorted(row[0] for row in pairings.select("month_start").distinct().collect())
-    history = scratch_folder(spark, "ratings")
-    ratings = spark.read.schema(_RATINGS).parquet()
-    gap = f"coalesce(opponent_rating, {start}) - coalesce(rating, {start})"
-    change = f"{k_factor} * (score - n_matches / (1 + power(10, ({gap}) / 400)))"
-    for month in months:
-        games = lookup(pairings.where(F.col("month_start") == month), ratings.select("team", "rating"), ["team"])
-        games = lookup(games, ratings.selectExpr("team AS opponent", "rating AS opponent_rating"), ["opponent"])
-        changes = games.selectExpr("team", "month_start", "n_matches", f"{change} AS change")
-        updated = changes.unionByName(ratings.select("team", "rating"), allowMissingColumns=True).groupBy("team").agg(
+    return materialize(pairings.hint("rebalance", "month_start"), "pairings", ["month_start"])
+
+
+def _play_month(ratings: DataFrame, pairings: DataFrame) -> DataFrame:
+    """Give the ratings of all clubs so far after one month's pairings."""
+    lead = f"coalesce(own, {START_RATING}) - coalesce(other, {START_RATING})"
+    change = f"{K_FACTOR} * (score - n_matches / (1 + power(10, -({lead}) / 400)))"
+    return (
+        pairings.join(ratings.selectExpr("team", "rating AS own"), "team", "left")
+        .join(ratings.selectExpr("team AS opponent", "rating AS other"), "opponent", "left")
+        .selectExpr("team", "month_start", "n_matches", f"{change} AS change")
+        .unionByName(ratings.select("team", "rating"), allowMissingColumns=True)
+        .groupBy("team")
+        .agg(
             F.expr("max(month_start) AS month_start"),
             F.expr("sum(n_matches) AS n_matches"),
-            F.expr(f"coalesce(max(rating), {start}) + coalesce(sum(change), 0) AS rating"),
+            F.expr(f"coalesce(max(rating), {START_RATING}) + coalesce(sum(change), 0) AS rating"),
         )
-        updated.write.parquet(f"{history}/{month}")
-        ratings = spark.read.schema(_RATINGS).parquet(f"{history}/{month}")
-    return spark.read.schema(_RATINGS).parquet(*(f"{history}/{month}" for month in months)).where("n_matches > 0")
+    )
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,12 +29,19 @@ class Field(NamedTuple):
 def once(value: Column) -> Column:
     """Mark a costly new column as computed exactly once per row.
 
-    Catalyst copies a plain projection into every later filter on it. It never does that to the
-    output of a generator, so the value is exploded out of a one-element array.
+    Catalyst copies a plain projection into every later filter on it, and even into a lambda, where
+    it is then computed per element. It never does that to the output of a generator, so the value
+    is exploded out of a one-element array.
     """
     return F.explode(F.array(value))
 
 
+def _explode(df: DataFrame, array: str, position: str, element: str) -> DataFrame:
+    """Like `posexplode`, whose implied not-empty filter would compute the array twice more."""
+    exploded = df.select("*", F.posexplode_outer(array).alias(position, element))
+    return exploded.where(f"{position} IS NOT NULL").drop(array)
+
+
 def count_filled_rows(rows: Column | str) -> Column:
     """Count the rows of a grid that `clean_rows` keeps, without exploding it."""
     return F.array_size(F.filter(rows, lambda cells: F.exists(cells, has_value))).cast("bigint")
@@ -42,7 +49,7 @@ def count_filled_rows(rows: Column | str) -> Column:
 
 def grid_rows(grids: DataFrame) -> DataFrame:
     """Explode grids into grid rows, numbered from 0 in `row_pos`."""
-    return grids.select("*", F.posexplode("rows").alias("row_pos", "cells")).drop("rows")
+    return _explode(grids, "rows", "row_pos", "cells")
 
 
 def clean_rows(
@@ -53,7 +60,7 @@ def clean_rows(
     Dropped rows leave gaps in `row_pos`. Footers and repeated headers stay.
     """
     cells = F.transform("cells", lambda cell: F.when(has_value(cell), tidy(cell)))
-    return grid_rows(grids).where(F.exists("cells", has_value)).withColumn("cells", cells)
+    return grid_rows(grids).where(F.exists("cells", has_value)).withColumn("cells", once(cells))
 
 
 def section() -> Column:
@@ -63,11 +70,8 @@ def section() -> Column:
 
 def long_cells(rows: DataFrame) -> DataFrame:
     """Give one row per grid row and name: `col_pos`, `column_name` and `cell`."""
-    return (
-        rows.select("*", F.posexplode("names").alias("col_pos", "column_name"))
-        .withColumn("cell", F.get("cells", "col_pos"))
-        .drop("names", "cells")
-    )
+    cells = _explode(rows, "names", "col_pos", "column_name")
+    return cells.withColumn("cell", F.get("cells", "col_pos")).drop("cells")
 
 
 def cells_under(headers: Column) -> Column:
@@ -107,7 +111,7 @@ def tag_rows(rows: DataFrame, tags: Sequence[str]) -> DataFrame:
         return value
 
     names = tagged_names(tags)
-    return rows.withColumns({"names": names, "cells": F.transform(names, cell)})
+    return rows.withColumn("cells", once(F.transform(names, cell))).withColumn("names", once(names))
 
 
 def first_seen_names(grids: DataFrame, order: str, *keys: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.joins import lookup
 from touchline.operators.newest import newest
+from touchline.operators.partitions import spread
 from touchline.scratch import scratch_folder
 from touchline.sources.tables import read_table
 from touchline.sources.versioned import VersionedTable
@@ -14,7 +15,7 @@ FETCH_ORDER = ("fetched_at", "page_id")
 
 def latest_pages(fetches: DataFrame) -> DataFrame:
     """Keep each url's latest fetch that has html. An empty or blocking page counts as html."""
-    return newest(fetches.where("html IS NOT NULL"), ["url"], FETCH_ORDER)
+    return spread(newest(fetches.where("html IS NOT NULL"), ["url"], FETCH_ORDER), "url")
 
 
 class PageStore:

@@ -21,6 +21,7 @@ from touchline.operators.grids import (
 from touchline.operators.joins import lookup
 from touchline.operators.locate import PAGE_MISSING, TableSpec, failure_detail, locate
 from touchline.operators.numbering import number_rows
+from touchline.operators.partitions import spread
 from touchline.operators.preview import preview_text
 from touchline.plans.datasets import MATCHES, PLAYERS, TEAM_TAGS, match_rows, player_rows
 from touchline.plans.page_store import FETCH_ORDER, latest_pages
@@ -111,7 +112,7 @@ class TeamRun:
 
     def typed(self, spec: TableSpec) -> DataFrame:
         """Stack one dataset with every column that any page has, typed from all of its values."""
-        rows = tag_rows(clean_rows(self.grids(spec)), TEAM_TAGS)
+        rows = tag_rows(clean_rows(spread(self.grids(spec), "team_seq")), TEAM_TAGS)
         return infer_types(rows, "team_seq", keep=ROW_ORDER)
 
     def publish(self, output: str) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.errors import InputError
+from touchline.operators.partitions import spread
 
 SCHEMAS = {
     "league_pages": """page_id bigint, url string, comp_id string, season string,
@@ -36,16 +37,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of pages, files or grids that is about to be taken apart row by row.
-
-    Such rows compress so well that minutes of work can lie in a single file split. A scan with
-    fewer splits than cores is spread over all cores; a larger one is not shuffled.
-    """
+    """Read a table of pages, files or grids, all of whose rows are about to be taken apart."""
     table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() >= cores:
-        return table
-    return table.repartition(cores, table.columns[0])
+    return spread(table, table.columns[0])
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
