@@ -137,11 +137,16 @@ def column_order(grids: DataFrame, order: str) -> list[str]:
     return [row.column_name for row in collect_columns(first_seen_names(grids, order))]
 
 
-def widen(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Stack grid rows by name: the columns `keep`, then one text column for each of `names`."""
-    aligned = cells_under(F.lit(list(names)).cast("array<string>")).alias("_aligned")
-    cells = [f"_aligned[{position}]" for position in range(len(names))]
-    return rows.select(*keep, aligned).selectExpr(*keep, *cells).toDF(*keep, *names)
+def widen(
+    rows: DataFrame, names: Sequence[str], keep: Sequence[str] = (), tags: Sequence[str] = ()
+) -> DataFrame:
+    """Stack grid rows by name: the columns `keep`, then one text column for each of `names`.
+
+    A name that is among `tags` takes the DataFrame column of that name instead of a cell.
+    """
+    aligned = cells_under(F.lit(list(names)).cast("array<string>"))
+    cells = [name if name in tags else f"_aligned[{i}]" for i, name in enumerate(names)]
+    return rows.withColumn("_aligned", aligned).selectExpr(*keep, *cells).toDF(*keep, *names)
 
 
 def with_distinct_names(df: DataFrame) -> DataFrame:

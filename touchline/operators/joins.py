@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Keep pages or parsed tables out of a broadcast in the next join.
+
+    Spark would judge them by their size on disk, which is a twentieth of that in memory or less.
+    """
+    return df.hint("merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that has few rows per key, so that hot keys get split.
 

@@ -6,8 +6,10 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.partitions import spread
+
 MAX_EDITS = 2
-_PIECES = 5
+_PIECES = 4
 
 
 def near_matches(asked: DataFrame, known: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -15,39 +17,37 @@ def near_matches(asked: DataFrame, known: DataFrame, scope: Sequence[str] = ())
 
     Adds their `distance`. A pair can appear several times; aggregate the result.
 
-    A known name is cut into five pieces. Two edits spoil at most two of them, so the name without
+    A known name is cut into four pieces. Two edits spoil at most two of them, so the name without
     some two pieces also occurs, slightly shifted, in any near spelling. The join is on those
-    remainders. They hold three fifths of a name, so only names that are already alike meet, even
-    in a scope with millions of names; the edit distance of the whole names then decides.
+    remainders. They hold half of a name, so only names that are already alike meet, even in a
+    scope with millions of names; the edit distance of the whole names then decides.
     """
-    shifts = range(-MAX_EDITS, MAX_EDITS + 1)
-    growths = [(a, b) for a, b in product(shifts, shifts) if abs(a) + abs(b) <= MAX_EDITS]
-    probes = _with_remainders(asked, "name", growths)
-    index = _with_remainders(known, "known_name", [(0, 0)])
+    probes = _with_remainders(spread(asked, "name"), "name", MAX_EDITS)
+    index = _with_remainders(spread(known, "known_name"), "known_name", 0)
+    # Size estimates ignore the explode, so without the hint Spark might broadcast a large side.
     return (
-        probes.join(index, [*scope, "_remainder"])
+        probes.join(index.hint("merge"), ["_remainder", *scope])
         .withColumn("distance", F.levenshtein("name", "known_name", MAX_EDITS))
         .where("distance >= 0")
         .drop("_remainder")
     )
 
 
-def _with_remainders(df: DataFrame, text: str, growths: Sequence[tuple[int, int]]) -> DataFrame:
-    """Hash `text` without pieces i and j, supposing that edits made them a and b longer."""
+def _with_remainders(df: DataFrame, text: str, edits: int) -> DataFrame:
+    """Hash `text` without pieces i and j, supposing that `edits` made them a and b longer."""
+    growths = range(-edits, edits + 1)
     cuts = ", ".join(
         f"named_struct('i', {i}, 'j', {j}, 'a', {a}, 'b', {b})"
-        for i, j in combinations(range(_PIECES), 2)
-        for a, b in growths
+        for (i, j), a, b in product(combinations(range(_PIECES), 2), growths, growths)
+        if abs(a) + abs(b) <= edits and (j > i + 1 or b == 0)
     )
-
-    def start(piece: str) -> str:
-        return f"int(({piece}) * _length DIV {_PIECES})"
-
-    remainder = f"""xxhash64(
-        _length, _cut.i, _cut.j,
-        left({text}, {start("_cut.i")}),
-        substr({text}, {start("_cut.i + 1")} + _cut.a + 1, {start("_cut.j")} - {start("_cut.i + 1")}),
-        substr({text}, {start("_cut.j + 1")} + _cut.a + _cut.b + 1))"""
+    i_start, i_end, j_start, j_end = (
+        f"int((_cut.{piece}) * _length DIV {_PIECES})" for piece in ("i", "i + 1", "j", "j + 1")
+    )
+    remainder = f"""xxhash64(_length, _cut.i, _cut.j,
+        left({text}, {i_start}),
+        substr({text}, {i_end} + _cut.a + 1, {j_start} - {i_end}),
+        substr({text}, {j_end} + _cut.a + _cut.b + 1))"""
     return (
         df.selectExpr("*", f"explode(array({cuts})) AS _cut")
         .selectExpr("*", f"bigint(length({text})) - _cut.a - _cut.b AS _length")

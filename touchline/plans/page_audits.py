@@ -9,6 +9,7 @@ from touchline.functions.headers import page_column_names
 from touchline.functions.parsing import iso_date
 from touchline.operators.extract import parse_pages
 from touchline.operators.grids import clean_rows, long_cells, section
+from touchline.operators.joins import never_broadcast
 from touchline.operators.locate import (
     TableSpec,
     choose_table,
@@ -18,6 +19,7 @@ from touchline.operators.locate import (
     unbroken,
 )
 from touchline.operators.numbering import number_rows
+from touchline.operators.partitions import spread
 from touchline.plans.datasets import LOOSE_KEYWORDS, MATCHES, PLAYERS, match_rows
 from touchline.plans.page_store import FETCH_ORDER
 from touchline.plans.page_tables import TABLE_KEY
@@ -98,18 +100,19 @@ def match_changes(pages: DataFrame) -> DataFrame:
     sides = successive_fetches(versions).selectExpr(
         "*", "stack(2, page_id, true, previous_page_id, false) AS (version, is_new)"
     )
-    grids = sides.join(versions.selectExpr("page_id AS version", "names", "rows"), "version")
+    tables = never_broadcast(versions.selectExpr("page_id AS version", "names", "rows"))
+    grids = spread(tables, "version").join(sides, "version")
     return (
         match_rows(grids)
         .withColumn("match_date", iso_date(F.col("match_date")))
+        .where("match_date IS NOT NULL")
         .withColumn("match", F.struct("opponent", "match_result", "gf", "ga"))
         .groupBy("page_id", "match_date", "url", "previous_page_id")
         .agg(
             F.expr("max_by(match, row_pos) FILTER (WHERE NOT is_new) AS old"),
             F.expr("max_by(match, row_pos) FILTER (WHERE is_new) AS new"),
-            F.expr("count(match_date) > 0 AS dated"),
         )
-        .where("dated AND NOT old <=> new")
+        .where("NOT old <=> new")
         .selectExpr(
             "page_id",
             "match_date",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.errors import InputError
+from touchline.operators.joins import never_broadcast
 from touchline.operators.numbering import number_rows
 from touchline.plans.datasets import MATCHES, TEAM_TAGS, match_rows
 from touchline.plans.team_runs import (
@@ -59,7 +60,8 @@ class ResumableRun:
             return
         instalments = min(instalments, n_pending)
         pending = pending.withColumn("part", F.expr(f"position * {instalments} DIV {n_pending}"))
-        pages = listed_pages(pending, fetches).join(pending.select("url", "part").distinct(), "url")
+        pages = never_broadcast(listed_pages(pending, fetches))
+        pages = pages.join(pending.select("url", "part").distinct(), "url")
         pages = materialize(pages, "pending-pages", partition_by=["part"])
         for part in range(instalments)[:stop_after]:
             lines, own_pages = (df.where(f"part = {part}").drop("part") for df in (pending, pages))

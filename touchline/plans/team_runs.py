@@ -18,7 +18,7 @@ from touchline.operators.grids import (
     tagged_names,
     widen,
 )
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, never_broadcast
 from touchline.operators.locate import PAGE_MISSING, TableSpec, failure_detail, locate
 from touchline.operators.numbering import number_rows
 from touchline.operators.partitions import spread
@@ -51,7 +51,8 @@ def attach_tables(worklist: DataFrame, pages: DataFrame, *specs: TableSpec) -> D
     lines = worklist.selectExpr("team_seq", "team_name AS team", "team_id", "url").withColumn(
         "dataset", F.explode(F.lit([spec.dataset for spec in specs]))
     )
-    return lookup(lines, found, ["url", "dataset"]).fillna(PAGE_MISSING, ["status"])
+    tables = lookup(lines, never_broadcast(found), ["url", "dataset"])
+    return tables.fillna(PAGE_MISSING, ["status"])
 
 
 def collect_tables(worklist: DataFrame, fetches: DataFrame, *specs: TableSpec) -> DataFrame:
@@ -108,11 +109,11 @@ class TeamRun:
     def grids(self, spec: TableSpec) -> DataFrame:
         """Give the located tables of one dataset, with the line and team that each belongs to."""
         located = self.tables.where((F.col("dataset") == spec.dataset) & (F.col("status") == "ok"))
-        return located.select("team_seq", *TEAM_TAGS, "names", "rows")
+        return spread(located.select("team_seq", *TEAM_TAGS, "names", "rows"), "team_seq")
 
     def typed(self, spec: TableSpec) -> DataFrame:
         """Stack one dataset with every column that any page has, typed from all of its values."""
-        rows = tag_rows(clean_rows(spread(self.grids(spec), "team_seq")), TEAM_TAGS)
+        rows = tag_rows(clean_rows(self.grids(spec)), TEAM_TAGS)
         return infer_types(rows, "team_seq", keep=ROW_ORDER)
 
     def publish(self, output: str) -> None:
@@ -127,8 +128,8 @@ class TeamRun:
         for spec in self.specs:
             grids = self.grids(spec)
             names = column_order(grids.withColumn("names", tagged_names(TEAM_TAGS)), "team_seq")
-            rows = tag_rows(clean_rows(grids.orderBy("team_seq")), TEAM_TAGS)
-            write_csv(widen(rows, names), f"{output}/{spec.dataset}")
+            rows = widen(clean_rows(grids.orderBy("team_seq")), names, tags=TEAM_TAGS)
+            write_csv(rows, f"{output}/{spec.dataset}")
             status = run_status(self.tables).where(F.col("dataset") == spec.dataset)
             write_csv(status, f"{output}/{spec.dataset}_status")
         for total in self.totals:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.analytics.matches import record_totals
 from touchline.operators.extract import parse_pages
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, never_broadcast
 from touchline.operators.locate import locate
 from touchline.operators.newest import newest
 from touchline.plans.current import MATCH_KEY, current_matches, with_goals
@@ -43,7 +43,7 @@ class MatchIngest(StreamJob):
         with cached(batch):
             self.failures.merge(batch.where("status != 'ok'").drop("names", "rows"))
             latest = newest(batch.where("status = 'ok'").drop("status"), ["url"], FETCH_ORDER)
-            fresh = lookup(self._lines, latest, ["url"], "inner")
+            fresh = lookup(self._lines, never_broadcast(latest), ["url"], "inner")
             if self.table.exists():
                 fetch = F.struct(*FETCH_ORDER)
                 stored = self.table.read().select("team_seq", fetch.alias("stored"))
