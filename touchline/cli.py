@@ -32,7 +32,7 @@ from touchline.session import build_session
 from touchline.sources.csv_files import load_csv_files, scan_csv
 from touchline.sources.csv_folder import read_csv_text, write_csv
 from touchline.sources.html_folder import ingest_html_folder
-from touchline.sources.tables import read_table, require_columns
+from touchline.sources.tables import read_table, require_columns, write_table
 from touchline.sources.worklist import read_worklist, write_worklist
 from touchline.streaming.fetches import FetchBursts, FetchHealth
 from touchline.streaming.injuries import InjuryRegister, InjurySurges
@@ -69,7 +69,7 @@ def _show_or_write(result: DataFrame, output: str | None, as_csv: bool) -> None:
     elif as_csv:
         write_csv(result, output)
     else:
-        result.write.parquet(output, mode="overwrite")
+        write_table(result, output)
 
 
 def standings(spark: SparkSession, *, league_pages: str, output: str) -> None:
@@ -254,7 +254,7 @@ def train(
         "player-roles": (player_roles.cluster_players, "player_seasons"),
     }[model]
     scores = job(*(read_table(spark, data, name) for name in inputs), output)
-    scores.write.parquet(f"{output}/scores", mode="overwrite")
+    write_table(scores, f"{output}/scores")
 
 
 def report(

@@ -22,6 +22,8 @@ FIRST_HELD_OUT_DAY = date(2023, 7, 1)
 # The factors in the order they are fitted, each with the number of injuries at which a level's
 # own median counts half. Rare levels thereby stay close to the factor 1.
 _FACTORS = {"everyone": 0, "kind": 1, "age_group": 100}
+# Ratios are counted in steps of 0.1%, which keeps the exact median's state small.
+_TYPICAL_MISS = "exp(median(rint(1000 * ln((actual_days + 1) / estimate))) / 1000)"
 _MODEL = "factor string, level string, multiplier double"
 
 
@@ -48,9 +50,8 @@ def fit_lengths(training: DataFrame) -> DataFrame:
     rows = _with_levels(training)
     model = training.sparkSession.read.schema(_MODEL).parquet()
     for factor, half_weight in _FACTORS.items():
-        left_over = "percentile_approx((actual_days + 1) / estimate, 0.5, 1000)"
         levels = rows.groupBy(F.lit(factor).alias("factor"), F.col(factor).alias("level")).agg(
-            F.expr(f"power({left_over}, count(*) / (count(*) + {half_weight})) AS multiplier")
+            F.expr(f"power({_TYPICAL_MISS}, count(*) / (count(*) + {half_weight})) AS multiplier")
         )
         levels = materialize(levels, "length-factors")
         rows, model = _apply_factor(rows, levels, factor), model.unionByName(levels)

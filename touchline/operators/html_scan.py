@@ -1,6 +1,7 @@
 """The per-page step of extraction: following nested tags, which no Spark expression can do."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -112,6 +113,7 @@ class _TableReader:
         self._text: list[str] = []
         # Open elements: tag, whether hidden, innermost table, innermost row, start of their text.
         self._open: list[tuple] = [("table", False, None, None, 0)]
+        self._places: dict[str, list[int]] = defaultdict(list)
         for kind, token in _tokens(markup, _ROWS_OR_TOKEN):
             if kind == "text" and not self._open[-1][1]:
                 self._text.append(token)
@@ -151,6 +153,7 @@ class _TableReader:
         elif tag == "br" and not hidden:
             self._text.append("\n")
         if tag not in _VOID:
+            self._places[tag].append(len(self._open))
             self._open.append((tag, hidden, table, row, len(self._text)))
 
     def _plain_rows(self, markup: str) -> None:
@@ -173,13 +176,13 @@ class _TableReader:
 
     def _end(self, tag: str) -> None:
         """Close the nearest open `tag`, unless a shallower table part stands in between."""
-        for steps, (name, *_) in enumerate(reversed(self._open), start=1):
-            if name == tag and steps < len(self._open):
-                for _ in range(steps):
-                    self._close()
-                return
-            if _DEPTH.get(name, _CONTENT_DEPTH) < _DEPTH.get(tag, _CONTENT_DEPTH):
-                return
+        if not self._places[tag]:
+            return
+        place, depth = self._places[tag][-1], _DEPTH.get(tag, _CONTENT_DEPTH)
+        shallower = (self._places[part] for part in _DEPTH if _DEPTH[part] < depth)
+        if place == len(self._open) - 1 or not any(at and at[-1] > place for at in shallower):
+            while len(self._open) > place:
+                self._close()
 
     def _close_from_depth(self, depth: int) -> None:
         while _DEPTH.get(self._open[-1][0], _CONTENT_DEPTH) >= depth:
@@ -187,6 +190,7 @@ class _TableReader:
 
     def _close(self) -> None:
         tag, hidden, table, row, start = self._open.pop()
+        self._places[tag].pop()
         if tag in ("td", "th") and not hidden:
             row.texts.append(_GAP.sub(" ", "".join(self._text[start:]).strip()))
         elif tag == "table":

@@ -11,6 +11,7 @@ from touchline.plans.datasets import MATCHES, match_rows
 from touchline.plans.team_runs import ROW_ORDER, collect_tables, run_inputs
 from touchline.scratch import materialize, scratch_folder
 from touchline.sources.csv_folder import read_csv, write_csv
+from touchline.sources.folders import replacing_writer
 from touchline.sources.tables import read_table, write_table
 from touchline.sources.versioned import VersionedTable
 
@@ -62,7 +63,8 @@ def export_compacted(match_logs: DataFrame, output: str) -> DataFrame:
     """Write the compacted `matches`, one folder per season, and a `quarantine` of the other rows."""
     write_table(unkeyed_rows(match_logs), f"{output}/quarantine")
     compacted = materialize(compact_matches(match_logs), "compacted")
-    compacted.write.parquet(f"{output}/matches", mode="overwrite", partitionBy="season")
+    path = f"{output}/matches"
+    replacing_writer(compacted, path).partitionBy("season").parquet(path)
     return compacted
 
 

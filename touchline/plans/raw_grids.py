@@ -23,7 +23,7 @@ from touchline.operators.numbering import number_rows
 from touchline.plans.datasets import TEAM_TAGS
 from touchline.scratch import materialize, scratch_folder
 from touchline.sources.csv_folder import write_csv
-from touchline.sources.tables import read_documents
+from touchline.sources.tables import read_documents, write_table
 
 
 def clean_raw_grids(raw: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def export_typed(raw: DataFrame, output: str) -> DataFrame:
     for dataset, found in _columns_by_dataset(columns).items():
         types = {column.column_name: column.data_type for column in found}
         table = widen_typed(rows.where(F.col("dataset") == dataset), types, ["grid_id", "row_pos"])
-        table.write.parquet(_dataset_folder(output, dataset), mode="overwrite")
+        write_table(table, _dataset_folder(output, dataset))
     return columns.selectExpr(
         "dataset",
         "column_name",

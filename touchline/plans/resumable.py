@@ -17,8 +17,8 @@ from touchline.plans.team_runs import (
     run_status,
 )
 from touchline.scratch import materialize, scratch_folder
+from touchline.sources.folders import finished_parts, write_part
 from touchline.sources.tables import require_columns
-from touchline.sources.versioned import finished_parts, write_part
 from touchline.sources.worklist import WORKLIST_COLUMNS
 
 log = logging.getLogger(__name__)

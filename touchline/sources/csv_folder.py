@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.text import null_if_missing
+from touchline.sources.folders import replacing_writer
 from touchline.sources.tables import require_columns
 
 # A file with quoted line breaks cannot be split, so its size decides the size of a reading task.
@@ -16,7 +17,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     Spark's defaults would trim values and escape quotes with a backslash.
     """
-    df.write.mode("overwrite").options(
+    replacing_writer(df, path).options(
         header=True,
         encoding="UTF-8",
         lineSep="\n",

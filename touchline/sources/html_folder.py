@@ -2,6 +2,7 @@
 
 import os
 from pathlib import PurePosixPath
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -15,7 +16,7 @@ def arrow_location(folder: str) -> str:
     """Spell a Spark folder path the way Arrow's file systems expect it."""
     if ":/" not in folder:
         return os.path.abspath(folder)
-    return folder.replace("s3a://", "s3://", 1)
+    return quote(folder.replace("s3a://", "s3://", 1), safe=":/@")
 
 
 def read_html_folder(listing: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.errors import InputError
 from touchline.operators.partitions import spread
+from touchline.sources.folders import replacing_writer
 
 SCHEMAS = {
     "league_pages": """page_id bigint, url string, comp_id string, season string,
@@ -44,7 +45,7 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Overwrite the Parquet table at `path` and return what it now holds."""
-    df.write.mode("overwrite").parquet(path)
+    replacing_writer(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

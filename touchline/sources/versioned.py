@@ -1,6 +1,5 @@
 """Parquet tables that are merged into over time and never show a half-finished change."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,21 +8,7 @@ from pyspark.sql.types import StructType
 
 from touchline.errors import InputError
 from touchline.operators.joins import lookup
-
-
-def write_part(df: DataFrame, parent: str, label: str) -> str:
-    """Write `df` to a new folder under `parent`, which `finished_parts` lists once it is whole."""
-    marked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    name = f"{label}-{uuid.uuid4().hex}"
-    marked.parquet(f"{parent}/{name}")
-    return name
-
-
-def finished_parts(spark: SparkSession, parent: str) -> list[str]:
-    """List, by name, the folders under `parent` that Spark has marked as completely written."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{parent}/*/_SUCCESS")
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
-    return sorted(status.getPath().getParent().getName() for status in found or ())
+from touchline.sources.folders import finished_parts, write_part
 
 
 class VersionedTable:

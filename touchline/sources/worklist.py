@@ -31,6 +31,7 @@ def write_worklist(worklist: DataFrame, path: str, *extra_columns: str) -> None:
 
 def limit_teams(worklist: DataFrame, max_teams: int | None) -> DataFrame:
     """Keep the first `max_teams` lines for a trial run; 0 and None keep all."""
+    require_columns(worklist, ["team_seq"], "the work list")
     if max_teams is not None and max_teams < 0:
         raise InputError(f"the team limit must not be negative, but is {max_teams}")
     return worklist.orderBy("team_seq").limit(max_teams) if max_teams else worklist

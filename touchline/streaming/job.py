@@ -78,7 +78,7 @@ class StreamJob(ABC):
         with temporary_settings(self.spark, _STATE_ON_DISK):
             return writer.start()
 
-    def replay(self, data_dir: str, deliveries: int = 2) -> DataFrame:
+    def replay(self, data_dir: str, deliveries: int = 3) -> DataFrame:
         """Feed a stored table through a new job in order of arrival, and return the result.
 
         The query is stopped after every delivery and resumed for the next, as under a scheduler.
