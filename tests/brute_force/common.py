@@ -63,7 +63,8 @@ def last_per_key(rows, key, order):
 
 
 def column_type(name, values):
-    for kind, pattern in (("bigint", "[+-]?[0-9]{1,18}"), ("double", DECIMAL), ("boolean", "(?i)true|false")):
+    patterns = {"bigint": "[+-]?[0-9]{1,18}", "double": DECIMAL, "boolean": "(?i)true|false"}
+    for kind, pattern in patterns.items():
         if values and name != "team_id" and all(fits(pattern, value) for value in values):
             return kind
     return "string"
@@ -71,7 +72,7 @@ def column_type(name, values):
 
 def typed_rows(keyed_rows):
     """Stack (key, cells by name) pairs into rows with one converted value per name."""
-    convert = {"bigint": int, "double": float, "boolean": lambda v: v.lower() == "true", "string": str}
+    convert = dict(bigint=int, double=float, boolean=lambda v: v.lower() == "true", string=str)
     names = dict.fromkeys(name for _, cells in keyed_rows for name in cells)
     for name in names:
         values = [cells[name] for _, cells in keyed_rows if cells.get(name) is not None]
@@ -84,7 +85,9 @@ def typed_rows(keyed_rows):
 
 def current_matches(tables):
     return last_per_key(
-        tables.match_logs, lambda r: (r.team_id, day(r.match_date)), lambda r: (r.saved_at, r.row_id)
+        tables.match_logs,
+        lambda r: (r.team_id, day(r.match_date)),
+        lambda r: (r.saved_at, r.row_id),
     )
 
 
@@ -94,7 +97,9 @@ def is_player(name):
 
 def current_players(tables):
     rows = [row for row in tables.player_seasons if is_player(row.player)]
-    return last_per_key(rows, lambda r: (r.season, r.team_id, r.player), lambda r: (r.saved_at, r.row_id))
+    return last_per_key(
+        rows, lambda r: (r.season, r.team_id, r.player), lambda r: (r.saved_at, r.row_id)
+    )
 
 
 def current_injuries(tables):

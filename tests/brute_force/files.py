@@ -23,7 +23,7 @@ def padded(cells, width):
 
 def parsed_files(tables, dataset=None):
     for file in sorted(tables.csv_files, key=lambda file: file.file_id):
-        text = io.StringIO((file.csv_text or "").removeprefix("﻿"), newline="")
+        text = io.StringIO((file.csv_text or "").removeprefix("\ufeff"), newline="")
         lines = [line for line in csv.reader(text) if line]
         if lines and dataset in (None, file.dataset):
             names = numbered(name or f"Unnamed: {i}" for i, name in enumerate(lines[0]))
@@ -63,7 +63,8 @@ def injury_file_leagues(tables):
 
 def injury_file_scan(tables):
     files = parsed_files(tables, "injuries")
-    return typed_rows([((f, i), dict(zip(names, row))) for f, names, good in files for i, row in good])
+    rows = [((f, i), dict(zip(names, row))) for f, names, good in files for i, row in good]
+    return typed_rows(rows)
 
 
 def injury_file_load(tables):
@@ -88,14 +89,15 @@ def injury_file_load(tables):
 def match_file_load(tables):
     for key, cell in records(tables, "matches"):
         xg = float(cell["xG"]) if fits(r"[0-9]+(\.[0-9]+)?", cell["xG"]) else None
-        crowd = int(float(cell["Attendance"])) if fits(r"[0-9]+(\.0)?", cell["Attendance"]) else None
+        crowd = cell["Attendance"]
+        crowd = int(float(crowd)) if fits(r"[0-9]+(\.0)?", crowd) else None
         texts = [cell[name] for name in ("Comp", "Result", "GF", "Opponent")]
         yield *key, day(cell["Date"]), *texts, xg, crowd, cell["team"], cell["team_id"]
 
 
 def manifest_file_read(tables):
     needed, seen = ("team_name", "team_id", "url"), set()
-    accepted = [(key, cell) for key, cell in records(tables, "manifest") if set(needed) <= set(cell)]
+    accepted = [record for record in records(tables, "manifest") if set(needed) <= set(record[1])]
     for team_seq, ((file_id, _), cell) in enumerate(accepted):
         name, team_id, url = (cell[column] for column in needed)
         faults = {
@@ -110,7 +112,8 @@ def manifest_file_read(tables):
 
 
 def standings_id_backfill(tables):
-    listed = [cell for _, cell in records(tables, "manifest") if fits("[0-9a-f]{8}", cell["team_id"])]
+    lines = [cell for _, cell in records(tables, "manifest")]
+    listed = [cell for cell in lines if fits("[0-9a-f]{8}", cell["team_id"])]
     ids = {cell["team_name"]: cell["team_id"] for cell in listed if cell["team_name"] is not None}
     for key, cell in records(tables, "standings"):
         own, found = cell["team_id"], ids.get(cell["Squad"])
@@ -136,7 +139,8 @@ def clean_grids(tables):
 
 
 def grid_column_types(tables):
-    cells = [(g.dataset, *named) for g, _, names, row in grid_rows(tables) for named in zip(names, row)]
+    rows = grid_rows(tables)
+    cells = [(grid.dataset, *named) for grid, _, names, row in rows for named in zip(names, row)]
     for (dataset, name), own in grouped(cells, lambda cell: cell[:2]).items():
         values = [without_commas(cell) for *_, cell in own if cell is not None]
         kind = column_type(name, values)

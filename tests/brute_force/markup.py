@@ -90,7 +90,8 @@ def _read_table(node, **place):
 
     head, foot = (rows_in(node.find({part}, {"table"})) for part in ("thead", "tfoot"))
     body = rows_in([node], "thead", "tfoot")
-    spans = [c.attributes.get(s, "1") for r in head + body + foot for c in r for s in ("colspan", "rowspan")]
+    cells = [cell for row in head + body + foot for cell in row]
+    spans = [cell.attributes.get(span, "1") for cell in cells for span in ("colspan", "rowspan")]
     if not head:
         head = list(takewhile(lambda row: all(cell.tag == "th" for cell in row), body))
         body = body[len(head) :]
@@ -128,7 +129,8 @@ def tables_of(html):
     for comment_pos, comment, tree in parts:
         kept = [node for node in tree.root.find({"table"}) if "".join(node.pieces()).strip()]
         for table_pos, node in enumerate(kept):
-            found.append(_read_table(node, comment_pos=comment_pos, table_pos=table_pos, comment=comment))
+            place = dict(comment_pos=comment_pos, table_pos=table_pos, comment=comment)
+            found.append(_read_table(node, **place))
     return found
 
 

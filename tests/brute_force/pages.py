@@ -25,7 +25,8 @@ def by_words(found, words, how=any):
 
 def locate(html, table_id, words, salvage=False):
     found = [table for table in tables_of(html) if salvage or not table.broken]
-    table = next((t for t in found if f'id="{table_id}"' in t.comment), None) or by_words(found, words)
+    by_id = next((table for table in found if f'id="{table_id}"' in table.comment), None)
+    table = by_id or by_words(found, words)
     if table or html is None:
         return "ok" if table else "page_missing", table
     return "parse_error" if any(t.broken for t in tables_of(html)) else "table_not_found", None
@@ -33,7 +34,8 @@ def locate(html, table_id, words, salvage=False):
 
 def cleaned(table):
     """Return the position and cleaned cells of every row that has a value."""
-    rows = [[None if c in MISSING else without_commas(c) for c in row] for row in table.rows] if table else []
+    rows = table.rows if table else []
+    rows = [[None if cell in MISSING else without_commas(cell) for cell in row] for row in rows]
     return [(position, row) for position, row in enumerate(rows) if any(row)]
 
 
@@ -85,7 +87,8 @@ def locate_tables(tables):
 
 def page_match_logs(tables):
     for page in tables.team_pages:
-        for row_pos, col_pos, _, name, cell in cleaned_cells(locate(page.html, *SPECS["matches"])[1]):
+        _, table = locate(page.html, *SPECS["matches"])
+        for row_pos, col_pos, _, name, cell in cleaned_cells(table):
             yield page.page_id, row_pos, col_pos, name, cell
 
 
@@ -101,7 +104,8 @@ def header_keyword_audit(tables):
         found = [table for table in tables_of(page.html) if not table.broken]
         for dataset, (_, words) in SPECS.items():
             rules = (words, any), (words, all), (words + extras[dataset], any)
-            loose, strict, wide = (getattr(by_words(found, *rule), "table_pos", None) for rule in rules)
+            picks = [by_words(found, *rule) for rule in rules]
+            loose, strict, wide = (pick and pick.table_pos for pick in picks)
             yield page.page_id, dataset, loose, strict, wide, loose not in (None, strict)
 
 

@@ -27,11 +27,13 @@ Standing = namedtuple(
 )
 Match = namedtuple(
     "Match",
-    "team_seq row_pos index date time comp week venue result gf ga opponent attendance team team_id",
+    "team_seq row_pos index date time comp week venue result gf ga opponent attendance "
+    "team team_id",
 )
 Player = namedtuple(
     "Player",
-    "team_seq row_pos index player nation pos age mp starts mins goals assists yellow red team team_id",
+    "team_seq row_pos index player nation pos age mp starts mins goals assists yellow red "
+    "team team_id",
 )
 
 
@@ -67,7 +69,8 @@ def team_cell_links(tables):
 
 def league_team_ids(tables):
     for page in sorted(latest(tables.league_pages).values(), key=lambda page: page.page_id):
-        links = [(text, id_, i) for i, (_, text, id_) in enumerate(team_links(page.html)) if id_ and text]
+        cells = enumerate(team_links(page.html))
+        links = [(text, team_id, i) for i, (_, text, team_id) in cells if team_id and text]
         for name, own in grouped(links, lambda link: link[0]).items():
             yield page.page_id, name, own[-1][1], own[0][2], len({link[1] for link in own})
 
@@ -80,7 +83,8 @@ def league_table_export(tables):
         for row_pos, row in cleaned(table):
             cell = by_name(table.names, row)
             yield Standing(
-                *(page.page_id, row_pos, page.comp_id, page.season, whole(cell["Rk"]), cell["Squad"]),
+                *(page.page_id, row_pos, page.comp_id, page.season),
+                *(whole(cell["Rk"]), cell["Squad"]),
                 *(whole(cell[name]) for name in "MP W D L GF GA GD Pts".split()),
                 *(decimal(cell[name]) for name in "Pts/MP xG xGA xGD xGD/90".split()),
                 whole(cell["Attendance"]),
@@ -115,7 +119,10 @@ def all_players_export(tables):
 
 def stacked(tables, dataset):
     rows = run_rows(tables, dataset)
-    return [(key, dict(zip([*names, "team", "team_id"], [*row, *tags]))) for key, names, row, tags in rows]
+    return [
+        (key, dict(zip([*names, "team", "team_id"], [*row, *tags])))
+        for key, names, row, tags in rows
+    ]
 
 
 def all_matches(tables):
@@ -185,7 +192,8 @@ def stream_match_ingest(tables):
     for line in tables.team_manifest:
         for page, table in good_fetches(fetches[line.url])[-1:]:
             for row_pos, row in cleaned(table):
-                values = map(by_name(table.names, row).get, "Date Comp Result GF GA Opponent".split())
+                cell = by_name(table.names, row)
+                values = [cell[name] for name in "Date Comp Result GF GA Opponent".split()]
                 yield line.team_seq, row_pos, page.page_id, *values, line.team_name, line.team_id
 
 
@@ -264,7 +272,8 @@ def standings_reconciliation(tables):
 
 def top_scorer_split(tables):
     for rows in grouped(league_table_export(tables), lambda row: row.page_id).values():
-        parsed = [(r, m) for r in rows if (m := re.fullmatch("(.+) - ([0-9]+)", r.top_scorer or ""))]
+        tried = [(row, re.fullmatch("(.+) - ([0-9]+)", row.top_scorer or "")) for row in rows]
+        parsed = [(row, found) for row, found in tried if found]
         for row, found in parsed:
             best = int(found[2]) == max(int(other[2]) for _, other in parsed)
             facts = int(found[2]), found[1].endswith("..."), best

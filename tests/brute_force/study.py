@@ -80,7 +80,8 @@ def attack_defence_strengths(tables):
         attack, defence, moved = dict.fromkeys(teams, 1.0), dict.fromkeys(teams, 1.0), True
         while moved:
             moved = False
-            for own, goals, other in ((attack, goals_for, defence), (defence, goals_against, attack)):
+            sides = (attack, goals_for, defence), (defence, goals_against, attack)
+            for own, goals, other in sides:
                 for team, played in teams.items():
                     faced = sum(other.get(match.opponent, 1) for match in played)
                     value = (goals[team] + 10) / (mean * faced + 10)

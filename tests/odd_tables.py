@@ -20,7 +20,8 @@ TEAMS = [
     ("Elm", "ffffffff"),
 ]
 NAMES, IDS = (list(values) for values in zip(*TEAMS))
-PLAYERS = ["Ana Løw", "Ana Lów", "ana low ", "Bo", "B", "Cy D'Été-Ra", "Cy D'Ete-Ro", "Dee Quill", ""]
+PLAYERS = ["Ana Løw", "Ana Lów", "ana low ", "Bo", "B"]
+PLAYERS += ["Cy D'Été-Ra", "Cy D'Ete-Ro", "Dee Quill", ""]
 SEASONS = ["2022-2023", "2023-2024", "2024-2025"]
 DAYS = [str(date(2023, 5, 20) + timedelta(days)) for days in (0, 3, 7, 14, 28, 29, 42, 43, 50, 400)]
 BAD_DAYS = ["2023-02-30", "20/05/2023", "2023-5-20", "2023-05-20\n", "0000-01-01", "Date", "nan"]
@@ -100,7 +101,10 @@ _DECOYS = [
     '<a title="<!-- no comment -->">x</a><STYLE>/* <!-- */</STYLE>',
     '<!-- <div id="matchlogs_for">Loading</div> -->',
     '<table style="display:none"><tr><th>Date</th></tr></table><table><tr><td> </td></tr></table>',
-    "<table><tr><td>Out<table><tr><td>in</td></tr>\n<tr><td>ner</td></tr></table></td></tr></table>",
+    (
+        "<table><tr><td>Out<table><tr><td>in</td></tr>\n"
+        "<tr><td>ner</td></tr></table></td></tr></table>"
+    ),
     "<table><tr><th>Info<th><tr><td colspan=x>Ground<td>Old<br>Park</table>",
     "<table><caption>Only a caption</caption></table>",
 ]
@@ -150,14 +154,16 @@ def team_pages(rng: random.Random) -> list[tuple]:
 
 
 def pages(rng: random.Random) -> list[tuple]:
-    texts = [*_DECOYS, None, "<!--a--><!-- <TaBlE --><!-- never closed", "a < b <!---->&amp;<!--&lt;-->"]
+    odd = [None, "<!--a--><!-- <TaBlE --><!-- never closed", "a < b <!---->&amp;<!--&lt;-->"]
+    texts = _DECOYS + odd
     return [(page_id, None, html) for page_id, html in enumerate(texts)]
 
 
 def league_pages(rng: random.Random) -> list[tuple]:
     def squad_cell() -> str:
         name = rng.choice(NAMES).replace("&", "&amp;")
-        team_id = rng.choice([dict(TEAMS)[name.replace("&amp;", "&")]] * 5 + ["ABCDEF01", "0badc0de"])
+        own_id = dict(TEAMS)[name.replace("&amp;", "&")]
+        team_id = rng.choice([own_id] * 5 + ["ABCDEF01", "0badc0de"])
         link = f'<a href="/en/squads/{team_id}/?a&amp;b">'
         content = rng.choice(
             [f"<img src=x> {link}{name}</a>"] * 5
@@ -207,7 +213,8 @@ def team_manifest(rng: random.Random) -> list[tuple]:
 
 def match_logs(rng: random.Random) -> list[dict]:
     def row(row_id: int) -> dict:
-        team, team_id = rng.choice(TEAMS[:1] * 4 + TEAMS + [(rng.choice(NAMES), f"0000000{row_id % 9}")] * 9)
+        namesake = rng.choice(NAMES), f"0000000{row_id % 9}"
+        team, team_id = rng.choice(TEAMS[:1] * 4 + TEAMS + [namesake] * 9)
         return {
             "row_id": row_id,
             "saved_at": _moment(rng) + timedelta(microseconds=rng.choice([0, 0, 1])),
@@ -225,8 +232,11 @@ def match_logs(rng: random.Random) -> list[dict]:
             "ga": rng.choice(GOALS),
             "opponent": rng.choice(NAMES * 2 + ["Alder T.", "nan", None]),
             "xg": rng.choice([0.1, 1e-7, 12345678.9, None]),
+            "xga": [0.5, 2.25, float("nan"), None][row_id % 4],
             "attendance": rng.choice([0, 1234, None]),
-            "notes": rng.choice([None, "", "N/A", ' a "b", \\"c\\', "l1\r\nl2\nl3\r", "#→", '"', " "]),
+            "notes": rng.choice(
+                [None, "", "N/A", ' a "b", \\"c\\', "l1\r\nl2\nl3\r", "#→", '"', " "]
+            ),
         }
 
     return [row(row_id) for row_id in rng.sample(range(-50, 2000), 500)]
@@ -244,7 +254,9 @@ def player_seasons(rng: random.Random) -> list[dict]:
             "season": season,
             "team": rng.choice([team] * 9 + [None, team.upper()]),
             "team_id": rng.choice([team_id] * 20 + [None]),
-            "player": rng.choice(PLAYERS + extras + ["Squad Total"] * 2 + ["Opponent Total", "Player", None]),
+            "player": rng.choice(
+                PLAYERS + extras + ["Squad Total"] * 2 + ["Opponent Total", "Player", None]
+            ),
             "nation": rng.choice(["xa XAN"] * 4 + ["unknown", None]),
             "pos": rng.choice(["DF", "DF", "DF,MF", "GK", "", None]),
             "age": rng.choice([f"{age}", f"{age}.0", f"{age}-123", "19", "Age", None]),
@@ -260,6 +272,7 @@ def player_seasons(rng: random.Random) -> list[dict]:
 
 
 def injuries(rng: random.Random) -> list[dict]:
+    sunday_night = datetime(2024, 9, 29, 23)
     starts = [date.fromisoformat(day) for day in DAYS] * 2
     starts += [date(2020, 6, 25), date(2025, 6, 29), date(2025, 6, 30), date(2025, 7, 2)]
 
@@ -268,11 +281,13 @@ def injuries(rng: random.Random) -> list[dict]:
         returns = [start + timedelta(days) for days in (-2, 0, 1, 3, 4, 7, 28, 29)]
         return {
             "report_id": report_id,
-            "reported_at": datetime(2024, 9, 29, 23) + timedelta(hours=rng.choice([0, 1, 170, 673, 900])),
+            "reported_at": sunday_night + timedelta(hours=rng.choice([0, 1, 170, 673, 900])),
             "season": rng.choice(SEASONS * 3 + [" 2023-2024", "", "v2", None]),
             "league": rng.choice(["League"] * 3 + [" LEAGUE ", "Cup", "\tCup", " ", None]),
             "club": rng.choice(NAMES[:1] * 5 + NAMES + ["ETOILE BIRCH", "Elm FC", None]),
-            "player": rng.choice(PLAYERS + ["Ana Lów", "Dee Qiull", "D. Quill", "Extra aabb", None]),
+            "player": rng.choice(
+                PLAYERS + ["Ana Lo\u0301w", "Dee Qiull", "D. Quill", "Extra aabb", None]
+            ),
             "pos": rng.choice(["Defender", "defender ", "", None]),
             "age": rng.choice([22, 23, 29, 30, None]),
             "injury": rng.choice(["Knock", " knock", "Tear, deep", "", None]),
@@ -287,7 +302,11 @@ def injuries(rng: random.Random) -> list[dict]:
 def csv_files(rng: random.Random) -> list[tuple]:
     dates = [*DAYS[:3], "21/05/2023", " 2023-05-22 ", "31/02/2023", "?", "", " "]
     columns = {
-        "manifest": {"team_name": [*NAMES, ""], "team_id": [*IDS, "ABC", ""], "url": [*URLS, "nan"]},
+        "manifest": {
+            "team_name": [*NAMES, ""],
+            "team_id": [*IDS, "ABC", ""],
+            "url": [*URLS, "nan"],
+        },
         "standings": {"Rk": ["1", "+2"], "Squad": [*NAMES, " Elm", ""], "team_id": ["", "", "007"]},
         "matches": {
             "Date": DAYS[:2] + BAD_DAYS[:3],
@@ -312,24 +331,26 @@ def csv_files(rng: random.Random) -> list[tuple]:
     def text(values: dict[str, list]) -> str:
         names = rng.sample(list(values), len(values) - (rng.random() < 0.25))
         header = ",".join(name.rstrip("*") for name in names)
-        lines = [",".join(rng.choice(values[name]) for name in names) for _ in range(rng.randrange(12))]
+        rows = [[rng.choice(values[name]) for name in names] for _ in range(rng.randrange(12))]
+        lines = [",".join(row) for row in rows]
         lines += rng.sample([header, "", "short", '""', "," * len(names)], rng.randrange(3))
         rng.shuffle(lines)
         end = rng.choice(["\n", "\r\n"])
         last = rng.choice(["", end, end * 2, f'{end}"never closed,{end}x'])
-        return rng.choice(["", "", "﻿", end]) + end.join([header, *lines]) + last
+        return rng.choice(["", "", "\ufeff", end]) + end.join([header, *lines]) + last
 
     files = [(dataset, text(values)) for dataset, values in columns.items() for _ in range(6)]
-    files += [(dataset, odd) for dataset in columns for odd in (None, "", "﻿\n", "a,b", "a\n1,2")]
+    hardly_files = (None, "", "\ufeff\n", "a,b", "a\n1,2")
+    files += [(dataset, odd) for dataset in columns for odd in hardly_files]
     rng.shuffle(files)
     return [(i * 2, "x.csv", kind, _moment(rng), csv) for i, (kind, csv) in enumerate(files)]
 
 
 def table_grids(rng: random.Random) -> list[tuple]:
     columns = [
-        (["Gls"], ["1", "\t2 ", "1,000", None]),
+        (["Gls"], ["1", "\t2\u00a0", "1,000", None]),
         (["Gls"], ["0.5", "1e3", "N/A"]),
-        (["", "Player"], ["Bo", " N/A ", " ", ""]),
+        (["", "Player"], ["Bo", " N/A ", "\u2003", ""]),
         (["_Top", "Min_"], ["90", "x"]),
         ([None, "Live"], ["True", "false"]),
         (["_lone_"], [None]),
@@ -347,7 +368,8 @@ def table_grids(rng: random.Random) -> list[tuple]:
 
     grids = [grid() for _ in range(16)] + [(None, [["a"]]), ([["a"]], None), ([], [["a"]])]
     rng.shuffle(grids)
+    tags = [*TEAMS, (None, None)]
     return [
-        (50 - i, rng.choice(["matches", "players", "../x"]), *rng.choice([*TEAMS, (None, None)]), *g)
+        (50 - i, rng.choice(["matches", "players", "../x"]), *rng.choice(tags), *g)
         for i, g in enumerate(grids)
     ]

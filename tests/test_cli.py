@@ -18,12 +18,14 @@ def test_list_describes_every_report_in_one_line(capsys):
 
 @pytest.mark.usefixtures("spark")
 def test_from_saved_html_files_to_the_match_csv(tmp_path):
-    broken = html_table(["Date", "Crowd"], ["2025-01-01", "1,200"]).replace("<td>", "<td colspan=x>")
+    sound = html_table(["Date", "Crowd"], ["2025-01-01", "1,200"])
+    broken = sound.replace("<td>", "<td colspan=x>")
     (tmp_path / "elm.html").write_text(broken)
     (tmp_path / "listing.csv").write_text("file_name,page_id,url\nelm.html,1,elm\n")
     (tmp_path / "teams.csv").write_text("team_name,team_id,url\nElm,00123456,elm\nOak,1,oak\n")
     pages, out = tmp_path / "pages", tmp_path / "out"
-    assert run(f"ingest-html --folder {tmp_path} --listing {tmp_path}/listing.csv --output {pages}") == 0
+    listing = tmp_path / "listing.csv"
+    assert run(f"ingest-html --folder {tmp_path} --listing {listing} --output {pages}") == 0
     export = f"export matches --worklist {tmp_path}/teams.csv --team-pages {pages} --output {out}"
     assert run(export) == 1
     assert run(f"{export} --salvage") == 0

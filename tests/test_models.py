@@ -8,7 +8,12 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from tests.brute_force.common import current_injuries, current_matches, current_players, known_length
+from tests.brute_force.common import (
+    current_injuries,
+    current_matches,
+    current_players,
+    known_length,
+)
 from tests.support import assert_rows, frame, rows_of
 from touchline.catalog import REPORTS
 from touchline.errors import ConvergenceError
@@ -88,10 +93,13 @@ def test_outcome_features_ignore_the_results_of_their_own_day(spark, built):
     match_logs = read_table(spark, built.folder, "match_logs")
     late = "match_date >= '2023-07-01' AND match_result IN ('W', 'D')"
     changed = match_logs.withColumns(
-        {"gf": F.expr(f"if({late}, '9', gf)"), "match_result": F.expr(f"if({late}, 'L', match_result)")}
+        {
+            "gf": F.expr(f"if({late}, '9', gf)"),
+            "match_result": F.expr(f"if({late}, 'L', match_result)"),
+        }
     )
     real, other = (
-        match_outcome.outcome_examples(logs).where(F.col("match_date") == SPLIT).drop("match_result")
+        match_outcome.outcome_examples(logs).where(f"match_date = '{SPLIT}'").drop("match_result")
         for logs in (match_logs, changed)
     )
     assert rows_of(real) == rows_of(other) != []

@@ -20,7 +20,8 @@ from touchline.session import temporary_settings
 def test_the_options_of_a_spec_change_the_choice_and_the_names(spark):
     broken = html_table(["Pos", "Age"], "12").replace("<td>", "<td colspan=x>")
     two_levels = html_table(["Pos", "Age"]).replace("<thead>", "<thead><tr><th><th>Now")
-    parsed = parse_pages(frame(spark, "html string", [(broken + html_table(["Poss"]) + two_levels,)]))
+    html = broken + html_table(["Poss"]) + two_levels
+    parsed = parse_pages(frame(spark, "html string", [(html,)]))
     plain = TableSpec("plain", "absent", ["Pos", "Age"])
     strict = replace(plain, dataset="strict", match_all=True, drop_placeholders=True)
     lenient = replace(plain, dataset="lenient", salvage=True)
@@ -31,7 +32,8 @@ def test_the_options_of_a_spec_change_the_choice_and_the_names(spark):
 
 
 def test_newest_and_oldest_keep_whole_rows_with_their_nulls(spark):
-    rows = frame(spark, "k int, at int, id int, v string", [(1, 5, 1, "a"), (1, 5, 2, None), (1, 4, 3, "c")])
+    versions = [(1, 5, 1, "a"), (1, 5, 2, None), (1, 4, 3, "c")]
+    rows = frame(spark, "k int, at int, id int, v string", versions)
     assert_rows(newest(rows, ["k"], ["at", "id"], F.count("*")), [(1, 3, 5, 2, None)])
     assert_rows(oldest(rows, ["k"], ["at", "id"]), [(1, 4, 3, "c")])
 
@@ -58,7 +60,8 @@ def test_near_matches_are_exactly_the_pairs_within_two_edits(spark):
     pairs = near_matches(
         frame(spark, "name string", zip(asked)), frame(spark, "known_name string", zip(known))
     )
-    expected = [(a, k, edit_distance(a, k)) for a in asked for k in known if edit_distance(a, k) <= 2]
+    all_pairs = [(a, k, edit_distance(a, k)) for a in asked for k in known]
+    expected = [pair for pair in all_pairs if pair[2] <= 2]
     assert_rows(pairs.distinct(), expected)
 
 

@@ -24,6 +24,7 @@ def test_only_estimates_and_models_lack_an_exact_answer():
         "approx_absence_quantiles",
         "approx_column_profile",
         "club_name_resolution",
+        "injury_team_link",
         "injury_risk_model",
         "absence_length_model",
         "match_outcome_model",

@@ -52,7 +52,8 @@ def test_a_very_late_fetch_unites_two_bursts(deliver):
 
 def test_only_a_newer_good_fetch_replaces_a_teams_matches(spark, deliver):
     worklist = frame(spark, "team_manifest", [(i, "T", "t", url) for i, url in enumerate("aab")])
-    deliver(MatchIngest, [(i, url, at(5), html_table(["Date"], "x")) for i, url in enumerate("ab")], worklist)
+    first = [(i, url, at(5), html_table(["Date"], "x")) for i, url in enumerate("ab")]
+    deliver(MatchIngest, first, worklist)
     later = [
         (2, "a", at(9), "Slow down"),
         (3, "a", at(1), html_table(["Date"], "y", "z")),
@@ -69,7 +70,11 @@ def test_a_correction_undoes_what_the_older_row_had_added(deliver):
         return dict(fixed, row_id=row_id, team_id=team_id, season=season, match_result=result)
 
     deliver(TeamRecords, [row(i, 5, team_id, "old", "W") for i, team_id in enumerate("abc")])
-    corrections = [row(3, 9, "a", "old", None), row(4, 9, "b", "new", "D"), row(5, 1, "c", "old", "L")]
+    corrections = [
+        row(3, 9, "a", "old", None),
+        row(4, 9, "b", "new", "D"),
+        row(5, 1, "c", "old", "L"),
+    ]
     expected = [("new", "b", 1, 0, 1, 0, 2, 1), ("old", "c", 1, 1, 0, 0, 2, 1)]
     assert_rows(deliver(TeamRecords, corrections).read(), expected)
 

@@ -21,6 +21,7 @@ from touchline.functions.text import fold_name, tidy_label
 from touchline.operators.joins import lookup
 from touchline.operators.near_match import near_matches
 from touchline.operators.newest import newest, oldest
+from touchline.plans.current import current_injuries
 from touchline.scratch import materialize
 from touchline.sources.tables import read_table
 
@@ -47,10 +48,11 @@ def _with_forms(names: DataFrame) -> DataFrame:
     words = F.array_except(F.split(plain, r"[^\p{L}\p{N}]+"), F.lit(["", *_DECORATIONS.split()]))
     own_words = F.array_except("words", F.lit(_GENERIC_WORDS.split()))
     longest = F.array_max(F.transform(own_words, lambda w: F.struct(F.length(w), w.alias("word"))))
+    without_possessive = F.regexp_replace(longest["word"], "s$", "")
     return (
         names.withColumn("folded", fold_name("name"))
         .withColumn("words", words)
-        .withColumns({"core": F.array_join("words", " "), "main_word": longest["word"]})
+        .withColumns({"core": F.array_join("words", " "), "main_word": without_possessive})
     )
 
 
@@ -72,7 +74,8 @@ def _keys(forms: DataFrame, abbreviations: Column) -> DataFrame:
 
 
 def _beginnings(text: str) -> Column:
-    lengths = f"sequence({_SHORTEST_ABBREVIATION}, greatest(length({text}), {_SHORTEST_ABBREVIATION}))"
+    shortest = _SHORTEST_ABBREVIATION
+    lengths = f"sequence({shortest}, greatest(length({text}), {shortest}))"
     return F.expr(f"transform({lengths}, n -> left({text}, n))")
 
 
@@ -187,6 +190,30 @@ def spelling_dictionary(resolved: DataFrame) -> DataFrame:
     )
 
 
+def link_injuries_to_teams(reports: DataFrame, teams: DataFrame) -> DataFrame:
+    """Give each current injury the id that its club had in that league and season."""
+    mention = ["name", *_CONTEXT]
+    injuries = current_injuries(reports, "season", "league").select(
+        "report_id",
+        F.col("club").alias("name"),
+        tidy_label("season").alias("season"),
+        tidy_label("league").alias("comp"),
+    )
+    # A blank stands in for a missing label, so that the injury finds its own mention again.
+    injuries = materialize(injuries.fillna(""), "injury-clubs")
+    resolved = resolve_mentions(injuries.select(mention).distinct(), teams)
+    return lookup(injuries, resolved, mention).selectExpr(
+        "report_id", "name AS club", "team_id", "team_name", "method", "n_candidates"
+    )
+
+
+def injury_team_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each injury to a saved team id, also where the feed spells the club differently."""
+    match_logs = read_table(spark, data_dir, "match_logs")
+    teams = known_teams(match_logs, read_table(spark, data_dir, "team_manifest"))
+    return link_injuries_to_teams(read_table(spark, data_dir, "injuries"), teams)
+
+
 def club_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every club spelling in the injury reports and opponent columns to a saved team id."""
     match_logs = read_table(spark, data_dir, "match_logs")

@@ -45,9 +45,10 @@ def trends(reports: DataFrame, study_end: date = STUDY_END) -> DataFrame:
 
 def burden(reports: DataFrame, study_end: date = STUDY_END) -> DataFrame:
     """Count injuries and days lost by season, kind, position and age, with all subtotals."""
+    age = F.col("age")
     dimensions = {name: label(name) for name in ("season", "injury", "pos")}
     dimensions["age_band"] = or_unknown(
-        F.expr("CASE WHEN age < 23 THEN 'under 23' WHEN age < 30 THEN '23-29' WHEN age >= 30 THEN '30+' END")
+        F.when(age < 23, "under 23").when(age < 30, "23-29").when(age >= 30, "30+")
     )
     measures = {
         "n_injuries": "count(*)",
@@ -76,7 +77,8 @@ def _days_covered(injuries: DataFrame, study_end: date) -> DataFrame:
 def spells(reports: DataFrame, study_end: date = STUDY_END) -> DataFrame:
     """Merge each player's overlapping, nested and touching injuries into spells out."""
     covered = _days_covered(current_injuries(reports, "returned_on"), study_end)
-    return merge_intervals(covered, ["club", "player"], F.expr("count(*) AS n_injuries")).selectExpr(
+    merged = merge_intervals(covered, ["club", "player"], F.expr("count(*) AS n_injuries"))
+    return merged.selectExpr(
         "club",
         "player",
         "start AS first_day",
@@ -152,6 +154,7 @@ def survival_curves(reports: DataFrame, study_end: date = STUDY_END) -> DataFram
     """
     shortest_first = Window.partitionBy("kind").orderBy("days_out")
     longest_first = Window.partitionBy("kind").orderBy(F.desc("days_out"))
+    stayed_out = F.expr("1 - n_returned / n_at_risk")
     end = F.lit(study_end)
     return (
         current_injuries(reports, "injury", "returned_on")
@@ -165,7 +168,7 @@ def survival_curves(reports: DataFrame, study_end: date = STUDY_END) -> DataFram
         .agg(F.expr("count(*) AS n_at_risk"), F.expr("count_if(returned) AS n_returned"))
         .withColumn("n_at_risk", F.sum("n_at_risk").over(longest_first))
         .where("n_returned > 0")
-        .withColumn("still_out", F.product(F.expr("1 - n_returned / n_at_risk")).over(shortest_first))
+        .withColumn("still_out", F.product(stayed_out).over(shortest_first))
     )
 
 

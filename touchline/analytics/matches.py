@@ -138,6 +138,27 @@ def home_summary(match_logs: DataFrame) -> DataFrame:
     )
 
 
+def goals_against_expectation(match_logs: DataFrame) -> DataFrame:
+    """Set each team's goals in a season against its expected goals, over matches that have both.
+
+    `finishing` is the goals scored beyond expectation, and `keeping` the expected goals against
+    that were not conceded.
+    """
+    return (
+        scored_matches(match_logs, "season", "xg", "xga")
+        .dropna(subset=["xg", "xga"])
+        .groupBy("season", "team_id")
+        .agg(
+            F.expr("count(*) AS n_matches"),
+            F.expr("sum(xg) AS xg"),
+            F.expr("sum(xga) AS xga"),
+            F.expr("avg(xg - xga) AS xgd_per_match"),
+            F.expr("sum(goals_for - xg) AS finishing"),
+            F.expr("sum(xga - goals_against) AS keeping"),
+        )
+    )
+
+
 def unique_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every saved match once, and flag those on whose score the two teams disagree."""
     return fold_fixtures(read_table(spark, data_dir, "match_logs"))
@@ -158,6 +179,11 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return records_by_opponent(read_table(spark, data_dir, "match_logs"))
 
 
+def expected_goals_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which teams scored more, or conceded less, than their chances were worth."""
+    return goals_against_expectation(read_table(spark, data_dir, "match_logs"))
+
+
 def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often and how clearly home teams win, and before what crowds."""
     return home_summary(read_table(spark, data_dir, "match_logs"))

@@ -64,15 +64,16 @@ def moves_between_seasons(player_seasons: DataFrame) -> DataFrame:
 def describe_squads(player_seasons: DataFrame) -> DataFrame:
     """Give each squad's size, its age weighted by minutes, and its first eleven's share of them.
 
-    Players are first counted per number of minutes, which leaves a squad of any size with few rows
-    to put in order.
+    A first aggregation leaves a squad of any size with few rows to put in order: one per number of
+    minutes, with its `n` players, and one per nation, whose `n` is 0.
     """
     players = current_players(player_seasons, "nation", "age", "mins").withColumns(
         {"age": leading_number("age"), "mins": F.expr("if(mins > 0, double(mins), NULL)")}
     )
+    by_minutes, by_nation = [*SQUAD_KEY, "mins"], [*SQUAD_KEY, "nation"]
     most_used = Window.partitionBy(*SQUAD_KEY).orderBy(F.desc_nulls_last("mins"))
     return (
-        players.groupingSets([[*SQUAD_KEY, "mins"], [*SQUAD_KEY, "nation"]], *SQUAD_KEY, "mins", "nation")
+        players.groupingSets([by_minutes, by_nation], *SQUAD_KEY, "mins", "nation")
         .agg(
             F.expr("if(grouping(mins) = 0, count(*), 0) AS n"),
             F.expr("count(age) AS n_aged"),

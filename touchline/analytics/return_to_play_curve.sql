@@ -11,6 +11,7 @@ WITH timed AS (
            count(*) FILTER (WHERE returned) OVER (PARTITION BY kind, days_out) AS n_returned
     FROM timed
 )
-SELECT *, product(1 - n_returned / n_at_risk) OVER (PARTITION BY kind ORDER BY days_out) AS still_out
+SELECT *,
+       product(1 - n_returned / n_at_risk) OVER (PARTITION BY kind ORDER BY days_out) AS still_out
 FROM steps
 WHERE n_returned > 0

@@ -9,7 +9,7 @@ from touchline.operators.subtotals import or_all, with_blank_row
 from touchline.plans.current import current_injuries, is_player, known_length
 from touchline.sources.tables import read_table
 
-# 2^14 registers give a standard error of 0.8%, so a distinct count is within 5% for certain.
+# 2^14 registers give a standard error of 0.8%, so an error of 5% is all but ruled out.
 _REGISTER_BITS = 14
 # The rank of a quantile is off by at most one in this many rows.
 _QUANTILE_ACCURACY = 2_000
@@ -53,12 +53,12 @@ def estimate_absences(reports: DataFrame) -> DataFrame:
         .rollup("kind")
         .agg(
             F.count("days").alias("n"),
-            F.percentile_approx("days", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("quantiles"),
+            F.percentile_approx("days", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("q"),
             F.expr("grouping(kind) = 1 AS overall"),
         )
         .where("n > 0 OR overall")
         .withColumn("kind", or_all("kind"))
-        .selectExpr("kind", "n", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99")
+        .selectExpr("kind", "n", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )
 
 
@@ -69,7 +69,9 @@ def profile_text_columns(table: DataFrame) -> DataFrame:
     are equally rare within its error, and the least one is shown with a count of 1.
     """
     names = [name for name, data_type in table.dtypes if data_type == "string"]
-    values = F.map_from_arrays(F.lit(names), F.array(*(table[table.columns.index(n)] for n in names)))
+    columns = [table[table.columns.index(name)] for name in names]
+    values = F.map_from_arrays(F.lit(names), F.array(*columns))
+    most_frequent = f"approx_top_k(value, 1, {_VALUES_TRACKED}) FILTER (WHERE value IS NOT NULL)"
     cells = table.select(F.explode(values).alias("column_name", "value"), F.lit(1).alias("row"))
     every_column = table.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(names)).alias("column_name")
@@ -81,7 +83,7 @@ def profile_text_columns(table: DataFrame) -> DataFrame:
             F.expr("count(row) AS n_rows"),
             F.expr("count(row) - count(value) AS n_null"),
             F.expr(f"hll_sketch_agg(nvl2(value, xxhash64(value), NULL), {_REGISTER_BITS}) AS seen"),
-            F.expr(f"get(approx_top_k(value, 1, {_VALUES_TRACKED}) FILTER (WHERE value IS NOT NULL), 0) AS top"),
+            F.expr(f"get({most_frequent}, 0) AS top"),
             F.expr("min(value) AS least"),
         )
         .selectExpr(

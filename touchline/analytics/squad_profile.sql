@@ -1,5 +1,6 @@
 WITH ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY season, team_id ORDER BY mins DESC NULLS LAST) AS place
+    SELECT *,
+           row_number() OVER (PARTITION BY season, team_id ORDER BY mins DESC NULLS LAST) AS place
     FROM current_players
 )
 SELECT season, team_id, count(*) AS n_players, count(*) FILTER (WHERE mins > 0) AS n_used,

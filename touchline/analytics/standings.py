@@ -43,7 +43,7 @@ def reconcile(rows: DataFrame, match_logs: DataFrame) -> DataFrame:
     )
     published = rows.where("team_id IS NOT NULL")
     counted = F.expr("match_date < date(fetched_at)")
-    shares = {"mp": F.lit(1), "gf": F.col("goals_for"), "ga": F.col("goals_against"), "pts": points()}
+    shares = dict(mp=F.lit(1), gf=F.col("goals_for"), ga=F.col("goals_against"), pts=points())
     gaps = [
         (F.max(name) - F.sum(F.when(counted, share).otherwise(0))).alias(f"{name}_gap")
         for name, share in shares.items()

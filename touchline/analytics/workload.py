@@ -90,14 +90,15 @@ def match_context(reports: DataFrame, match_logs: DataFrame) -> DataFrame:
         .groupBy(F.col("team").alias("club"))
         .agg(F.collect_set("match_date").alias("days"))
     )
+    recent = "datediff(injured_on, day) BETWEEN 0 AND 27"
+    missed = "day > injured_on AND (returned_on IS NULL OR day < returned_on)"
     return (
         lookup(current_injuries(reports, "returned_on"), calendars, ["club"])
         .selectExpr(
             "report_id",
             "array_max(filter(days, day -> day <= injured_on)) AS last_match_on",
-            "array_size(filter(days, day -> datediff(injured_on, day) BETWEEN 0 AND 27)) AS load_28d",
-            """array_size(filter(days, day -> day > injured_on AND (day < returned_on) IS NOT FALSE))
-               AS matches_missed""",
+            f"array_size(filter(days, day -> {recent})) AS load_28d",
+            f"array_size(filter(days, day -> {missed})) AS matches_missed",
         )
         .fillna(0)
     )

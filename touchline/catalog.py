@@ -87,6 +87,7 @@ _FUNCTIONS = (
     raw_grids.grid_column_types,
     raw_grids.stack_grids,
     club_identity.club_identity_groups,
+    club_names.injury_team_link,
     club_names.club_name_resolution,
     injuries.injury_trends,
     injuries.injury_burden_breakdown,
@@ -98,6 +99,7 @@ _FUNCTIONS = (
     matches.team_form,
     matches.fixture_congestion,
     matches.head_to_head,
+    matches.expected_goals_table,
     matches.home_advantage,
     player_links.injury_player_link,
     player_links.player_injury_dataset,

@@ -12,16 +12,18 @@ from touchline.sources.tables import read_table, write_table
 
 _RATES = {"goals_90": "goals", "assists_90": "assists", "cards_90": "yellow_cards"}
 _SEEDS = range(5)
-_GOOD_SHARE_UNEXPLAINED = 0.48
+# Sound clusterings leave about 0.4 of the variance within the clusters, poor local optima 0.5.
+_GOOD_SHARE_UNEXPLAINED = 0.45
 
 
 def output_rates(player_seasons: DataFrame) -> DataFrame:
     """Give goals, assists and yellow cards per 90 minutes for players with enough minutes."""
+    rates = [f"{count} * 90D / mins AS {rate}" for rate, count in _RATES.items()]
     return (
         current_players(player_seasons, "mins", *_RATES.values())
         .dropna()
         .where(F.col("mins") >= MIN_MINUTES)
-        .selectExpr(*PLAYER_KEY, *(f"{count} * 90D / mins AS {rate}" for rate, count in _RATES.items()))
+        .selectExpr(*PLAYER_KEY, *rates)
     )
 
 

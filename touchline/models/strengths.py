@@ -1,7 +1,7 @@
 """Attack and defence strengths that allow for the strength of a club's opponents."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.errors import ConvergenceError
@@ -14,6 +14,8 @@ from touchline.sources.tables import read_table
 PRIOR_GOALS = 10
 _TEAM = ["season", "team"]
 _SWEEPS_REMEMBERED = 5
+# Keeps a wild guess from overflowing; no true strength comes near it.
+_LARGEST_LOG = 30
 
 
 def fit_strengths(
@@ -77,7 +79,8 @@ def _solve_defences(pairings: DataFrame, tolerance: float, max_sweeps: int) -> D
     state = pairings.select(_TEAM).distinct()
     guess, remembered, last_step = "0D", [], np.inf
     for sweep in range(max_sweeps):
-        state = state.drop("expected").selectExpr("*", f"least(greatest({guess}, -30), 30) AS guess")
+        bounded = f"least(greatest({guess}, -{_LARGEST_LOG}), {_LARGEST_LOG})"
+        state = state.drop("expected").withColumn("guess", F.expr(bounded))
         defences = state.selectExpr(*_TEAM, "exp(guess) AS strength")
         attacks = _strength_against(pairings, defences, "goals_for")
         swept = _strength_against(pairings, attacks, "goals_against").join(state, _TEAM)

@@ -14,8 +14,7 @@ log = logging.getLogger(__name__)
 
 
 def feature_array(features: Sequence[str]) -> Column:
-    """Evaluate SQL expressions into the array `features`. Each must be scaled so that 0 is neutral,
-    because that is what a null becomes."""
+    """Evaluate SQL expressions into the array `features`. Null becomes 0, so 0 must be neutral."""
     values = ", ".join(f"coalesce(double({feature}), 0)" for feature in features)
     return F.expr(f"array({values}) AS features")
 

@@ -12,6 +12,6 @@ def or_all(dimension: str) -> Column:
 
 
 def with_blank_row(df: DataFrame) -> DataFrame:
-    """Append one row of nulls. Spark gives no grand total over an empty input; with this it does."""
+    """Append one row of nulls, without which Spark gives no grand total over an empty input."""
     blank = df.sparkSession.range(1, numPartitions=1).select()
     return df.unionByName(blank, allowMissingColumns=True)

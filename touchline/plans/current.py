@@ -40,7 +40,7 @@ def is_played() -> Column:
 
 
 def with_goals(matches: DataFrame) -> DataFrame:
-    """Keep played matches that have a score, as `goals_for` and `goals_against` before penalties."""
+    """Keep played matches that have a score, read as `goals_for` and `goals_against`."""
     goals = {"goals_for": leading_number("gf"), "goals_against": leading_number("ga")}
     return matches.where(is_played()).withColumns(goals).dropna(subset=list(goals)).drop("gf", "ga")
 

@@ -41,6 +41,11 @@ def _stripped(text: Column) -> Column:
     return F.nullif(F.trim(text), F.lit(""))
 
 
+def _head_count(text: Column) -> Column:
+    """A column of whole numbers with gaps is often exported as floats, such as 4210.0."""
+    return captured_number(text, r"\A([0-9]+)(\.0)?\z", "bigint")
+
+
 _INJURY_TEXT = ("season", "league", "club", "player", "injury")
 _INJURY_FIELDS = tuple(
     Field(name, name, _stripped) for name in (*_INJURY_TEXT, "injured_on", "returned_on")
@@ -52,8 +57,7 @@ _MATCH_FIELDS = (
     Field("gf", "GF"),
     Field("opponent", "Opponent"),
     Field("xg", "xG", lambda text: cast_matching(text, r"[0-9]+(\.[0-9]+)?", "double")),
-    # A column of whole numbers with gaps is often exported as floats, such as 4210.0.
-    Field("attendance", "Attendance", lambda t: captured_number(t, r"\A([0-9]+)(\.0)?\z", "bigint")),
+    Field("attendance", "Attendance", _head_count),
     Field("team", "team"),
     Field("team_id", "team_id"),
 )

@@ -60,7 +60,7 @@ def compact_matches(match_logs: DataFrame) -> DataFrame:
 
 
 def export_compacted(match_logs: DataFrame, output: str) -> DataFrame:
-    """Write the compacted `matches`, one folder per season, and a `quarantine` of the other rows."""
+    """Write the compacted `matches`, one folder per season, and a `quarantine` of the rest."""
     write_table(unkeyed_rows(match_logs), f"{output}/quarantine")
     compacted = materialize(compact_matches(match_logs), "compacted")
     path = f"{output}/matches"

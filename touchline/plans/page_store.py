@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import lookup
 from touchline.operators.newest import newest
 from touchline.operators.partitions import spread
 from touchline.scratch import scratch_folder

@@ -35,7 +35,8 @@ STUDY_SEASONS = tuple(f"{year}-{year + 1}" for year in range(2020, 2025))
 
 def first_line_per_url(worklist: DataFrame) -> DataFrame:
     """Drop the lines of a work list that have no url or repeat an earlier line's."""
-    return oldest(worklist.select(*WORKLIST_COLUMNS).where("url IS NOT NULL"), ["url"], ["team_seq"])
+    lines = worklist.select(*WORKLIST_COLUMNS).where("url IS NOT NULL")
+    return oldest(lines, ["url"], ["team_seq"])
 
 
 def failed_teams(worklist: DataFrame, fetches: DataFrame, spec: TableSpec = MATCHES) -> DataFrame:
@@ -79,7 +80,8 @@ def merge_worklists(old: DataFrame, found: DataFrame) -> DataFrame:
     """
     next_seq = old.selectExpr("coalesce(max(team_seq) + 1, 0)").first()[0]
     old = first_line_per_url(old)
-    found = first_line_per_url(found).selectExpr("url", "struct(team_seq, team_name, team_id) AS new")
+    new = F.struct("team_seq", "team_name", "team_id").alias("new")
+    found = first_line_per_url(found).select("url", new)
     known = old.join(found, "url", "left").selectExpr(
         "url",
         "team_seq",

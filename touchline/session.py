@@ -3,32 +3,40 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+_START_SETTINGS = {
+    "spark.app.name": "touchline",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression is most of the time spent building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_DEFAULT_SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A page can be a megabyte, so the default batch of 4,096 rows could take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression is most of the time spent building plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session with the recommended settings, overridden by `settings`."""
-    conf = SparkConf().setAppName("touchline")
-    conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or join a session.
+
+    SQL settings that neither `settings` nor the cluster names get values that suit these jobs; a
+    local session gets one shuffle partition per core.
+    """
+    builder = SparkSession.builder.config(map={**_START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context, defaults = spark.sparkContext, dict(_DEFAULT_SQL_SETTINGS)
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 @contextmanager

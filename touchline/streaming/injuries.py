@@ -32,7 +32,7 @@ def first_deliveries(reports: DataFrame) -> DataFrame:
 
 
 class InjuryRegister(StreamJob):
-    """One record per injury, from its newest report. Reports that name no injury are quarantined."""
+    """One record per injury, from its newest report. Incomplete reports are quarantined."""
 
     FEED = "injuries"
     KEY = INJURY_KEY
@@ -72,7 +72,8 @@ class InjurySurges(StreamJob):
 
     def changes(self, feed: DataFrame) -> DataFrame:
         monday = F.trunc(F.col("reported_at").cast("date"), "week")
-        weeks = feed.select("report_id", label("league").alias("league"), monday.alias("week_start"))
+        weeks = feed.withColumns({"league": label("league"), "week_start": monday})
+        weeks = weeks.select("report_id", *self.KEY)
         return first_deliveries(weeks).groupBy(*self.KEY).agg(F.count("*").alias("n_reports"))
 
     def read(self) -> DataFrame:
