@@ -14,7 +14,6 @@ from touchline.catalog import REPORTS
 from touchline.errors import InputError, TouchlineError
 from touchline.functions.teams import DEFAULT_BASE_URL
 from touchline.models import absence_length, injury_risk, match_outcome, player_roles
-from touchline.operators.locate import TableSpec
 from touchline.plans import (
     file_loads,
     full_chain,
@@ -28,6 +27,7 @@ from touchline.plans import (
     worklists,
 )
 from touchline.plans.datasets import MATCHES, PLAYERS
+from touchline.scratch import materialize
 from touchline.session import build_session
 from touchline.sources.csv_files import load_csv_files, scan_csv
 from touchline.sources.csv_folder import read_csv_text, write_csv
@@ -96,7 +96,7 @@ def export(
     all_keywords: bool = False,
 ) -> None:
     """Export the matches or players of all listed teams as CSV."""
-    specs: list[TableSpec] = [
+    specs = [
         replace(spec, salvage=salvage, match_all=all_keywords)
         for spec in (MATCHES, PLAYERS)
         if dataset in (spec.dataset, "both")
@@ -140,7 +140,8 @@ def merge_worklist(
 ) -> None:
     """Export a hand-kept work list, brought up to date with the teams on league pages."""
     found = leagues.find_teams(spark.read.parquet(league_pages), base_url)
-    merged = worklists.merge_worklists(_worklist(spark, worklist), found)
+    # Saved first, because the list that is replaced may be the one that is read.
+    merged = materialize(worklists.merge_worklists(_worklist(spark, worklist), found), "worklist")
     write_worklist(merged.orderBy("team_seq"), f"{output}/merged_worklist", "action")
 
 

@@ -6,6 +6,7 @@ most players see. The model is a plain table of these factors.
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,6 @@ FIRST_HELD_OUT_DAY = date(2023, 7, 1)
 _FACTORS = {"everyone": 0, "kind": 1, "age_group": 100}
 # Ratios are counted in steps of 0.1%, which keeps the exact median's state small.
 _TYPICAL_MISS = "exp(median(rint(1000 * ln((actual_days + 1) / estimate))) / 1000)"
-_MODEL = "factor string, level string, multiplier double"
 
 
 def _with_levels(injuries: DataFrame) -> DataFrame:
@@ -46,16 +46,15 @@ def _apply_factor(rows: DataFrame, model: DataFrame, factor: str) -> DataFrame:
 
 
 def fit_lengths(training: DataFrame) -> DataFrame:
-    """Fit the table of factors to injuries with `injury`, `age` and known `actual_days`."""
-    rows = _with_levels(training)
-    model = training.sparkSession.read.schema(_MODEL).parquet()
+    """Fit `factor`, `level`, `multiplier` to rows with `injury`, `age` and known `actual_days`."""
+    rows, fitted = _with_levels(training), []
     for factor, half_weight in _FACTORS.items():
         levels = rows.groupBy(F.lit(factor).alias("factor"), F.col(factor).alias("level")).agg(
             F.expr(f"power({_TYPICAL_MISS}, count(*) / (count(*) + {half_weight})) AS multiplier")
         )
-        levels = materialize(levels, "length-factors")
-        rows, model = _apply_factor(rows, levels, factor), model.unionByName(levels)
-    return model
+        fitted.append(materialize(levels, "length-factors"))
+        rows = _apply_factor(rows, fitted[-1], factor)
+    return reduce(DataFrame.unionByName, fitted)
 
 
 def predict_lengths(model: DataFrame, injuries: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.plans.current import played_matches
 from touchline.scratch import materialize, scratch_folder
+from touchline.sources.folders import read_parts
 from touchline.sources.tables import read_table
 
 START_RATING = 1500
@@ -23,13 +24,12 @@ def monthly_ratings(match_logs: DataFrame) -> DataFrame:
     spark = match_logs.sparkSession
     pairings = _pairings_by_month(match_logs)
     months = sorted(row.month_start for row in pairings.select("month_start").distinct().collect())
-    folder, reader = scratch_folder(spark, "ratings"), spark.read.schema(_RATINGS)
-    saved = []
+    folder, saved = scratch_folder(spark, "ratings"), []
     for month in months:
-        ratings = reader.parquet(*saved[-1:])
+        ratings = read_parts(spark, _RATINGS, saved[-1:])
         saved.append(f"{folder}/{month}")
         _play_month(ratings, pairings.where(F.col("month_start") == month)).write.parquet(saved[-1])
-    return reader.parquet(*saved).where("n_matches > 0")
+    return read_parts(spark, _RATINGS, saved).where("n_matches > 0")
 
 
 def _pairings_by_month(match_logs: DataFrame) -> DataFrame:

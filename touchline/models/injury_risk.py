@@ -1,6 +1,7 @@
 """The chance that a player is injured during a season, judged before the season starts."""
 
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,20 +64,14 @@ def score_risk(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame
 
 
 def risk_quality(scored: DataFrame) -> DataFrame:
-    """Give the area under the ROC curve, and the mean risk beside the share of injured players.
-
-    Risks are counted in steps of 0.0001, so the curve has at most 10,001 points.
-    """
-    steps = scored.groupBy(F.expr("int(risk * 10000) AS step")).agg(
-        F.expr("double(count_if(injured)) AS hurt"),
-        F.expr("double(count_if(NOT injured)) AS fit"),
-        F.expr("sum(risk) AS risks"),
-    )
-    return steps.selectExpr("*", "sum(fit) OVER (ORDER BY step) - fit / 2 AS fit_below").selectExpr(
-        "bigint(sum(hurt + fit)) AS n_rows",
-        "try_divide(sum(hurt * fit_below), sum(hurt) * sum(fit)) AS area_under_roc",
-        "sum(risks) / sum(hurt + fit) AS mean_risk",
-        "sum(hurt) / sum(hurt + fit) AS injured_share",
+    """Give the area under the ROC curve, and the mean risk beside the share of injured players."""
+    labelled = scored.selectExpr("risk", "double(injured) AS label")
+    area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
+    return labelled.select(
+        F.count("*").alias("n_rows"),
+        F.lit(area).alias("area_under_roc"),
+        F.avg("risk").alias("mean_risk"),
+        F.avg("label").alias("injured_share"),
     )
 
 

@@ -1,5 +1,6 @@
 """Deciding one type per column from all of its values, and converting to it."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -40,7 +41,8 @@ def widen_typed(rows: DataFrame, types: dict[str, str], keep: Sequence[str] = ()
 def infer_types(rows: DataFrame, order: str, keep: Sequence[str] = ()) -> DataFrame:
     """Stack grid rows into typed columns, in order of first appearance by the column `order`.
 
-    This reads `rows` twice: once now for the schema, and once when the result is used.
+    Names are made usable without quoting, so 'Gls.1' becomes 'Gls_1'. This reads `rows` twice: once
+    now for the schema, and once when the result is used.
     """
     columns = (
         long_cells(rows.select(order, "names", "cells"))
@@ -56,4 +58,5 @@ def infer_types(rows: DataFrame, order: str, keep: Sequence[str] = ()) -> DataFr
         "first_seen", F.struct("first_row", "col_pos")
     )
     types = {row.column_name: row.data_type for row in collect_columns(ordered)}
-    return widen_typed(rows, types, keep)
+    typed = widen_typed(rows, types, keep)
+    return with_distinct_names(typed.toDF(*(re.sub(r"\W+", "_", name) for name in typed.columns)))

@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 from touchline.functions.markup import ATTRIBUTES, DECLARATION, SCRIPT_OR_STYLE, TAG_NAME
 
@@ -15,20 +16,22 @@ _ENDED_BY_SIBLING = frozenset("p li dt dd option".split())
 # How deep each part lies in its table. A part ends all that is open at its own depth or deeper.
 _DEPTH = {"table": 0, "caption": 1, "thead": 1, "tbody": 1, "tfoot": 1, "tr": 2, "td": 3, "th": 3}
 _CONTENT_DEPTH = 4
+_CELLS = ("td", "th")
 
 _MARKUP = (
     rf"<!--(?P<comment>.*?)-->|{SCRIPT_OR_STYLE}|{DECLARATION}"
-    rf"|<(?P<closing>/?)(?P<tag>{TAG_NAME})(?P<attributes>{ATTRIBUTES})>?"
+    rf"|<(?P<start>(?P<tag>{TAG_NAME})(?P<attributes>{ATTRIBUTES}))>?"
+    rf"|</(?P<end>{TAG_NAME}){ATTRIBUTES}>?"
 )
 # Nearly all rows are closed, in lower case and without a span or a style. Reading a run of them as
 # one token keeps the work per cell inside the regex engine.
 _PLAIN = r'(?: (?!style|colspan|rowspan)[a-z-]++="[^"<>]*+")*+>'
-_TEXT = r"[^<\x00\x01]*+"
+_CELL_END, _ROW_END = "\x00", "\x01"
+_TEXT = f"[^<{_CELL_END}{_ROW_END}]*+"
 _PLAIN_CELL = rf"<t[dh]{_PLAIN}{_TEXT}(?:</t[dh]>|(?:</?(?:a|b|img|span){_PLAIN}{_TEXT})++</t[dh]>)"
 _PLAIN_ROW = rf"tr{_PLAIN}(?:{_PLAIN_CELL})++</tr>"
 _PLAIN_ROWS = rf"<(?P<rows>(?-i:{_PLAIN_ROW}(?:\s*+<{_PLAIN_ROW})*+))"
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
-_TOKEN = re.compile(_MARKUP, _FLAGS)
 _ROWS_OR_TOKEN = re.compile(f"{_PLAIN_ROWS}|{_MARKUP}", _FLAGS)
 _PLAIN_TAG = re.compile("<[^>]*+>")
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
@@ -38,7 +41,7 @@ _GAP = re.compile(r"\s(?:(?<=[\r\n])[\r\n]*|\s+)")  # Line breaks, or two and mo
 
 
 def _tokens(markup: str, pattern: re.Pattern) -> Iterator[tuple[str | None, re.Match | str]]:
-    """Yield ('text', decoded text) and, for markup, (name of its last group, match)."""
+    """Yield ('text', decoded text) and, for markup, (name of its outer group, match)."""
     head, last_close, tail = markup.rpartition("-->")
     markup = head + last_close + tail.replace("<!--", "&lt;!--")
     position = 0
@@ -51,7 +54,7 @@ def _tokens(markup: str, pattern: re.Pattern) -> Iterator[tuple[str | None, re.M
 
 
 def _attributes(source: str) -> dict[str, str]:
-    found = reversed(_ATTRIBUTE.findall(source))
+    found = reversed(_ATTRIBUTE.findall(source)) if source else ()
     return {name.lower(): unescape("".join(value)) for name, *value in found}
 
 
@@ -104,6 +107,16 @@ def _spread_spans(rows: list[_Row]) -> list[list[str]]:
     return grid
 
 
+class _Element(NamedTuple):
+    """An open element, the table and row that it lies in, and where its text starts."""
+
+    tag: str
+    hidden: bool = False
+    table: _Table | None = None
+    row: _Row | None = None
+    text_start: int = 0
+
+
 class _TableReader:
     """Collects the tables and comments of one piece of markup."""
 
@@ -111,31 +124,31 @@ class _TableReader:
         self.tables: list[_Table] = []
         self.comments: list[str] = []
         self._text: list[str] = []
-        # Open elements: tag, whether hidden, innermost table, innermost row, start of their text.
-        self._open: list[tuple] = [("table", False, None, None, 0)]
+        # The page itself stands at the bottom and, like a table, is ended by nothing inside it.
+        self._open = [_Element("table")]
         self._places: dict[str, list[int]] = defaultdict(list)
         for kind, token in _tokens(markup, _ROWS_OR_TOKEN):
-            if kind == "text" and not self._open[-1][1]:
+            if kind == "start":
+                self._start(token["tag"].lower(), _attributes(token["attributes"]))
+            elif kind == "end":
+                self._end(token["end"].lower())
+            elif kind == "text" and not self._open[-1].hidden:
                 self._text.append(token)
             elif kind == "rows":
                 self._plain_rows(token[0])
             elif kind == "comment":
                 self.comments.append(token["comment"])
-            elif kind == "attributes" and token["closing"]:
-                self._end(token["tag"].lower())
-            elif kind == "attributes":
-                self._start(token["tag"].lower(), _attributes(token["attributes"]))
         while len(self._open) > 1:
             self._close()
 
     def _start(self, tag: str, attributes: dict[str, str]) -> None:
-        if _DEPTH.get(tag):
-            if self._open[-1][2] is None:
+        if tag in _DEPTH and tag != "table":
+            if self._open[-1].table is None:
                 return
             self._close_from_depth(_DEPTH[tag])
-            if tag in ("td", "th") and self._open[-1][0] != "tr":
+            if tag in _CELLS and self._open[-1].tag != "tr":
                 self._start("tr", {})
-        elif tag in _ENDED_BY_SIBLING and self._open[-1][0] == tag:
+        elif tag in _ENDED_BY_SIBLING and self._open[-1].tag == tag:
             self._close()
         _, hidden, table, row, _ = self._open[-1]
         hidden = hidden or "display:none" in attributes.get("style", "").replace(" ", "")
@@ -143,8 +156,9 @@ class _TableReader:
             table = _Table(attributes.get("id"))
             self.tables.append(table)
         elif tag == "tr" and not hidden:
-            row = self._add_row([], only_th=True)
-        elif tag in ("td", "th") and not hidden:
+            row = _Row([], only_th=True)
+            self._section().append(row)
+        elif tag in _CELLS and not hidden:
             row.only_th &= tag == "th"
             if "colspan" in attributes or "rowspan" in attributes:
                 width = table.read_span(attributes.get("colspan", "1"), _MAX_COLSPAN)
@@ -154,44 +168,46 @@ class _TableReader:
             self._text.append("\n")
         if tag not in _VOID:
             self._places[tag].append(len(self._open))
-            self._open.append((tag, hidden, table, row, len(self._text)))
+            self._open.append(_Element(tag, hidden, table, row, len(self._text)))
 
     def _plain_rows(self, markup: str) -> None:
-        if self._open[-1][2] is None:
+        if self._open[-1].table is None:
             return
         self._close_from_depth(_DEPTH["tr"])
-        if self._open[-1][1]:
+        if self._open[-1].hidden:
             return
-        parted = markup.replace("</td>", "\0").replace("</th>", "\0").replace("\0</tr>", "\1")
-        parted = unescape(_PLAIN_TAG.sub("", parted))
-        self._text.append(parted.replace("\0", "").replace("\1", ""))
-        for source, row in zip(markup.split("</tr>")[:-1], _GAP.sub(" ", parted).split("\1")):
-            self._add_row(list(map(str.strip, row.split("\0"))), only_th="<td" not in source)
-
-    def _add_row(self, texts: list[str], only_th: bool) -> _Row:
-        parent, _, table, _, _ = self._open[-1]
-        row = _Row(texts, only_th)
-        table.sections.get(parent, table.sections["tbody"]).append(row)
-        return row
+        text = markup.replace("</td>", _CELL_END).replace("</th>", _CELL_END)
+        text = unescape(_PLAIN_TAG.sub("", text.replace(f"{_CELL_END}</tr>", _ROW_END)))
+        self._text.append(text.replace(_CELL_END, "").replace(_ROW_END, ""))
+        self._section().extend(
+            _Row(list(map(str.strip, row.split(_CELL_END))), only_th="<td" not in source)
+            for source, row in zip(markup.split("</tr>")[:-1], _GAP.sub(" ", text).split(_ROW_END))
+        )
+
+    def _section(self) -> list[_Row]:
+        parent = self._open[-1]
+        return parent.table.sections.get(parent.tag, parent.table.sections["tbody"])
 
     def _end(self, tag: str) -> None:
         """Close the nearest open `tag`, unless a shallower table part stands in between."""
         if not self._places[tag]:
             return
         place, depth = self._places[tag][-1], _DEPTH.get(tag, _CONTENT_DEPTH)
-        shallower = (self._places[part] for part in _DEPTH if _DEPTH[part] < depth)
-        if place == len(self._open) - 1 or not any(at and at[-1] > place for at in shallower):
-            while len(self._open) > place:
-                self._close()
+        if place < len(self._open) - 1:
+            shallower = (self._places[part] for part in _DEPTH if _DEPTH[part] < depth)
+            if any(places and places[-1] > place for places in shallower):
+                return
+        while len(self._open) > place:
+            self._close()
 
     def _close_from_depth(self, depth: int) -> None:
-        while _DEPTH.get(self._open[-1][0], _CONTENT_DEPTH) >= depth:
+        while _DEPTH.get(self._open[-1].tag, _CONTENT_DEPTH) >= depth:
             self._close()
 
     def _close(self) -> None:
         tag, hidden, table, row, start = self._open.pop()
         self._places[tag].pop()
-        if tag in ("td", "th") and not hidden:
+        if tag in _CELLS and not hidden:
             row.texts.append(_GAP.sub(" ", "".join(self._text[start:]).strip()))
         elif tag == "table":
             table.has_text = any(map(str.strip, self._text[start:]))
@@ -213,15 +229,17 @@ def scan_tables(html: str) -> list[tuple]:
 
 def scan_anchors(html: str, attribute: str, value: str) -> list[list[tuple[str | None, str]]]:
     """Return the (href, text) of the anchors in each `td` that has the given attribute value."""
+    other_cell = rf't[dh](?: [a-z-]++="(?!{re.escape(value)}")[^"<>&]*+")*+>[^<]*+</t[dh]>'
+    pattern = re.compile(rf"<(?P<others>{other_cell}(?:<{other_cell})*+)|{_MARKUP}", _FLAGS)
     cells: list[list] = []
     open_cells: list[list | None] = [None]  # One entry per level of nested tables.
     pieces = None
-    for kind, token in _tokens(html, _TOKEN):
+    for kind, token in _tokens(html, pattern):
         if kind == "text" and pieces is not None:
             pieces.append(token.strip())
-        if kind != "attributes":
+        if kind not in ("start", "end", "others"):
             continue
-        tag, opens = token["tag"].lower(), not token["closing"]
+        tag, opens = (token["tag"] or token["end"] or "td").lower(), kind == "start"
         if tag == "a" or tag in _DEPTH:
             pieces = None
         if tag == "a" and opens:

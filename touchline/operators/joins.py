@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SALTED_KEYS = 1000
+_ROWS_PER_SHARE = 32
+
 
 def never_broadcast(df: DataFrame) -> DataFrame:
     """Keep pages or parsed tables out of a broadcast in the next join.
@@ -27,3 +30,28 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     entries = table.dropna(subset=list(keys)).withColumnsRenamed(renamed)
     condition = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
     return rows.join(entries, F.expr(condition), how).drop(*renamed.values())
+
+
+def hand_out(
+    rows: DataFrame, bulky: DataFrame, keys: Sequence[str], row_id: str, how: str = "left"
+) -> DataFrame:
+    """Join small `rows` to one large entry per key, such as a whole parsed table, with salt.
+
+    Adaptive execution judges skew by a join's input, and here the output is the heavy part. The
+    rows of a frequent key are therefore dealt out by their unique `row_id`, and each share gets a
+    copy of the entry. Only the thousand most frequent keys are salted, which bounds the broadcast;
+    any other key has less than a thousandth of the rows and is joined as it is.
+    """
+    keys = list(keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = rows.groupBy(keys).count().where(F.col("count") > _ROWS_PER_SHARE)
+    hot = F.broadcast(
+        frequent.orderBy(F.desc("count"), *keys)
+        .limit(_SALTED_KEYS)
+        .selectExpr(*keys, f"least(ceil(count / {_ROWS_PER_SHARE}), {4 * partitions}) AS _shares")
+    )
+    shares = F.coalesce("_shares", F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(row_id), shares))
+    every_salt = F.explode(F.sequence(F.lit(0), shares - 1))
+    copies = bulky.join(hot, keys, "left").withColumn("_salt", every_salt)
+    return dealt.join(never_broadcast(copies), [*keys, "_salt"], how).drop("_shares", "_salt")

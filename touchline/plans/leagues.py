@@ -95,7 +95,9 @@ def write_standings(parsed: DataFrame, output: str) -> DataFrame:
     """Write `standings` and the list `standings_failed` as CSV under `output`; return the rows."""
     rows = standings(parsed).drop("fetched_at")
     in_page_order = rows.repartition("page_id").sortWithinPartitions("page_id", "row_pos")
-    write_csv(in_page_order.drop("row_pos"), f"{output}/standings")
+    as_on_site = [F.col(field.name).alias(field.header) for field in STANDINGS_FIELDS]
+    published = in_page_order.select(*as_on_site, "team_id", "comp_id", "season", "page_id")
+    write_csv(published, f"{output}/standings")
     failed = parsed.where("status != 'ok'").select(
         "page_id", "url", "status", failure_detail(F.col("status")).alias("detail")
     )

@@ -17,7 +17,7 @@ from touchline.plans.team_runs import (
     run_status,
 )
 from touchline.scratch import materialize, scratch_folder
-from touchline.sources.folders import finished_parts, write_part
+from touchline.sources.folders import finished_parts, read_parts, write_part
 from touchline.sources.tables import require_columns
 from touchline.sources.worklist import WORKLIST_COLUMNS
 
@@ -78,7 +78,7 @@ class ResumableRun:
 
     def _finished(self) -> DataFrame:
         parts = [f"{self.output}/{name}" for name in finished_parts(self.spark, self.output)]
-        return self.spark.read.schema(_FINISHED_LINE).parquet(*parts)
+        return read_parts(self.spark, _FINISHED_LINE, parts)
 
 
 def resume_match_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from touchline.operators.grids import (
     tagged_names,
     widen,
 )
-from touchline.operators.joins import lookup, never_broadcast
+from touchline.operators.joins import hand_out
 from touchline.operators.locate import PAGE_MISSING, TableSpec, failure_detail, locate
 from touchline.operators.numbering import number_rows
 from touchline.operators.partitions import spread
@@ -51,8 +51,7 @@ def attach_tables(worklist: DataFrame, pages: DataFrame, *specs: TableSpec) -> D
     lines = worklist.selectExpr("team_seq", "team_name AS team", "team_id", "url").withColumn(
         "dataset", F.explode(F.lit([spec.dataset for spec in specs]))
     )
-    tables = lookup(lines, never_broadcast(found), ["url", "dataset"])
-    return tables.fillna(PAGE_MISSING, ["status"])
+    return hand_out(lines, found, ["url", "dataset"], "team_seq").fillna(PAGE_MISSING, ["status"])
 
 
 def collect_tables(worklist: DataFrame, fetches: DataFrame, *specs: TableSpec) -> DataFrame:

@@ -64,10 +64,13 @@ def failed_teams(worklist: DataFrame, fetches: DataFrame, spec: TableSpec = MATC
 
 
 def export_retry_list(worklist: DataFrame, fetches: DataFrame, output: str) -> DataFrame:
-    """Write the teams without a match table as a CSV work list for another attempt."""
+    """Write the teams without a match table as a CSV work list for another attempt.
+
+    `output` may be the folder that `worklist` was read from.
+    """
     failed = materialize(failed_teams(worklist, fetches), "retry-list")
-    write_worklist(failed, output, "status", "n_fetches", "fallback_page_id")
     without_url = worklist.where("url IS NULL").count()
+    write_worklist(failed.orderBy("team_seq"), output, "status", "n_fetches", "fallback_page_id")
     log.info("%d teams failed, and %d lines have no url to retry", failed.count(), without_url)
     return failed
 

@@ -1,6 +1,7 @@
 """Output folders, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -36,6 +37,13 @@ def write_part(df: DataFrame, parent: str, label: str) -> str:
     return name
 
 
+def read_parts(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
+    """Read several Parquet folders as one table; none give an empty one."""
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def finished_parts(spark: SparkSession, parent: str) -> list[str]:
     """List, by name, the folders under `parent` that Spark has marked as completely written."""
     markers = _glob(spark, parent, "*/_SUCCESS")

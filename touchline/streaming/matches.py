@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from touchline.analytics.matches import record_totals
 from touchline.operators.extract import parse_pages
-from touchline.operators.joins import lookup, never_broadcast
+from touchline.operators.joins import hand_out
 from touchline.operators.locate import locate
 from touchline.operators.newest import newest
+from touchline.operators.partitions import spread
 from touchline.plans.current import MATCH_KEY, current_matches, with_goals
 from touchline.plans.datasets import MATCHES, TEAM_TAGS, match_rows
 from touchline.plans.page_store import FETCH_ORDER
@@ -36,14 +37,15 @@ class MatchIngest(StreamJob):
         self.failures = VersionedTable(spark, f"{output}/failures", ["page_id"])
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        located = locate(parse_pages(feed), MATCHES)
-        return located.select("url", *FETCH_ORDER, "status", "names", "rows")
+        return feed
 
     def save(self, batch: DataFrame) -> None:
-        with cached(batch):
-            self.failures.merge(batch.where("status != 'ok'").drop("names", "rows"))
-            latest = newest(batch.where("status = 'ok'").drop("status"), ["url"], FETCH_ORDER)
-            fresh = lookup(self._lines, never_broadcast(latest), ["url"], "inner")
+        located = locate(parse_pages(spread(batch, "page_id")), MATCHES)
+        located = located.select("url", *FETCH_ORDER, "status", "names", "rows")
+        with cached(located):
+            self.failures.merge(located.where("status != 'ok'").drop("names", "rows"))
+            latest = newest(located.where("status = 'ok'").drop("status"), ["url"], FETCH_ORDER)
+            fresh = hand_out(self._lines, latest, ["url"], "team_seq", "inner")
             if self.table.exists():
                 fetch = F.struct(*FETCH_ORDER)
                 stored = self.table.read().select("team_seq", fetch.alias("stored"))
