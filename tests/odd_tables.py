@@ -235,7 +235,7 @@ def match_logs(rng: random.Random) -> list[dict]:
             "xga": [0.5, 2.25, float("nan"), None][row_id % 4],
             "attendance": rng.choice([0, 1234, None]),
             "notes": rng.choice(
-                [None, "", "N/A", ' a "b", \\"c\\', "l1\r\nl2\nl3\r", "#→", '"', " "]
+                [None, "", "N/A", ' a "b", \\"c\\', "l1\r\nl2\nl3\r", "#→", '"\0', " "]
             ),
         }
 

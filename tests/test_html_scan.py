@@ -91,3 +91,16 @@ def test_any_grid_survives_rendering_with_or_without_end_tags(rows, left_out):
     for tag in left_out:
         html = html.replace(tag, "")
     assert [(table["header"], table["rows"]) for table in scan(html)] == [([["a"], ["b"]], rows)]
+
+
+TAG_SOUP = (
+    "<table> </table> <thead> <tfoot> <tr> </tr> <td> </td> <th> <br> </b> x &amp; <!-- --> "
+    "<script> </script> <tr><td>a</td><th><b>b</b></th></tr> <tr><th></th></tr>"
+).split() + ["\n", " ", "<td rowspan=2>", "<b style=display:none>", "<tbody style=display:none>"]
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from(TAG_SOUP), max_size=25))
+def test_the_shortcut_for_plain_rows_changes_nothing(pieces):
+    html = "<table>" + "".join(pieces)
+    assert scan_tables(html) == scan_tables(html.replace("<tr>", "<TR>"))

@@ -28,7 +28,7 @@ def monthly_ratings(match_logs: DataFrame) -> DataFrame:
     for month in months:
         ratings = read_parts(spark, _RATINGS, saved[-1:])
         saved.append(f"{folder}/{month}")
-        _play_month(ratings, pairings.where(F.col("month_start") == month)).write.parquet(saved[-1])
+        _play_month(ratings, pairings.where(f"month_start = '{month}'")).write.parquet(saved[-1])
     return read_parts(spark, _RATINGS, saved).where("n_matches > 0")
 
 

@@ -9,6 +9,7 @@ from touchline.functions.csv_text import split_fields
 from touchline.functions.text import null_if_missing
 from touchline.operators.column_types import inferred_type
 from touchline.operators.grids import Field, long_cells, pick_columns
+from touchline.operators.partitions import spread
 from touchline.operators.preview import distinct_values, preview_text
 from touchline.scratch import materialize, scratch_folder
 from touchline.sources.csv_files import (
@@ -20,7 +21,7 @@ from touchline.sources.csv_files import (
     scan_csv,
     split_files,
 )
-from touchline.sources.tables import read_documents, write_table
+from touchline.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ def preview_files(files: DataFrame, n: int = 5) -> DataFrame:
     """Give each column of each file with the file's size and its first `n` values."""
     good = F.filter("records", lambda record: F.size(split_fields(record)) <= F.size("names"))
     previews = (
-        split_files(files)
+        split_files(spread(files, "file_id"))
         .select("file_id", "names", good.alias("good"))
         .select(
             "file_id",
@@ -80,13 +81,13 @@ def leagues_in_files(files: DataFrame) -> DataFrame:
 
 def csv_file_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all saved CSV files, each by its own header, setting bad records aside."""
-    files = read_documents(spark, data_dir, "csv_files")
+    files = read_table(spark, data_dir, "csv_files")
     return read_cells(files, scratch_folder(spark, "csv-quarantine"))
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the schema of every saved CSV file."""
-    return infer_file_schemas(read_documents(spark, data_dir, "csv_files"))
+    return infer_file_schemas(read_table(spark, data_dir, "csv_files"))
 
 
 def player_file_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,10 +15,12 @@ from touchline.functions.text import null_if_missing
 from touchline.operators.column_types import infer_types
 from touchline.operators.grids import Field, once, pick_columns
 from touchline.operators.numbering import number_rows
+from touchline.operators.partitions import deal_out
 from touchline.scratch import materialize
-from touchline.sources.tables import read_documents
+from touchline.sources.tables import read_table
 
 RECORD_KEY = ("file_id", "record_pos")
+_RECORDS_PER_SHARE = 1000
 
 
 def load_csv_files(spark: SparkSession, path: str) -> DataFrame:
@@ -31,7 +33,7 @@ def load_csv_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_files(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     """Read the files of one dataset from the `csv_files` table of a data folder."""
-    return read_documents(spark, data_dir, "csv_files").where(F.col("dataset") == dataset)
+    return read_table(spark, data_dir, "csv_files").where(F.col("dataset") == dataset)
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -49,10 +51,14 @@ def all_records(files: DataFrame) -> DataFrame:
 
     `problem` is 'no_header' for such a file if it is empty, and 'too_many_fields' for a record
     that is longer than its header; `record` then has the record's raw text.
+
+    One task has to find where a file's records end. All further work on them is shared out, so a
+    huge file does not hold up the job.
     """
     records = split_files(files).select(
         "file_id", "names", F.posexplode_outer("records").alias("record_pos", "record")
     )
+    records = deal_out(records, "file_id", F.expr(f"record_pos DIV {_RECORDS_PER_SHARE}"))
     cells = F.transform(split_fields(F.col("record")), null_if_missing)
     return records.withColumn("cells", once(cells)).selectExpr(
         *RECORD_KEY,

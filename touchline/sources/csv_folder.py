@@ -10,6 +10,7 @@ from touchline.sources.tables import require_columns
 
 # A file with quoted line breaks cannot be split, so its size decides the size of a reading task.
 _MAX_RECORDS_PER_FILE = 2_000_000
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -21,18 +22,18 @@ def write_csv(df: DataFrame, path: str) -> None:
         header=True,
         encoding="UTF-8",
         lineSep="\n",
-        escape='"',
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=_MAX_RECORDS_PER_FILE,
+        **_DOUBLED_QUOTES,
     ).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV as text columns; empty fields are null. A file with another header is an error."""
-    return spark.read.csv(path, header=True, enforceSchema=False, multiLine=True, escape='"')
+    return spark.read.csv(path, header=True, enforceSchema=False, multiLine=True, **_DOUBLED_QUOTES)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
