@@ -65,6 +65,14 @@ def test_spans_end_at_the_limit_of_the_html_standard():
     assert len(table["rows"][0]) == 1000
 
 
+def test_a_table_that_would_exhaust_memory_is_broken_and_spares_the_others():
+    bomb = "<table><tr>" + "<td colspan=1000>x" * 500 + "<tr><td>" * 5000 + "</table>"
+    assert [(t["broken"], t["rows"]) for t in scan(bomb + html_table("h", "a"))] == [
+        (True, []),
+        (False, [["a"]]),
+    ]
+
+
 @pytest.mark.parametrize("junk", ["<!--", "<a x='", "<script>", "<", "<tr><td>", 'id="', "<b></i>"])
 def test_junk_takes_linear_time(junk):
     started = time.process_time()

@@ -6,10 +6,10 @@ player. Wider windows run over totals per day or per length.
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.text import UNKNOWN, or_unknown, tidy_label
+from touchline.functions.text import UNKNOWN, group_label, or_unknown, tidy_label
 from touchline.operators.intervals import interval_changes, merge_intervals, running_total
 from touchline.operators.subtotals import ALL
 from touchline.plans.current import STUDY_END, current_injuries, known_length
@@ -20,18 +20,13 @@ SEVERE_AFTER_DAYS = 28
 EARLY_RECURRENCE_DAYS = 60
 
 
-def label(column: str) -> Column:
-    """Make one label of all spellings in case and padding; blank ones become 'unknown'."""
-    return or_unknown(tidy_label(column))
-
-
 def trends(reports: DataFrame, study_end: date = STUDY_END) -> DataFrame:
     """Count injuries and days lost per league and season; `growth` is against the season before."""
     seasons = Window.partitionBy("league", F.col("season") == UNKNOWN).orderBy("season")
     return (
         current_injuries(reports, "league", "season", "returned_on")
         .withColumn("days", known_length(study_end))
-        .groupBy(label("league").alias("league"), label("season").alias("season"))
+        .groupBy(group_label("league").alias("league"), group_label("season").alias("season"))
         .agg(
             F.expr("count(*) AS n_injuries"),
             F.expr("count(DISTINCT club, player) AS n_players"),
@@ -46,7 +41,7 @@ def trends(reports: DataFrame, study_end: date = STUDY_END) -> DataFrame:
 def burden(reports: DataFrame, study_end: date = STUDY_END) -> DataFrame:
     """Count injuries and days lost by season, kind, position and age, with all subtotals."""
     age = F.col("age")
-    dimensions = {name: label(name) for name in ("season", "injury", "pos")}
+    dimensions = {name: group_label(name) for name in ("season", "injury", "pos")}
     dimensions["age_band"] = or_unknown(
         F.when(age < 23, "under 23").when(age < 30, "23-29").when(age >= 30, "30+")
     )
@@ -114,8 +109,9 @@ def players_out_per_day(
 
     Only the days on which a count changes are worked on; the days between are filled in last.
     """
+    first_counted = F.greatest("injured_on", F.lit(study_start))
     injuries = current_injuries(reports, "league", "returned_on").withColumns(
-        {"league": label("league"), "injured_on": F.greatest("injured_on", F.lit(study_start))}
+        {"league": group_label("league"), "injured_on": first_counted}
     )
     absences = merge_intervals(_days_covered(injuries, study_end), ["league", "club", "player"])
     per_club = (
@@ -159,7 +155,7 @@ def survival_curves(reports: DataFrame, study_end: date = STUDY_END) -> DataFram
     return (
         current_injuries(reports, "injury", "returned_on")
         .select(
-            label("injury").alias("kind"),
+            group_label("injury").alias("kind"),
             F.datediff(F.least("returned_on", end), "injured_on").alias("days_out"),
             (F.col("returned_on") <= end).alias("returned"),
         )

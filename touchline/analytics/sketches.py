@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.analytics.injuries import label
-from touchline.functions.text import or_unknown
+from touchline.functions.text import group_label, or_unknown
 from touchline.operators.subtotals import or_all, with_blank_row
 from touchline.plans.current import current_injuries, is_player, known_length
 from touchline.sources.tables import read_table
@@ -46,7 +45,7 @@ def estimate_players(player_seasons: DataFrame) -> DataFrame:
 def estimate_absences(reports: DataFrame) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of known days out, per kind and overall."""
     lengths = current_injuries(reports, "injury", "returned_on").select(
-        label("injury").alias("kind"), known_length().alias("days")
+        group_label("injury").alias("kind"), known_length().alias("days")
     )
     return (
         with_blank_row(lengths)

@@ -99,7 +99,8 @@ def weekly_tables(match_logs: DataFrame) -> DataFrame:
     )
     played = materialize(played, "league-matches")
     figures = ["played", "points", "goals_for", "goal_diff"]
-    # A matchweek has at most two digits, so no team gets more than a hundred of these rows.
+    # Every team gets a row of zeros for each week of its league, at most a hundred. Mixed in among
+    # its matches, those rows pick up the running totals.
     weeks = played.groupBy(*league).agg(F.collect_set("matchweek").alias("weeks"))
     every_week = lookup(played.select(*league, "team_id").distinct(), weeks, league).selectExpr(
         *league, "explode(weeks) AS matchweek", "team_id", *(f"0 AS {name}" for name in figures)

@@ -55,6 +55,11 @@ def or_unknown(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(UNKNOWN))
 
 
+def group_label(text: Column | str) -> Column:
+    """Make one label of all spellings in case and padding; blank ones become 'unknown'."""
+    return or_unknown(tidy_label(text))
+
+
 def fold_name(name: Column | str) -> Column:
     """Reduce a name to a form without accents, capitals and outer spaces."""
 

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.text import or_unknown, tidy_label
+from touchline.functions.text import group_label, or_unknown
 from touchline.models.training import report_quality
 from touchline.operators.joins import lookup
 from touchline.plans.current import current_injuries, known_length
@@ -32,7 +32,7 @@ def _with_levels(injuries: DataFrame) -> DataFrame:
     return injuries.withColumns(
         {
             "everyone": F.lit("all"),
-            "kind": or_unknown(tidy_label("injury")),
+            "kind": group_label("injury"),
             "age_group": or_unknown(F.expr("string(age DIV 4 * 4)")),
             "estimate": F.lit(1.0),
         }

@@ -10,6 +10,8 @@ from touchline.functions.markup import ATTRIBUTES, DECLARATION, SCRIPT_OR_STYLE,
 
 # The greatest spans that the HTML standard allows; browsers read larger ones as these.
 _MAX_COLSPAN, _MAX_ROWSPAN = 1000, 65534
+# Spans and padding can blow a small page up beyond what fits into one Spark row.
+_MAX_GRID_CELLS = 50_000_000
 # Elements that never have content, and elements that end where the next of their kind starts.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("p li dt dd option".split())
@@ -76,11 +78,16 @@ class _Table:
         return int(min(float(digits[1]), limit)) if digits else 1
 
     def grid(self) -> tuple:
+        """Lay the table out. One that no executor could hold is reported as broken instead."""
         head, body, foot = self.sections.values()
         if not head:
             leading = next((i for i, row in enumerate(body) if not row.only_th), len(body))
             head, body = body[:leading], body[leading:]
-        head, body, foot = map(_spread_spans, (head, body, foot))
+        max_width = _MAX_GRID_CELLS // (len(head + body + foot) or 1)
+        try:
+            head, body, foot = (_spread_spans(rows, max_width) for rows in (head, body, foot))
+        except OverflowError:
+            return self.table_id, True, 0, [], 0, []
         width = max(map(len, head + body + foot), default=0)
         for row in head + body + foot:
             row += [""] * (width - len(row))
@@ -89,21 +96,24 @@ class _Table:
         return self.table_id, self.broken, len(head), header, len(body), body + foot
 
 
-def _spread_spans(rows: list[_Row]) -> list[list[str]]:
+def _spread_spans(rows: list[_Row], max_width: int) -> list[list[str]]:
+    """Copy each cell's text to all the places that it covers within these rows."""
     grid, from_above = [], {}
     for number, row in enumerate(rows):
-        if not row.spans and not from_above:
-            grid.append(row.texts)
-            continue
-        cells, column = from_above, 0
-        for position, text in enumerate(row.texts):
-            width, height = row.spans.get(position, (1, 1))
-            while column in cells:
-                column += 1
-            for covered in range(column, column + width):
-                cells.setdefault(covered, (text, number + height - 1))
-        grid.append([cells[i][0] if i in cells else "" for i in range(max(cells) + 1)])
-        from_above = {i: (text, last) for i, (text, last) in cells.items() if last > number}
+        texts = row.texts
+        if row.spans or from_above:
+            cells, column = from_above, 0
+            for position, text in enumerate(row.texts):
+                width, height = row.spans.get(position, (1, 1))
+                while column in cells:
+                    column += 1
+                for covered in range(column, min(column + width, max_width + 1)):
+                    cells.setdefault(covered, (text, number + height - 1))
+            texts = [cells[i][0] if i in cells else "" for i in range(max(cells) + 1)]
+            from_above = {i: (text, last) for i, (text, last) in cells.items() if last > number}
+        if len(texts) > max_width:
+            raise OverflowError
+        grid.append(texts)
     return grid
 
 

@@ -14,7 +14,7 @@ FETCH_ORDER = ("fetched_at", "page_id")
 
 def latest_pages(fetches: DataFrame) -> DataFrame:
     """Keep each url's latest fetch that has html. An empty or blocking page counts as html."""
-    return spread(newest(fetches.where("html IS NOT NULL"), ["url"], FETCH_ORDER), "url")
+    return spread(newest(fetches.where("html IS NOT NULL"), ["url"], FETCH_ORDER), "page_id")
 
 
 class PageStore:

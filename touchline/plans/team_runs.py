@@ -33,6 +33,21 @@ from touchline.sources.worklist import WORKLIST_COLUMNS, limit_teams
 log = logging.getLogger(__name__)
 
 ROW_ORDER = ("team_seq", "row_pos")
+_MAX_URLS_IN_FILTER = 100
+
+
+def first_teams(
+    worklist: DataFrame, fetches: DataFrame, max_teams: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """Narrow a run's inputs to the first `max_teams` lines; 0 and None keep all.
+
+    The urls of a short list become a filter on the fetches, which lets the scan skip nearly all of
+    the store. A longer list is left to the join.
+    """
+    worklist = limit_teams(worklist, max_teams)
+    if max_teams and max_teams <= _MAX_URLS_IN_FILTER:
+        fetches = fetches.where(F.col("url").isin([line.url for line in worklist.collect()]))
+    return worklist, fetches
 
 
 def listed_pages(worklist: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -97,7 +112,7 @@ class TeamRun:
         max_teams: int | None = None,
     ):
         self.specs = specs
-        tables = collect_tables(limit_teams(worklist, max_teams), fetches, *specs)
+        tables = collect_tables(*first_teams(worklist, fetches, max_teams), *specs)
         self.tables = materialize(tables, "team-tables")
 
     @cached_property
@@ -107,8 +122,7 @@ class TeamRun:
 
     def grids(self, spec: TableSpec) -> DataFrame:
         """Give the located tables of one dataset, with the line and team that each belongs to."""
-        located = self.tables.where((F.col("dataset") == spec.dataset) & (F.col("status") == "ok"))
-        return spread(located.select("team_seq", *TEAM_TAGS, "names", "rows"), "team_seq")
+        return spread(self._located(spec), "team_seq")
 
     def typed(self, spec: TableSpec) -> DataFrame:
         """Stack one dataset with every column that any page has, typed from all of its values."""
@@ -125,18 +139,23 @@ class TeamRun:
             if not total.publishable:
                 raise EmptyRunError(f"none of {total.n_listed} teams gave any {total.dataset}")
         for spec in self.specs:
-            grids = self.grids(spec)
-            names = column_order(grids.withColumn("names", tagged_names(TEAM_TAGS)), "team_seq")
-            rows = widen(clean_rows(grids.orderBy("team_seq")), names, tags=TEAM_TAGS)
-            write_csv(rows, f"{output}/{spec.dataset}")
-            status = run_status(self.tables).where(F.col("dataset") == spec.dataset)
-            write_csv(status, f"{output}/{spec.dataset}_status")
+            self._write(spec, f"{output}/{spec.dataset}")
         for total in self.totals:
             path = f"{output}/{total.dataset}"
             log.info("Wrote %d rows of %d teams to %s", total.n_rows, total.n_ok, path)
             if total.n_failed:
                 log.warning("%d teams failed; %s_status has the reasons", total.n_failed, path)
 
+    def _located(self, spec: TableSpec) -> DataFrame:
+        located = self.tables.where((F.col("dataset") == spec.dataset) & (F.col("status") == "ok"))
+        return located.select("team_seq", *TEAM_TAGS, "names", "rows")
+
+    def _write(self, spec: TableSpec, path: str) -> None:
+        grids = self._located(spec)
+        names = column_order(grids.withColumn("names", tagged_names(TEAM_TAGS)), "team_seq")
+        write_csv(widen(clean_rows(grids.orderBy("team_seq")), names, tags=TEAM_TAGS), path)
+        write_csv(run_status(self.tables).where(F.col("dataset") == spec.dataset), f"{path}_status")
+
 
 def export_matches(
     worklist: DataFrame, fetches: DataFrame, output: str, max_teams: int | None = None
@@ -158,7 +177,7 @@ def export_players(
 
 def visible_table_shapes(worklist: DataFrame, fetches: DataFrame) -> DataFrame:
     """Give the shape and first ten column names of each visible table of the first listed team."""
-    tables = extract_tables(listed_pages(limit_teams(worklist, 1), fetches))
+    tables = extract_tables(listed_pages(*first_teams(worklist, fetches, 1)))
     return tables.where(F.col("comment_pos") == VISIBLE).select(
         "table_pos",
         F.size("rows").alias("n_rows"),

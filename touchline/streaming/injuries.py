@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.analytics.injuries import label
+from touchline.functions.text import group_label
 from touchline.operators.newest import newest
 from touchline.plans.current import INJURY_KEY, REPORT_ORDER
 from touchline.scratch import scratch_folder
@@ -72,7 +72,7 @@ class InjurySurges(StreamJob):
 
     def changes(self, feed: DataFrame) -> DataFrame:
         monday = F.trunc(F.col("reported_at").cast("date"), "week")
-        weeks = feed.withColumns({"league": label("league"), "week_start": monday})
+        weeks = feed.withColumns({"league": group_label("league"), "week_start": monday})
         weeks = weeks.select("report_id", *self.KEY)
         return first_deliveries(weeks).groupBy(*self.KEY).agg(F.count("*").alias("n_reports"))
 

@@ -75,7 +75,11 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.output}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with temporary_settings(self.spark, _STATE_ON_DISK):
+        settings, context = dict(_STATE_ON_DISK), self.spark.sparkContext
+        if context.master.startswith("local"):
+            # Every partition is a database of its own, and a stream never merges small ones.
+            settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        with temporary_settings(self.spark, settings):
             return writer.start()
 
     def replay(self, data_dir: str, deliveries: int = 3) -> DataFrame:
