@@ -9,7 +9,7 @@ from tests.support import assert_rows, frame, html_table, rows_of
 from touchline.errors import InputError
 from touchline.operators import grids
 from touchline.operators.components import connected_components
-from touchline.operators.extract import parse_pages
+from touchline.operators.extract import extract_tables, parse_pages
 from touchline.operators.locate import TableSpec, locate
 from touchline.operators.near_match import near_matches
 from touchline.operators.newest import newest, oldest
@@ -31,6 +31,13 @@ def test_the_options_of_a_spec_change_the_choice_and_the_names(spark):
     )
 
 
+def test_undecodable_bytes_and_entities_fail_no_page(spark):
+    # Deliberately corrupted text, made up for this test.
+    html = "concat('<table><td>a', string(X'FF'), '<td>&#', repeat('9', 5000), ';') AS html"
+    tables = extract_tables(spark.range(1).selectExpr(html))
+    assert tables.first().rows == [["a\ufffd", "\ufffd"]]
+
+
 def test_newest_and_oldest_keep_whole_rows_with_their_nulls(spark):
     versions = [(1, 5, 1, "a"), (1, 5, 2, None), (1, 4, 3, "c")]
     rows = frame(spark, "k int, at int, id int, v string", versions)

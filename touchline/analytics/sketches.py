@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from touchline.functions.text import group_label, or_unknown
 from touchline.operators.subtotals import or_all, with_blank_row
 from touchline.plans.current import current_injuries, is_player, known_length
-from touchline.sources.tables import read_table
+from touchline.sources.tables import read_spread, read_table
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is all but ruled out.
 _REGISTER_BITS = 14
@@ -108,4 +108,4 @@ def approx_absence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the text columns of the match history."""
-    return profile_text_columns(read_table(spark, data_dir, "match_logs"))
+    return profile_text_columns(read_spread(spark, data_dir, "match_logs"))

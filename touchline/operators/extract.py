@@ -35,7 +35,10 @@ def _scan(html: Column | str, scanner: Callable[[str], list], result_type: str)
 
     @F.arrow_udf(spark_type)
     def scan_html(pages: pa.Array) -> pa.Array:
-        found = [scanner(page.as_py()) if page.is_valid else None for page in pages]
+        found = [
+            scanner(str(page.as_buffer(), "utf-8", "replace")) if page.is_valid else None
+            for page in pages
+        ]
         return pa.array(found, arrow_type)
 
     # Without this mark Catalyst copies the call into every filter on its result, and each copy

@@ -38,13 +38,15 @@ _ROWS_OR_TOKEN = re.compile(f"{_PLAIN_ROWS}|{_MARKUP}", _FLAGS)
 _PLAIN_TAG = re.compile("<[^>]*+>")
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _QUOTED_ID = re.compile('id="(?=([^"]*+)")')
+_ENDLESS_ENTITY = re.compile("&#[0-9]{600,};?")  # Too many digits for `unescape` to convert.
 _SPAN = re.compile(r"\s*+\+?([0-9]++)\s*+")
 _GAP = re.compile(r"\s(?:(?<=[\r\n])[\r\n]*|\s+)")  # Line breaks, or two and more white spaces.
 
 
 def _tokens(markup: str, pattern: re.Pattern) -> Iterator[tuple[str | None, re.Match | str]]:
     """Yield ('text', decoded text) and, for markup, (name of its outer group, match)."""
-    head, last_close, tail = markup.rpartition("-->")
+    # Comment markers that are never closed are text; each would otherwise be followed to the end.
+    head, last_close, tail = _ENDLESS_ENTITY.sub("\ufffd", markup).rpartition("-->")
     markup = head + last_close + tail.replace("<!--", "&lt;!--")
     position = 0
     for match in pattern.finditer(markup):
@@ -61,12 +63,16 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 class _Row:
+    """A row's cell texts, and the (colspan, rowspan) of those positions that have one."""
+
     def __init__(self, texts: list[str], only_th: bool):
         self.texts, self.only_th = texts, only_th
         self.spans: dict[int, tuple[int, int]] = {}
 
 
 class _Table:
+    """A table's rows by section, as they were written."""
+
     def __init__(self, table_id: str | None):
         self.table_id, self.broken, self.has_text = table_id, False, False
         self.sections: dict[str, list[_Row]] = {"thead": [], "tbody": [], "tfoot": []}

@@ -14,7 +14,7 @@ from touchline.plans.datasets import STANDINGS_FIELDS, standings_spec
 from touchline.plans.page_store import latest_pages
 from touchline.scratch import materialize, scratch_folder
 from touchline.sources.csv_folder import write_csv
-from touchline.sources.tables import read_documents, read_table
+from touchline.sources.tables import read_spread, read_table
 from touchline.sources.worklist import write_worklist
 
 log = logging.getLogger(__name__)
@@ -120,7 +120,7 @@ def export_worklist(fetches: DataFrame, output: str, base_url: str = DEFAULT_BAS
 
 def team_cell_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull the team link, its text and its id out of every team cell of every league fetch."""
-    links = team_links(with_team_anchors(read_documents(spark, data_dir, "league_pages")))
+    links = team_links(with_team_anchors(read_spread(spark, data_dir, "league_pages")))
     return links.select("page_id", "cell_pos", "href", "link_text", "team_id", "valid")
 
 

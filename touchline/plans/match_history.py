@@ -12,7 +12,7 @@ from touchline.plans.team_runs import ROW_ORDER, collect_tables, run_inputs
 from touchline.scratch import materialize, scratch_folder
 from touchline.sources.csv_folder import read_csv, write_csv
 from touchline.sources.folders import replacing_writer
-from touchline.sources.tables import read_table, write_table
+from touchline.sources.tables import read_spread, read_table, write_table
 from touchline.sources.versioned import VersionedTable
 
 _STORED_TEXT = ("comp", "venue", "opponent", "match_result", "gf", "ga")
@@ -140,7 +140,8 @@ def match_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the match history as CSV and read its most fragile columns back from the files."""
-    match_logs, output = read_table(spark, data_dir, "match_logs"), scratch_folder(spark, "export")
+    match_logs = read_spread(spark, data_dir, "match_logs")
+    output = scratch_folder(spark, "export")
     write_csv(match_logs, output)
     texts = ("team", "team_id", "match_date", "gf", "opponent")
     fragile = match_logs.select("row_id", "saved_at", *texts, "xg", "attendance", "notes")

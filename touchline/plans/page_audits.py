@@ -24,7 +24,10 @@ from touchline.plans.datasets import LOOSE_KEYWORDS, MATCHES, PLAYERS, match_row
 from touchline.plans.page_store import FETCH_ORDER
 from touchline.plans.page_tables import TABLE_KEY
 from touchline.scratch import materialize
-from touchline.sources.tables import read_documents
+from touchline.sources.tables import read_spread
+
+# Only a page with such a span can have a broken table, which spares parsing all the others.
+_UNUSUAL_SPAN = '(?i)span(?<=colspan|rowspan)(?!="[0-9]+")'
 
 
 def audit_keywords(pages: DataFrame, *specs: TableSpec) -> DataFrame:
@@ -143,7 +146,7 @@ def salvage_tables(pages: DataFrame, *specs: TableSpec) -> DataFrame:
         return F.when(chosen == table, described)
 
     grids = (
-        parse_pages(pages.where(F.col("html").rlike("(?i)colspan|rowspan")))
+        parse_pages(pages.where(F.col("html").rlike(_UNUSUAL_SPAN)))
         .withColumn("table", F.explode(F.filter(tables, lambda found: found["broken"])))
         .select("page_id", "table.*", F.inline_outer(F.array_compact(F.array(*map(claim, specs)))))
         .withColumn("names", page_column_names("header"))
@@ -162,19 +165,19 @@ def salvage_tables(pages: DataFrame, *specs: TableSpec) -> DataFrame:
 
 def header_keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show on which team pages the keyword rule may have picked the wrong table."""
-    return audit_keywords(read_documents(spark, data_dir, "team_pages"), MATCHES, PLAYERS)
+    return audit_keywords(read_spread(spark, data_dir, "team_pages"), MATCHES, PLAYERS)
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which columns the match and player tables have had, before they are stacked."""
-    return column_history(read_documents(spark, data_dir, "team_pages"), MATCHES, PLAYERS)
+    return column_history(read_spread(spark, data_dir, "team_pages"), MATCHES, PLAYERS)
 
 
 def match_page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the match table of each team page changed between fetches."""
-    return match_changes(read_documents(spark, data_dir, "team_pages"))
+    return match_changes(read_spread(spark, data_dir, "team_pages"))
 
 
 def broken_markup_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salvage the tables of team pages that runs skip because their markup is broken."""
-    return salvage_tables(read_documents(spark, data_dir, "team_pages"), MATCHES, PLAYERS)
+    return salvage_tables(read_spread(spark, data_dir, "team_pages"), MATCHES, PLAYERS)

@@ -23,7 +23,7 @@ from touchline.operators.numbering import number_rows
 from touchline.plans.datasets import TEAM_TAGS
 from touchline.scratch import materialize, scratch_folder
 from touchline.sources.csv_folder import write_csv
-from touchline.sources.tables import read_documents, write_table
+from touchline.sources.tables import read_spread, write_table
 
 
 def clean_raw_grids(raw: DataFrame) -> DataFrame:
@@ -110,17 +110,17 @@ def export_stacked(raw: DataFrame, output: str) -> DataFrame:
 
 def clean_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every cell of the raw tables after cleaning."""
-    rows = clean_raw_grids(read_documents(spark, data_dir, "table_grids"))
+    rows = clean_raw_grids(read_spread(spark, data_dir, "table_grids"))
     return long_cells(rows.select("grid_id", "row_pos", "names", "cells"))
 
 
 def grid_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide one type per column over all raw tables of a dataset, and convert them."""
-    raw = read_documents(spark, data_dir, "table_grids")
+    raw = read_spread(spark, data_dir, "table_grids")
     return export_typed(raw, scratch_folder(spark, "typed-grids"))
 
 
 def stack_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the raw tables of each dataset by column name and number the rows."""
-    raw = read_documents(spark, data_dir, "table_grids")
+    raw = read_spread(spark, data_dir, "table_grids")
     return export_stacked(raw, scratch_folder(spark, "stacked-grids"))

@@ -137,7 +137,9 @@ class TeamRun:
         """
         for total in self.totals:
             if not total.publishable:
-                raise EmptyRunError(f"none of {total.n_listed} teams gave any {total.dataset}")
+                lines = self.tables.where(F.col("dataset") == total.dataset)
+                reasons = dict(lines.groupBy("status").count().collect())
+                raise EmptyRunError(f"no listed team gave any {total.dataset}: {reasons}")
         for spec in self.specs:
             self._write(spec, f"{output}/{spec.dataset}")
         for total in self.totals:

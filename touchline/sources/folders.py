@@ -1,7 +1,8 @@
-"""Output folders, on any file system that Spark can reach."""
+"""Folders, on any file system that Spark can reach."""
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -10,10 +11,21 @@ from touchline.errors import InputError
 _MARK_SUCCESS = ("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
+def _resolve(spark: SparkSession, path: str) -> tuple:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str) -> list:
     literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    filesystem, target = _resolve(spark, f"{literal}/{pattern}")
+    return filesystem.globStatus(target) or []
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """Spell a path so that Arrow's file systems open the same place that Spark would."""
+    filesystem, target = _resolve(spark, path)
+    return quote(filesystem.makeQualified(target).toString(), safe=":/@").replace("s3a:", "s3:", 1)
 
 
 def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
@@ -22,8 +34,7 @@ def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
     Spark's overwrite mode empties whatever it is pointed at, a mistyped home folder included.
     """
     spark = df.sparkSession
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    filesystem = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    filesystem, target = _resolve(spark, path)
     in_use = filesystem.exists(target) and filesystem.listStatusIterator(target).hasNext()
     if in_use and not _glob(spark, path, "_{SUCCESS,temporary}"):
         raise InputError(f"{path} holds something other than an earlier output; not replacing it")

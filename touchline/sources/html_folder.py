@@ -1,24 +1,16 @@
 """Saved pages that lie in a folder, one HTML file each."""
 
-import os
 from pathlib import PurePosixPath
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.sources.folders import arrow_uri
 from touchline.sources.tables import require_columns, write_table
 
 
-def arrow_location(folder: str) -> str:
-    """Spell a Spark folder path the way Arrow's file systems expect it."""
-    if ":/" not in folder:
-        return os.path.abspath(folder)
-    return quote(folder.replace("s3a://", "s3://", 1), safe=":/@")
-
-
 def read_html_folder(listing: DataFrame, folder: str) -> DataFrame:
     """Read the file of every entry of a listing with `file_name`, `page_id` and `url`.
 
@@ -29,7 +21,8 @@ def read_html_folder(listing: DataFrame, folder: str) -> DataFrame:
     as missing.
     """
     require_columns(listing, ("file_name", "page_id", "url"), "the listing")
-    location = arrow_location(folder)
+    spark = listing.sparkSession
+    location = arrow_uri(spark, folder)
 
     @F.arrow_udf("string")
     def read_files(names: pa.Array) -> pa.Array:
@@ -46,7 +39,6 @@ def read_html_folder(listing: DataFrame, folder: str) -> DataFrame:
 
         return pa.array([content(name) for name in names.to_pylist()], pa.string())
 
-    spark = listing.sparkSession
     tasks = max(
         spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     )

@@ -37,8 +37,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of pages, files or grids, all of whose rows are about to be taken apart."""
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows each take much work, such as pages, so that all cores share it."""
     table = read_table(spark, data_dir, name)
     return spread(table, table.columns[0])
 
