@@ -40,6 +40,13 @@ def test_a_report_is_saved_as_csv(small, tmp_path):
     assert run(f"report absent --data {small.folder}") == 1
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_work_list_with_blank_or_repeated_line_numbers_is_refused(tmp_path, caplog):
+    (tmp_path / "teams.csv").write_text("team_seq,team_name,team_id,url\n1,A,a,u\n1,B,b,v\n,C,c,w")
+    assert run(f"resume --worklist {tmp_path} --team-pages unread --output {tmp_path}/out") == 1
+    assert "2 lines of the work list" in caplog.text
+
+
 def test_a_stream_works_through_its_landing_folder(spark, small, tmp_path):
     (tmp_path / "in").mkdir()
     pq.write_table(arrow_table("team_pages", map(vars, small.team_pages)), tmp_path / "in" / "a")

@@ -33,7 +33,7 @@ from touchline.sources.csv_files import load_csv_files, scan_csv
 from touchline.sources.csv_folder import read_csv_text, write_csv
 from touchline.sources.html_folder import ingest_html_folder
 from touchline.sources.tables import read_table, require_columns, write_table
-from touchline.sources.worklist import read_worklist, write_worklist
+from touchline.sources.worklist import read_worklist, require_line_numbers, write_worklist
 from touchline.streaming.fetches import FetchBursts, FetchHealth
 from touchline.streaming.injuries import InjuryRegister, InjurySurges
 from touchline.streaming.matches import MatchIngest, TeamRecords
@@ -60,7 +60,9 @@ _OPTION_HELP = {
 
 def _worklist(spark: SparkSession, path: str) -> DataFrame:
     is_table = path.rstrip("/").endswith(".parquet")
-    return spark.read.parquet(path) if is_table else read_worklist(spark, path)
+    worklist = spark.read.parquet(path) if is_table else read_worklist(spark, path)
+    require_line_numbers(worklist)
+    return worklist
 
 
 def _show_or_write(result: DataFrame, output: str | None, as_csv: bool) -> None:

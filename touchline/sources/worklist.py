@@ -24,6 +24,14 @@ def read_worklist(spark: SparkSession, path: str) -> DataFrame:
     return lines.selectExpr("bigint(team_seq) AS team_seq", *TEAM_COLUMNS)
 
 
+def require_line_numbers(worklist: DataFrame) -> None:
+    """Refuse a work list in which editing has left `team_seq` blank or repeated."""
+    require_columns(worklist, WORKLIST_COLUMNS, "the work list")
+    unnumbered = worklist.selectExpr("count(*) - count(DISTINCT team_seq)").first()[0]
+    if unnumbered:
+        raise InputError(f"{unnumbered} lines of the work list have no team_seq of their own")
+
+
 def write_worklist(worklist: DataFrame, path: str, *extra_columns: str) -> None:
     """Overwrite `path` with a CSV work list that `read_worklist` reads back unchanged."""
     write_csv(worklist.select(*WORKLIST_COLUMNS, *extra_columns), path)
