@@ -5,7 +5,7 @@ The injury feed has no ids; its `club` is matched to a team's name exactly.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.analytics.matches import rest_days
@@ -82,25 +82,36 @@ def match_day_injury_rates(reports: DataFrame, match_logs: DataFrame) -> DataFra
     )
 
 
+def _match_days_before(day: str) -> Column:
+    """Count the sorted `days` before `day` by binary search; 22 halvings cover any calendar."""
+    steps = ", ".join(str(2**bit) for bit in reversed(range(22)))
+    advance = f"if(get(days, n + step - 1) < {day}, n + step, n)"
+    return F.expr(f"aggregate(array({steps}), 0, (n, step) -> {advance})")
+
+
 def match_context(reports: DataFrame, match_logs: DataFrame) -> DataFrame:
     """Give each injury its club's last match, its load over four weeks and the matches missed."""
     # One entry per calendar day at most, however many rows or ids share the name.
     calendars = (
         played_matches(match_logs, "team")
         .groupBy(F.col("team").alias("club"))
-        .agg(F.collect_set("match_date").alias("days"))
+        .agg(F.sort_array(F.collect_set("match_date")).alias("days"))
     )
-    recent = "datediff(injured_on, day) BETWEEN 0 AND 27"
-    missed = "day > injured_on AND (returned_on IS NULL OR day < returned_on)"
+    counts = {
+        "before_window": _match_days_before("injured_on - 27"),
+        "until_injury": _match_days_before("injured_on + 1"),
+        "before_return": _match_days_before("returned_on"),
+    }
     return (
         lookup(current_injuries(reports, "returned_on"), calendars, ["club"])
+        .withColumns(counts)
         .selectExpr(
             "report_id",
-            "array_max(filter(days, day -> day <= injured_on)) AS last_match_on",
-            f"array_size(filter(days, day -> {recent})) AS load_28d",
-            f"array_size(filter(days, day -> {missed})) AS matches_missed",
+            "get(days, until_injury - 1) AS last_match_on",
+            "until_injury - before_window AS load_28d",
+            """greatest(nvl2(returned_on, before_return, array_size(days)) - until_injury, 0)
+               AS matches_missed""",
         )
-        .fillna(0)
     )
 
 
