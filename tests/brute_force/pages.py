@@ -23,10 +23,10 @@ def by_words(found, words, how=any):
     return None
 
 
-def locate(html, table_id, words, salvage=False):
+def locate(html, table_id, words, salvage=False, how=any):
     found = [table for table in tables_of(html) if salvage or not table.broken]
     by_id = next((table for table in found if f'id="{table_id}"' in table.comment), None)
-    table = by_id or by_words(found, words)
+    table = by_id or by_words(found, words, how)
     if table or html is None:
         return "ok" if table else "page_missing", table
     return "parse_error" if any(t.broken for t in tables_of(html)) else "table_not_found", None

@@ -173,6 +173,15 @@ def league_to_datasets_run(tables):
         )
 
 
+def match_rule_comparison(tables):
+    for team in run(tables, "matches"):
+        _, table = locate(team.page and team.page.html, *SPECS["matches"], salvage=True, how=all)
+        if table is not team.table:
+            effect = "swapped" if table and team.table else "gained" if table else "lost"
+            sizes = team.table and len(team.rows), table and len(cleaned(table))
+            yield team.line.team_seq, team.line.team_name, team.page.page_id, effect, *sizes
+
+
 def good_fetches(pages):
     located = [(p, locate(p.html, *SPECS["matches"])[1]) for p in sorted(pages, key=fetch_order)]
     return [(page, table) for page, table in located if table]

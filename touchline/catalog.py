@@ -52,6 +52,7 @@ _FUNCTIONS = (
     page_audits.header_drift,
     page_audits.match_page_changes,
     page_audits.broken_markup_recovery,
+    page_audits.match_rule_comparison,
     leagues.team_cell_links,
     leagues.league_team_ids,
     leagues.league_table_export,
@@ -69,6 +70,7 @@ _FUNCTIONS = (
     worklists.manifest_merge,
     worklists.season_backfill_urls,
     worklists.manifest_file_read,
+    match_history.match_history_faults,
     match_history.match_history_compaction,
     match_history.match_log_upsert,
     match_history.match_report_preview,

@@ -119,6 +119,34 @@ def closing_report(match_logs: DataFrame, n: int = 10) -> DataFrame:
     return first.withColumn("totals", totals.scalar()).select(*shown, "totals.*")
 
 
+def find_faults(match_logs: DataFrame) -> DataFrame:
+    """List the current matches that the reports pass over or misread, each with its first `fault`.
+
+    'overdue' marks a match without result or score that was saved after its day, which usually
+    means that it was moved and its old row left behind.
+    """
+    by_score = "decode(sign(goals_for - goals_against), 1, 'W', 0, 'D', 'L')"
+    fault = f"""CASE
+        WHEN match_result NOT IN ('W', 'D', 'L') THEN 'unreadable_result'
+        WHEN match_result IS NOT NULL AND NOT has_score THEN 'result_without_score'
+        WHEN match_result IS NULL AND has_score THEN 'score_without_result'
+        WHEN match_result != {by_score} THEN 'result_against_score'
+        WHEN match_result IS NULL AND match_date < date(saved_at) THEN 'overdue' END AS fault"""
+    return (
+        current_matches(match_logs, "match_result", "gf", "ga")
+        .withColumns(_without_nan("match_result"))
+        .withColumns({"goals_for": leading_number("gf"), "goals_against": leading_number("ga")})
+        .withColumn("has_score", F.expr("goals_for IS NOT NULL AND goals_against IS NOT NULL"))
+        .selectExpr(*MATCH_KEY, "row_id", "match_result", "gf", "ga", fault)
+        .where("fault IS NOT NULL")
+    )
+
+
+def match_history_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find saved matches whose result and score are missing or contradict each other."""
+    return find_faults(read_table(spark, data_dir, "match_logs"))
+
+
 def match_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact all saved runs into a table that can be read one season at a time."""
     match_logs = read_table(spark, data_dir, "match_logs")

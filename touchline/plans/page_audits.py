@@ -23,6 +23,7 @@ from touchline.operators.partitions import spread
 from touchline.plans.datasets import LOOSE_KEYWORDS, MATCHES, PLAYERS, match_rows
 from touchline.plans.page_store import FETCH_ORDER
 from touchline.plans.page_tables import TABLE_KEY
+from touchline.plans.team_runs import collect_tables, run_inputs
 from touchline.scratch import materialize
 from touchline.sources.tables import read_spread
 
@@ -163,6 +164,34 @@ def salvage_tables(pages: DataFrame, *specs: TableSpec) -> DataFrame:
     )
 
 
+def compare_rules(worklist: DataFrame, fetches: DataFrame, spec: TableSpec) -> DataFrame:
+    """List the lines whose table would change if broken ones counted and all keywords had to fit.
+
+    `effect` is 'gained', 'lost' or 'swapped'. Both sets of rules are tried on one parse.
+    """
+    usual = replace(spec, dataset="usual")
+    careful = replace(spec, dataset="careful", salvage=True, match_all=True)
+    outcome = "struct(status, comment_pos, table_pos, n_rows)"
+    return (
+        collect_tables(worklist, fetches, usual, careful)
+        .groupBy("team_seq", "team", "page_id")
+        .agg(
+            F.expr(f"max({outcome}) FILTER (WHERE dataset = 'usual') AS usual"),
+            F.expr(f"max({outcome}) FILTER (WHERE dataset = 'careful') AS careful"),
+        )
+        .where("usual != careful")
+        .selectExpr(
+            "team_seq",
+            "team",
+            "page_id",
+            """CASE WHEN usual.status != 'ok' THEN 'gained' WHEN careful.status != 'ok' THEN 'lost'
+                    ELSE 'swapped' END AS effect""",
+            "usual.n_rows AS rows_before",
+            "careful.n_rows AS rows_after",
+        )
+    )
+
+
 def header_keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show on which team pages the keyword rule may have picked the wrong table."""
     return audit_keywords(read_spread(spark, data_dir, "team_pages"), MATCHES, PLAYERS)
@@ -181,3 +210,8 @@ def match_page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def broken_markup_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salvage the tables of team pages that runs skip because their markup is broken."""
     return salvage_tables(read_spread(spark, data_dir, "team_pages"), MATCHES, PLAYERS)
+
+
+def match_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the match export would gain and lose with salvage and the strict keyword rule."""
+    return compare_rules(*run_inputs(spark, data_dir), MATCHES)
