@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.joins import lookup
 from touchline.operators.newest import newest
 from touchline.operators.partitions import spread
 from touchline.scratch import scratch_folder
@@ -25,37 +26,38 @@ class PageStore:
     """
 
     _KEY = ("source", "url")
+    _DERIVED = ("n_fetches", "n_null", "n_chars")
 
     def __init__(self, spark: SparkSession, path: str):
         self._pages = VersionedTable(spark, f"{path}/pages", self._KEY)
         self._ledger = VersionedTable(spark, f"{path}/fetches", ["source", "page_id"])
 
     def merge(self, fetches: DataFrame) -> None:
-        """Add fetches that have a `source` column. An older fetch never replaces a newer one."""
+        """Add fetches that have a `source` column. An older fetch never replaces a newer one.
+
+        Further columns, such as a league page's season, are stored along with the page.
+        """
         key = list(self._KEY)
-        candidates = fetches.select(*key, *FETCH_ORDER, "html")
-        self._ledger.merge(candidates.selectExpr(*key, "page_id", "html IS NULL AS failed"))
+        noted = self._ledger.merge(fetches.selectExpr(*key, "page_id", "html IS NULL AS failed"))
         if self._pages.exists():
-            stored = self._pages.read().join(candidates.select(*key).distinct(), key, "left_semi")
-            candidates = candidates.unionByName(stored.select(candidates.columns))
-        candidates = candidates.selectExpr("*", "html IS NOT NULL AS has_html")
-        counts = self._ledger.read().groupBy(*key)
-        counts = counts.agg(F.count("*").alias("n_fetches"), F.count_if("failed").alias("n_null"))
-        current = newest(candidates, key, ["has_html", *FETCH_ORDER]).join(counts, key, "left")
+            touched = noted.select(key).distinct()
+            stored = self._pages.read().join(touched, key, "left_semi").drop(*self._DERIVED)
+            fetches = fetches.unionByName(stored, allowMissingColumns=True)
+            noted = lookup(self._ledger.read(), touched, key, "left_semi")
+        counts = noted.groupBy(key).agg(
+            F.count("*").alias("n_fetches"), F.count_if("failed").alias("n_null")
+        )
+        ranked = fetches.withColumn("has_html", F.col("html").isNotNull())
+        only_with_html = {name: F.expr(f"if(has_html, {name}, NULL)") for name in FETCH_ORDER}
         self._pages.merge(
-            current.selectExpr(
-                *key,
-                "n_fetches",
-                "n_null",
-                "if(has_html, page_id, NULL) AS page_id",
-                "if(has_html, fetched_at, NULL) AS fetched_at",
-                "bigint(length(html)) AS n_chars",
-                "html",
-            )
+            newest(ranked, key, ["has_html", *FETCH_ORDER])
+            .withColumns({**only_with_html, "n_chars": F.length("html").cast("bigint")})
+            .drop("has_html")
+            .join(counts, key, "left")
         )
 
     def read(self) -> DataFrame:
-        """Return one row per source and url; it can stand in for a table of fetches in any job."""
+        """Return one row per source and url. Those of one source can stand in for its fetches."""
         return self._pages.read()
 
 
@@ -93,14 +95,13 @@ def page_coverage(worklist: DataFrame, fetches: DataFrame, stale_hours: int = 72
 def current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a page store from all team and league fetches and describe each address in it."""
     team, league = (
-        read_table(spark, data_dir, name).select(
-            F.lit(name).alias("source"), "url", *FETCH_ORDER, "html"
-        )
+        read_table(spark, data_dir, name).withColumn("source", F.lit(name))
         for name in ("team_pages", "league_pages")
     )
     store = PageStore(spark, scratch_folder(spark, "page-store"))
-    store.merge(team.unionByName(league))
-    return store.read().drop("html")
+    store.merge(team.unionByName(league, allowMissingColumns=True))
+    described = ("source", "url", "n_fetches", "n_null", "page_id", "fetched_at", "n_chars")
+    return store.read().select(*described)
 
 
 def manifest_page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

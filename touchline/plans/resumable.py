@@ -48,7 +48,8 @@ class ResumableRun:
         """Work through the unfinished lines in order, saving them in `instalments` equal parts.
 
         The fetches are read once, whatever the number of parts. `stop_after` ends the run early,
-        after that many parts.
+        after that many parts. A line is known by its `team_seq`, so between starts the list may
+        grow but must not be renumbered.
         """
         require_columns(worklist, WORKLIST_COLUMNS, "the work list")
         if instalments < 1:
