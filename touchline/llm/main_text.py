@@ -114,7 +114,8 @@ def _declared_part(blocks: Column) -> Column:
 
         return _let(F.filter(blocks, lambda block: block.zone >= zone), check)
 
-    return F.coalesce(if_credible(ARTICLE), if_credible(CONTENT), blocks)
+    whole = F.transform(blocks, lambda one: one.withField("zone", F.least(one.zone, F.lit(UNMARKED))))
+    return F.coalesce(if_credible(ARTICLE), if_credible(CONTENT), whole)
 
 
 def _judge_alone(block: Column, rules: BlockRules) -> Column:
