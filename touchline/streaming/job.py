@@ -18,6 +18,8 @@ from touchline.session import temporary_settings
 from touchline.sources.tables import SCHEMAS, read_table
 from touchline.sources.versioned import VersionedTable
 
+# By default Spark passes over files dated a week before the newest, such as those of a backfill.
+_ANY_FILE_AGE = "10000000d"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -67,7 +69,8 @@ class StreamJob(ABC):
         works through what has landed and ends.
         """
         reader = self.spark.readStream.schema(SCHEMAS[self.FEED])
-        feed = reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(landing)
+        reader = reader.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=_ANY_FILE_AGE)
+        feed = reader.parquet(landing)
         writer = (
             self.changes(feed)
             .writeStream.outputMode("update")
