@@ -1,32 +1,33 @@
 """Team ids for the club names in injury reports and opponent columns, however they are spelt.
 
-Spellings and known names are reduced to keys, from strict to loose, and meet only where a key is
-equal. A spelling takes the strictest key that any known name has:
+A spelling is compared with known names on all its words, and a conflicting word rules a name out.
+From best to worst, it may fit as:
 
     exact        the text as it is
-    folded       without accents, capitals and padding      'ETOILE VRAGATE'
-    core         without punctuation and words such as FC    'FC Vragate United'
-    abbreviated  a beginning, marked by a final dot          'Vraga.'
-    main_word    the longest word that is no generic one     'Vragate', 'Sponsor Vragate'
-    misspelt     a core within two edits of a known one      'Vragtae Utd'
+    folded       without accents, capitals and padding       'ETOILE VRAGATE'
+    core         without punctuation and words such as FC     'FC Vragate United'
+    abbreviated  with words cut short                         'Vraga. Utd', 'Vra City'
+    misspelt     with a letter or two wrong in some words     'Vragtae Utd'
+    partial      with words left out, or with words added     'Vragate', 'Acme Vragate Utd'
+
+A wrong id is worse than none, so a spelling that fits different clubs equally well is `ambiguous`.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.parsing import iso_date
 from touchline.functions.teams import id_from_href, is_team_id
 from touchline.functions.text import fold_name, tidy_label
 from touchline.operators.joins import lookup
-from touchline.operators.near_match import near_matches
-from touchline.operators.newest import newest, oldest
+from touchline.operators.newest import newest
+from touchline.operators.word_match import ABBREVIATED, BEGINNING, word_matches
 from touchline.plans.current import current_injuries
 from touchline.scratch import materialize
 from touchline.sources.tables import read_table
 
-METHODS = ("exact", "folded", "core", "abbreviated", "main_word", "misspelt")
-
 # Legal forms and fillers that sources add to or drop from a club's name at will.
 _DECORATIONS = "ac afc and cf club fc fk football sc sv the"
 # Words that many unrelated clubs have in their names.
@@ -34,76 +35,109 @@ _GENERIC_WORDS = (
     "albion athletic atletico city county deportivo district dynamo etoile olympique racing "
     "rangers real rovers sporting town union utd wanderers"
 )
-_SHORTEST_ABBREVIATION = 4
-# In a shorter name two edits can as well turn one club into another.
-_SHORTEST_MISSPELLING = 8
-_KEY = ["method", "key"]
+# Rewritings of a folded name: dotted initials, possessives, usual short forms, then omission marks.
+_REWRITINGS = (
+    (r"\b(\p{L})\.(\p{L})\b\.?", "$1$2"),
+    (r"['’]s\b|%", " "),
+    (r"\bunited\b", "utd"),
+    (r"\bsaint\b", "st"),
+    (r"(?<=\p{L})\.", "% "),
+    (r"(?<=\p{L})['’](?=\p{L})", "%"),
+)
+# The cost from which on a match is no longer one of whole names: exact is 0, folded 1 and core 2.
+_LOOSE = 3
 _CONTEXT = ["season", "comp"]
+_MENTION = ["name", *_CONTEXT]
 
 
-def _with_forms(names: DataFrame) -> DataFrame:
-    """Add the `folded`, `core` and `main_word` forms of each `name`."""
-    plain = F.regexp_replace("folded", "[.'’]", "")
-    plain = F.regexp_replace(F.regexp_replace(plain, r"\bunited\b", "utd"), r"\bsaint\b", "st")
-    words = F.array_except(F.split(plain, r"[^\p{L}\p{N}]+"), F.lit(["", *_DECORATIONS.split()]))
-    own_words = F.array_except("words", F.lit(_GENERIC_WORDS.split()))
-    longest = F.array_max(F.transform(own_words, lambda w: F.struct(F.length(w), w.alias("word"))))
-    without_possessive = F.regexp_replace(longest["word"], "s$", "")
-    return (
-        names.withColumn("folded", fold_name("name"))
-        .withColumn("words", words)
-        .withColumns({"core": F.array_join("words", " "), "main_word": without_possessive})
-    )
-
-
-def _keys(forms: DataFrame, abbreviations: Column) -> DataFrame:
-    keys = {
-        "exact": F.array("name"),
-        "folded": F.array("folded"),
-        "core": F.array("core"),
-        "abbreviated": abbreviations,
-        "main_word": F.array("main_word"),
-        "misspelt": F.array("core"),
-    }
-    by_method = F.posexplode(F.array(*(keys[method] for method in METHODS)))
-    return (
-        forms.select("name", by_method.alias("method", "keys"))
-        .select("name", "method", F.explode("keys").alias("key"))
-        .where("key != ''")
-    )
-
+def _with_words(names: DataFrame) -> DataFrame:
+    """Store each distinct `name` with its `folded` form and its `words`."""
+    plain = F.col("folded")
+    for pattern, replacement in _REWRITINGS:
+        plain = F.regexp_replace(plain, pattern, replacement)
+    fillers = ["", *(word + mark for word in _DECORATIONS.split() for mark in ("", "%"))]
+    words = F.array_except(F.split(plain, r"[^\p{L}\p{N}%]+"), F.lit(fillers))
+    folded = names.select("name").distinct().withColumn("folded", fold_name("name"))
+    return materialize(folded.withColumn("words", words), "name-words")
 
-def _beginnings(text: str) -> Column:
-    shortest = _SHORTEST_ABBREVIATION
-    lengths = f"sequence({shortest}, greatest(length({text}), {shortest}))"
-    return F.expr(f"transform({lengths}, n -> left({text}, n))")
 
+def _fitting_names(mentions: DataFrame, teams: DataFrame) -> DataFrame:
+    """Give each `name` the `known` names it could mean, with a `cost`, a `method` and if `weak`.
 
-def _choose_keys(spellings: DataFrame, known_keys: DataFrame) -> DataFrame:
-    """Give each spelling's `name` the strictest `method` and `key` that a known name shares."""
-    keys = _keys(_with_forms(spellings), F.expr("if(folded LIKE '%.', array(core), NULL)"))
-    keys = materialize(keys, "spelling-keys")
-    available = known_keys.select(_KEY).distinct()
-    shared = lookup(keys, available, _KEY, "left_semi")
+    A fit is weak, and needs other evidence, if only generic words agree, or if words are left over
+    and even the others agree only loosely.
+    """
+    asked = _with_words(mentions)
+    known = _with_words(teams).toDF("known", "known_folded", "known_words")
+    joined = "replace(array_join({}, ''), '%', '')"
+    same_core = F.expr(f"nullif({joined.format('words')}, '') = {joined.format('known_words')}")
+    nearness = "CASE WHEN name = known THEN 0 WHEN folded = known_folded THEN 1 ELSE 2 END"
+    whole = asked.join(known, same_core).selectExpr(
+        "name",
+        "known",
+        f"{nearness} AS cost",
+        f"array('exact', 'folded', 'core')[{nearness}] AS method",
+        "false AS weak",
+    )
 
-    misspelt = f"method = {METHODS.index('misspelt')} AND length(key) >= {_SHORTEST_MISSPELLING}"
-    left_over = keys.where(misspelt).join(shared, "name", "left_anti")
-    near = near_matches(
-        left_over.selectExpr("name AS spelling", "method", "key AS name"),
-        available.where(misspelt).selectExpr("key AS known_name"),
-    ).selectExpr("spelling AS name", "method", "known_name AS key", "distance")
-    found = shared.unionByName(near, allowMissingColumns=True)
-    return oldest(found, ["name"], ["method", "distance", "key"]).drop("distance")
+    rest = asked.join(known, same_core, "left_anti")
+    scored = word_matches(rest.select("words").distinct(), known.select("known_words").distinct())
+    matched = F.expr("array_compact(zip_with(words, costs, (word, c) -> nvl2(c, word, NULL)))")
+    distinctive = F.array_except(matched, F.lit(_GENERIC_WORDS.split()))
+    unsure = f"(array_max(costs) > {ABBREVIATED} AND left_over > 0) OR costs = array({BEGINNING})"
+    method = f"""CASE
+        WHEN exists(costs, one -> one IN ({ABBREVIATED}, {BEGINNING})) THEN 'abbreviated'
+        WHEN array_max(costs) > 0 THEN 'misspelt'
+        WHEN left_over > 0 THEN 'partial'
+        ELSE 'core' END"""
+    loose = rest.join(scored.join(known, "known_words"), "words").select(
+        "name",
+        "known",
+        F.col("cost") + _LOOSE,
+        F.expr(method),
+        F.expr(unsure) | ~F.exists(distinctive, lambda word: word.rlike(r"\p{L}")),
+    )
+    return materialize(whole.union(loose), "fitting-names")
 
 
 def _best_team(candidates: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Give each group the id with the most saved rows, and the number of ids that competed."""
+    """Choose by `votes`, then by cost, and among namesakes by the number of saved rows."""
     per_id = candidates.groupBy(*keys, "team_id").agg(
+        F.expr("struct(max(votes) AS votes, -min(cost) AS fit) AS merit"),
         F.sum("weight").alias("weight"),
-        F.expr("max_by(name, struct(season, weight, name)) AS team_name"),
+        F.expr("max_by(struct(known, method), struct(-cost, season, weight, known)) AS best"),
+    )
+    equals = newest(
+        per_id,
+        [*keys, "merit"],
+        ["weight", "team_id"],
+        F.count("*").alias("n_candidates"),
+        F.expr("min(lower(trim(best.known))) = max(lower(trim(best.known))) AS namesakes"),
+    )
+    clear = f"namesakes OR -merit.fit < {_LOOSE}"
+    return newest(equals, keys, ["merit"]).selectExpr(
+        *keys,
+        f"""struct(
+            if({clear}, team_id, NULL) AS team_id, if({clear}, best.known, NULL) AS team_name,
+            n_candidates, if({clear}, best.method, 'ambiguous') AS method) AS {name}""",
+    )
+
+
+def mirror_votes(match_logs: DataFrame) -> DataFrame:
+    """Count, for each opponent `name`, the days on which a `team_id` listed the same match."""
+    sides = match_logs.select(
+        iso_date(F.col("match_date")).alias("day"),
+        "team",
+        "team_id",
+        "opponent",
+        *(tidy_label(column).alias(column) for column in _CONTEXT),
+    )
+    mirrors = sides.selectExpr("day", "opponent AS team", "team_id").dropna().distinct()
+    return (
+        lookup(sides.drop("team_id").distinct(), mirrors, ["day", "team"], "inner")
+        .groupBy(F.col("opponent").alias("name"), *_CONTEXT, "team_id")
+        .agg(F.count("*").alias("votes"))
     )
-    best = newest(per_id, keys, ["weight", "team_id"], F.count("*").alias("n_candidates"))
-    return best.select(*keys, F.struct("team_id", "team_name", "n_candidates").alias(name))
 
 
 def known_teams(match_logs: DataFrame, worklist: DataFrame) -> DataFrame:
@@ -146,32 +180,35 @@ def club_mentions(reports: DataFrame, match_logs: DataFrame) -> DataFrame:
     )
 
 
-def resolve_mentions(mentions: DataFrame, teams: DataFrame) -> DataFrame:
-    """Add `team_id`, `team_name`, `method` and `n_candidates` to rows of `name`, `season`, `comp`.
+def resolve_mentions(
+    mentions: DataFrame, teams: DataFrame, votes: DataFrame | None = None
+) -> DataFrame:
+    """Add `team_id`, `team_name`, `n_candidates` and `method` to rows of `name`, `season`, `comp`.
 
-    Where several of the `known_teams` fit a spelling, one that played in the same competition and
-    season is preferred. That tells namesakes apart, and a club's old id from its new one.
+    Of the `known_teams` that fit a spelling, those that played in the same competition and season
+    come first, and among them the one with most `mirror_votes`. That tells namesakes apart, and a
+    club's old id from its new one. A weak fit counts only for a club that played there.
     """
     mentions, teams = materialize(mentions, "mentions"), materialize(teams, "known-teams")
-    beginnings = F.array_union(_beginnings("core"), _beginnings("main_word"))
-    known_keys = _keys(_with_forms(teams.select("name").distinct()), beginnings)
-    known_keys = materialize(known_keys, "known-keys")
-    chosen = materialize(_choose_keys(mentions.select("name").distinct(), known_keys), "chosen")
-
-    used_keys = lookup(known_keys, chosen.select(_KEY).distinct(), _KEY, "left_semi")
-    candidates = lookup(teams, used_keys, ["name"], "inner")
-    resolved = lookup(mentions, chosen, ["name"])
-    resolved = lookup(resolved, _best_team(candidates, _KEY + _CONTEXT, "there"), _KEY + _CONTEXT)
-    resolved = lookup(resolved, _best_team(candidates, _KEY, "anywhere"), _KEY)
-    method = F.coalesce(F.get(F.lit(list(METHODS)), "method"), F.lit("unresolved"))
-    return resolved.withColumn("team", F.coalesce("there", "anywhere")).select(
-        *mentions.columns, "team.*", method.alias("method")
-    )
+    fits = _fitting_names(mentions, teams)
+    candidates = fits.join(teams.withColumnRenamed("name", "known"), "known")
+    local = lookup(candidates, mentions.select(_MENTION).distinct(), _MENTION, "left_semi")
+    if votes is None:
+        local = local.withColumn("votes", F.lit(0))
+    else:
+        local = lookup(local, votes, [*_MENTION, "team_id"]).fillna(0, ["votes"])
+    anywhere = candidates.where("NOT weak").withColumn("votes", F.lit(0))
+
+    resolved = lookup(mentions, _best_team(local, _MENTION, "there"), _MENTION)
+    resolved = lookup(resolved, _best_team(anywhere, ["name"], "anywhere"), ["name"])
+    chosen = resolved.withColumn("team", F.coalesce("there", "anywhere"))
+    return chosen.select(*mentions.columns, "team.*").fillna("unresolved", ["method"])
 
 
 def spelling_dictionary(resolved: DataFrame) -> DataFrame:
     """Give each `spelling` the id that most of its uses resolved to, and their `share` of all."""
-    votes = resolved.groupBy(F.col("name").alias("spelling"), "method", "team_id").agg(
+    votes = resolved.groupBy(F.col("name").alias("spelling"), "team_id").agg(
+        F.expr("min(method) AS method"),
         F.expr("sum(n_injury_reports + n_opponent_rows) AS uses"),
         F.expr("sum(n_injury_reports) AS injury_uses"),
         F.expr("max_by(team_name, struct(season, team_name)) AS team_name"),
@@ -219,4 +256,4 @@ def club_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     match_logs = read_table(spark, data_dir, "match_logs")
     mentions = club_mentions(read_table(spark, data_dir, "injuries"), match_logs)
     teams = known_teams(match_logs, read_table(spark, data_dir, "team_manifest"))
-    return spelling_dictionary(resolve_mentions(mentions, teams))
+    return spelling_dictionary(resolve_mentions(mentions, teams, mirror_votes(match_logs)))

@@ -19,8 +19,9 @@ def near_matches(asked: DataFrame, known: DataFrame, scope: Sequence[str] = ())
 
     A known name is cut into four pieces. Two edits spoil at most two of them, so the name without
     some two pieces also occurs, slightly shifted, in any near spelling. The join is on those
-    remainders. They hold half of a name, so only names that are already alike meet, even in a
-    scope with millions of names; the edit distance of the whole names then decides.
+    remainders, and the edit distance of the whole names then decides. Names of one scope that
+    have the same length and half of their letters in common all meet, so this suits a narrow scope
+    such as a squad; `word_matches` suits names with common endings.
     """
     probes = _with_remainders(spread(asked, "name"), "name", MAX_EDITS)
     index = _with_remainders(spread(known, "known_name"), "known_name", 0)
