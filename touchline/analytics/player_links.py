@@ -25,6 +25,13 @@ _SQUAD = ["season", "folded_club"]
 _SPELLING = [*_SQUAD, "name"]
 
 
+def folded_players(player_seasons: DataFrame, *columns: str) -> DataFrame:
+    """Store the current players with the folded spellings by which `link_injuries` finds them."""
+    folded = {"folded_club": fold_name("team"), "name": fold_name("player")}
+    players = current_players(player_seasons, "team", *columns)
+    return materialize(players.withColumns(folded), "folded-players")
+
+
 def link_injuries(injuries: DataFrame, players: DataFrame) -> DataFrame:
     """Add to current injuries the `row_id` and `team_id` of their player, and the name `distance`.
 
@@ -32,14 +39,7 @@ def link_injuries(injuries: DataFrame, players: DataFrame) -> DataFrame:
     accents, case and padding are ignored, and the lowest row id wins a tie. Most names match as
     they are, and only the others go through the search for near spellings.
     """
-    squads = players.select(
-        "season",
-        fold_name("team").alias("folded_club"),
-        fold_name("player").alias("name"),
-        "row_id",
-        "team_id",
-    )
-    squads = materialize(oldest(squads, _SPELLING, ["row_id"]), "folded-players")
+    squads = oldest(players.select(*_SPELLING, "row_id", "team_id"), _SPELLING, ["row_id"])
     folded = injuries.withColumns({"folded_club": fold_name("club"), "name": fold_name("player")})
     tried = materialize(lookup(folded, squads, _SPELLING), "folded-injuries")
     misspelt = tried.where("row_id IS NULL").drop("row_id", "team_id")
@@ -63,7 +63,7 @@ def export_study_table(
     Writes that as the CSV `player_injuries` under `output`, and the injuries that fit no player as
     `unmatched_injuries`.
     """
-    players = materialize(current_players(player_seasons, "team", "pos", "age", "mins"), "players")
+    players = folded_players(player_seasons, "pos", "age", "mins")
     injuries = current_injuries(reports, "season", "returned_on")
     linked = materialize(link_injuries(injuries, players), "linked-injuries")
     unmatched = linked.where("row_id IS NULL").select(injuries.columns)
@@ -90,7 +90,7 @@ def export_study_table(
 def injury_player_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each injury to the player row it concerns, despite differences in spelling."""
     injuries = current_injuries(read_table(spark, data_dir, "injuries"), "season")
-    players = current_players(read_table(spark, data_dir, "player_seasons"), "team")
+    players = folded_players(read_table(spark, data_dir, "player_seasons"))
     return link_injuries(injuries, players).select("report_id", "row_id", "team_id", "distance")
 
 

@@ -1,4 +1,7 @@
-"""Splitting CSV text that is held in a column. `from_csv` would need each file's schema first."""
+"""CSV text that is held in a column. `from_csv` and `to_csv` would need its schema first."""
+
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +25,18 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
+def csv_field(cell: Column) -> Column:
+    """Write null as nothing, and quote only text with a comma, a quote or a line break."""
+    quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+    special = reduce(or_, map(cell.contains, ',"\n\r'))
+    return F.when(cell.isNull(), "").when(special, quoted).otherwise(cell)
+
+
+def csv_record(cells: Column) -> Column:
+    """Join cells into one record, without its line end."""
+    return F.array_join(F.transform(cells, csv_field), ",")
+
+
 def _unquote(field: Column) -> Column:
     parts = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))

@@ -3,19 +3,49 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from touchline.functions.binding import let
+from touchline.functions.spans import INLINE_TABLE, header_levels
 
-def number_repeats(names: Column) -> Column:
-    """Suffix the later occurrences of a name: Gls, Gls, Gls becomes Gls, Gls.1, Gls.2."""
+
+def number_repeats(names: Column, avoid_clashes: bool = False) -> Column:
+    """Suffix the later occurrences of a name: Gls, Gls, Gls becomes Gls, Gls.1, Gls.2.
+
+    With `avoid_clashes`, a suffix is skipped if another column has the resulting name already.
+    Equal names are brought together by sorting, so a very wide header is no burden.
+    """
 
     def numbered(plain: Column) -> Column:
-        def rename(name: Column, position: Column) -> Column:
-            earlier = position - F.size(F.array_remove(F.slice(plain, 1, position), name))
-            return F.concat_ws(".", name, F.when(earlier > 0, earlier.cast("string")))
+        ranked = F.sort_array(F.transform(plain, lambda name, at: _pair(name, "name", at, "at")))
+        taken = F.filter(plain, lambda name: name.contains(".") & F.lit(avoid_clashes))
+        renamed = let(ranked, lambda ranked: let(taken, lambda taken: _suffixed(ranked, taken)))
+        return F.when(F.size(F.array_distinct(plain)) < F.size(plain), renamed).otherwise(plain)
+
+    return let(names, numbered)
+
+
+def _pair(first: Column, first_name: str, second: Column, second_name: str) -> Column:
+    return F.struct(first.alias(first_name), second.alias(second_name))
 
-        return F.transform(plain, rename)
 
-    # Passing through a one-element array evaluates `names` once instead of once per column.
-    return F.transform(F.array(names), numbered)[0]
+def _suffixed(ranked: Column, taken: Column) -> Column:
+    """Rename each run of equal names in `ranked`, and put all back in their original order."""
+
+    def run(start: Column, end: Column) -> Column:
+        name, length = ranked[start]["name"], F.coalesce(end, F.size(ranked)) - start
+        numbers = F.sequence(F.lit(1), length + F.size(taken))
+        free = F.array_except(F.transform(numbers, lambda n: F.concat_ws(".", name, n)), taken)
+        return F.slice(F.array_prepend(free, name), 1, length)
+
+    def runs(starts: Column) -> Column:
+        return F.flatten(F.zip_with(starts, F.slice(starts, 2, F.size(starts)), run))
+
+    starts = F.filter(
+        F.sequence(F.lit(0), F.size(ranked) - 1),
+        lambda at: ~F.get(ranked, at - 1)["name"].eqNullSafe(ranked[at]["name"]),
+    )
+    renamed = let(starts, runs)
+    placed = F.zip_with(ranked["at"], renamed, lambda at, new: _pair(at, "at", new, "new"))
+    return F.sort_array(placed)["new"]
 
 
 def name_or_placeholder(name: Column, position: Column) -> Column:
@@ -34,8 +64,8 @@ def flat_names(header: Column | str) -> Column:
     return number_repeats(F.transform(header, join_levels))
 
 
-def page_column_names(header: Column | str, drop_placeholders: bool = False) -> Column:
-    """Name the columns of a page table, making names up where its header is blank or absent.
+def page_column_names(table: str = INLINE_TABLE, drop_placeholders: bool = False) -> Column:
+    """Give each column of the struct `table` a name of its own, made up if its header has none.
 
     A blank level shows as 'Unnamed: 0_level_0_Player'; with `drop_placeholders` that is 'Player'.
     """
@@ -53,7 +83,14 @@ def page_column_names(header: Column | str, drop_placeholders: bool = False) ->
             .otherwise(join_levels(filled))
         )
 
-    return number_repeats(F.transform(header, name))
+    def names(lines: Column) -> Column:
+        def column(_: Column, position: Column) -> Column:
+            levels = F.transform(lines, lambda line: F.coalesce(F.get(line, position), F.lit("")))
+            return let(levels, lambda levels: name(levels, position))
+
+        return F.transform(F.expr(f"array_repeat(0, int({table}.n_cols))"), column)
+
+    return number_repeats(let(F.expr(header_levels(table)), names), avoid_clashes=True)
 
 
 def last_levels(names: Column | str) -> Column:

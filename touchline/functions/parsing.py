@@ -27,6 +27,12 @@ def drop_thousands_commas(text: Column) -> Column:
     return F.when(grouped, F.replace(text, F.lit(","))).otherwise(text)
 
 
+def drop_plus_sign(text: Column) -> Column:
+    """Turn '+12' into '12' and leave text that is no number alone."""
+    signed = text.startswith("+") & matches_whole(text, GROUPED_NUMBER)
+    return F.when(signed, F.substr(text, F.lit(2))).otherwise(text)
+
+
 def whole_number(text: Column) -> Column:
     """Read digits with an optional sign as a bigint."""
     return cast_matching(text, "[+-]?[0-9]+", "bigint")

@@ -1,5 +1,8 @@
 """Cleaning and comparing text."""
 
+import json
+from collections.abc import Sequence
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -30,6 +33,11 @@ MISSING_TOKENS = (
 UNKNOWN = "unknown"
 
 
+def text_array(texts: Sequence[str]) -> Column:
+    """A constant array of any length; `lit` would call the JVM once for each element."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def has_value(text: Column) -> Column:
     """Whether `text` is neither null nor exactly one of the missing tokens."""
     return text.isNotNull() & ~text.isin(*MISSING_TOKENS)

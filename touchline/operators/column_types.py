@@ -1,13 +1,12 @@
 """Deciding one type per column from all of its values, and converting to it."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import DECIMAL_NUMBER, matches_whole
-from touchline.operators.grids import collect_columns, long_cells, widen, with_distinct_names
+from touchline.operators.grids import collect_schema, distinct_names, long_cells, once, widen
 
 # Ids such as 00123456 and 12345e12 look like numbers and would not survive as such.
 ALWAYS_TEXT = ("team_id",)
@@ -35,17 +34,36 @@ def widen_typed(rows: DataFrame, types: dict[str, str], keep: Sequence[str] = ()
     slots = [f"_{position}" for position in range(len(types))]
     casts = [f"try_cast({slot} AS {kind})" for slot, kind in zip(slots, types.values())]
     wide = widen(rows, list(types), keep).toDF(*keep, *slots)
-    return with_distinct_names(wide.selectExpr(*keep, *casts).toDF(*keep, *types))
+    return wide.selectExpr(*keep, *casts).toDF(*keep, *distinct_names(list(types), keep))
+
+
+def flag_repeated_headers(rows: DataFrame) -> DataFrame:
+    """Mark as `repeated_header` the grid rows whose cells mostly echo their own column's name."""
+    levels = "concat('_', regexp_replace(name, '[.][0-9]+$', ''), '_')"
+    echo = f"cell RLIKE '[^0-9]' AND contains({levels}, concat('_', cell, '_'))"
+    echoes = f"filter(zip_with(names, cells, (name, cell) -> {echo}), echo -> echo)"
+    mostly = F.expr(f"2 * size({echoes}) > size(array_compact(cells))")
+    return rows.withColumn("repeated_header", mostly)
+
+
+def lift_banners(rows: DataFrame) -> DataFrame:
+    """Move words that run across three or more cells, such as 'Postponed', to a `banner` column."""
+    spans_three = "cell = get(cells, at + 1) AND cell = get(cells, at + 2) AND cell RLIKE r'\\p{L}'"
+    banner = F.expr(f"get(filter(cells, (cell, at) -> {spans_three}), 0)")
+    without = F.expr("transform(cells, cell -> if(cell = banner, NULL, cell))")
+    return rows.withColumn("banner", once(banner)).withColumn("cells", once(without))
 
 
 def infer_types(rows: DataFrame, order: str, keep: Sequence[str] = ()) -> DataFrame:
     """Stack grid rows into typed columns, in order of first appearance by the column `order`.
 
-    Names are made usable without quoting, so 'Gls.1' becomes 'Gls_1'. This reads `rows` twice: once
-    now for the schema, and once when the result is used.
+    Columns keep their names, so one like `Gls.1` needs backticks. Rows that are flagged as a
+    `repeated_header` stay, but have no say in the types; their words are null in a column of
+    numbers. This reads `rows` twice: once now for the schema, and once when the result is used.
     """
+    voting = rows.selectExpr(order, "names", "if(repeated_header, NULL, cells) AS cells")
     columns = (
-        long_cells(rows.select(order, "names", "cells"))
+        long_cells(voting)
         .groupBy("column_name")
         .agg(inferred_type(), F.min(order).alias("first_row"))
     )
@@ -57,6 +75,5 @@ def infer_types(rows: DataFrame, order: str, keep: Sequence[str] = ()) -> DataFr
     ordered = columns.join(positions, ["column_name", "first_row"]).withColumn(
         "first_seen", F.struct("first_row", "col_pos")
     )
-    types = {row.column_name: row.data_type for row in collect_columns(ordered)}
-    typed = widen_typed(rows, types, keep)
-    return with_distinct_names(typed.toDF(*(re.sub(r"\W+", "_", name) for name in typed.columns)))
+    types = {row.column_name: row.data_type for row in collect_schema(ordered)}
+    return widen_typed(rows, types, [*keep, "repeated_header"])

@@ -22,9 +22,12 @@ cloudpickle.register_pickle_by_value(html_scan)
 
 VISIBLE = -1
 
-_TABLES = """array<struct<
+# Columns are counted in doubles, because markup can name a span beyond any integer type.
+SPANS = "array<struct<col_pos double, width double, first_row int, last_row int, text string>>"
+_TABLES = f"""array<struct<
     comment_pos int, table_pos int, comment_ids array<string>, table_id string, broken boolean,
-    n_header_rows int, header array<array<string>>, n_body_rows int, rows array<array<string>>
+    n_cols double, n_body_rows int, header_rows array<array<string>>, header_spans {SPANS},
+    rows array<array<string>>, spans {SPANS}
 >>"""
 _ANCHORS = "array<array<struct<href string, text string>>>"
 
@@ -50,10 +53,11 @@ def html_tables(html: Column | str) -> Column:
     """Read all tables of a page into an array; null html gives null.
 
     Visible tables come first and have `comment_pos` -1. `comment_ids` are the texts that follow
-    id=" anywhere in a table's comment. `header` has each column's levels, top first. `rows` has
-    the `n_body_rows` body rows and then the footer rows, with spans copied out and short rows
-    padded. Hidden elements and tables without text are left out. A table is `broken` if one of
-    its spans is no whole number; its grid then is what a browser would show.
+    id=" anywhere in a table's comment. `rows` has the `n_body_rows` body rows and then the footer
+    rows. Cells that span are listed once, in `spans`, and nothing is padded, so a table takes no
+    more room than its markup until `grid_rows` lays it out. Hidden elements and tables without text
+    are left out. A table is `broken` if one of its spans is no whole number; its grid then is what
+    a browser would show.
     """
     return _scan(html, html_scan.scan_tables, _TABLES)
 
@@ -83,9 +87,14 @@ def extract_comments(pages: DataFrame) -> DataFrame:
     )
 
 
+def first_link(cell: Column, href_part: str) -> Column:
+    """The first of a cell's anchors whose href has `href_part`, or null."""
+    return F.get(F.filter(cell, lambda anchor: anchor["href"].contains(href_part)), 0)
+
+
 def first_links(pages: DataFrame, href_part: str) -> DataFrame:
     """Give one row per cell of an `anchors` column, with its first link that has `href_part`."""
-    link = F.get(F.filter("cell", lambda anchor: anchor["href"].contains(href_part)), 0)
+    link = first_link(F.col("cell"), href_part)
     return (
         pages.select("*", F.posexplode("anchors").alias("cell_pos", "cell"))
         .withColumns({"href": link["href"], "link_text": link["text"]})

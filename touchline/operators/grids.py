@@ -1,8 +1,9 @@
 """Cleaning, tagging and stacking tables whose columns are known only from the data.
 
-A *grid* is one row that holds a whole table as `names` and `rows`. A *grid row* is one row of it,
-as `names` and `cells`. While names stay data, any number of layouts fit into one DataFrame and
-stacking them costs nothing; real columns are made last, by `pick_columns` or `widen`.
+A *grid* is one row that holds a whole table as `names`, `rows` and, if it is from a page, `spans`.
+A *grid row* is one row of it, as `names` and `cells`. While names stay data, any number of layouts
+fit into one DataFrame and stacking them costs nothing. CSV is written straight from that form; real
+columns are made only for a declared list of them, or for a typed table.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 
 from touchline.errors import InputError
 from touchline.functions.parsing import drop_thousands_commas
-from touchline.functions.text import has_value
+from touchline.functions.spans import laid_out
+from touchline.functions.text import has_value, text_array
 
-MAX_WIDE_COLUMNS = 10_000
+PAGE_GRID = ("names", "rows", "spans")
+MAX_SCHEMA_COLUMNS = 10_000
 
 
 class Field(NamedTuple):
@@ -42,25 +45,55 @@ def _explode(df: DataFrame, array: str, position: str, element: str) -> DataFram
     return exploded.where(f"{position} IS NOT NULL").drop(array)
 
 
-def count_filled_rows(rows: Column | str) -> Column:
-    """Count the rows of a grid that `clean_rows` keeps, without exploding it."""
-    return F.array_size(F.filter(rows, lambda cells: F.exists(cells, has_value))).cast("bigint")
+def _filled_rows(grids: DataFrame) -> Column:
+    """The `row_pos` and `cells` of a grid's rows that have a value, found without laying it out."""
+
+    def is_filled(row: Column) -> Column:
+        def fills(span: Column) -> Column:
+            covers = row["row_pos"].between(span["first_row"], span["last_row"])
+            return covers & has_value(span["text"])
+
+        spanned = F.exists("spans", fills) if "spans" in grids.columns else F.lit(False)
+        return F.exists(row["cells"], has_value) | spanned
+
+    numbered = "transform(rows, (cells, at) -> named_struct('row_pos', at, 'cells', cells))"
+    return F.filter(F.expr(numbered), is_filled)
+
+
+def with_row_counts(grids: DataFrame) -> DataFrame:
+    """Count as `n_rows` the rows of each grid that `clean_rows` keeps, without exploding it."""
+    return grids.withColumn("n_rows", F.array_size(_filled_rows(grids)).cast("bigint"))
+
+
+def _laid_out_cells(rows: DataFrame) -> Column:
+    return F.expr(laid_out("cells", "spans", "row_pos") if "spans" in rows.columns else "cells")
 
 
 def grid_rows(grids: DataFrame) -> DataFrame:
-    """Explode grids into grid rows, numbered from 0 in `row_pos`."""
-    return _explode(grids, "rows", "row_pos", "cells")
+    """Explode grids into grid rows, numbered from 0 in `row_pos`, and only then copy spans out."""
+    rows = _explode(grids, "rows", "row_pos", "cells")
+    return rows.withColumn("cells", once(_laid_out_cells(rows))).drop("spans")
+
+
+def clean_cell(cell: Column, tidy: Callable[[Column], Column] = drop_thousands_commas) -> Column:
+    """Make a missing cell null and `tidy` any other."""
+    return F.when(has_value(cell), tidy(cell))
 
 
 def clean_rows(
     grids: DataFrame, tidy: Callable[[Column], Column] = drop_thousands_commas
 ) -> DataFrame:
-    """Explode grids, drop rows without a value, make missing cells null and `tidy` the others.
+    """Explode grids, drop rows without a value and clean the cells of the others.
 
-    Dropped rows leave gaps in `row_pos`. Footers and repeated headers stay.
+    Dropped rows leave gaps in `row_pos`. Footers and repeated headers stay. Grids that have a
+    `first_row` also get a `row_index`, which counts their kept rows on from there.
     """
-    cells = F.transform("cells", lambda cell: F.when(has_value(cell), tidy(cell)))
-    return grid_rows(grids).where(F.exists("cells", has_value)).withColumn("cells", once(cells))
+    rows = _explode(grids.withColumn("rows", _filled_rows(grids)), "rows", "_kept", "_row")
+    rows = rows.select("*", "_row.*")
+    if "first_row" in grids.columns:
+        rows = rows.withColumn("row_index", F.expr("first_row + _kept"))
+    cells = F.transform(_laid_out_cells(rows), lambda cell: clean_cell(cell, tidy))
+    return rows.withColumn("cells", once(cells)).drop("spans", "first_row", "_kept", "_row")
 
 
 def section() -> Column:
@@ -74,7 +107,22 @@ def long_cells(rows: DataFrame) -> DataFrame:
     return cells.withColumn("cell", F.get("cells", "col_pos")).drop("cells")
 
 
-def cells_under(headers: Column) -> Column:
+def declared_rows(grids: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Turn grids into cleaned rows with a declared list of columns, found once per grid.
+
+    A header that a grid lacks gives null, and of a repeated one the leftmost counts.
+    """
+    headers = text_array([field.header for field in fields])
+    slots = F.transform(headers, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    rows = clean_rows(grids.withColumn("_slots", once(slots)).drop("names"))
+    values = {
+        field.name: field.convert(F.expr(f"get(cells, _slots[{place}])"))
+        for place, field in enumerate(fields)
+    }
+    return rows.withColumns(values).drop("cells", "_slots")
+
+
+def _cells_under(headers: Column) -> Column:
     """Line a grid row's cells up under `headers`: the leftmost of each name, null if absent."""
     return F.transform(
         headers, lambda name: F.get("cells", (F.array_position("names", name) - 1).cast("int"))
@@ -83,9 +131,9 @@ def cells_under(headers: Column) -> Column:
 
 def with_fields(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add a declared list of columns to grid rows. A header that a grid lacks gives null."""
-    picked = F.col("_picked")
+    picked, headers = F.col("_picked"), text_array([field.header for field in fields])
     return (
-        rows.withColumn("_picked", once(cells_under(F.lit([field.header for field in fields]))))
+        rows.withColumn("_picked", once(_cells_under(headers)))
         .withColumns({field.name: field.convert(picked[i]) for i, field in enumerate(fields)})
         .drop("_picked")
     )
@@ -98,20 +146,23 @@ def pick_columns(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def tagged_names(tags: Sequence[str]) -> Column:
     """Append to `names` those of `tags` that it lacks."""
-    return F.concat("names", F.array_except(F.lit(list(tags)), "names"))
+    return F.concat("names", F.array_except(text_array(tags), "names"))
 
 
-def tag_rows(rows: DataFrame, tags: Sequence[str]) -> DataFrame:
-    """Copy the DataFrame columns `tags` into each grid row, over any cell of exactly that name."""
+def fill_tags(rows: DataFrame, tags: Sequence[str]) -> DataFrame:
+    """Copy the DataFrame columns `tags` into the cells of exactly those names."""
 
-    def cell(name: Column, position: Column) -> Column:
-        value = F.get("cells", position)
+    def cell(name: Column, value: Column) -> Column:
         for tag in tags:
-            value = F.when(name == tag, F.col(tag)).otherwise(value)
+            value = F.when(name == tag, F.col(tag).cast("string")).otherwise(value)
         return value
 
-    names = tagged_names(tags)
-    return rows.withColumn("cells", once(F.transform(names, cell))).withColumn("names", once(names))
+    return rows.withColumn("cells", once(F.zip_with("names", "cells", cell)))
+
+
+def tag_rows(rows: DataFrame, tags: Sequence[str]) -> DataFrame:
+    """Copy the DataFrame columns `tags` into each grid row, over any cell of exactly that name."""
+    return fill_tags(rows.withColumn("names", once(tagged_names(tags))), tags)
 
 
 def first_seen_names(grids: DataFrame, order: str, *keys: str) -> DataFrame:
@@ -124,38 +175,36 @@ def first_seen_names(grids: DataFrame, order: str, *keys: str) -> DataFrame:
     )
 
 
-def collect_columns(columns: DataFrame) -> list:
-    """Fetch the rows that describe a wide schema, in `first_seen` order, if it has a sane size."""
-    found = columns.orderBy("first_seen").limit(MAX_WIDE_COLUMNS + 1).collect()
-    if len(found) > MAX_WIDE_COLUMNS:
-        raise InputError(f"over {MAX_WIDE_COLUMNS} distinct column names; use long_cells instead")
-    return found
-
-
 def column_order(grids: DataFrame, order: str) -> list[str]:
     """List all names that occur, by first appearance: by the column `order`, then by position."""
-    return [row.column_name for row in collect_columns(first_seen_names(grids, order))]
-
+    found = first_seen_names(grids, order).select("first_seen", "column_name").collect()
+    return [name for _, name in sorted(found)]
+
+
+def collect_schema(columns: DataFrame) -> list:
+    """Fetch the rows that describe a typed table, in `first_seen` order, or refuse them all."""
+    found = columns.orderBy("first_seen").limit(MAX_SCHEMA_COLUMNS + 1).collect()
+    if len(found) > MAX_SCHEMA_COLUMNS:
+        raise InputError(
+            f"over {MAX_SCHEMA_COLUMNS} distinct column names make no workable Spark schema; "
+            "export them as CSV or use long_cells instead"
+        )
+    return found
 
-def widen(
-    rows: DataFrame, names: Sequence[str], keep: Sequence[str] = (), tags: Sequence[str] = ()
-) -> DataFrame:
-    """Stack grid rows by name: the columns `keep`, then one text column for each of `names`.
 
-    A name that is among `tags` takes the DataFrame column of that name instead of a cell.
-    """
-    aligned = cells_under(F.lit(list(names)).cast("array<string>"))
-    cells = [name if name in tags else f"_aligned[{i}]" for i, name in enumerate(names)]
+def widen(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Stack grid rows by name: the columns `keep`, then one text column for each of `names`."""
+    aligned = _cells_under(text_array(names))
+    cells = [f"_aligned[{place}]" for place in range(len(names))]
     return rows.withColumn("_aligned", aligned).selectExpr(*keep, *cells).toDF(*keep, *names)
 
 
-def with_distinct_names(df: DataFrame) -> DataFrame:
+def distinct_names(names: Sequence[str], in_use: Sequence[str] = ()) -> list[str]:
     """Suffix names that differ only in case, such as Team and team, which Spark cannot tell apart.
 
-    The lower-case spelling keeps its name.
+    The lower-case spelling keeps its name, unless it is among those already `in_use`.
     """
-    names = df.columns
-    reserved, taken = {name.lower() for name in names}, set()
+    reserved, taken = {name.lower() for name in names}, {name.lower() for name in in_use}
     renamed = list(names)
     for position in sorted(range(len(names)), key=lambda i: names[i] != names[i].lower()):
         name, repeat = names[position], 0
@@ -164,4 +213,4 @@ def with_distinct_names(df: DataFrame) -> DataFrame:
             name = f"{names[position]}.{repeat}"
         taken.add(name.lower())
         renamed[position] = name
-    return df.toDF(*renamed)
+    return renamed

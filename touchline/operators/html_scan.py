@@ -1,6 +1,8 @@
 """The per-page step of extraction: following nested tags, which no Spark expression can do."""
 
+import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
@@ -8,10 +10,6 @@ from typing import NamedTuple
 
 from touchline.functions.markup import ATTRIBUTES, DECLARATION, SCRIPT_OR_STYLE, TAG_NAME
 
-# The greatest spans that the HTML standard allows; browsers read larger ones as these.
-_MAX_COLSPAN, _MAX_ROWSPAN = 1000, 65534
-# Spans and padding can blow a small page up beyond what fits into one Spark row.
-_MAX_GRID_CELLS = 50_000_000
 # Elements that never have content, and elements that end where the next of their kind starts.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("p li dt dd option".split())
@@ -38,7 +36,8 @@ _ROWS_OR_TOKEN = re.compile(f"{_PLAIN_ROWS}|{_MARKUP}", _FLAGS)
 _PLAIN_TAG = re.compile("<[^>]*+>")
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _QUOTED_ID = re.compile('id="(?=([^"]*+)")')
-_ENDLESS_ENTITY = re.compile("&#[0-9]{600,};?")  # Too many digits for `unescape` to convert.
+# Eight digits are beyond Unicode already, and `unescape` cannot convert thousands of them.
+_LONG_ENTITY = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 _SPAN = re.compile(r"\s*+\+?([0-9]++)\s*+")
 _GAP = re.compile(r"\s(?:(?<=[\r\n])[\r\n]*|\s+)")  # Line breaks, or two and more white spaces.
 
@@ -46,7 +45,7 @@ _GAP = re.compile(r"\s(?:(?<=[\r\n])[\r\n]*|\s+)")  # Line breaks, or two and mo
 def _tokens(markup: str, pattern: re.Pattern) -> Iterator[tuple[str | None, re.Match | str]]:
     """Yield ('text', decoded text) and, for markup, (name of its outer group, match)."""
     # Comment markers that are never closed are text; each would otherwise be followed to the end.
-    head, last_close, tail = _ENDLESS_ENTITY.sub("\ufffd", markup).rpartition("-->")
+    head, last_close, tail = _LONG_ENTITY.sub(r"&#\1", markup).rpartition("-->")
     markup = head + last_close + tail.replace("<!--", "&lt;!--")
     position = 0
     for match in pattern.finditer(markup):
@@ -67,7 +66,7 @@ class _Row:
 
     def __init__(self, texts: list[str], only_th: bool):
         self.texts, self.only_th = texts, only_th
-        self.spans: dict[int, tuple[int, int]] = {}
+        self.spans: dict[int, tuple[float, float]] = {}
 
 
 class _Table:
@@ -77,50 +76,77 @@ class _Table:
         self.table_id, self.broken, self.has_text = table_id, False, False
         self.sections: dict[str, list[_Row]] = {"thead": [], "tbody": [], "tfoot": []}
 
-    def read_span(self, value: str, limit: int) -> int:
-        """Read a span as a browser does, and note it if it is no whole number."""
+    def read_span(self, value: str) -> float:
+        """Read a span by its leading digits, however many, and note it if it is no whole number."""
         digits = _SPAN.match(value)
         self.broken |= not digits or digits.end() < len(value)
-        return int(min(float(digits[1]), limit)) if digits else 1
+        return float(digits[1]) if digits else 1
 
     def grid(self) -> tuple:
-        """Lay the table out. One that no executor could hold is reported as broken instead."""
+        """Give the table's width, and the plain cells and the spans of its header and its data."""
         head, body, foot = self.sections.values()
         if not head:
             leading = next((i for i, row in enumerate(body) if not row.only_th), len(body))
             head, body = body[:leading], body[leading:]
-        max_width = _MAX_GRID_CELLS // (len(head + body + foot) or 1)
-        try:
-            head, body, foot = (_spread_spans(rows, max_width) for rows in (head, body, foot))
-        except OverflowError:
-            return self.table_id, True, 0, [], 0, []
-        width = max(map(len, head + body + foot), default=0)
-        for row in head + body + foot:
-            row += [""] * (width - len(row))
-        levels = [row for row in head if any(row) or len(head) == 1]
-        header = [[level[column] for level in levels] for column in range(width)]
-        return self.table_id, self.broken, len(head), header, len(body), body + foot
-
-
-def _spread_spans(rows: list[_Row], max_width: int) -> list[list[str]]:
-    """Copy each cell's text to all the places that it covers within these rows."""
-    grid, from_above = [], {}
-    for number, row in enumerate(rows):
-        texts = row.texts
-        if row.spans or from_above:
-            cells, column = from_above, 0
-            for position, text in enumerate(row.texts):
-                width, height = row.spans.get(position, (1, 1))
-                while column in cells:
-                    column += 1
-                for covered in range(column, min(column + width, max_width + 1)):
-                    cells.setdefault(covered, (text, number + height - 1))
-            texts = [cells[i][0] if i in cells else "" for i in range(max(cells) + 1)]
-            from_above = {i: (text, last) for i, (text, last) in cells.items() if last > number}
-        if len(texts) > max_width:
-            raise OverflowError
-        grid.append(texts)
-    return grid
+        header, data = _Layout(head), _Layout(body, foot)
+        shape = self.table_id, self.broken, max(header.width, data.width), len(body)
+        return *shape, header.rows, sorted(header.spans), data.rows, sorted(data.spans)
+
+
+class _Layout:
+    """Where the cells of some sections lie, worked out without copying any of them.
+
+    `spans` are disjoint rectangles (column, width, first row, last row, text). `rows` has the other
+    cells, which fill the free columns from the left.
+    """
+
+    def __init__(self, *sections: list[_Row]):
+        self.rows, self.spans, self.width = [], [], 0
+        covered_until = -1
+        for section in sections:
+            end = len(self.rows) + len(section)
+            for number, row in enumerate(section, len(self.rows)):
+                if number > covered_until:
+                    # The columns from `_edges[i]` to the next edge are taken up to row `_until[i]`.
+                    self._edges, self._until = [0], [-1]
+                    if not row.spans:
+                        self._add(row.texts, len(row.texts))
+                        continue
+                plain, column = [], 0
+                for position, text in enumerate(row.texts):
+                    column = self._first_free(column, number)
+                    width, height = row.spans.get(position, (1, 1))
+                    if position in row.spans:
+                        last = int(min(number + height, end)) - 1
+                        self._cover(column, column + width, number, last, text)
+                        covered_until = max(covered_until, last)
+                    else:
+                        plain.append(text)
+                    column += width
+                self._add(plain, column)
+
+    def _add(self, plain: list[str], width: float) -> None:
+        self.rows.append(plain)
+        self.width = max(self.width, width)
+
+    def _first_free(self, column: float, number: int) -> float:
+        at = bisect_right(self._edges, column) - 1
+        while self._until[at] >= number:
+            at += 1
+        return max(column, self._edges[at])
+
+    def _cover(self, left: float, right: float, first: int, last: int, text: str) -> None:
+        """Claim a rectangle, except where a span from above is in the way."""
+        edges, until = self._edges, self._until
+        for edge in (left, right):
+            if edges[(at := bisect_right(edges, edge)) - 1] != edge:
+                edges.insert(at, edge)
+                until.insert(at, until[at - 1])
+        for at in range(bisect_left(edges, left), bisect_left(edges, right)):
+            if until[at] < last:
+                top = max(first, until[at] + 1)
+                self.spans.append((edges[at], edges[at + 1] - edges[at], top, last, text))
+                until[at] = last
 
 
 class _Element(NamedTuple):
@@ -177,9 +203,9 @@ class _TableReader:
         elif tag in _CELLS and not hidden:
             row.only_th &= tag == "th"
             if "colspan" in attributes or "rowspan" in attributes:
-                width = table.read_span(attributes.get("colspan", "1"), _MAX_COLSPAN)
-                height = table.read_span(attributes.get("rowspan", "1"), _MAX_ROWSPAN)
-                row.spans[len(row.texts)] = (width or 1, height or _MAX_ROWSPAN)
+                width = table.read_span(attributes.get("colspan", "1"))
+                height = table.read_span(attributes.get("rowspan", "1"))
+                row.spans[len(row.texts)] = (width or 1, height or math.inf)
         elif tag == "br" and not hidden:
             self._text.append("\n")
         if tag not in _VOID:
@@ -230,7 +256,7 @@ class _TableReader:
 
 
 def scan_tables(html: str) -> list[tuple]:
-    """Return a page's visible tables and then those of each comment, as rectangular grids."""
+    """Return a page's visible tables and then those of each comment."""
     page = _TableReader(html)
     parts = [(-1, [], page)] + [
         (position, _QUOTED_ID.findall(comment), _TableReader(comment))

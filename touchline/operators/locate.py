@@ -13,6 +13,11 @@ OK = "ok"
 PAGE_MISSING = "page_missing"
 PARSE_ERROR = "parse_error"
 TABLE_NOT_FOUND = "table_not_found"
+TOO_WIDE = "too_wide"
+
+# The names and cells of one table row must fit into one Spark row, which ends at 2 GiB. A page that
+# claims more columns than that can hold fails by itself, with a status, instead of failing the job.
+_COLUMNS_IN_A_SPARK_ROW = 2**31 // 64
 
 
 @dataclass(frozen=True)
@@ -45,7 +50,7 @@ def table_by_headers(tables: Column, keywords: Sequence[str], match_all: bool =
     quantifier = F.forall if match_all else F.exists
 
     def fits(table: Column) -> Column:
-        cells = F.flatten(table["header"])
+        cells = F.concat(F.flatten(table["header_rows"]), table["header_spans"]["text"])
         return (table["comment_pos"] == VISIBLE) & quantifier(
             F.lit(list(keywords)), lambda word: F.exists(cells, lambda cell: cell.contains(word))
         )
@@ -67,10 +72,16 @@ def choose_table(tables: Column, spec: TableSpec) -> Column:
     )
 
 
+def fits_a_row(n_cols: Column) -> Column:
+    """Whether Spark could hold one row of a table with that many columns."""
+    return n_cols <= _COLUMNS_IN_A_SPARK_ROW
+
+
 def locate_status(tables: Column, chosen: Column) -> Column:
     """Say whether a table was chosen and, if not, why."""
     return (
-        F.when(chosen.isNotNull(), OK)
+        F.when(~fits_a_row(chosen["n_cols"]), TOO_WIDE)
+        .when(chosen.isNotNull(), OK)
         .when(tables.isNull(), PAGE_MISSING)
         .when(F.array_contains(tables["broken"], True), PARSE_ERROR)
         .otherwise(TABLE_NOT_FOUND)
@@ -83,6 +94,7 @@ def failure_detail(status: Column) -> Column:
         F.when(status == PAGE_MISSING, "no fetch of this address has html")
         .when(status == PARSE_ERROR, "no sound table fits, and one has a span that is no number")
         .when(status == TABLE_NOT_FOUND, "no comment has the table id and no header a keyword")
+        .when(status == TOO_WIDE, "the table's spans claim more columns than a Spark row can hold")
     )
 
 
@@ -90,7 +102,7 @@ def locate(parsed: DataFrame, *specs: TableSpec) -> DataFrame:
     """Replace a page's `tables` by one row per spec, whether or not a table fits.
 
     The row has `dataset`, `status` and the chosen table's `comment_pos`, `table_pos`, `broken`,
-    `names`, `n_body_rows` and `rows`.
+    `names`, `n_body_rows`, `rows` and `spans`.
     """
     tables = F.col("tables")
     choices = [
@@ -101,21 +113,23 @@ def locate(parsed: DataFrame, *specs: TableSpec) -> DataFrame:
         )
         for spec in specs
     ]
-    names = page_column_names("_table.header")
+    names = page_column_names("_table")
     if any(spec.drop_placeholders for spec in specs):
-        short_names = page_column_names("_table.header", drop_placeholders=True)
+        short_names = page_column_names("_table", drop_placeholders=True)
         names = F.when(F.col("_short_names"), short_names).otherwise(names)
     return (
         parsed.select("*", F.inline(F.array(*choices)))
+        .withColumn("status", locate_status(tables, F.col("_table")))
+        .withColumn("_table", F.when(F.col("status") == OK, F.col("_table")))
         .select(
             "*",
-            locate_status(tables, F.col("_table")).alias("status"),
             "_table.comment_pos",
             "_table.table_pos",
             "_table.broken",
             names.alias("names"),
             "_table.n_body_rows",
             "_table.rows",
+            "_table.spans",
         )
         .drop("tables", "_table", "_short_names")
     )

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.scratch import checkpoint
+from touchline.scratch import checkpoint, materialize
 
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
@@ -28,3 +28,22 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, start: int = 0)
         start += size
     literal = ", ".join(f"{shift}L" for shift in shifts)
     return ranges.withColumn(name, F.expr(f"_id + array({literal})[_range]")).drop("_range", "_id")
+
+
+def first_rows(grids: DataFrame, order: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add `first_row`, the sum of `n_rows` over the earlier grids with the same `within`.
+
+    `order` must be unique. Only it and the counts are cut into ranges; each range sums up its own
+    counts, and one total per range gives the offsets.
+    """
+    counts = grids.select(*within, order, "n_rows").repartitionByRange(*within, order)
+    ranges = materialize(counts.withColumn("_range", F.spark_partition_id()), "row-counts")
+
+    def sum_before(keys: Sequence[str], position: str) -> Column:
+        return F.sum("n_rows").over(Window.partitionBy(*keys).orderBy(position)) - F.col("n_rows")
+
+    part = [*within, "_range"]
+    totals = ranges.groupBy(part).agg(F.sum("n_rows").alias("n_rows"))
+    offsets = totals.select(*part, sum_before(within, "_range").alias("_offset"))
+    starts = ranges.withColumn("_before", sum_before(part, order)).join(offsets, part)
+    return grids.join(starts.selectExpr(order, "_offset + _before AS first_row"), order, "left")

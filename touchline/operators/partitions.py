@@ -1,29 +1,14 @@
-"""Keeping all cores busy when little data means much work."""
+"""Sharing out rows that take far more work than their size suggests."""
 
 from pyspark.sql import Column, DataFrame
 
-# From this size per core on, Spark's scans and shuffles give every core a task by themselves.
-_SMALL_BYTES_PER_CORE = 4 * 2**20
 
+def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows out evenly by `keys`, to the shuffle partitions or to all cores if those are more.
 
-def _cores(df: DataFrame) -> int:
-    return df.sparkSession.sparkContext.defaultParallelism
-
-
-def _is_small(df: DataFrame) -> bool:
-    estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimated_bytes < _cores(df) * _SMALL_BYTES_PER_CORE
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Spread a small DataFrame over all cores by a unique `key`; leave a large one as it lies.
-
-    Spark sizes tasks by bytes, and pages compress so well that minutes of parsing can fall to a
-    single task.
+    Spark sizes tasks by stored bytes, and pages compress so well that minutes of parsing can fall
+    to a single task. Moving them costs a small part of what parsing them does.
     """
-    return df.repartition(_cores(df), key) if _is_small(df) else df
-
-
-def deal_out(df: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle by `keys` whatever the size, and keep a small result from ending up in one task."""
-    return df.repartition(_cores(df), *keys) if _is_small(df) else df.repartition(*keys)
+    spark = df.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.headers import last_levels
 from touchline.functions.parsing import decimal_number, whole_number
-from touchline.operators.grids import Field, clean_rows, pick_columns
+from touchline.operators.grids import Field, declared_rows, once
 from touchline.operators.locate import TableSpec
 
 # The ids and header words under which the site publishes its tables.
@@ -73,7 +73,7 @@ def standings_spec() -> TableSpec:
 
 def match_rows(grids: DataFrame) -> DataFrame:
     """Turn located match tables into cleaned rows with the columns of `MATCH_FIELDS`."""
-    return pick_columns(clean_rows(grids), MATCH_FIELDS)
+    return declared_rows(grids, MATCH_FIELDS)
 
 
 def player_rows(grids: DataFrame) -> DataFrame:
@@ -81,4 +81,4 @@ def player_rows(grids: DataFrame) -> DataFrame:
 
     The upper header row differs between pages, so a column is found by its lowest level alone.
     """
-    return pick_columns(clean_rows(grids.withColumn("names", last_levels("names"))), PLAYER_FIELDS)
+    return declared_rows(grids.withColumn("names", once(last_levels("names"))), PLAYER_FIELDS)

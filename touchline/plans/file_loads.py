@@ -12,13 +12,16 @@ from touchline.functions.parsing import (
     iso_or_day_first_date,
 )
 from touchline.functions.teams import is_team_id
+from touchline.functions.text import text_array
 from touchline.operators.grids import (
     Field,
+    collect_schema,
     column_order,
+    distinct_names,
+    first_seen_names,
     pick_columns,
     tag_rows,
     widen,
-    with_distinct_names,
     with_fields,
 )
 from touchline.operators.joins import lookup
@@ -32,7 +35,7 @@ from touchline.sources.csv_files import (
     read_fields,
     read_files,
 )
-from touchline.sources.csv_folder import write_csv
+from touchline.sources.csv_folder import StackedCsv
 from touchline.sources.versioned import VersionedTable
 from touchline.sources.worklist import TEAM_FIELDS
 
@@ -130,16 +133,33 @@ class InjuryFileLoader(FileLoader):
 
 
 class MatchFileLoader(FileLoader):
-    """Loads match files. Known columns are typed, and all others are kept as text by name."""
+    """Loads match files. Known columns are typed, and all others are kept as text by name.
+
+    Headers that differ only in case need different column names. The choice is stored with the
+    table and only ever extended, so a header stays in its column from one load to the next.
+    """
 
     COLUMNS = (*RECORD_KEY, *(field.name for field in _MATCH_FIELDS))
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._headers = VersionedTable(spark, f"{path}/headers", ["header"])
+
+    def text_columns(self) -> dict[str, str]:
+        """Map every header but the known ones to the name of its column in the table."""
+        return dict(self._headers.read().collect()) if self._headers.exists() else {}
+
     def _sort_out(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-        good = good_records(records)
-        known = {field.header for field in _MATCH_FIELDS}
-        others = [name for name in column_order(records, "file_id") if name not in known]
-        wide = widen(with_fields(good, _MATCH_FIELDS), others, keep=self.COLUMNS)
-        return with_distinct_names(wide), bad_records(records)
+        columns = self.text_columns()
+        known = {*columns, *(field.header for field in _MATCH_FIELDS)}
+        found = collect_schema(first_seen_names(records, "file_id"))
+        if new := [row.column_name for row in found if row.column_name not in known]:
+            columns |= zip(new, distinct_names(new, [*self.COLUMNS, *columns.values()]))
+            pairs = F.arrays_zip(text_array(columns), text_array(columns.values()))
+            one_row = records.sparkSession.range(1, numPartitions=1)
+            self._headers.replace(one_row.select(F.inline(pairs).alias("header", "column_name")))
+        wide = widen(with_fields(good_records(records), _MATCH_FIELDS), list(columns), self.COLUMNS)
+        return wide.toDF(*self.COLUMNS, *columns.values()), bad_records(records)
 
 
 def backfill_team_ids(standings_files: DataFrame, worklist_files: DataFrame) -> DataFrame:
@@ -169,7 +189,8 @@ def repair_standings(
 ) -> DataFrame:
     """Write saved standings, with all their columns and their ids filled in, as one CSV dataset."""
     repaired = materialize(backfill_team_ids(standings_files, worklist_files), "standings")
-    write_csv(widen(repaired, column_order(repaired, "file_id"), keep=["file_id"]), output)
+    stacked = StackedCsv(list(dict.fromkeys(["file_id", *column_order(repaired, "file_id")])))
+    stacked.write(stacked.align(tag_rows(repaired, ["file_id"])), output)
     return repaired.drop("names", "cells")
 
 

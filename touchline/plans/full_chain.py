@@ -29,7 +29,7 @@ def run_chain(
     write_worklist(teams, f"{output}/worklist")
 
     worklist = read_worklist(teams.sparkSession, f"{output}/worklist")
-    run = TeamRun(worklist, team_fetches, MATCHES, PLAYERS)
+    run = TeamRun.from_fetches(worklist, team_fetches, MATCHES, PLAYERS)
     run.publish(output)
 
     per_page = (

@@ -1,19 +1,31 @@
 """From league pages to standings and to the work list of their teams."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.parsing import drop_plus_sign
 from touchline.functions.teams import DEFAULT_BASE_URL, SQUADS_PATH, id_from_href, team_url
-from touchline.operators.extract import cell_anchors, first_links, html_tables
-from touchline.operators.grids import clean_rows, count_filled_rows, pick_columns
+from touchline.functions.text import text_array
+from touchline.operators.extract import cell_anchors, first_link, first_links, html_tables
+from touchline.operators.grids import (
+    clean_rows,
+    column_order,
+    declared_rows,
+    fill_tags,
+    long_cells,
+    once,
+    tagged_names,
+    with_row_counts,
+)
 from touchline.operators.locate import failure_detail, locate
 from touchline.operators.numbering import number_rows
 from touchline.plans.datasets import STANDINGS_FIELDS, standings_spec
 from touchline.plans.page_store import latest_pages
 from touchline.scratch import materialize, scratch_folder
-from touchline.sources.csv_folder import write_csv
+from touchline.sources.csv_folder import StackedCsv, write_csv
 from touchline.sources.tables import read_spread, read_table
 from touchline.sources.worklist import write_worklist
 
@@ -35,7 +47,7 @@ def parse_league_pages(fetches: DataFrame) -> DataFrame:
         {"anchors": _team_anchors(), "tables": html_tables("html")}
     )
     located = locate(parsed.drop("html"), standings_spec())
-    return materialize(located.withColumn("n_rows", count_filled_rows("rows")), "league-pages")
+    return materialize(with_row_counts(located), "league-pages")
 
 
 def team_links(parsed: DataFrame) -> DataFrame:
@@ -61,16 +73,30 @@ def team_ids(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _with_links(parsed: DataFrame) -> DataFrame:
+    """Replace a page's `anchors` by the name and id of its valid team `links`, last one first."""
+
+    def link(cell: Column) -> Column:
+        anchor = first_link(cell, SQUADS_PATH)
+        return F.struct(anchor["text"].alias("name"), id_from_href(anchor["href"]).alias("id"))
+
+    valid = F.filter(F.transform("anchors", link), lambda one: one["id"].isNotNull())
+    return parsed.withColumn("links", once(F.reverse(valid))).drop("anchors")
+
+
+def _linked_id(squad: Column) -> Column:
+    return F.get(F.filter("links", lambda link: link["name"] == squad), 0)["id"]
+
+
 def standings(parsed: DataFrame) -> DataFrame:
     """Give the typed standings rows, each with the id that its own page links under its name.
 
     Figures are copied from the page and never recomputed.
     """
-    rows = pick_columns(clean_rows(parsed), STANDINGS_FIELDS)
-    ids = team_ids(parsed).selectExpr("page_id", "team_name AS squad", "team_id")
     figures = [field.name for field in STANDINGS_FIELDS]
-    return rows.join(ids, ["page_id", "squad"], "left").select(
-        "page_id", "row_pos", "comp_id", "season", *figures, "team_id", "fetched_at"
+    team_id = _linked_id(F.col("squad")).alias("team_id")
+    return declared_rows(_with_links(parsed), STANDINGS_FIELDS).select(
+        "page_id", "row_pos", "comp_id", "season", *figures, team_id, "fetched_at"
     )
 
 
@@ -91,24 +117,49 @@ def find_teams(fetches: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFram
     return build_worklist(with_team_anchors(latest_pages(fetches)), base_url)
 
 
-def write_standings(parsed: DataFrame, output: str) -> DataFrame:
-    """Write `standings` and the list `standings_failed` as CSV under `output`; return the rows."""
-    rows = standings(parsed).drop("fetched_at")
-    in_page_order = rows.repartition("page_id").sortWithinPartitions("page_id", "row_pos")
-    as_on_site = [F.col(field.name).alias(field.header) for field in STANDINGS_FIELDS]
-    published = in_page_order.select(*as_on_site, "team_id", "comp_id", "season", "page_id")
-    write_csv(published, f"{output}/standings")
+def write_standings(
+    parsed: DataFrame, output: str, page_tags: Sequence[str] = ("comp_id", "season", "page_id")
+) -> DataFrame:
+    """Write `standings` and the list `standings_failed` as CSV under `output`.
+
+    The standings have every column of every page, `team_id` where a page has a Squad column, and
+    the `page_tags`. Returns each row's own cells, with their column's place in the CSV.
+    """
+    has_squad = F.array_contains("names", "Squad")
+    grids = (
+        parsed.where("n_rows > 0")
+        .withColumn("names", F.when(has_squad, tagged_names(["team_id"])).otherwise(F.col("names")))
+        .withColumn("names", tagged_names(page_tags))
+        .withColumn("squad_slot", F.expr("int(array_position(names, 'Squad')) - 1"))
+    )
+    stacked = StackedCsv(column_order(grids, "page_id"))
+    rows = clean_rows(_with_links(stacked.align(grids)))
+    own_id = F.expr("get(cells, int(array_position(names, 'team_id')) - 1)")
+    team_id = F.when(has_squad, _linked_id(F.get("cells", "squad_slot"))).otherwise(own_id)
+    rows = rows.withColumn("team_id", once(team_id))
+    rows = rows.withColumn("cells", F.transform("cells", drop_plus_sign))
+    rows = fill_tags(rows, ["team_id", *page_tags])
+    stacked.write(rows, f"{output}/standings")
     failed = parsed.where("status != 'ok'").select(
         "page_id", "url", "status", failure_detail(F.col("status")).alias("detail")
     )
     write_csv(failed, f"{output}/standings_failed")
     log.info("Wrote the standings, and the list of pages without any, under %s", output)
-    return rows
+    header = parsed.sparkSession.range(1, numPartitions=1).select(
+        F.posexplode(text_array(stacked.names)).alias("col_order", "column_name")
+    )
+    return (
+        long_cells(rows.select("page_id", "row_pos", "comp_id", "season", "names", "cells"))
+        .join(header, "column_name", "left")
+        .select("page_id", "row_pos", "col_order", "comp_id", "season", "column_name", "cell")
+    )
 
 
 def export_standings(fetches: DataFrame, output: str) -> DataFrame:
     """Publish the standings of every league's current page. Failed pages do not stop the run."""
-    return write_standings(parse_league_pages(fetches), output)
+    parsed = parse_league_pages(fetches)
+    write_standings(parsed, output)
+    return standings(parsed).drop("fetched_at")
 
 
 def export_worklist(fetches: DataFrame, output: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
@@ -136,6 +187,12 @@ def league_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_standings(fetches, scratch_folder(spark, "standings"))
 
 
+def standings_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the standings with just the columns their pages have, and give every cell."""
+    parsed = parse_league_pages(read_table(spark, data_dir, "league_pages"))
+    return write_standings(parsed, scratch_folder(spark, "standings"), page_tags=())
+
+
 def team_manifest_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the work list of all teams that league pages link to."""
     fetches = read_table(spark, data_dir, "league_pages")

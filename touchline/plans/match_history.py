@@ -62,10 +62,13 @@ def compact_matches(match_logs: DataFrame) -> DataFrame:
 def export_compacted(match_logs: DataFrame, output: str) -> DataFrame:
     """Write the compacted `matches`, one folder per season, and a `quarantine` of the rest."""
     write_table(unkeyed_rows(match_logs), f"{output}/quarantine")
-    compacted = materialize(compact_matches(match_logs), "compacted")
+    # Spark files a blank season under the same folder as a missing one.
+    compacted = compact_matches(match_logs).withColumn("blank_season", F.col("season") == "")
     path = f"{output}/matches"
     replacing_writer(compacted, path).partitionBy("season").parquet(path)
-    return compacted
+    published = match_logs.sparkSession.read.schema(compacted.schema).parquet(path)
+    restored = published.withColumn("season", F.expr("if(blank_season, '', season)"))
+    return restored.select(compacted.columns).drop("blank_season")
 
 
 class MatchHistory:

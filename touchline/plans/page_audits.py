@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.headers import page_column_names
 from touchline.functions.parsing import iso_date
 from touchline.operators.extract import parse_pages
-from touchline.operators.grids import clean_rows, long_cells, section
+from touchline.operators.grids import PAGE_GRID, clean_rows, long_cells, section
 from touchline.operators.joins import never_broadcast
 from touchline.operators.locate import (
     TableSpec,
@@ -64,7 +64,7 @@ def column_history(pages: DataFrame, *specs: TableSpec) -> DataFrame:
         headers.select("*", F.posexplode("names").alias("col_pos", "column_name"))
         .groupBy("dataset", "column_name")
         .agg(
-            F.expr("count_if(array_position(names, column_name) = col_pos + 1) AS n_pages"),
+            F.expr("count(*) AS n_pages"),
             F.expr("count(DISTINCT url) AS n_urls"),
             F.expr("min(fetched_at) AS first_seen"),
             F.expr("max(fetched_at) AS last_seen"),
@@ -100,11 +100,11 @@ def successive_fetches(fetches: DataFrame) -> DataFrame:
 def match_changes(pages: DataFrame) -> DataFrame:
     """List the matches that were added, removed or changed from one good fetch to the next."""
     located = locate(parse_pages(pages), MATCHES).where("status = 'ok'")
-    versions = materialize(located.select("url", *FETCH_ORDER, "names", "rows"), "page-versions")
+    versions = materialize(located.select("url", *FETCH_ORDER, *PAGE_GRID), "page-versions")
     sides = successive_fetches(versions).selectExpr(
         "*", "stack(2, page_id, true, previous_page_id, false) AS (version, is_new)"
     )
-    tables = never_broadcast(versions.selectExpr("page_id AS version", "names", "rows"))
+    tables = never_broadcast(versions.selectExpr("page_id AS version", *PAGE_GRID))
     grids = spread(tables, "version").join(sides, "version")
     return (
         match_rows(grids)
@@ -150,7 +150,7 @@ def salvage_tables(pages: DataFrame, *specs: TableSpec) -> DataFrame:
         parse_pages(pages.where(F.col("html").rlike(_UNUSUAL_SPAN)))
         .withColumn("table", F.explode(F.filter(tables, lambda found: found["broken"])))
         .select("page_id", "table.*", F.inline_outer(F.array_compact(F.array(*map(claim, specs)))))
-        .withColumn("names", page_column_names("header"))
+        .withColumn("names", page_column_names())
     )
     return long_cells(clean_rows(grids)).select(
         *TABLE_KEY,

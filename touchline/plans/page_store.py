@@ -6,16 +6,25 @@ from pyspark.sql import functions as F
 from touchline.operators.joins import lookup
 from touchline.operators.newest import newest
 from touchline.operators.partitions import spread
-from touchline.scratch import scratch_folder
+from touchline.scratch import materialize, scratch_folder
 from touchline.sources.tables import read_table
 from touchline.sources.versioned import VersionedTable
 
 FETCH_ORDER = ("fetched_at", "page_id")
 
 
-def latest_pages(fetches: DataFrame) -> DataFrame:
-    """Keep each url's latest fetch that has html. An empty or blocking page counts as html."""
-    return spread(newest(fetches.where("html IS NOT NULL"), ["url"], FETCH_ORDER), "page_id")
+def latest_pages(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Keep the latest fetch that has html of each url, or of each `url` among `wanted`.
+
+    An empty or blocking page counts as html. The fetches are chosen by their ids alone, so no page
+    is sorted, and if the ids are few enough to broadcast, only the chosen pages move at all.
+    """
+    served = fetches.where("html IS NOT NULL").select("url", *FETCH_ORDER)
+    chosen = newest(served, ["url"], FETCH_ORDER)
+    if wanted is not None:
+        chosen = chosen.join(wanted.select("url").distinct(), "url", "left_semi")
+    ids = materialize(chosen.select("page_id"), "current-ids")
+    return spread(fetches.join(ids, "page_id", "left_semi"), "page_id")
 
 
 class PageStore:
@@ -57,9 +66,17 @@ class PageStore:
         )
 
     def read(self) -> DataFrame:
-        """Return one row per source and url. Those of one source can stand in for its fetches."""
+        """Return one row per source and url."""
         return self._pages.read()
 
+    def exists(self) -> bool:
+        """Whether anything has been merged in yet."""
+        return self._pages.exists()
+
+    def pages(self, source: str) -> DataFrame:
+        """Return the current pages of one source; a url without html has none."""
+        return self.read().where((F.col("source") == source) & F.col("html").isNotNull())
+
 
 def page_coverage(worklist: DataFrame, fetches: DataFrame, stale_hours: int = 720) -> DataFrame:
     """Compare a work list with the stored fetches, url by url.

@@ -1,6 +1,7 @@
 """Tables that were cut out of their pages earlier but never cleaned, typed or stacked."""
 
 from collections import defaultdict
+from collections.abc import Iterable
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -8,38 +9,45 @@ from pyspark.sql import functions as F
 
 from touchline.functions.headers import flat_names
 from touchline.functions.parsing import decimal_number, drop_thousands_commas
-from touchline.functions.text import strip_white_space
+from touchline.functions.text import strip_white_space, text_array
 from touchline.operators.column_types import inferred_type, widen_typed
 from touchline.operators.grids import (
-    cells_under,
     clean_rows,
-    collect_columns,
+    collect_schema,
+    fill_tags,
     first_seen_names,
     long_cells,
-    tag_rows,
-    widen,
+    once,
+    tagged_names,
+    with_row_counts,
 )
-from touchline.operators.numbering import number_rows
+from touchline.operators.numbering import first_rows
+from touchline.operators.partitions import spread
 from touchline.plans.datasets import TEAM_TAGS
 from touchline.scratch import materialize, scratch_folder
-from touchline.sources.csv_folder import write_csv
-from touchline.sources.tables import read_spread, write_table
+from touchline.sources.csv_folder import StackedCsv
+from touchline.sources.folders import replacing_writer
+from touchline.sources.tables import read_spread, read_table, write_table
+
+_STORED_GRID = """dataset string, grid_id bigint, first_row bigint, team string, team_id string,
+    names array<string>, rows array<array<string>>, shelf bigint"""
+
+
+def _named(raw: DataFrame) -> DataFrame:
+    """Flatten the headers and leave out the cells beyond them."""
+    rows = F.expr("transform(body_rows, r -> slice(r, 1, array_size(header_levels)))")
+    named = raw.withColumn("names", once(flat_names("header_levels"))).withColumn("rows", rows)
+    return named.drop("header_levels", "body_rows")
 
 
 def clean_raw_grids(raw: DataFrame) -> DataFrame:
     """Flatten headers, drop empty rows and trim text. Cells beyond the header are ignored."""
-    grids = raw.withColumns(
-        {
-            "names": flat_names("header_levels"),
-            "rows": F.expr("transform(body_rows, r -> slice(r, 1, array_size(header_levels)))"),
-        }
-    )
-    return clean_rows(grids.drop("header_levels", "body_rows"), tidy=strip_white_space)
+    return clean_rows(_named(raw), tidy=strip_white_space)
 
 
-def _columns_by_dataset(columns: DataFrame) -> dict[str, list[Row]]:
+def _by_dataset(columns: Iterable[Row]) -> dict[str, list[Row]]:
     found = defaultdict(list)
-    for column in collect_columns(columns):
+    for column in sorted(columns, key=lambda column: column.first_seen):
         found[column.dataset].append(column)
     return found
 
@@ -69,7 +77,7 @@ def export_typed(raw: DataFrame, output: str) -> DataFrame:
         .join(first_seen_names(rows, "grid_id", "dataset"), ["dataset", "column_name"])
     )
     columns = materialize(columns, "grid-columns")
-    for dataset, found in _columns_by_dataset(columns).items():
+    for dataset, found in _by_dataset(collect_schema(columns)).items():
         types = {column.column_name: column.data_type for column in found}
         table = widen_typed(rows.where(F.col("dataset") == dataset), types, ["grid_id", "row_pos"])
         write_table(table, _dataset_folder(output, dataset))
@@ -87,25 +95,49 @@ def export_typed(raw: DataFrame, output: str) -> DataFrame:
 def export_stacked(raw: DataFrame, output: str) -> DataFrame:
     """Tag grids with their team, stack each dataset by column name and write it as CSV.
 
-    Returns every cell of the stacked datasets by `row_index` and `col_order`, null where a row's
-    own grid lacks the column.
+    The numbered grids are stored beside the CSV, for `read_stacked`. Returns every cell of the
+    stacked datasets by `row_index` and `col_order`, null where a row's own grid lacks the column.
     """
-    rows = tag_rows(clean_raw_grids(raw), TEAM_TAGS).drop(*TEAM_TAGS)
-    rows = number_rows(rows, ["dataset", "grid_id", "row_pos"], "position")
-    layout = F.lit(None).cast("array<string>")
-    for dataset, found in _columns_by_dataset(first_seen_names(rows, "grid_id", "dataset")).items():
-        names, is_dataset = [column.column_name for column in found], F.col("dataset") == dataset
-        write_csv(widen(rows.where(is_dataset), names), _dataset_folder(output, dataset))
-        layout = F.when(is_dataset, F.lit(names)).otherwise(layout)
-    # Collecting the columns has bounded the number of datasets.
-    starts = F.broadcast(rows.groupBy("dataset").agg(F.min("position").alias("start")))
-    stacked = (
-        rows.join(starts, "dataset")
-        .select("dataset", F.expr("position - start AS row_index"), "names", "cells")
-        .withColumn("cells", cells_under(layout))
-        .withColumn("names", layout)
+    grids = with_row_counts(_named(raw)).withColumn("names", tagged_names(TEAM_TAGS))
+    grids = first_rows(grids, "grid_id", within=["dataset"]).where("n_rows > 0")
+    # A number makes a folder name of any dataset, even of a blank one.
+    grids = grids.withColumn("shelf", F.crc32("dataset"))
+    replacing_writer(grids, f"{output}/grids").partitionBy("shelf").parquet(f"{output}/grids")
+    grids = raw.sparkSession.read.schema(_STORED_GRID).parquet(f"{output}/grids")
+
+    header = F.lit(None).cast("array<string>")
+    columns = first_seen_names(grids, "grid_id", "dataset").collect()
+    for dataset, found in _by_dataset(columns).items():
+        stacked = StackedCsv([column.column_name for column in found])
+        in_order = stacked.align(_of_dataset(grids, dataset).orderBy("grid_id"))
+        stacked.write(_stacked_rows(in_order), _dataset_folder(output, dataset))
+        header = F.when(F.col("dataset") == dataset, text_array(stacked.names)).otherwise(header)
+    slots = F.transform(header, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    return (
+        _stacked_rows(spread(grids, "grid_id").withColumn("slots", once(slots)))
+        .select("dataset", "row_index", "cells", F.posexplode_outer("slots"))
+        .select(
+            "dataset",
+            "row_index",
+            F.col("pos").alias("col_order"),
+            header[F.col("pos")].alias("column_name"),
+            F.get("cells", "col").alias("cell"),
+        )
     )
-    return long_cells(stacked).withColumnRenamed("col_pos", "col_order")
+
+
+def _of_dataset(grids: DataFrame, dataset: str) -> DataFrame:
+    return grids.where((F.col("shelf") == F.crc32(F.lit(dataset))) & (F.col("dataset") == dataset))
+
+
+def _stacked_rows(grids: DataFrame) -> DataFrame:
+    return fill_tags(clean_rows(grids, tidy=strip_white_space), TEAM_TAGS)
+
+
+def read_stacked(spark: SparkSession, output: str, dataset: str) -> DataFrame:
+    """Give `row_index`, `names` and `cells` of a dataset that `export_stacked` wrote."""
+    grids = spark.read.schema(_STORED_GRID).parquet(f"{output}/grids")
+    return _stacked_rows(_of_dataset(grids, dataset)).select("row_index", "names", "cells")
 
 
 def clean_grids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,5 +154,5 @@ def grid_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stack_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the raw tables of each dataset by column name and number the rows."""
-    raw = read_spread(spark, data_dir, "table_grids")
+    raw = read_table(spark, data_dir, "table_grids")
     return export_stacked(raw, scratch_folder(spark, "stacked-grids"))

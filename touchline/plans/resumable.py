@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.errors import InputError
+from touchline.operators.extract import SPANS
+from touchline.operators.grids import PAGE_GRID
 from touchline.operators.joins import never_broadcast
 from touchline.operators.numbering import number_rows
 from touchline.plans.datasets import MATCHES, TEAM_TAGS, match_rows
 from touchline.plans.team_runs import (
     ROW_ORDER,
+    TeamRun,
     attach_tables,
     listed_pages,
     run_inputs,
@@ -23,8 +26,8 @@ from touchline.sources.worklist import WORKLIST_COLUMNS
 
 log = logging.getLogger(__name__)
 
-_FINISHED_LINE = """team_seq bigint, team string, team_id string, dataset string, page_id bigint,
-    status string, n_rows bigint, names array<string>, rows array<array<string>>"""
+_FINISHED_LINE = f"""team_seq bigint, team string, team_id string, dataset string, page_id bigint,
+    status string, n_rows bigint, names array<string>, rows array<array<string>>, spans {SPANS}"""
 
 
 class ResumableRun:
@@ -75,7 +78,11 @@ class ResumableRun:
 
     def matches(self) -> DataFrame:
         """Give the match rows of the finished lines."""
-        return match_rows(self._finished().select("team_seq", *TEAM_TAGS, "names", "rows"))
+        return match_rows(self._finished().select("team_seq", *TEAM_TAGS, *PAGE_GRID))
+
+    def publish(self, output: str) -> None:
+        """Write the finished lines exactly as an unbroken `export_matches` would."""
+        TeamRun(self._finished(), MATCHES).publish(output)
 
     def _finished(self) -> DataFrame:
         parts = [f"{self.output}/{name}" for name in finished_parts(self.spark, self.output)]

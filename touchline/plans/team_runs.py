@@ -8,25 +8,26 @@ from pyspark.sql import functions as F
 
 from touchline.errors import EmptyRunError
 from touchline.functions.headers import page_column_names
-from touchline.operators.column_types import infer_types
+from touchline.operators.column_types import flag_repeated_headers, infer_types, lift_banners
 from touchline.operators.extract import VISIBLE, extract_tables, parse_pages
 from touchline.operators.grids import (
+    PAGE_GRID,
     clean_rows,
     column_order,
-    count_filled_rows,
+    fill_tags,
     tag_rows,
     tagged_names,
-    widen,
+    with_row_counts,
 )
 from touchline.operators.joins import hand_out
-from touchline.operators.locate import PAGE_MISSING, TableSpec, failure_detail, locate
-from touchline.operators.numbering import number_rows
+from touchline.operators.locate import PAGE_MISSING, TableSpec, failure_detail, fits_a_row, locate
+from touchline.operators.numbering import first_rows
 from touchline.operators.partitions import spread
 from touchline.operators.preview import preview_text
 from touchline.plans.datasets import MATCHES, PLAYERS, TEAM_TAGS, match_rows, player_rows
-from touchline.plans.page_store import FETCH_ORDER, latest_pages
+from touchline.plans.page_store import FETCH_ORDER, PageStore, latest_pages
 from touchline.scratch import materialize, scratch_folder
-from touchline.sources.csv_folder import write_csv
+from touchline.sources.csv_folder import StackedCsv, write_csv
 from touchline.sources.tables import read_table, require_columns, write_table
 from touchline.sources.worklist import WORKLIST_COLUMNS, limit_teams
 
@@ -52,8 +53,7 @@ def first_teams(
 
 def listed_pages(worklist: DataFrame, fetches: DataFrame) -> DataFrame:
     """Give the current page of every listed url once, however often it is listed or fetched."""
-    current = latest_pages(fetches.select("url", *FETCH_ORDER, "html"))
-    return current.join(worklist.select("url").distinct(), "url", "left_semi")
+    return latest_pages(fetches.select("url", *FETCH_ORDER, "html"), worklist)
 
 
 def attach_tables(worklist: DataFrame, pages: DataFrame, *specs: TableSpec) -> DataFrame:
@@ -62,7 +62,7 @@ def attach_tables(worklist: DataFrame, pages: DataFrame, *specs: TableSpec) -> D
     A repeated line gets its table twice, though the page is parsed once. A line without a table
     keeps its row, with the reason in `status`. `n_rows` counts the rows that cleaning keeps.
     """
-    found = locate(parse_pages(pages), *specs).withColumn("n_rows", count_filled_rows("rows"))
+    found = with_row_counts(locate(parse_pages(pages), *specs))
     lines = worklist.selectExpr("team_seq", "team_name AS team", "team_id", "url").withColumn(
         "dataset", F.explode(F.lit([spec.dataset for spec in specs]))
     )
@@ -102,18 +102,36 @@ def closing_figures(status: DataFrame, *specs: TableSpec) -> DataFrame:
 
 
 class TeamRun:
-    """One pass over a work list. Pages are parsed once; all reports and outputs share that."""
+    """The stored grids of one pass over a work list, which all its reports and outputs share."""
 
-    def __init__(
-        self,
+    def __init__(self, tables: DataFrame, *specs: TableSpec):
+        self.tables, self.specs = tables, specs
+
+    @classmethod
+    def from_fetches(
+        cls,
         worklist: DataFrame,
         fetches: DataFrame,
         *specs: TableSpec,
         max_teams: int | None = None,
-    ):
-        self.specs = specs
+    ) -> "TeamRun":
+        """Parse the latest fetch of every listed url."""
         tables = collect_tables(*first_teams(worklist, fetches, max_teams), *specs)
-        self.tables = materialize(tables, "team-tables")
+        return cls(materialize(tables, "team-tables"), *specs)
+
+    @classmethod
+    def from_store(
+        cls,
+        worklist: DataFrame,
+        store: PageStore,
+        *specs: TableSpec,
+        max_teams: int | None = None,
+    ) -> "TeamRun":
+        """Parse the listed team pages of a store, which holds only current ones."""
+        worklist, pages = first_teams(worklist, store.pages("team_pages"), max_teams)
+        listed = pages.join(worklist.select("url").distinct(), "url", "left_semi")
+        listed = spread(listed.select("url", *FETCH_ORDER, "html"), "page_id")
+        return cls(materialize(attach_tables(worklist, listed, *specs), "team-tables"), *specs)
 
     @cached_property
     def totals(self) -> list[Row]:
@@ -122,12 +140,16 @@ class TeamRun:
 
     def grids(self, spec: TableSpec) -> DataFrame:
         """Give the located tables of one dataset, with the line and team that each belongs to."""
-        return spread(self._located(spec), "team_seq")
+        return spread(self._located(spec).drop("n_rows"), "team_seq")
+
+    def numbered_grids(self, spec: TableSpec) -> DataFrame:
+        """Give the `grids`, each with the number of rows that come before it as `first_row`."""
+        return spread(first_rows(self._located(spec), "team_seq").drop("n_rows"), "team_seq")
 
     def typed(self, spec: TableSpec) -> DataFrame:
         """Stack one dataset with every column that any page has, typed from all of its values."""
-        rows = tag_rows(clean_rows(self.grids(spec)), TEAM_TAGS)
-        return infer_types(rows, "team_seq", keep=ROW_ORDER)
+        rows = lift_banners(flag_repeated_headers(clean_rows(self.grids(spec))))
+        return infer_types(tag_rows(rows, TEAM_TAGS), "team_seq", keep=[*ROW_ORDER, "banner"])
 
     def publish(self, output: str) -> None:
         """Write `<dataset>` and `<dataset>_status` as CSV under `output`, for every dataset.
@@ -150,12 +172,13 @@ class TeamRun:
 
     def _located(self, spec: TableSpec) -> DataFrame:
         located = self.tables.where((F.col("dataset") == spec.dataset) & (F.col("status") == "ok"))
-        return located.select("team_seq", *TEAM_TAGS, "names", "rows")
+        return located.select("team_seq", *TEAM_TAGS, "n_rows", *PAGE_GRID)
 
     def _write(self, spec: TableSpec, path: str) -> None:
-        grids = self._located(spec)
-        names = column_order(grids.withColumn("names", tagged_names(TEAM_TAGS)), "team_seq")
-        write_csv(widen(clean_rows(grids.orderBy("team_seq")), names, tags=TEAM_TAGS), path)
+        grids = self._located(spec).withColumn("names", tagged_names(TEAM_TAGS))
+        stacked = StackedCsv(column_order(grids, "team_seq"))
+        rows = clean_rows(stacked.align(grids.orderBy("team_seq")))
+        stacked.write(fill_tags(rows, TEAM_TAGS), path)
         write_csv(run_status(self.tables).where(F.col("dataset") == spec.dataset), f"{path}_status")
 
 
@@ -163,7 +186,7 @@ def export_matches(
     worklist: DataFrame, fetches: DataFrame, output: str, max_teams: int | None = None
 ) -> TeamRun:
     """Publish the matches of all listed teams. A match that both teams list appears twice."""
-    run = TeamRun(worklist, fetches, MATCHES, max_teams=max_teams)
+    run = TeamRun.from_fetches(worklist, fetches, MATCHES, max_teams=max_teams)
     run.publish(output)
     return run
 
@@ -172,22 +195,31 @@ def export_players(
     worklist: DataFrame, fetches: DataFrame, output: str, max_teams: int | None = None
 ) -> TeamRun:
     """Publish the players of all listed teams, totals included."""
-    run = TeamRun(worklist, fetches, PLAYERS, max_teams=max_teams)
+    run = TeamRun.from_fetches(worklist, fetches, PLAYERS, max_teams=max_teams)
     run.publish(output)
     return run
 
 
-def visible_table_shapes(worklist: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Give the shape and first ten column names of each visible table of the first listed team."""
-    tables = extract_tables(listed_pages(*first_teams(worklist, fetches, 1)))
-    return tables.where(F.col("comment_pos") == VISIBLE).select(
-        "table_pos",
-        F.size("rows").alias("n_rows"),
-        F.size("header").alias("n_cols"),
-        F.slice(page_column_names("header"), 1, 10).alias("first_columns"),
+def visible_table_shapes(pages: DataFrame) -> DataFrame:
+    """Give the shape and first ten column names of each visible table of `pages`."""
+    return (
+        extract_tables(pages)
+        .where(F.col("comment_pos") == VISIBLE)
+        .select(
+            "table_pos",
+            F.size("rows").alias("n_rows"),
+            F.col("n_cols").try_cast("bigint").alias("n_cols"),
+            F.when(fits_a_row(F.col("n_cols")), F.slice(page_column_names(), 1, 10)).alias("names"),
+        )
     )
 
 
+def log_visible_tables(page: DataFrame) -> None:
+    """Describe every visible table of a single page in the log."""
+    for table_pos, n_rows, n_cols, names in sorted(visible_table_shapes(page).collect()):
+        log.info("Table %d has %d rows and %s columns: %s", table_pos, n_rows, n_cols, names)
+
+
 def try_matches(
     worklist: DataFrame, fetches: DataFrame, output: str, max_teams: int | None = 1
 ) -> TeamRun:
@@ -196,9 +228,8 @@ def try_matches(
     The log describes the first team's page and shows the first rows. A trial without any success
     is logged as failed and writes nothing; the run's `totals` say so too.
     """
-    run = TeamRun(worklist, fetches, MATCHES, max_teams=max_teams)
-    shapes = preview_text(visible_table_shapes(worklist, fetches), ["table_pos"], n=100)
-    log.info("Visible tables of the first team:\n%s", shapes)
+    run = TeamRun.from_fetches(worklist, fetches, MATCHES, max_teams=max_teams)
+    log_visible_tables(listed_pages(*first_teams(worklist, fetches, 1)))
     try:
         run.publish(f"{output}/trial")
     except EmptyRunError as error:
@@ -208,11 +239,9 @@ def try_matches(
     return run
 
 
-def index_rows(rows: DataFrame) -> DataFrame:
-    """Number a dataset's rows from 0 in work list order, and put the team's tags last."""
-    values = [name for name in rows.columns if name not in (*ROW_ORDER, *TEAM_TAGS)]
-    numbered = number_rows(rows, ROW_ORDER, "row_index")
-    return numbered.select(*ROW_ORDER, "row_index", *values, *TEAM_TAGS)
+def _tags_last(rows: DataFrame) -> DataFrame:
+    place = (*ROW_ORDER, "row_index")
+    return rows.select(*place, *rows.drop(*place, *TEAM_TAGS).columns, *TEAM_TAGS)
 
 
 def run_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -223,23 +252,23 @@ def run_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 def all_matches_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the matches of all listed teams and return their usual columns."""
     run = export_matches(*run_inputs(spark, data_dir), scratch_folder(spark, "matches"))
-    return index_rows(match_rows(run.grids(MATCHES)))
+    return _tags_last(match_rows(run.numbered_grids(MATCHES)))
 
 
 def all_players_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the players of all listed teams and return their usual columns."""
     run = export_players(*run_inputs(spark, data_dir), scratch_folder(spark, "players"))
-    return index_rows(player_rows(run.grids(PLAYERS)))
+    return _tags_last(player_rows(run.numbered_grids(PLAYERS)))
 
 
 def all_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the matches of all listed teams under the pages' own column names and types."""
-    return TeamRun(*run_inputs(spark, data_dir), MATCHES).typed(MATCHES)
+    return TeamRun.from_fetches(*run_inputs(spark, data_dir), MATCHES).typed(MATCHES)
 
 
 def all_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the players of all listed teams under the pages' own column names and types."""
-    return TeamRun(*run_inputs(spark, data_dir), PLAYERS).typed(PLAYERS)
+    return TeamRun.from_fetches(*run_inputs(spark, data_dir), PLAYERS).typed(PLAYERS)
 
 
 def trial_match_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ The input is a table with one row per file and the whole file in `csv_text`. Spa
 would impose the first file's header on all others.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from touchline.functions.csv_text import split_fields, split_records
 from touchline.functions.headers import name_or_placeholder, number_repeats
 from touchline.functions.text import null_if_missing
-from touchline.operators.column_types import infer_types
+from touchline.operators.column_types import flag_repeated_headers, infer_types
 from touchline.operators.grids import Field, once, pick_columns
 from touchline.operators.numbering import number_rows
-from touchline.operators.partitions import deal_out
+from touchline.operators.partitions import spread
 from touchline.scratch import materialize
-from touchline.sources.tables import read_table
+from touchline.sources.tables import read_table, write_table
+
+log = logging.getLogger(__name__)
 
 RECORD_KEY = ("file_id", "record_pos")
 _RECORDS_PER_SHARE = 1000
@@ -58,7 +61,7 @@ def all_records(files: DataFrame) -> DataFrame:
     records = split_files(files).select(
         "file_id", "names", F.posexplode_outer("records").alias("record_pos", "record")
     )
-    records = deal_out(records, "file_id", F.expr(f"record_pos DIV {_RECORDS_PER_SHARE}"))
+    records = spread(records, "file_id", F.expr(f"record_pos DIV {_RECORDS_PER_SHARE}"))
     cells = F.transform(split_fields(F.col("record")), null_if_missing)
     return records.withColumn("cells", once(cells)).selectExpr(
         *RECORD_KEY,
@@ -85,7 +88,12 @@ def read_fields(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return pick_columns(good_records(all_records(files)), fields)
 
 
-def scan_csv(files: DataFrame) -> DataFrame:
-    """Read all good records with every column that any file has, typed from all its values."""
-    records = materialize(good_records(all_records(files)), "csv-records")
-    return infer_types(records, "file_id", keep=RECORD_KEY)
+def scan_csv(files: DataFrame, quarantine: str) -> DataFrame:
+    """Read all good records with every column that any file has, typed from all its values.
+
+    Overlong records and empty files are written to the table `quarantine`, and counted in the log.
+    """
+    records = materialize(all_records(files), "csv-records")
+    if n_bad := write_table(bad_records(records), quarantine).count():
+        log.warning("Set %d overlong records and empty files aside in %s", n_bad, quarantine)
+    return infer_types(flag_repeated_headers(good_records(records)), "file_id", keep=RECORD_KEY)

@@ -1,11 +1,15 @@
 """CSV datasets as folders of part files that all have the same header."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.functions.text import null_if_missing
-from touchline.sources.folders import replacing_writer
+from touchline.functions.csv_text import csv_field, csv_record
+from touchline.functions.text import null_if_missing, text_array
+from touchline.sources.folders import change_extension, replacing_writer
 from touchline.sources.tables import require_columns
 
 # A file with quoted line breaks cannot be split, so its size decides the size of a reading task.
@@ -31,6 +35,59 @@ def write_csv(df: DataFrame, path: str) -> None:
     ).csv(path)
 
 
+class StackedCsv:
+    """CSV for tables whose columns differ, stacked by name under the header `names`.
+
+    Records are put together from arrays, so a header of any width needs no Spark schema, and a row
+    pays only a comma for each column of other tables.
+    """
+
+    def __init__(self, names: Sequence[str]):
+        self.names = names
+
+    def align(self, grids: DataFrame) -> DataFrame:
+        """Work out where each table's own `names` go, best before its rows are exploded.
+
+        The new `layout` lists the table's cells in output order, each with the commas before it.
+        """
+        places, last = {name: at for at, name in enumerate(self.names)}, len(self.names) - 1
+        step_type = pa.struct({"slot": pa.int32(), "commas": pa.int32()})
+
+        def layout(names: list[str]) -> list[tuple[int, int]]:
+            slots = {places[name]: slot for slot, name in reversed(list(enumerate(names)))}
+            stops = [*sorted(slots), last]
+            return [
+                (slots[stop] if step < len(slots) else -1, stop - previous)
+                for step, (previous, stop) in enumerate(zip([0, *stops], stops))
+            ]
+
+        @F.arrow_udf("array<struct<slot int, commas int>>")
+        def find_layouts(headers: pa.Array) -> pa.Array:
+            return pa.array([layout(names) for names in headers.to_pylist()], pa.list_(step_type))
+
+        return grids.withColumn("layout", find_layouts("names"))
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Overwrite `path` with aligned grid rows, in their order and in the form of `write_csv`.
+
+        The first part file holds just the header, so that there is one even without any row.
+        """
+        fields = F.transform(
+            "layout",
+            lambda step: F.concat(
+                F.repeat(F.lit(","), step["commas"]), csv_field(F.get("cells", step["slot"]))
+            ),
+        )
+        header = csv_record(text_array(self.names))
+        only_header = rows.sparkSession.range(1, numPartitions=1).select(header.alias("line"))
+        # The low 33 bits of this id count the rows of a task.
+        opens_file = F.monotonically_increasing_id() % 2**33 % _MAX_RECORDS_PER_FILE == 0
+        lines = F.concat_ws("\n", F.when(opens_file, header), F.array_join(fields, ""))
+        writer = replacing_writer(only_header.union(rows.select(lines.alias("line"))), path)
+        writer.options(maxRecordsPerFile=_MAX_RECORDS_PER_FILE).text(path, lineSep="\n")
+        change_extension(rows.sparkSession, path, ".txt", ".csv")
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV as text columns; empty fields are null. A file with another header is an error."""
     return spark.read.csv(path, header=True, enforceSchema=False, multiLine=True, **_DOUBLED_QUOTES)

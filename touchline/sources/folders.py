@@ -41,10 +41,17 @@ def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
     return df.write.mode("overwrite").option(*_MARK_SUCCESS)
 
 
-def write_part(df: DataFrame, parent: str, label: str) -> str:
+def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that were just written to `folder` another extension."""
+    for part in _glob(spark, folder, f"part-*{old}"):
+        filesystem, target = _resolve(spark, part.getPath().toString().removesuffix(old) + new)
+        filesystem.rename(part.getPath(), target)
+
+
+def write_part(df: DataFrame, parent: str, label: str, partition_by: Sequence[str] = ()) -> str:
     """Write `df` to a new folder under `parent`, which `finished_parts` lists once it is whole."""
     name = f"{label}-{uuid.uuid4().hex}"
-    df.write.option(*_MARK_SUCCESS).parquet(f"{parent}/{name}")
+    df.write.option(*_MARK_SUCCESS).parquet(f"{parent}/{name}", partitionBy=list(partition_by))
     return name
 
 
@@ -59,3 +66,8 @@ def finished_parts(spark: SparkSession, parent: str) -> list[str]:
     """List, by name, the folders under `parent` that Spark has marked as completely written."""
     markers = _glob(spark, parent, "*/_SUCCESS")
     return sorted(marker.getPath().getParent().getName() for marker in markers)
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """List the partition folders of a table by name."""
+    return [entry.getPath().getName() for entry in _glob(spark, folder, "*=*")]

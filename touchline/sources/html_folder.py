@@ -7,6 +7,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.partitions import spread
 from touchline.sources.folders import arrow_uri
 from touchline.sources.tables import require_columns, write_table
 
@@ -14,40 +15,39 @@ from touchline.sources.tables import require_columns, write_table
 def read_html_folder(listing: DataFrame, folder: str) -> DataFrame:
     """Read the file of every entry of a listing with `file_name`, `page_id` and `url`.
 
-    `html` is the file's whole content, and `status` is 'loaded', 'empty' or 'missing'. The listing
-    is spread over the executors and each opens its own files. That needs neither a central index
-    of a folder with millions of files nor a shuffle of their content, and unlike Spark's file
-    sources it can tell an empty file from an absent one. Names that lead out of the folder count
-    as missing.
+    `html` is the file's whole content, and `status` is 'loaded', 'empty', 'missing' or, for a
+    folder or a file that cannot be opened, 'unreadable'. The listing is spread over the executors
+    and each opens its own files. That needs neither a central index of a folder with millions of
+    files nor a shuffle of their content, and unlike Spark's file sources it can tell an empty file
+    from an absent one. Names that lead out of the folder count as missing.
     """
     require_columns(listing, ("file_name", "page_id", "url"), "the listing")
-    spark = listing.sparkSession
-    location = arrow_uri(spark, folder)
+    location = arrow_uri(listing.sparkSession, folder)
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("struct<html string, status string>")
     def read_files(names: pa.Array) -> pa.Array:
         filesystem, root = fs.FileSystem.from_uri(location)
 
-        def content(name: str | None) -> str | None:
+        def content(name: str | None) -> tuple[str | None, str]:
             if not name or ".." in PurePosixPath(name).parts:
-                return None
+                return None, "missing"
             try:
                 with filesystem.open_input_stream(f"{root}/{name}", compression=None) as file:
-                    return file.read().decode("utf-8", errors="replace")
+                    html = file.read().decode("utf-8", errors="replace")
             except FileNotFoundError:
-                return None
+                return None, "missing"
+            except (OSError, pa.ArrowInvalid):
+                return None, "unreadable"
+            return html, "loaded" if html else "empty"
 
-        return pa.array([content(name) for name in names.to_pylist()], pa.string())
+        fields = pa.struct({"html": pa.string(), "status": pa.string()})
+        return pa.array([content(name) for name in names.to_pylist()], fields)
 
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    status = "CASE WHEN html IS NULL THEN 'missing' WHEN html = '' THEN 'empty' ELSE 'loaded' END"
     return (
-        listing.repartition(tasks, "page_id")
-        .withColumn("html", read_files.asNondeterministic()("file_name"))
-        .withColumn("status", F.expr(status))
-        .drop("file_name")
+        spread(listing.drop("html", "status"), "page_id")
+        .withColumn("_file", read_files.asNondeterministic()("file_name"))
+        .select("*", "_file.*")
+        .drop("file_name", "_file")
     )
 
 

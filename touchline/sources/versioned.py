@@ -25,6 +25,12 @@ class VersionedTable:
         self.spark, self.path, self.key, self.max_changes = spark, path, list(key), max_changes
         self._written_schemas: dict[str, StructType] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
+        """Open a table whose key is not known; the names of its folders state it."""
+        versions = finished_parts(spark, path)
+        return cls(spark, path, versions[-1].split("-")[2:-1] if versions else ())
+
     def exists(self) -> bool:
         """Whether anything has been written yet."""
         return bool(self._live_versions())
@@ -76,6 +82,6 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kind: str, versions: Sequence[str]) -> str:
         number = int(versions[-1].split("-")[0]) + 1 if versions else 0
-        version = write_part(rows, self.path, f"{number:010d}-{kind}")
+        version = write_part(rows, self.path, "-".join([f"{number:010d}", kind, *self.key]))
         self._written_schemas[version] = rows.schema
         return version

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.analytics.matches import record_totals
 from touchline.operators.extract import parse_pages
+from touchline.operators.grids import PAGE_GRID
 from touchline.operators.joins import hand_out
 from touchline.operators.locate import locate
 from touchline.operators.newest import newest
@@ -14,6 +15,7 @@ from touchline.plans.datasets import MATCHES, TEAM_TAGS, match_rows
 from touchline.plans.page_store import FETCH_ORDER
 from touchline.plans.team_runs import ROW_ORDER
 from touchline.scratch import scratch_folder
+from touchline.sources.bucketed import BucketedTable
 from touchline.sources.tables import read_table, require_columns
 from touchline.sources.versioned import VersionedTable
 from touchline.sources.worklist import WORKLIST_COLUMNS
@@ -41,9 +43,9 @@ class MatchIngest(StreamJob):
 
     def save(self, batch: DataFrame) -> None:
         located = locate(parse_pages(spread(batch, "page_id")), MATCHES)
-        located = located.select("url", *FETCH_ORDER, "status", "names", "rows")
+        located = located.select("url", *FETCH_ORDER, "status", *PAGE_GRID)
         with cached(located):
-            self.failures.merge(located.where("status != 'ok'").drop("names", "rows"))
+            self.failures.merge(located.where("status != 'ok'").drop(*PAGE_GRID))
             latest = newest(located.where("status = 'ok'").drop("status"), ["url"], FETCH_ORDER)
             fresh = hand_out(self._lines, latest, ["url"], "team_seq", "inner")
             if self.table.exists():
@@ -62,25 +64,28 @@ class TeamRecords(StreamJob):
 
     The stream keeps the newest row of each match. The teams that a batch touches are then totalled
     afresh, so a correction undoes what the older row had added, even if it moves the match to
-    another season or takes its result away.
+    another season or takes its result away. Matches are filed in `n_buckets` by team, and a batch
+    reads only the buckets of its own teams; choose the number so that a bucket stays small.
     """
 
     FEED = "match_logs"
     KEY = ("team_id",)
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, n_buckets: int = 32):
         super().__init__(spark, output)
-        self._matches = VersionedTable(spark, f"{output}/matches", MATCH_KEY)
+        self._matches = BucketedTable(spark, f"{output}/matches", MATCH_KEY, n_buckets)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return current_matches(feed, "season", "match_result", "gf", "ga")
 
     def save(self, batch: DataFrame) -> None:
-        touched = self._matches.merge(batch).select("team_id").distinct()
-        matches = with_goals(self._matches.read().join(touched, "team_id", "left_semi"))
-        records = matches.groupBy("season", "team_id").agg(*record_totals())
-        # The bare team ids make sure that a team left without any record loses its stored ones.
-        self.table.merge(records.unionByName(touched, allowMissingColumns=True))
+        batch = batch.repartition(*MATCH_KEY)
+        with cached(batch):
+            touched = batch.select("team_id").distinct()
+            matches = with_goals(self._matches.upsert(batch).join(touched, "team_id", "left_semi"))
+            records = matches.groupBy("season", "team_id").agg(*record_totals())
+            # The bare team ids make sure that a team left without any record loses its stored ones.
+            self.table.merge(records.unionByName(touched, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         return self.table.read().where("played > 0")
