@@ -3,6 +3,7 @@
 from touchline.analytics import (
     club_identity,
     club_names,
+    club_seasons,
     injuries,
     matches,
     player_links,
@@ -24,13 +25,16 @@ from touchline.plans import (
     file_reports,
     full_chain,
     leagues,
+    match_archive,
     match_history,
     page_audits,
+    page_csv,
     page_store,
     page_tables,
     raw_grids,
     resumable,
     squads,
+    store_export,
     team_runs,
     worklists,
 )
@@ -56,6 +60,7 @@ _FUNCTIONS = (
     leagues.team_cell_links,
     leagues.league_team_ids,
     leagues.league_table_export,
+    leagues.standings_all_columns,
     leagues.team_manifest_export,
     team_runs.all_matches_export,
     team_runs.all_players_export,
@@ -65,6 +70,8 @@ _FUNCTIONS = (
     team_runs.run_status_report,
     team_runs.run_totals,
     resumable.resume_match_run,
+    store_export.page_store_export,
+    page_csv.team_page_csv,
     full_chain.league_to_datasets_run,
     worklists.failed_team_worklist,
     worklists.manifest_merge,
@@ -73,6 +80,7 @@ _FUNCTIONS = (
     match_history.match_history_faults,
     match_history.match_history_compaction,
     match_history.match_log_upsert,
+    match_archive.match_archive_export,
     match_history.match_report_preview,
     match_history.csv_round_trip,
     squads.player_season_refresh,
@@ -105,6 +113,7 @@ _FUNCTIONS = (
     matches.home_advantage,
     player_links.injury_player_link,
     player_links.player_injury_dataset,
+    club_seasons.club_season_dataset,
     players.player_leaders,
     players.player_moves,
     players.squad_profile,

@@ -14,11 +14,14 @@ from touchline.catalog import REPORTS
 from touchline.errors import InputError, TouchlineError
 from touchline.functions.teams import DEFAULT_BASE_URL
 from touchline.models import absence_length, injury_risk, match_outcome, player_roles
+from touchline.operators.locate import OK
 from touchline.plans import (
     file_loads,
     full_chain,
     leagues,
+    match_archive,
     match_history,
+    page_csv,
     page_store,
     raw_grids,
     resumable,
@@ -26,13 +29,14 @@ from touchline.plans import (
     team_runs,
     worklists,
 )
-from touchline.plans.datasets import MATCHES, PLAYERS
-from touchline.scratch import materialize
+from touchline.plans.datasets import MATCHES, PLAYERS, match_rows
+from touchline.scratch import materialize, scratch_folder
 from touchline.session import build_session
 from touchline.sources.csv_files import load_csv_files, scan_csv
 from touchline.sources.csv_folder import read_csv_text, write_csv
 from touchline.sources.html_folder import ingest_html_folder
 from touchline.sources.tables import read_table, require_columns, write_table
+from touchline.sources.versioned import VersionedTable
 from touchline.sources.worklist import read_worklist, require_line_numbers, write_worklist
 from touchline.streaming.fetches import FetchBursts, FetchHealth
 from touchline.streaming.injuries import InjuryRegister, InjurySurges
@@ -40,20 +44,28 @@ from touchline.streaming.matches import MatchIngest, TeamRecords
 
 log = logging.getLogger(__name__)
 
+_STREAMS = {
+    "records": TeamRecords,
+    "health": FetchHealth,
+    "bursts": FetchBursts,
+    "injuries": InjuryRegister,
+    "surges": InjurySurges,
+}
 _OPTION_HELP = {
     "all_keywords": "accept a visible table only if its header has every keyword",
     "base_url": "scheme and host of the team addresses",
     "csv_files": "Parquet table with one row per saved CSV file",
     "data": "folder with the input tables",
+    "describe": "also list the shape and first columns of every visible table",
     "every": "keep running and look for new files at this interval, such as '5 minutes'",
     "landing": "folder in which the feed's Parquet files arrive",
-    "league_pages": "Parquet table of league page fetches",
+    "league_pages": "Parquet table of league page fetches, or a page store",
     "listing": "CSV with file_name, page_id, url and, optionally, fetched_at and further columns",
     "max_teams": "process only the first lines of the work list; 0 means all",
     "output": "folder to write to",
     "salvage": "also use tables with broken spans, read as a browser would",
     "seed": "Parquet table of saved rows to start a new table from",
-    "team_pages": "Parquet table of team page fetches",
+    "team_pages": "Parquet table of team page fetches, or a page store",
     "worklist": "work list as CSV, or as a table whose path ends in .parquet",
 }
 
@@ -65,6 +77,11 @@ def _worklist(spark: SparkSession, path: str) -> DataFrame:
     return worklist
 
 
+def _fetches(spark: SparkSession, path: str, source: str) -> DataFrame:
+    store = page_store.PageStore(spark, path)
+    return store.pages(source) if store.exists() else spark.read.parquet(path)
+
+
 def _show_or_write(result: DataFrame, output: str | None, as_csv: bool) -> None:
     if output is None:
         result.show()
@@ -76,14 +93,14 @@ def _show_or_write(result: DataFrame, output: str | None, as_csv: bool) -> None:
 
 def standings(spark: SparkSession, *, league_pages: str, output: str) -> None:
     """Export the standings of stored league pages as CSV."""
-    leagues.export_standings(spark.read.parquet(league_pages), output)
+    leagues.export_standings(_fetches(spark, league_pages, "league_pages"), output)
 
 
 def find_teams(
     spark: SparkSession, *, league_pages: str, output: str, base_url: str = DEFAULT_BASE_URL
 ) -> None:
     """Export the teams that stored league pages link to as a CSV work list."""
-    leagues.export_worklist(spark.read.parquet(league_pages), output, base_url)
+    leagues.export_worklist(_fetches(spark, league_pages, "league_pages"), output, base_url)
 
 
 def export(
@@ -103,15 +120,28 @@ def export(
         for spec in (MATCHES, PLAYERS)
         if dataset in (spec.dataset, "both")
     ]
-    inputs = _worklist(spark, worklist), spark.read.parquet(team_pages)
-    team_runs.TeamRun(*inputs, *specs, max_teams=max_teams).publish(output)
+    lines, store = _worklist(spark, worklist), page_store.PageStore(spark, team_pages)
+    if store.exists():
+        run = team_runs.TeamRun.from_store(lines, store, *specs, max_teams=max_teams)
+    else:
+        fetches = spark.read.parquet(team_pages)
+        run = team_runs.TeamRun.from_fetches(lines, fetches, *specs, max_teams=max_teams)
+    run.publish(output)
+
+
+def page(spark: SparkSession, html_file: str, *, output: str, describe: bool = False) -> int:
+    """Export the matches and players of one saved page as CSV, without a work list."""
+    content = spark.read.text(html_file, wholetext=True).toDF("html")
+    if content.count() != 1:
+        raise InputError(f"{html_file} is not a single file with content")
+    return 0 if OK in page_csv.export_one_page(content, output, describe).values() else 1
 
 
 def trial(
     spark: SparkSession, *, worklist: str, team_pages: str, output: str, max_teams: int = 1
 ) -> int:
     """Rehearse the match export on the first teams and show what it finds."""
-    inputs = _worklist(spark, worklist), spark.read.parquet(team_pages)
+    inputs = _worklist(spark, worklist), _fetches(spark, team_pages, "team_pages")
     return 0 if team_runs.try_matches(*inputs, output, max_teams).totals[0].publishable else 1
 
 
@@ -119,16 +149,15 @@ def resume(
     spark: SparkSession, *, worklist: str, team_pages: str, output: str, instalments: int = 10
 ) -> None:
     """Collect matches in instalments; after a stop, the same command carries on."""
-    inputs = _worklist(spark, worklist), spark.read.parquet(team_pages)
+    inputs = _worklist(spark, worklist), _fetches(spark, team_pages, "team_pages")
     run = resumable.ResumableRun(spark, f"{output}/instalments")
     run.advance(*inputs, instalments)
-    write_csv(run.matches(), f"{output}/matches")
-    write_csv(run.status(), f"{output}/matches_status")
+    run.publish(output)
 
 
 def retry_list(spark: SparkSession, *, worklist: str, team_pages: str, output: str) -> None:
     """Export the teams without a match table as a new CSV work list."""
-    inputs = _worklist(spark, worklist), spark.read.parquet(team_pages)
+    inputs = _worklist(spark, worklist), _fetches(spark, team_pages, "team_pages")
     worklists.export_retry_list(*inputs, f"{output}/retry_list")
 
 
@@ -141,7 +170,7 @@ def merge_worklist(
     base_url: str = DEFAULT_BASE_URL,
 ) -> None:
     """Export a hand-kept work list, brought up to date with the teams on league pages."""
-    found = leagues.find_teams(spark.read.parquet(league_pages), base_url)
+    found = leagues.find_teams(_fetches(spark, league_pages, "league_pages"), base_url)
     # Saved first, because the list that is replaced may be the one that is read.
     merged = materialize(worklists.merge_worklists(_worklist(spark, worklist), found), "worklist")
     write_worklist(merged.orderBy("team_seq"), f"{output}/merged_worklist", "action")
@@ -156,8 +185,9 @@ def chain(
     base_url: str = DEFAULT_BASE_URL,
 ) -> None:
     """Export standings, work list, matches and players in one go."""
-    fetches = spark.read.parquet(league_pages), spark.read.parquet(team_pages)
-    full_chain.run_chain(*fetches, output, base_url)
+    league_fetches = _fetches(spark, league_pages, "league_pages")
+    team_fetches = _fetches(spark, team_pages, "team_pages")
+    full_chain.run_chain(league_fetches, team_fetches, output, base_url)
 
 
 def ingest_html(spark: SparkSession, *, folder: str, listing: str, output: str) -> None:
@@ -169,7 +199,9 @@ def ingest_html(spark: SparkSession, *, folder: str, listing: str, output: str)
     ingest_html_folder(entries.withColumns(types), folder, output)
 
 
-def store_pages(spark: SparkSession, *, fetches: str, source: str, output: str) -> None:
+def store_pages(
+    spark: SparkSession, *, fetches: str, source: Literal["team_pages", "league_pages"], output: str
+) -> None:
     """Merge a table of fetches into the store of current pages."""
     new = spark.read.parquet(fetches).withColumn("source", F.lit(source))
     page_store.PageStore(spark, output).merge(new)
@@ -185,7 +217,7 @@ def update(
     seed: str | None = None,
 ) -> None:
     """Merge the current pages into the lasting table of matches or players."""
-    inputs = _worklist(spark, worklist), spark.read.parquet(team_pages)
+    inputs = _worklist(spark, worklist), _fetches(spark, team_pages, "team_pages")
     kind = match_history.MatchHistory if dataset == "matches" else squads.SquadTable
     store = kind(spark, output)
     if seed and not store.table.exists():
@@ -208,7 +240,8 @@ def load_files(
 
 def open_csv(spark: SparkSession, path: str, *, output: str | None = None) -> None:
     """Show CSV files with any headers as one typed table, or save that as Parquet."""
-    _show_or_write(scan_csv(load_csv_files(spark, path)), output, as_csv=False)
+    quarantine = f"{(output or scratch_folder(spark, 'csv')).rstrip('/')}_quarantine"
+    _show_or_write(scan_csv(load_csv_files(spark, path), quarantine), output, as_csv=False)
 
 
 def stack(spark: SparkSession, *, grids: str, output: str, typed: bool = False) -> None:
@@ -217,6 +250,11 @@ def stack(spark: SparkSession, *, grids: str, output: str, typed: bool = False)
     job(spark.read.parquet(grids), output)
 
 
+def archive(spark: SparkSession, *, history: str, files: str, stacked: str, output: str) -> None:
+    """Export one match CSV from the outputs of 'update matches', 'load-files' and 'stack'."""
+    match_archive.export_archive(spark, history, files, stacked, output)
+
+
 def stream(
     spark: SparkSession,
     job: Literal["matches", "records", "health", "bursts", "injuries", "surges"],
@@ -232,16 +270,28 @@ def stream(
             raise InputError("the matches stream needs --worklist")
         runner = MatchIngest(spark, output, _worklist(spark, worklist))
     else:
-        runner = {
-            "records": TeamRecords,
-            "health": FetchHealth,
-            "bursts": FetchBursts,
-            "injuries": InjuryRegister,
-            "surges": InjurySurges,
-        }[job](spark, output)
+        runner = _STREAMS[job](spark, output)
     runner.start(landing, every).awaitTermination()
 
 
+def read(
+    spark: SparkSession,
+    path: str,
+    *,
+    job: Literal["table", "matches", "records", "health", "bursts", "injuries", "surges"] = "table",
+    output: str | None = None,
+    csv: bool = False,
+) -> None:
+    """Show or save a lasting table, such as <output>/matches of 'update', or a stream's result."""
+    if job == "table":
+        rows = VersionedTable.open(spark, path).read()
+    elif job == "matches":
+        rows = match_rows(VersionedTable.open(spark, f"{path}/table").read())
+    else:
+        rows = _STREAMS[job](spark, path).read()
+    _show_or_write(rows, output, csv)
+
+
 def train(
     spark: SparkSession,
     model: Literal["injury-risk", "absence-length", "match-outcome", "player-roles"],
@@ -273,6 +323,7 @@ _COMMANDS = (
     standings,
     find_teams,
     export,
+    page,
     trial,
     resume,
     retry_list,
@@ -285,7 +336,9 @@ _COMMANDS = (
     load_files,
     open_csv,
     stack,
+    archive,
     stream,
+    read,
     train,
     report,
 )
