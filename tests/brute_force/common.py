@@ -1,12 +1,14 @@
 import re
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import count
 
 MISSING = {None, "", "#N/A N/A"} | set(
     "NA N/A n/a <NA> #NA #N/A NULL null None NaN nan -NaN -nan".split()
     + "1.#IND -1.#IND 1.#QNAN -1.#QNAN".split()
 )
 DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+PATTERNS = {"bigint": "[+-]?[0-9]{1,18}", "double": DECIMAL, "boolean": "(?i)true|false"}
 
 
 def fits(pattern, text):
@@ -45,6 +47,23 @@ def numbered(names):
     return result
 
 
+def uniquely_numbered(names):
+    names, result = list(names), []
+    for name in names:
+        free = (f"{name}.{n}" for n in count(1) if f"{name}.{n}" not in names + result)
+        result.append(next(free) if name in result else name)
+    return result
+
+
+def is_repeated_header(names, cells):
+    echoes = [
+        not cell.isdigit() and f"_{cell}_" in f"_{re.sub(r'[.][0-9]+$', '', name)}_"
+        for name, cell in zip(names, cells)
+        if cell is not None
+    ]
+    return 2 * sum(echoes) > len(echoes)
+
+
 def by_name(names, cells):
     """Map each name to its leftmost cell; absent names give None."""
     return defaultdict(lambda: None, reversed(list(zip(names, cells))))
@@ -63,22 +82,25 @@ def last_per_key(rows, key, order):
 
 
 def column_type(name, values):
-    patterns = {"bigint": "[+-]?[0-9]{1,18}", "double": DECIMAL, "boolean": "(?i)true|false"}
-    for kind, pattern in patterns.items():
+    for kind, pattern in PATTERNS.items():
         if values and name != "team_id" and all(fits(pattern, value) for value in values):
             return kind
     return "string"
 
 
 def typed_rows(keyed_rows):
-    """Stack (key, cells by name) pairs into rows with one converted value per name."""
+    """Stack (key, cells by name) pairs into typed rows. A key ends in the header flag."""
     convert = dict(bigint=int, double=float, boolean=lambda v: v.lower() == "true", string=str)
     names = dict.fromkeys(name for _, cells in keyed_rows for name in cells)
     for name in names:
-        values = [cells[name] for _, cells in keyed_rows if cells.get(name) is not None]
-        names[name] = convert[column_type(name, values)]
+        values = {cells.get(name) for key, cells in keyed_rows if not key[-1]} - {None}
+        names[name] = column_type(name, values)
+
+    def typed(text, kind):
+        return convert[kind](text) if fits(PATTERNS.get(kind, "(?s).*"), text) else None
+
     return [
-        (*key, *(None if cells.get(n) is None else to(cells[n]) for n, to in names.items()))
+        (*key, *(typed(cells.get(name), kind) for name, kind in names.items()))
         for key, cells in keyed_rows
     ]
 

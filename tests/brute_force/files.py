@@ -11,6 +11,7 @@ from tests.brute_force.common import (
     day,
     fits,
     grouped,
+    is_repeated_header,
     numbered,
     typed_rows,
     without_commas,
@@ -63,7 +64,11 @@ def injury_file_leagues(tables):
 
 def injury_file_scan(tables):
     files = parsed_files(tables, "injuries")
-    rows = [((f, i), dict(zip(names, row))) for f, names, good in files for i, row in good]
+    rows = [
+        ((file_id, position, is_repeated_header(names, row)), dict(zip(names, row)))
+        for file_id, names, good in files
+        for position, row in good
+    ]
     return typed_rows(rows)
 
 

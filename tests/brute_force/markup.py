@@ -6,7 +6,7 @@ from html.parser import HTMLParser
 from itertools import takewhile
 from types import SimpleNamespace
 
-from tests.brute_force.common import fits, numbered
+from tests.brute_force.common import fits, uniquely_numbered
 
 _CELLS, _SECTIONS = {"td", "th"}, {"thead", "tbody", "tfoot", "caption"}
 _ENDS = {"td": _CELLS, "th": _CELLS, "tr": _CELLS | {"tr"}}
@@ -112,7 +112,7 @@ def _read_table(node, **place):
         broken=not all(fits("[0-9]+", span) for span in spans),
         n_header_rows=len(head),
         levels=levels,
-        names=numbered(map(name, range(width))),
+        names=uniquely_numbered(map(name, range(width))),
         rows=grid[len(head) :],
         sections=["body"] * len(body) + ["foot"] * len(foot),
     )

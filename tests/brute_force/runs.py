@@ -12,6 +12,7 @@ from tests.brute_force.common import (
     decimal,
     grouped,
     is_player,
+    is_repeated_header,
     leading,
     typed_rows,
     whole,
@@ -19,6 +20,7 @@ from tests.brute_force.common import (
 from tests.brute_force.markup import team_links
 from tests.brute_force.pages import SPECS, cleaned, fetch_order, locate
 
+TAGS = ("team", "team_id")
 Line = namedtuple("Line", "team_seq page_id season team_name team_id url")
 Standing = namedtuple(
     "Standing",
@@ -120,17 +122,27 @@ def all_players_export(tables):
 def stacked(tables, dataset):
     rows = run_rows(tables, dataset)
     return [
-        (key, dict(zip([*names, "team", "team_id"], [*row, *tags])))
+        (key, dict(zip([*names, *TAGS], [*row, *tags])))
         for key, names, row, tags in rows
     ]
 
 
+def typed_dataset(tables, dataset):
+    keyed = []
+    for key, names, row, tags in run_rows(tables, dataset):
+        triples = (a for a, b, c in zip(row, row[1:], row[2:]) if a == b == c)
+        banner = next((text for text in triples if text and any(map(str.isalpha, text))), None)
+        cells = zip([*names, *TAGS], [*(None if cell == banner else cell for cell in row), *tags])
+        keyed.append(((*key, banner, is_repeated_header(names, row)), dict(cells)))
+    return typed_rows(keyed)
+
+
 def all_matches(tables):
-    return typed_rows(stacked(tables, "matches"))
+    return typed_dataset(tables, "matches")
 
 
 def all_players(tables):
-    return typed_rows(stacked(tables, "players"))
+    return typed_dataset(tables, "players")
 
 
 def trial_match_run(tables):

@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -53,3 +55,32 @@ def test_a_stream_works_through_its_landing_folder(spark, small, tmp_path):
     assert run(f"stream health --landing {tmp_path}/in --output {tmp_path}/out") == 0
     hours = FetchHealth(spark, f"{tmp_path}/out").read()
     assert hours.groupBy().sum("n_fetches").first()[0] == len(small.team_pages)
+    assert run(f"read {tmp_path}/out --job health --output {tmp_path}/csv --csv") == 0
+    assert len(read_csv_folder(tmp_path / "csv")[1]) == hours.count()
+
+
+@pytest.mark.usefixtures("spark")
+def test_an_export_follows_the_page_store_and_the_store_can_be_read(tmp_path):
+    (tmp_path / "teams.csv").write_text("team_seq,team_name,team_id,url\n0,Elm,e,elm\n")
+    store, out = tmp_path / "store", tmp_path / "out"
+    for day in (1, 2):
+        fetch = (day, "elm", datetime(2025, 1, day), html_table(["Date"], [day]))
+        fetches = tmp_path / f"{day}.parquet"
+        pq.write_table(arrow_table("team_pages", [fetch]), fetches)
+        assert run(f"store-pages --fetches {fetches} --source team_pages --output {store}") == 0
+    inputs = f"--worklist {tmp_path}/teams.csv --team-pages {store} --output {out}"
+    for command, folder in (("export matches", "matches"), ("trial", "trial/matches")):
+        assert run(f"{command} {inputs}") == 0
+        assert read_csv_folder(out / folder)[1] == [["2", "Elm", "e"]]
+    assert run(f"read {store}/pages --output {tmp_path}/pages --csv") == 0
+    assert len(read_csv_folder(tmp_path / "pages")[1]) == 1
+
+
+@pytest.mark.usefixtures("spark")
+def test_one_page_becomes_csv_without_a_work_list(tmp_path, caplog):
+    (tmp_path / "elm.html").write_text(html_table(["Player", "Note"], ["Zoë", 'a "b", c']))
+    assert run(f"page {tmp_path}/elm.html --output {tmp_path}/out --describe") == 0
+    (file,) = (tmp_path / "out").glob("*/part-*")
+    assert file.parent.name == "players"
+    assert file.read_text(encoding="utf-8") == 'Player,Note\nZoë,"a ""b"", c"\n'
+    assert "gives no matches" in caplog.text and "Table 0 has 1 rows" in caplog.text

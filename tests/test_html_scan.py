@@ -10,12 +10,30 @@ from hypothesis import strategies as st
 from tests.support import html_table
 from touchline.operators.html_scan import scan_anchors, scan_tables
 
-FIELDS = "comment_pos table_pos comment_ids id broken n_header_rows header n_body_rows rows".split()
 SQUARE = [["a", "b"], ["c", "d"]]
 
 
+def laid_out(rows, spans, n_cols):
+    for number, row in enumerate(rows):
+        covered = {
+            int(column + offset): text
+            for column, width, first, last, text in spans
+            for offset in range(int(width))
+            if first <= number <= last
+        }
+        plain = iter(row)
+        yield [covered[at] if at in covered else next(plain, "") for at in range(int(n_cols))]
+
+
 def scan(html):
-    return [dict(zip(FIELDS, table)) for table in scan_tables(html)]
+    return [
+        dict(zip(("comment_pos", "table_pos", "comment_ids", "id", "broken"), facts))
+        | {
+            "header": [list(levels) for levels in zip(*laid_out(head, head_spans, n_cols))],
+            "rows": list(laid_out(rows, spans, n_cols)),
+        }
+        for *facts, n_cols, _, head, head_spans, rows, spans in scan_tables(html)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -60,17 +78,15 @@ def test_a_bad_span_breaks_only_its_own_table_which_is_still_laid_out():
     assert (outer["broken"], inner["broken"], inner["rows"]) == (False, True, [["a", "a", "b"]])
 
 
-def test_spans_end_at_the_limit_of_the_html_standard():
-    (table,) = scan(f"<table><tr><td colspan={'9' * 5000}>a")
-    assert len(table["rows"][0]) == 1000
+def test_a_span_is_as_wide_as_it_says():
+    (table,) = scan(f"<table><tr><td colspan=1500>a<td>&#{'0' * 700}98;")
+    assert table["rows"] == [["a"] * 1500 + ["b"]]
 
 
-def test_a_table_that_would_exhaust_memory_is_broken_and_spares_the_others():
-    bomb = "<table><tr>" + "<td colspan=1000>x" * 500 + "<tr><td>" * 5000 + "</table>"
-    assert [(t["broken"], t["rows"]) for t in scan(bomb + html_table("h", "a"))] == [
-        (True, []),
-        (False, [["a"]]),
-    ]
+def test_a_table_of_billions_of_cells_is_sound_and_takes_no_more_room_than_its_markup():
+    huge = "<table><tr>" + "<td colspan=1000 rowspan=5001>x" * 500 + "<tr><td>" * 5000
+    ((*_, broken, n_cols, n_rows, _, _, _, spans),) = scan_tables(huge)
+    assert (broken, n_cols, n_rows, len(spans)) == (False, 500_001, 5001, 500)
 
 
 @pytest.mark.parametrize("junk", ["<!--", "<a x='", "<script>", "<", "<tr><td>", 'id="', "<b></i>"])

@@ -1,9 +1,11 @@
 import random
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force import pages as brute_force
 from tests.brute_force.study import edit_distance
 from tests.support import assert_rows, frame, html_table, rows_of
 from touchline.errors import InputError
@@ -13,7 +15,8 @@ from touchline.operators.extract import extract_tables, parse_pages
 from touchline.operators.locate import TableSpec, locate
 from touchline.operators.near_match import near_matches
 from touchline.operators.newest import newest, oldest
-from touchline.operators.numbering import number_rows
+from touchline.operators.numbering import first_rows, number_rows
+from touchline.plans.page_tables import list_cells, list_headers
 from touchline.session import temporary_settings
 
 
@@ -79,12 +82,41 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert_rows(connected_components(frame(spark, "node int, other int", edges)), expected)
 
 
-def test_names_that_differ_only_in_case_are_kept_apart(spark):
-    wide = spark.range(1).selectExpr("1", "2", "3", "4").toDF("Team", "team", "Team.1", "TEAM")
-    assert grids.with_distinct_names(wide).columns == ["Team.2", "team", "Team.1", "TEAM.3"]
+def test_names_that_differ_only_in_case_are_kept_apart():
+    names = ["Team", "team", "Team.1", "TEAM"]
+    assert grids.distinct_names(names) == ["Team.2", "team", "Team.1", "TEAM.3"]
+    assert grids.distinct_names(["notes"], in_use=["Notes"]) == ["notes.1"]
 
 
-def test_a_runaway_schema_is_refused_and_not_cut_short(spark):
-    layouts = spark.range(grids.MAX_WIDE_COLUMNS + 1).selectExpr("id", "array(string(id)) AS names")
+def test_only_a_spark_schema_refuses_very_many_names_and_none_are_cut_off(spark):
+    count = grids.MAX_SCHEMA_COLUMNS + 1
+    layouts = spark.range(count).selectExpr("id", "array(string(id)) AS names")
+    assert grids.column_order(layouts, "id") == list(map(str, range(count)))
     with pytest.raises(InputError, match="distinct column names"):
-        grids.column_order(layouts, "id")
+        grids.collect_schema(grids.first_seen_names(layouts, "id"))
+
+
+def test_overlapping_spans_and_repeated_names_are_laid_out_as_by_brute_force(spark):
+    rng = random.Random(4)
+
+    def row(tag):
+        spans = (f"colspan={rng.choice('1123')} rowspan={rng.choice('1124')}" for _ in range(4))
+        texts = rng.choices(["G", "G.1", "x", ""], k=4)
+        cells = [f"<{tag} {rng.choice([span, ''])}>{text}" for span, text in zip(spans, texts)]
+        return "<tr>" + "".join(cells[: rng.randrange(1, 5)])
+
+    markup = [f"<table><thead>{row('th') * (n % 3)}<tbody>" for n in range(150)]
+    markup = [head + "".join(row("td") for _ in range(5)) for head in markup]
+    markup.append(html_table(["Gls", "Gls", "Gls.1"]))
+    pages = frame(spark, "page_id int, html string", enumerate(markup))
+    tables = SimpleNamespace(team_pages=pages.collect())
+    assert_rows(list_cells(pages), brute_force.table_cells(tables))
+    assert_rows(list_headers(pages), brute_force.table_headers(tables))
+    assert [row[-1] for row in brute_force.table_headers(tables)][-3:] == ["Gls", "Gls.2", "Gls.1"]
+
+
+def test_first_rows_run_on_across_ranges_and_restart_with_each_key(spark):
+    counts = spark.range(300).selectExpr("id", "id % 2 AS key", "id % 7 AS n_rows")
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = first_rows(counts, "id", within=["key"]).select("id", "first_row")
+    assert_rows(found, [(n, sum(m % 7 for m in range(n % 2, n, 2))) for n in range(300)])

@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.brute_force import files, pages, runs, study
+from tests.brute_force import archives, files, pages, runs, study
+from tests.report_columns import REPORT_COLUMNS
 from tests.support import assert_rows
 from touchline.catalog import REPORTS
 from touchline.definitions import sql_definition
@@ -10,7 +11,7 @@ from touchline.errors import EmptyRunError
 
 BRUTE_FORCE = {
     name: getattr(module, name)
-    for module in (pages, runs, files, study)
+    for module in (pages, runs, files, study, archives)
     for name in REPORTS
     if hasattr(module, name)
 }
@@ -18,6 +19,12 @@ WITH_SQL = [name for name, report in REPORTS.items() if sql_definition(report)]
 REFUSE_EMPTY_RUNS = {"all_matches_export", "all_players_export", "league_to_datasets_run"}
 
 
+def assert_promised_columns(name, result):
+    if name in REPORT_COLUMNS:
+        promised = REPORT_COLUMNS[name].split(",")
+        assert result.dtypes == [tuple(column.split()) for column in promised]
+
+
 def test_only_estimates_and_models_lack_an_exact_answer():
     assert set(REPORTS) - {*BRUTE_FORCE, *WITH_SQL} == {
         "approx_distinct_players",
@@ -25,6 +32,7 @@ def test_only_estimates_and_models_lack_an_exact_answer():
         "approx_column_profile",
         "club_name_resolution",
         "injury_team_link",
+        "club_season_dataset",
         "injury_risk_model",
         "absence_length_model",
         "match_outcome_model",
@@ -37,6 +45,7 @@ def test_report_equals_its_sql_definition(spark, tables, name):
     columns, expected = tables.sql(sql_definition(REPORTS[name]))
     result = REPORTS[name](spark, tables.folder)
     assert result.columns == columns
+    assert_promised_columns(name, result)
     assert_rows(result, expected)
 
 
@@ -46,9 +55,10 @@ def test_report_equals_brute_force(spark, tables, name):
         with pytest.raises(EmptyRunError):
             REPORTS[name](spark, tables.folder)
         return
-    result = REPORTS[name](spark, tables.folder).drop("detail")
+    result = REPORTS[name](spark, tables.folder)
+    assert_promised_columns(name, result)
     tolerance = 1e-3 if name == "attack_defence_strengths" else 1e-9
-    assert_rows(result, BRUTE_FORCE[name](tables), tolerance)
+    assert_rows(result.drop("detail"), BRUTE_FORCE[name](tables), tolerance)
 
 
 def test_the_built_tables_give_every_report_some_rows(built):

@@ -1,5 +1,7 @@
 """Late, repeated and corrected rows, each delivered to a freshly started job."""
 
+import os
+import time
 import uuid
 from datetime import date, datetime, timedelta
 
@@ -22,8 +24,10 @@ def deliver(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
 
-    def run(kind, rows, *arguments):
-        pq.write_table(arrow_table(kind.FEED, rows), landing / f"{uuid.uuid4().hex}.parquet")
+    def run(kind, rows, *arguments, days_old=0):
+        file = landing / f"{uuid.uuid4().hex}.parquet"
+        pq.write_table(arrow_table(kind.FEED, rows), file)
+        os.utime(file, (time.time() - days_old * 86_400,) * 2)
         job = kind(spark, str(tmp_path / "output"), *arguments)
         job.start(str(landing)).awaitTermination()
         return job
@@ -43,6 +47,28 @@ def test_a_batch_that_was_saved_but_not_acknowledged_counts_once(deliver):
     assert_rows(job.read(), [(at(0), 2, 1, 0, 0.5)])
 
 
+def test_a_file_dated_a_year_back_still_counts(deliver):
+    deliver(FetchHealth, [(1, "u", at(0), None)])
+    job = deliver(FetchHealth, [(2, "u", at(1), "<table>")], days_old=365)
+    assert_rows(job.read(), [(at(0), 2, 1, 0, 0.5)])
+
+
+def test_a_batch_reads_and_rewrites_only_the_bucket_of_its_team(deliver, tmp_path):
+    def win(row_id, team_id, day):
+        fixed = {"season": "s", "match_result": "W", "gf": "1", "ga": "0", "saved_at": at(0)}
+        return dict(fixed, row_id=row_id, team_id=team_id, match_date=f"2025-01-0{day}")
+
+    deliver(TeamRecords, [win(row_id, team_id, 1) for row_id, team_id in enumerate("abcdef")])
+    stored = list((tmp_path / "output" / "matches").glob("*/bucket=*/*.parquet"))
+    others = [file for file in stored if "a" not in pq.read_table(file)["team_id"].to_pylist()]
+    for file in others:
+        # Corrupted on purpose, so that reading it would fail.
+        file.write_bytes(b"unreadable")
+    records = deliver(TeamRecords, [win(9, "a", 2)]).read()
+    assert_rows(records.select("team_id", "wins"), zip("abcdef", [2, 1, 1, 1, 1, 1]))
+    assert others and len(list((tmp_path / "output" / "matches").glob("0*1-32-*/bucket=*"))) == 1
+
+
 def test_a_very_late_fetch_unites_two_bursts(deliver):
     early = [(1, "u", at(0), None), (2, "u", at(60), "<table>"), (3, "u", at(10**6), "")]
     assert deliver(FetchBursts, early).read().count() == 3
