@@ -41,7 +41,8 @@ def brute_force(docs, items, window=10):
 def test_odd_rows_match_brute_force_over_many_segments(spark, tmp_path):
     rng = random.Random(1)
     passage = " ".join(prose(rng, 30))
-    items = [(2, passage), (10, passage), (10, "Tiny, item"), (None, "nameless"), (4, None), (5, "?")]
+    items = [(2, passage), (10, passage), (10, "Tiny, item"), (None, "nameless")]
+    items += [(4, None), (5, "?")]
     docs = [
         (1, None),
         (2, ""),

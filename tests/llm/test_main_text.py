@@ -23,7 +23,7 @@ CASES = [
     (None, []),
     ("", []),
     (FURNITURE + LINKS, []),
-    (f"{FURNITURE}<article><h1>Title</h1><p>Short.<p>{JARGON}</article>", ["Title", "Short.", JARGON]),
+    (f"{FURNITURE}<article><h1>Title</h1><p>Short.<p>{JARGON}", ["Title", "Short.", JARGON]),
     ("<main><p>One.</p><div class='ad-slot'>Buy!</div><p>Two.</p></main>", ["One.", "Two."]),
     (
         f"<article><header><h1><a href=/>Title</a></h1></header><p>{PROSE}<h2>More</h2>{LINKS}",

@@ -33,7 +33,8 @@ def assert_near_targets(rows, docs):
         own = [row for row in rows if row.source == source]
         assert {row.source_size for row in own} == {sizes[source]}
         assert own[0].target == pytest.approx(target)
-        assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own) / 2 + 1e-6
+        miss = abs(sum(row.taken for row in own) - target)
+        assert miss <= max(row.size for row in own) / 2 + 1e-6
         assert all(0 <= row.taken <= 3 * row.size for row in own)
 
 

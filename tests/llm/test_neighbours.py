@@ -30,7 +30,8 @@ def recall(found, expected):
 def skewed():
     """Clustered vectors of very different lengths, a third of them copies of one."""
     rng = np.random.default_rng(11)
-    vectors = rng.normal(size=(30, 12))[rng.integers(30, size=3000)] + rng.normal(size=(3000, 12)) / 3
+    vectors = rng.normal(size=(30, 12))[rng.integers(30, size=3000)]
+    vectors += rng.normal(size=(3000, 12)) / 3
     vectors *= rng.lognormal(0, 0.5, (3000, 1))
     vectors[::3] = 3 * vectors[0]
     return list(enumerate(vectors.tolist()))

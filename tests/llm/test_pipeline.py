@@ -22,7 +22,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, mon
     clean += [(n, text("lacóqu"), "es", None) for n in range(20, 40)]
     clean += [(40, text(n_words=30_000), None, "web")]
     unreadable = [(50, None, "en", "web"), (51, "12 34", None, None)]
-    copies = [clean[0], (60, clean[1][1].upper(), "en", "web"), (61, f"{clean[2][1]} x", "en", None)]
+    copies = [clean[0], (60, clean[1][1].upper(), "en", "web")]
+    copies += [(61, f"{clean[2][1]} x", "en", None)]
     leak = (70, f"{text()} {item}", "en", "web")
     table(spark, ITEMS, [(1, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = table(spark, DOCUMENTS, [*clean, *unreadable, *copies, leak])

@@ -34,14 +34,14 @@ def split_words(texts: Sequence[bytes], alphabet: bytes) -> Words:
     in_word = np.frombuffer(joined, np.uint8) != ord(" ")
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     begins, ends = edges[0::2], edges[1::2]
-    buffers = [None, pa.py_buffer(offsets(ends - begins)), pa.py_buffer(joined.translate(None, b" "))]
+    buffers = [None, *map(pa.py_buffer, (offsets(ends - begins), joined.translate(None, b" ")))]
     encoded = pa.Array.from_buffers(pa.large_binary(), len(begins), buffers).dictionary_encode()
     starts = np.searchsorted(begins, offsets([len(text) + 1 for text in texts]))
     return Words(encoded.dictionary.cast(pa.binary()), encoded.indices.to_numpy(), starts)
 
 
 def offsets(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
-    """Where each of several pieces starts when they are laid end to end, and where the last ends."""
+    """Where each piece starts when several are laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 

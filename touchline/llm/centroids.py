@@ -19,7 +19,7 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def lift_vectors(vectors: np.ndarray, longest: float) -> np.ndarray:
-    """Add a coordinate that makes the largest inner product the nearest (Neyshabur, Srebro 2015)."""
+    """Add a coordinate by which larger inner products become nearer (Neyshabur, Srebro 2015)."""
     scaled = vectors / longest
     return np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))])
 
@@ -73,7 +73,7 @@ class CentroidGraph:
         return [row[kept] for row, kept in zip(lists, chosen)]
 
     def route(self, query: np.ndarray, ratio: float, beam: int = 16) -> np.ndarray:
-        """Walk the graph towards `query`; give the lists within `ratio` times the least distance."""
+        """Walk towards `query`; give the lists within `ratio` times the least distance found."""
         seen, found, frontier = np.empty(0, int), np.empty(0), self.entries
         expanded = np.empty(0, bool)
         while len(frontier):

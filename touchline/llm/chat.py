@@ -1,7 +1,7 @@
 """Chat formatting: conversations as token ids, with a loss mask over what the assistant says.
 
 A conversation is rendered whole and encoded once, so its tokens are those that a model will see at
-inference. The mask comes from the tokens' offsets: both they and the turns are sorted, so two binary
+inference. The mask comes from the tokens' offsets: they and the turns are sorted, so two binary
 searches per turn find the tokens that lie inside it.
 """
 
@@ -174,7 +174,8 @@ def audit_conversations(examples: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         )
 
     parts = examples.where("NOT whole").repartition("conv_id")
-    return audit(examples.where("whole")).union(audit(parts.sortWithinPartitions("conv_id", "part")))
+    in_order = parts.sortWithinPartitions("conv_id", "part")
+    return audit(examples.where("whole")).union(audit(in_order))
 
 
 def _conversations(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[dict]]]:

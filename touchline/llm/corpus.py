@@ -1,6 +1,7 @@
 """Reading corpus tables, and getting decisions back to the rows they were made for."""
 
 from collections.abc import Iterable, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,15 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -
     )
 
 
+def lower_ascii(text: Column) -> Column:
+    """Lower-case A-Z only, and make null empty. On pure ASCII, `lower` does so much faster."""
+    return (
+        F.when(text.isNull(), "")
+        .when(F.octet_length(text) == F.length(text), F.lower(text))
+        .otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    )
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Reduce documents to `doc_id`, `text_hash` and the bytes of `text`, null being empty.
 

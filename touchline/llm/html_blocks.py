@@ -115,7 +115,7 @@ class _Page:
         if tag == self.stack[-1].tag and tag in ("a", "dd", "dt", "li", "td", "th"):
             self.close(tag)
         outer = self.stack[-1]
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         zone = _zone(tag, values, outer.zone)
         in_link = outer.in_link or (tag == "a" and "href" in values)
         block = (tag, number, outer.block) if tag in _BLOCK_TAGS else outer[3:]

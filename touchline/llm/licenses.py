@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.errors import InputError
+from touchline.functions.binding import let
 from touchline.llm.containment_join import containment_join
-from touchline.llm.corpus import read_corpus
+from touchline.llm.corpus import lower_ascii, read_corpus
 from touchline.scratch import materialize
 
 # Names that count wherever their words stand in a row, and their labels.
@@ -54,7 +55,6 @@ NOTICES = (
 )
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # A block ends at an empty line or at a line that ends a sentence, so wrapped notices stay whole.
 _BLOCK_END = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*+\n)"
 
@@ -98,7 +98,7 @@ class LicenseScan:
         block_words = F.transform(
             F.split("text", _BLOCK_END), lambda block: F.regexp_extract_all(block, F.lit(_WORD), 0)
         )
-        lowered = docs.select("doc_id", _lower_ascii(F.col("text")).alias("text"))
+        lowered = docs.select("doc_id", lower_ascii(F.col("text")).alias("text"))
         scanned = lowered.withColumn("words", block_words).select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
@@ -146,15 +146,6 @@ def _words(text: str) -> list[str]:
     return re.findall(_WORD, text.encode().lower().decode())
 
 
-def _lower_ascii(text: Column) -> Column:
-    """Lower-case A-Z only. `lower` does the same to pure ASCII, and many times faster."""
-    return (
-        F.when(text.isNull(), "")
-        .when(F.octet_length(text) == F.length(text), F.lower(text))
-        .otherwise(F.translate(text, _CAPITALS, _CAPITALS.lower()))
-    )
-
-
 def _mentions(text: Column, words: Column, names: Mapping[str, str]) -> Column:
     """Every place where a name's words stand in a row, as `word` (from 0) and `label`."""
 
@@ -167,9 +158,8 @@ def _mentions(text: Column, words: Column, names: Mapping[str, str]) -> Column:
 
             return F.array_compact(F.transform(run, mention))
 
-        # The one-element array binds the words to a variable, so that they are flattened once.
-        found = F.transform(F.array(words), starts)[0]
-        return F.when(text.contains(max(phrase, key=len)), found).otherwise(F.array())
+        worth_a_look = text.contains(max(phrase, key=len))
+        return F.when(worth_a_look, let(words, starts)).otherwise(F.array())
 
     return F.concat(*(places(_words(name), label) for name, label in names.items()))
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from touchline.functions.binding import let
 from touchline.llm.corpus import read_corpus
 from touchline.llm.html_blocks import ARTICLE, CONTENT, FURNITURE, UNMARKED, text_blocks
 
@@ -86,15 +87,10 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     ]
     blocks = cut_into_blocks("html")
     for step in steps:
-        blocks = _let(blocks, step)
+        blocks = let(blocks, step)
     return pages.withColumn("text", F.array_join(blocks, "\n")).drop("html")
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Bind `value` to a variable, so that `body` can use it often and it is computed once."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _is_good(block: Column) -> Column:
     return block["label"] == _GOOD
 
@@ -112,9 +108,12 @@ def _declared_part(blocks: Column) -> Column:
             titled = F.array_contains(inside["tag"], "h1") & (F.size(inside) > 1)
             return F.when(titled | (4 * plain_chars(inside) > plain_chars(blocks)), inside)
 
-        return _let(F.filter(blocks, lambda block: block.zone >= zone), check)
+        return let(F.filter(blocks, lambda block: block.zone >= zone), check)
+
+    def unmarked(block: Column) -> Column:
+        return block.withField("zone", F.least(block.zone, F.lit(UNMARKED)))
 
-    whole = F.transform(blocks, lambda one: one.withField("zone", F.least(one.zone, F.lit(UNMARKED))))
+    whole = F.transform(blocks, unmarked)
     return F.coalesce(if_credible(ARTICLE), if_credible(CONTENT), whole)
 
 
@@ -131,12 +130,12 @@ def _judge_alone(block: Column, rules: BlockRules) -> Column:
         )
 
     declared = block.zone > UNMARKED
-    stop_share = _let(F.split(F.lower(block.text), " "), share_of_stop_words)
+    stop_share = let(F.split(F.lower(block.text), " "), share_of_stop_words)
     label = (
         F.when(declared & (block.tag == "h1"), _GOOD)
         .when((block.zone == FURNITURE) | (block.link_share > rules.most_link_share), _BAD)
         .when(F.length(block.text) < rules.short_length, _SHORT)
-        .otherwise(_let(stop_share, by_stop_words))
+        .otherwise(let(stop_share, by_stop_words))
     )
     return block.withField("label", label)
 
@@ -154,7 +153,7 @@ def _settle_fair_blocks(blocks: Column) -> Column:
             | ~has_good,
         )
 
-    return _let(F.exists(blocks, _is_good), settle)
+    return let(F.exists(blocks, _is_good), settle)
 
 
 def _settle_short_blocks(blocks: Column) -> Column:
@@ -201,7 +200,7 @@ def _inherit(
         return F.flatten(F.zip_with(befores, afters, settle_run))
 
     posts = F.transform(blocks, lambda one, place: post(place + 1, one.label, one.tag, one.parent))
-    return _let(F.filter(posts, lambda one: one.label.isin(_BAD, _GOOD)), settle_runs)
+    return let(F.filter(posts, lambda one: one.label.isin(_BAD, _GOOD)), settle_runs)
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,7 +104,7 @@ def _targets(sources: DataFrame, shares: set[float], max_epochs: int) -> DataFra
     budgets = [
         F.struct(
             F.lit(float(share)).alias("share"),
-            F.least(most, F.col("weight") * _words_per_weight(sources, share, most)).alias("target"),
+            F.least(most, sources.weight * _words_per_weight(sources, share, most)).alias("target"),
         )
         for share in sorted(shares)
     ]

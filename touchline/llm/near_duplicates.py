@@ -56,7 +56,7 @@ def near_duplicate_groups(
     A document is the set of its runs of `width` words, split at ASCII white space and with A-Z
     lower-cased; a shorter one is a single run. Every link is confirmed on the full sets of 64-bit
     shingle hashes, and a pair exactly at the threshold is linked. Returns for each row `doc_id`,
-    `text_hash`, `n_shingles`, `component_id` (the least id in its group) and `kept` (it has that id).
+    `text_hash`, `n_shingles`, `component_id` (its group's least id) and `kept` (it has that id).
 
     Null and blank texts have no shingles and are linked to nothing. Texts of any length count
     whole. Rows with a repeated id are each grouped by their own text. A null id names a group only
@@ -141,7 +141,7 @@ def _stars(nodes: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """Shingle the `wanted` nodes once more; sets are larger than texts, so only these are stored."""
+    """Shingle the `wanted` nodes again; sets are larger than texts, so only these are stored."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_portions(batches, _TEXT_BYTES_AT_ONCE):

@@ -119,7 +119,7 @@ class VectorIndex:
         """Give each query's `k` nearest found, other than itself, with their exact inner products.
 
         Returns `query_id`, `rank` (from 1), `vec_id` and `score`. Without a `ratio`, one is
-        calibrated first. It is widened for a query whose lists would be too short to fill `k` ranks.
+        calibrated first. It is widened for a query whose lists are too short to fill `k` ranks.
         """
         if k < 1 or (ratio is not None and ratio < 1):
             raise InputError("a search needs k and a pruning ratio of at least 1")

@@ -85,7 +85,7 @@ class PositionalIndex:
 
 def _blocks(items: DataFrame, window: int | None, block_bytes: int) -> Iterator[QueryBlock]:
     id_type = to_arrow_type(items.schema["item_id"].dataType)
-    distinct = items.select("item_id", F.col("text").cast("binary")).dropna(subset="text").distinct()
+    distinct = items.where("text IS NOT NULL").selectExpr("item_id", "binary(text)").distinct()
     ids, texts, size = [], [], 0
     for item_id, text in distinct.toLocalIterator():
         if size >= block_bytes:

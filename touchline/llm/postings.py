@@ -82,7 +82,8 @@ class Segment:
         self.counts = np.append(row["counts"].flatten().to_numpy(), 0)
         self.list_starts = offsets(self.counts)
         positions = np.cumsum(np.frombuffer(row["gaps"][0].as_buffer(), "<u4"), dtype=np.uint32)
-        self.keys = np.repeat(np.arange(len(self.counts)) << _POSITION_BITS, self.counts) | positions
+        terms = np.repeat(np.arange(len(self.counts)), self.counts)
+        self.keys = terms << _POSITION_BITS | positions
 
     def search(self, block: QueryBlock, slop: int) -> pa.RecordBatch:
         """Give the stretches of documents that the phrases of each item cover."""

@@ -19,7 +19,8 @@ def shingle_sets(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
     A shorter text is a single shingle, and one without words has none.
     """
     words = split_words(texts, NON_SPACE)
-    hashes = np.fromiter(map(xxh3_64_intdigest, words.terms.to_numpy(False)), np.uint64)[words.codes]
+    terms = words.terms.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh3_64_intdigest, terms), np.uint64)[words.codes]
     factors = fixed_randoms("shingle", width)
     n_runs = max(0, len(hashes) - width + 1)
     runs = sum(hashes[shift : shift + n_runs] * factor for shift, factor in enumerate(factors))

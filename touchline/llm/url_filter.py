@@ -65,7 +65,7 @@ def _fitting_site_rules(addresses: DataFrame, site_rules: DataFrame) -> DataFram
     rules = rules.selectExpr(
         "host AS domain",
         "path AS prefix",
-        "struct(length(host || path), length(host), verdict = 'block', host || path AS rule, verdict)"
+        "struct(len(host || path), len(host), verdict = 'block', host || path AS rule, verdict)"
         " AS site",
     )
     depth = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1

@@ -7,16 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.errors import InputError
+from touchline.llm.corpus import lower_ascii
 from touchline.operators.joins import lookup
 from touchline.scratch import materialize
 
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 
 def url_host(url: Column) -> Column:
     """What follows the first :// up to /, ? or #, with A-Z lower-cased; else empty."""
-    return F.translate(_part(url, 1), _CAPITALS, _CAPITALS.lower())
+    return lower_ascii(_part(url, 1))
 
 
 def url_path(url: Column) -> Column:

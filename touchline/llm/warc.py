@@ -170,7 +170,7 @@ def _write_file(
             if n_bytes >= file_bytes:
                 break
     filesystem.move(temporary, f"{folder}/{name}")
-    return {"file": name, "n_records": n_records, "n_bytes": n_bytes, "sha256": checksum.hexdigest()}
+    return dict(file=name, n_records=n_records, n_bytes=n_bytes, sha256=checksum.hexdigest())
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
