@@ -41,6 +41,7 @@ CASES = [
         "<b>c</B>d<br>e<br> <br>f 1 < 2 &#" + "9" * 5000 + ";<a href='cut",
         ["a&lt;B cd e", "f 1 < 2 \ufffd"],
     ),
+    ("<article><pre>x = 1 <span class=comment># one</span></pre>", ["x = 1 # one"]),
     ("<article>" + "<p>x" * 30_000, ["x"] * 30_000),
 ]
 

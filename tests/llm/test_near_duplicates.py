@@ -92,20 +92,40 @@ def test_an_empty_table(spark):
     assert drop_near_duplicates(table(spark, DOCS, [])).isEmpty()
 
 
-def test_hot_groups_cost_a_few_comparisons_per_document(spark, monkeypatch):
-    rng, compared, confirmed = random.Random(7), [], near_duplicates._confirmed
-    original, passage = prose(rng, 200), prose(rng, 120)
-    texts = [original] * 500 + [edited(rng, original, 2) for _ in range(500)]
-    texts += [passage + prose(rng, 30) for _ in range(500)]
+@pytest.fixture
+def comparisons(monkeypatch):
+    """The number of pairs in each comparison of full sets."""
+    counts, confirmed = [], near_duplicates._confirmed
 
     def counting(pairs, *rest):
-        compared.append(pairs.select("node", "other").distinct().count())
+        counts.append(pairs.count())
         return confirmed(pairs, *rest)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    return counts
+
+
+def test_hot_groups_cost_a_few_comparisons_per_document(spark, comparisons):
+    rng = random.Random(7)
+    original, passage = prose(rng, 200), prose(rng, 120)
+    texts = [original] * 500 + [edited(rng, original, 2) for _ in range(500)]
+    texts += [passage + prose(rng, 30) for _ in range(500)]
     groups = near_duplicate_groups(table(spark, DOCS, enumerate(map(" ".join, texts))), 0.85)
     assert groups.where("kept").count() == 501
-    assert sum(compared) < 5 * len(texts)
+    assert sum(comparisons) < 5 * len(texts)
+
+
+def test_a_large_group_just_under_the_threshold_loses_none_of_its_rare_links(
+    spark, comparisons, monkeypatch
+):
+    monkeypatch.setattr(near_duplicates, "_FIRST_QUOTA", 2)
+    rng = random.Random(15)
+    original = prose(rng, 250)
+    docs = [(number, " ".join(edited(rng, original, 3))) for number in range(400)]
+    expected = list(brute_force(docs, 0.85))
+    assert 0 < sum(not kept for *_, kept in expected) < 300
+    assert_rows(near_duplicate_groups(table(spark, DOCS, docs), 0.85).drop("text_hash"), expected)
+    assert len(comparisons) > 2 and sum(comparisons) < 10 * len(docs)
 
 
 @pytest.mark.parametrize("n_shingles", [20, 200, 2000])

@@ -116,7 +116,8 @@ class _Page:
             self.close(tag)
         outer = self.stack[-1]
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-        zone = _zone(tag, values, outer.zone)
+        # In highlighted code, a class such as comment marks syntax.
+        zone = outer.zone if self.n_open["pre"] else _zone(tag, values, outer.zone)
         in_link = outer.in_link or (tag == "a" and "href" in values)
         block = (tag, number, outer.block) if tag in _BLOCK_TAGS else outer[3:]
         if zone == FURNITURE and outer.zone != FURNITURE and tag in _BLOCK_TAGS:

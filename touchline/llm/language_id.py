@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.errors import InputError
 from touchline.llm.corpus import read_corpus
 from touchline.llm.language_model import (
     N_FEATURES,
@@ -47,18 +48,22 @@ def train_language_model(
     labelled: DataFrame,
     families: Mapping[str, Sequence[str]] = FAMILIES,
     texts_per_class: int = 1500,
+    max_languages: int = 300,
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of `labelled`; no other column is read.
 
     Each SVM is fitted in a task of its own on at most `texts_per_class` distinct texts a side,
     those with the least hashes, so that the model depends on neither partitioning nor copies. Rows
     without a label or a letter teach nothing. The model has 64 KB for each pair of families and
-    each pair of related languages.
+    each pair of related languages, so more than `max_languages` different labels are refused.
     """
     sample = materialize(_least_hashes(labelled, texts_per_class), "language-sample")
     family_of = {code: family for family, codes in families.items() for code in codes}
+    languages = sample.where("place = 1").select("lang").take(max_languages + 1)
+    if len(languages) > max_languages:
+        raise InputError(f"the column lang has over {max_languages} different labels")
     members = defaultdict(list)
-    for (language,) in sorted(sample.where("place = 1").select("lang").collect()):
+    for (language,) in sorted(languages):
         members[family_of.get(language, language)].append(language)
 
     # A contest names its classes, and the languages whose texts stand for each of them.

@@ -28,6 +28,7 @@ from touchline.llm.corpus import (
     same_document,
     without_documents,
 )
+from touchline.llm.prefix_filter import possible_links
 from touchline.llm.shingles import OnePermutationHash, shingle_sets
 from touchline.operators.components import connected_components
 from touchline.operators.joins import lookup
@@ -35,6 +36,7 @@ from touchline.scratch import materialize
 
 _TEXT_BYTES_AT_ONCE = 2 * 2**20
 _PREFERRED_BANDS = 40
+_FIRST_QUOTA = 16
 
 
 def banding(threshold: float, miss_rate: float) -> tuple[int, int]:
@@ -73,16 +75,15 @@ def near_duplicate_groups(
     nodes = sketches.where("n_shingles > 0").groupBy("digest").agg(first_copy).select("copy.*")
 
     spokes = _stars(nodes)
-    in_a_star = spokes.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    edges = materialize(spokes.select("node", "other").distinct(), "star-edges")
+    in_a_star = edges.select(F.explode(F.array("node", "other")).alias("node")).distinct()
     sets = _full_sets(docs, sketches.join(in_a_star, "node", "left_semi"), width)
-    roots = connected_components(_confirmed(spokes, sets, similarity))
+    roots = connected_components(_confirmed(edges, sets, similarity))
 
     unsettled = materialize(_unsettled(spokes, roots), "unsettled")
     if not unsettled.isEmpty():
-        pairs = _prefix_filter(sets.join(unsettled, "node"), similarity)
-        bridges = materialize(_confirmed(pairs, sets, similarity), "bridges")
-        if not bridges.isEmpty():
-            roots = connected_components(bridges.union(roots))
+        pairs = possible_links(sets.join(unsettled, "node"), similarity)
+        roots = _bridged(roots, pairs, sets, similarity)
     return _label_rows(sketches, roots)
 
 
@@ -163,8 +164,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataF
     both = F.size("shingles").cast("long") + F.size("other_shingles")
     above, below = similarity.as_integer_ratio()
     return (
-        materialize(pairs.select("node", "other").distinct(), "pairs")
-        .join(sets, "node")
+        pairs.join(sets, "node")
         .join(others, "other")
         .where((above + below) * common >= above * both)
         .select("node", "other")
@@ -183,49 +183,28 @@ def _unsettled(spokes: DataFrame, roots: DataFrame) -> DataFrame:
     return mixed.select("node", "component").distinct()
 
 
-def _prefix_filter(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Give every pair of nodes from different components that could be similar enough.
+def _bridged(
+    roots: DataFrame, pairs: DataFrame, sets: DataFrame, similarity: Fraction
+) -> DataFrame:
+    """Join the components that any of `pairs` links.
 
-    Shingles are ordered from rare to common. Two sets have at most the shingles from their first
-    common one onwards in common, so each shingle of a set has a `reach`: the size of the largest
-    set that could still be linked through it. A page's own wording comes first and uses up its
-    prefix, so pages that merely share a passage never meet. Nor do the members of a shingle's
-    largest component meet each other.
+    Each node tries its most promising pairs first. One link makes all others between the same two
+    components needless, so only pairs that are still apart get a turn in the next, larger pass.
     """
-    above, below = similarity.as_integer_ratio()
-    entries = sets.selectExpr(
-        "node", "component", "size(shingles) AS size", "explode(shingles) AS shingle"
-    )
-    shared = entries.groupBy("shingle").count().where("count > 1")
-    onwards = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
-    prefixes = materialize(
-        lookup(entries, shared, ["shingle"], "inner")
-        .withColumn("onwards", onwards.cast("long"))
-        .where(f"onwards * {below} >= size * {above}L")
-        .withColumn("reach", F.expr(f"onwards * {above + below} div {above} - size"))
-        .drop("count", "onwards"),
-        "prefixes",
-    )
-    contested = (
-        prefixes.groupBy("shingle", "component")
-        .agg(F.count("*").alias("n"), F.min("size").alias("size"), F.max("reach").alias("reach"))
-        .groupBy("shingle")
-        .agg(
-            F.count("*").alias("n_components"),
-            F.max(F.struct("n", "component"))["component"].alias("largest"),
-            F.min("size").alias("least_size"),
-            F.max("reach").alias("most_reach"),
-        )
-        .where("n_components > 1")
-    )
-    hopeful = lookup(prefixes, contested, ["shingle"], "inner")
-    hopeful = materialize(hopeful.where("reach >= least_size AND size <= most_reach"), "hopeful")
-    within_reach = F.expr(
-        "a.shingle = b.shingle AND (b.component = b.largest OR a.component < b.component)"
-        " AND a.size <= b.reach AND b.size <= a.reach"
-    )
-    strays = hopeful.where("component != largest").alias("a")
-    return strays.join(hopeful.alias("b"), within_reach).selectExpr("a.node", "b.node AS other")
+    turn = F.row_number().over(Window.partitionBy("node").orderBy("least_difference", "other"))
+    quota = _FIRST_QUOTA
+    while not (pairs := materialize(pairs.withColumn("turn", turn), "open-pairs")).isEmpty():
+        due = F.col("turn") <= quota
+        bridges = materialize(_confirmed(pairs.where(due), sets, similarity), "bridges")
+        if not bridges.isEmpty():
+            roots = connected_components(bridges.union(roots))
+        if pairs.where(~due).isEmpty():
+            break
+        other_roots = roots.selectExpr("node AS other", "root AS other_root")
+        waiting = _with_component(pairs.where(~due), roots).join(other_roots, "other", "left")
+        pairs = waiting.where("component != coalesce(other_root, other)").select(pairs.columns)
+        quota *= _FIRST_QUOTA
+    return roots
 
 
 def _label_rows(sketches: DataFrame, roots: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ query opens the lists whose centroids are within a ratio of the distance to its
 Neighbouring lists are packed into shards of bounded size, which meet their queries block by block.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -29,6 +30,8 @@ from touchline.llm.vector_scan import best_neighbours, list_members, matrix
 from touchline.operators.joins import lookup
 from touchline.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # `loss` is the negated score, so that the natural order of the structs is the wanted one.
 _BEST = "query_id bigint, best array<struct<loss double, vec_id bigint>>"
 _MERGE_GROUPS = 256
@@ -123,7 +126,9 @@ class VectorIndex:
         """
         if k < 1 or (ratio is not None and ratio < 1):
             raise InputError("a search needs k and a pruning ratio of at least 1")
-        ratio = ratio or self.calibrate(queries, k)[0]
+        if ratio is None:
+            ratio, recall = self.calibrate(queries, k)
+            log.info("A pruning ratio of %.3f gives a recall of %.3f on the sample", ratio, recall)
         homes = self.postings.groupBy(F.col("lists")[0]).agg(F.count_distinct("vec_id")).collect()
         route = partial(_route, self.graph, self.width, ratio, dict(homes), k + 1)
         routed = materialize(usable_vectors(queries).withColumn("lists", _lists(route)), "routed")
