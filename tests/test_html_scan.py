@@ -1,8 +1,10 @@
 """The page scanner, on made-up markup whose faults are deliberate."""
 
+import re
 import time
 from html import escape
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -78,6 +80,13 @@ def test_a_bad_span_breaks_only_its_own_table_which_is_still_laid_out():
     assert (outer["broken"], inner["broken"], inner["rows"]) == (False, True, [["a", "a", "b"]])
 
 
+def test_no_match_is_lost_in_pages_saved_with_all_their_faults(medium):
+    pages = pq.read_table(f"{medium.folder}/raw_pages.parquet")["html"].drop_null().to_pylist()
+    for html in pages:
+        cells = {cell for table in scan(html) for row in table["rows"] for cell in row}
+        assert set(re.findall(r">(\d{4}-\d\d-\d\d)<", html)) <= cells
+
+
 def test_a_span_is_as_wide_as_it_says():
     (table,) = scan(f"<table><tr><td colspan=1500>a<td>&#{'0' * 700}98;")
     assert table["rows"] == [["a"] * 1500 + ["b"]]

@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 from touchline.functions.markup import ATTRIBUTES, DECLARATION, SCRIPT_OR_STYLE, TAG_NAME
 
+# A broken table is laid out as a browser shows it, and browsers read larger spans as this one.
+_BROWSER_COLSPAN = 1000
 # Elements that never have content, and elements that end where the next of their kind starts.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("p li dt dd option".split())
@@ -88,6 +90,9 @@ class _Table:
         if not head:
             leading = next((i for i, row in enumerate(body) if not row.only_th), len(body))
             head, body = body[:leading], body[leading:]
+        if self.broken:
+            for row in head + body + foot:
+                row.spans = {at: (min(w, _BROWSER_COLSPAN), h) for at, (w, h) in row.spans.items()}
         header, data = _Layout(head), _Layout(body, foot)
         shape = self.table_id, self.broken, max(header.width, data.width), len(body)
         return *shape, header.rows, sorted(header.spans), data.rows, sorted(data.spans)
