@@ -5,6 +5,8 @@ Stages treat nulls, long texts, ties, repeats, empty tables and further columns
 in `touchline.llm` do.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.llm.corpus import read_corpus
@@ -13,6 +15,8 @@ from touchline.llm.language_id import keep_identified, train_language_model
 from touchline.llm.mixing import standard_mixture
 from touchline.llm.near_duplicates import drop_near_duplicates
 from touchline.scratch import materialize
+from touchline.session import build_session
+from touchline.sources.tables import write_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,3 +53,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder to write the mix to, as Parquet")
+    options = parser.parse_args()
+    write_table(run(build_session(), options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()
