@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from touchline.errors import InputError
 from touchline.llm.corpus import lower_ascii
 from touchline.operators.joins import lookup
+from touchline.operators.partitions import spread
 from touchline.scratch import materialize
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
@@ -80,7 +81,7 @@ def mine_rules(
         .agg(F.min(F.struct("n_fitted", "token"))["token"].alias("anchor"))
     )
     rules = materialize(
-        matching_rules(examples, materialize(candidates, "candidate-rules"))
+        matching_rules(spread(examples, "url"), materialize(candidates, "candidate-rules"))
         .groupBy("tokens", "anchor")
         .agg(*_tallies())
         .where(F.col("n_blocked") >= least)
