@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.errors import InputError
-from touchline.llm.corpus import read_corpus
+from touchline.llm.corpus import read_corpus, use_small_batches
 from touchline.llm.language_model import (
     N_FEATURES,
     Featurizer,
@@ -57,6 +57,7 @@ def train_language_model(
     without a label or a letter teach nothing. The model has 64 KB for each pair of families and
     each pair of related languages, so more than `max_languages` different labels are refused.
     """
+    use_small_batches(labelled.sparkSession)
     sample = materialize(_least_hashes(labelled, texts_per_class), "language-sample")
     family_of = {code: family for family, codes in families.items() for code in codes}
     languages = sample.where("place = 1").select("lang").take(max_languages + 1)

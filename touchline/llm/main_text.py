@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from touchline.functions.binding import let
-from touchline.llm.corpus import read_corpus
+from touchline.llm.corpus import read_corpus, use_small_batches
 from touchline.llm.html_blocks import ARTICLE, CONTENT, FURNITURE, UNMARKED, text_blocks
 
 # The commonest function words of English, German, French, Spanish, Italian, Portuguese and Dutch.
@@ -78,6 +78,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
         sources = (str(page.as_buffer(), "utf-8", "replace") for page in batch.fill_null(""))
         return pa.array(map(text_blocks, sources), _BLOCKS, size=len(batch))
 
+    use_small_batches(pages.sparkSession)
     steps = [
         _declared_part,
         lambda blocks: F.transform(blocks, lambda block: _judge_alone(block, rules)),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from touchline.errors import InputError
-from touchline.llm.corpus import read_corpus
+from touchline.llm.corpus import read_corpus, use_small_batches
 from touchline.llm.warc_records import info_record, page_record, read_records
 from touchline.operators.joins import lookup
 from touchline.scratch import materialize, scratch_folder
@@ -78,6 +78,7 @@ def write_warc(
     spark = pages.sparkSession
     if finished_parts(spark, folder):
         raise InputError(f"{folder} already holds an archive")
+    use_small_batches(spark)
     keyed = pages.selectExpr(
         "bigint(page_id) AS page_id", "binary(url) AS url", "binary(nvl(html, '')) AS payload"
     ).withColumn("key", F.expr(_KEY))
