@@ -7,6 +7,7 @@ searches per turn find the tokens that lie inside it.
 
 import hashlib
 import os
+from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import AddedToken, Encoding, Tokenizer
 
 from touchline.errors import InputError
 from touchline.llm.chat_template import (
@@ -27,6 +28,7 @@ from touchline.llm.chat_template import (
     parse_turns,
     unescape,
 )
+from touchline.llm.corpus import use_small_batches
 from touchline.scratch import materialize
 
 _DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -83,6 +85,7 @@ def format_conversations(
     are ordered by role and then text, and repeated rows are repeated turns. All rows with a null
     `conv_id` are one conversation. An empty table gives no rows; further columns are ignored.
     """
+    use_small_batches(turns.sparkSession)
     specials = [one.content for one in tokenizer.get_added_tokens_decoder().values() if one.special]
     template = ChatTemplate([*FOREIGN_CONTROLS, *specials])
     marker_chars = len("".join(MARKERS))
@@ -90,13 +93,16 @@ def format_conversations(
     def encode(rows: list[dict]) -> dict:
         formatted, spans = template.render([(row["role"], row["text"]) for row in rows])
         encoding = tokenizer.encode(formatted, add_special_tokens=False)
-        trained = np.array(spans)[[row["role"] in trained_roles for row in rows]]
-        trained[:, 1] += len(TURN_END) * train_on_end
+        trained = [
+            (start, end + len(TURN_END) * train_on_end)
+            for row, (start, end) in zip(rows, spans)
+            if row["role"] in trained_roles
+        ]
         return rows[0] | {
             "formatted": formatted,
             "formatted_chars": len(formatted),
             "token_ids": np.array(encoding.ids, np.int32),
-            "loss_mask": _covered_tokens(np.array(encoding.offsets), trained),
+            "loss_mask": _covered_tokens(encoding, trained),
         }
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -132,13 +138,13 @@ def format_conversations(
     return format_all(together, whole=True).union(format_all(apart, whole=False))
 
 
-def _covered_tokens(tokens: np.ndarray, spans: np.ndarray) -> np.ndarray:
-    """Mark the tokens inside any span. Markers are tokens, so none straddles a span's edge."""
-    firsts = np.searchsorted(tokens[:, 0], spans[:, 0], "left")
-    ends = np.searchsorted(tokens[:, 1], spans[:, 1], "right")
-    mask = np.zeros(len(tokens), bool)
-    for first, end in zip(firsts, ends):
-        mask[first:end] = True
+def _covered_tokens(encoding: Encoding, spans: Iterable[tuple[int, int]]) -> np.ndarray:
+    """Mark the tokens inside sorted spans. Markers are tokens, so none straddles a span's edge."""
+    mask, tokens, after = np.zeros(len(encoding), bool), range(len(encoding)), 0
+    for start, end in spans:
+        first = bisect_left(tokens, start, after, key=lambda at: encoding.token_to_chars(at)[0])
+        after = bisect_right(tokens, end, first, key=lambda at: encoding.token_to_chars(at)[1])
+        mask[first:after] = True
     return mask
 
 
@@ -157,7 +163,7 @@ def audit_conversations(examples: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             for part in parts:
                 turns = parse_turns(part["formatted"])
                 said.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-                masked = [token for token, on in zip(part["token_ids"], part["loss_mask"]) if on]
+                masked = part["token_ids"][part["loss_mask"]].tolist()
                 loss_text = unescape(tokenizer.decode(masked))
                 trained.update(loss_text.encode())
                 counts = map(len, (turns, loss_text, part["formatted"], part["token_ids"]))
@@ -179,8 +185,17 @@ def audit_conversations(examples: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def _conversations(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[dict]]]:
-    """Group sorted rows by conversation, holding only one of them as Python objects at a time."""
-    rows = (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(batch.num_rows))
+    """Group sorted rows by conversation, converting one at a time; lists become NumPy arrays."""
+
+    def plain(value: pa.Scalar) -> object:
+        is_list = isinstance(value, pa.ListScalar)
+        return value.values.to_numpy(zero_copy_only=False) if is_list else value.as_py()
+
+    rows = (
+        {name: plain(value) for name, value in row.items()}
+        for batch in batches
+        for row in batch.to_struct_array()
+    )
     return groupby(rows, itemgetter("conv_id"))
 
 
