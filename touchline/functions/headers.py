@@ -1,5 +1,7 @@
 """Flat, distinct column names from the headers of tables and files."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,6 +66,8 @@ def flat_names(header: Column | str) -> Column:
     return number_repeats(F.transform(header, join_levels))
 
 
+# Building this expression takes about a thousand calls into the JVM.
+@cache
 def page_column_names(table: str = INLINE_TABLE, drop_placeholders: bool = False) -> Column:
     """Give each column of the struct `table` a name of its own, made up if its header has none.
 

@@ -7,6 +7,7 @@ columns are made only for a declared list of them, or for a typed table.
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -45,7 +46,8 @@ def _explode(df: DataFrame, array: str, position: str, element: str) -> DataFram
     return exploded.where(f"{position} IS NOT NULL").drop(array)
 
 
-def _filled_rows(grids: DataFrame) -> Column:
+@cache
+def _filled_rows(has_spans: bool) -> Column:
     """The `row_pos` and `cells` of a grid's rows that have a value, found without laying it out."""
 
     def is_filled(row: Column) -> Column:
@@ -53,7 +55,7 @@ def _filled_rows(grids: DataFrame) -> Column:
             covers = row["row_pos"].between(span["first_row"], span["last_row"])
             return covers & has_value(span["text"])
 
-        spanned = F.exists("spans", fills) if "spans" in grids.columns else F.lit(False)
+        spanned = F.exists("spans", fills) if has_spans else F.lit(False)
         return F.exists(row["cells"], has_value) | spanned
 
     numbered = "transform(rows, (cells, at) -> named_struct('row_pos', at, 'cells', cells))"
@@ -62,7 +64,8 @@ def _filled_rows(grids: DataFrame) -> Column:
 
 def with_row_counts(grids: DataFrame) -> DataFrame:
     """Count as `n_rows` the rows of each grid that `clean_rows` keeps, without exploding it."""
-    return grids.withColumn("n_rows", F.array_size(_filled_rows(grids)).cast("bigint"))
+    filled = _filled_rows("spans" in grids.columns)
+    return grids.withColumn("n_rows", F.array_size(filled).cast("bigint"))
 
 
 def _laid_out_cells(rows: DataFrame) -> Column:
@@ -88,8 +91,8 @@ def clean_rows(
     Dropped rows leave gaps in `row_pos`. Footers and repeated headers stay. Grids that have a
     `first_row` also get a `row_index`, which counts their kept rows on from there.
     """
-    rows = _explode(grids.withColumn("rows", _filled_rows(grids)), "rows", "_kept", "_row")
-    rows = rows.select("*", "_row.*")
+    filled = grids.withColumn("rows", _filled_rows("spans" in grids.columns))
+    rows = _explode(filled, "rows", "_kept", "_row").select("*", "_row.*")
     if "first_row" in grids.columns:
         rows = rows.withColumn("row_index", F.expr("first_row + _kept"))
     cells = F.transform(_laid_out_cells(rows), lambda cell: clean_cell(cell, tidy))
