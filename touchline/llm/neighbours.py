@@ -50,10 +50,10 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 class VectorIndex:
     """An index of all usable rows of `vectors` (`vec_id`, `embedding`).
 
-    Centroids are fitted on at most `sample_rows` rows, for lists of about `list_rows`; a larger
-    table needs a larger sample to keep its lists that short. A vector joins up to `replicas` lists
-    whose squared distance is within `slack` times the least. A list that outgrows `shard_rows` is
-    dealt over several shards, so no task holds more than about that many vectors.
+    Centroids are fitted on at most `sample_rows` rows and `sample_bytes` of doubles, for lists of
+    about `list_rows`; a larger table needs a larger sample to keep its lists that short. A vector
+    joins up to `replicas` lists whose squared distance is within `slack` times the least. A list
+    that outgrows `shard_rows` is dealt over several shards, so no task holds many more vectors.
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite number,
     take no part, as candidates or as queries. Shorter vectors are padded with zeros. Ties go to the
@@ -68,6 +68,7 @@ class VectorIndex:
         replicas: int = 4,
         slack: float = 1.1,
         sample_rows: int = 50_000,
+        sample_bytes: int = 2**27,
         shard_rows: int = 32_768,
     ):
         vectors = usable_vectors(vectors)
@@ -78,7 +79,7 @@ class VectorIndex:
         self.width, longest = width or 1, longest or 1.0
         self.shard_rows = shard_rows
 
-        sample = _sample(vectors, sample_rows)
+        sample = _sample(vectors, min(sample_rows, max(1, sample_bytes // (8 * self.width))))
         points = lift_vectors(matrix(sample["embedding"], self.width), longest)
         n_lists = max(1, min(math.ceil(n_rows / list_rows), len(points) // _SAMPLE_ROWS_PER_LIST))
         self.graph = CentroidGraph(balanced_centroids(points, n_lists) if n_rows else np.eye(1, 2))
