@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import arrow_table, assert_rows, frame, html_table
+from touchline.sources.bucketed import BucketedTable
 from touchline.streaming.fetches import FetchBursts, FetchHealth
 from touchline.streaming.injuries import InjuryRegister, InjurySurges
 from touchline.streaming.matches import MatchIngest, TeamRecords
@@ -90,6 +91,29 @@ def test_only_a_newer_good_fetch_replaces_a_teams_matches(spark, deliver):
     assert_rows(job.failures.read().select("page_id", "status"), [(2, "table_not_found")])
 
 
+def test_ingest_survives_a_stop_and_reads_no_stored_matches(spark, deliver, tmp_path, monkeypatch):
+    def fetch(page_id, minute, day):
+        return [(page_id, "a", at(minute), html_table(["Date"], day))]
+
+    def stop(*_):
+        raise InterruptedError
+
+    worklist = frame(spark, "team_manifest", [(0, "T", "t", "a")])
+    deliver(MatchIngest, fetch(0, 1, "x"), worklist)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(BucketedTable, "upsert", stop)
+        deliver(MatchIngest, fetch(1, 9, "y"), worklist)
+    stored = {file: file.read_bytes() for file in tmp_path.glob("output/table/*/*.parquet")}
+    for file in stored:
+        # Corrupted on purpose, so that reading it would fail.
+        file.write_bytes(b"unreadable")
+    job = deliver(MatchIngest, fetch(2, 5, "z"), worklist)
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert stored
+    assert_rows(job.read().select("page_id", "match_date"), [(1, "y")])
+
+
 def test_a_correction_undoes_what_the_older_row_had_added(deliver):
     def row(row_id, minute, team_id, season, result):
         fixed = {"match_date": "2025-01-01", "gf": "2", "ga": "1", "saved_at": at(minute)}

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.sources.folders import finished_parts, read_parts, subfolders, write_part
@@ -19,21 +19,41 @@ class BucketedTable:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], n_buckets: int):
         self.spark, self.path, self.key, self.n_buckets = spark, path, list(key), n_buckets
 
+    def exists(self) -> bool:
+        """Whether anything has been written yet."""
+        return bool(finished_parts(self.spark, self.path))
+
+    def read_buckets(self, rows: DataFrame) -> DataFrame:
+        """Return, with the columns of `rows`, the stored rows that share a bucket with any."""
+        versions = finished_parts(self.spark, self.path)
+        return self._read(rows, self._touched(rows, versions), versions)
+
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace stored rows by key and return the touched buckets. `rows` is read three times."""
         versions = finished_parts(self.spark, self.path)
-        number, n_buckets = -1, self.n_buckets
-        if versions:
-            number, n_buckets = map(int, versions[-1].split("-")[:2])
-        bucket = F.pmod(F.xxhash64(self.key[0]), F.lit(n_buckets)).alias("bucket")
-        touched = [f"bucket={row.bucket}" for row in rows.select(bucket).distinct().collect()]
-
-        schema = rows.schema.toNullable().toDDL()
-        stored = read_parts(self.spark, schema, self._latest(touched, versions))
+        number, n_buckets = self._last_write(versions)
+        touched = self._touched(rows, versions)
+        stored = self._read(rows, touched, versions)
         merged = stored.join(rows, self.key, "left_anti").unionByName(rows)
-        filed = merged.select("*", bucket).hint("rebalance", "bucket")
+        filed = merged.select("*", self._bucket(versions)).hint("rebalance", "bucket")
         version = write_part(filed, self.path, f"{number + 1:010d}-{n_buckets}", ["bucket"])
-        return read_parts(self.spark, schema, self._latest(touched, [version]))
+        return self._read(rows, touched, [version])
+
+    def _last_write(self, versions: Sequence[str]) -> tuple[int, ...]:
+        """The number of the latest version, and the number of buckets that it was written with."""
+        return tuple(map(int, versions[-1].split("-")[:2])) if versions else (-1, self.n_buckets)
+
+    def _bucket(self, versions: Sequence[str]) -> Column:
+        _, n_buckets = self._last_write(versions)
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(n_buckets)).alias("bucket")
+
+    def _touched(self, rows: DataFrame, versions: Sequence[str]) -> list[str]:
+        buckets = rows.select(self._bucket(versions)).distinct().collect()
+        return [f"bucket={row.bucket}" for row in buckets]
+
+    def _read(self, like: DataFrame, buckets: Sequence[str], versions: Sequence[str]) -> DataFrame:
+        schema = like.schema.toNullable().toDDL()
+        return read_parts(self.spark, schema, self._latest(buckets, versions))
 
     def _latest(self, buckets: Sequence[str], versions: Sequence[str]) -> list[str]:
         wanted, paths = set(buckets), []

@@ -26,17 +26,20 @@ class MatchIngest(StreamJob):
     """Every listed team's matches, from the latest fetch of its page that had a match table.
 
     A failed fetch is noted in `failures` and erases nothing, an older fetch that arrives late
-    replaces nothing, and a newer table replaces all of the team's rows, even if it is empty.
+    replaces nothing, and a newer table replaces all of the team's rows, even if it is empty. Which
+    fetch each line has is noted in `n_buckets`, so a batch reads only the notes of its own buckets
+    and none of the stored matches.
     """
 
     FEED = "team_pages"
     KEY = ("team_seq",)
 
-    def __init__(self, spark: SparkSession, output: str, worklist: DataFrame):
+    def __init__(self, spark: SparkSession, output: str, worklist: DataFrame, n_buckets: int = 8):
         super().__init__(spark, output)
         require_columns(worklist, WORKLIST_COLUMNS, "the work list")
         self._lines = worklist.selectExpr("team_seq", "team_name AS team", "team_id", "url")
         self.failures = VersionedTable(spark, f"{output}/failures", ["page_id"])
+        self._sources = BucketedTable(spark, f"{output}/sources", self.KEY, n_buckets)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return feed
@@ -47,13 +50,20 @@ class MatchIngest(StreamJob):
         with cached(located):
             self.failures.merge(located.where("status != 'ok'").drop(*PAGE_GRID))
             latest = newest(located.where("status = 'ok'").drop("status"), ["url"], FETCH_ORDER)
-            fresh = hand_out(self._lines, latest, ["url"], "team_seq", "inner")
-            if self.table.exists():
-                fetch = F.struct(*FETCH_ORDER)
-                stored = self.table.read().select("team_seq", fetch.alias("stored"))
-                is_newer = F.col("stored").isNull() | (fetch > F.col("stored"))
-                fresh = fresh.join(stored, "team_seq", "left").where(is_newer).drop("stored")
-            self.table.merge(fresh)
+            offered = hand_out(self._lines, latest, ["url"], "team_seq", "inner")
+            with cached(offered):
+                self._save_newer(offered)
+
+    def _save_newer(self, offered: DataFrame) -> None:
+        """Matches are saved before their note, so a stop in between only saves them again."""
+        note, fetch = [*self.KEY, *FETCH_ORDER], F.struct(*FETCH_ORDER)
+        if self.table.exists() and not self._sources.exists():
+            self._sources.upsert(self.table.read().select(note))
+        noted = self._sources.read_buckets(offered.select(note))
+        stored = noted.select("team_seq", fetch.alias("stored"))
+        is_newer = F.col("stored").isNull() | (fetch > F.col("stored"))
+        fresh = offered.join(stored, "team_seq", "left").where(is_newer).drop("stored")
+        self._sources.upsert(self.table.merge(fresh).select(note))
 
     def read(self) -> DataFrame:
         return match_rows(self.table.read())
