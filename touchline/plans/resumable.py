@@ -50,9 +50,9 @@ class ResumableRun:
     ) -> None:
         """Work through the unfinished lines in order, saving them in `instalments` equal parts.
 
-        The fetches are read once, whatever the number of parts. `stop_after` ends the run early,
-        after that many parts. A line is known by its `team_seq`, so between starts the list may
-        grow but must not be renumbered.
+        `stop_after` ends the run early, after that many parts. The fetches are read once: if this
+        start has several parts to do, their pages and no others are first filed by part. A line is
+        known by its `team_seq`, so between starts the list may grow but must not be renumbered.
         """
         require_columns(worklist, WORKLIST_COLUMNS, "the work list")
         if instalments < 1:
@@ -64,10 +64,15 @@ class ResumableRun:
             return
         instalments = min(instalments, n_pending)
         pending = pending.withColumn("part", F.expr(f"position * {instalments} DIV {n_pending}"))
-        pages = never_broadcast(listed_pages(pending, fetches))
-        pages = pages.join(pending.select("url", "part").distinct(), "url")
-        pages = materialize(pages, "pending-pages", partition_by=["part"])
-        for part in range(instalments)[:stop_after]:
+        due = range(instalments)[:stop_after]
+        pending = pending.where(F.col("part") < len(due))
+        pages = listed_pages(pending, fetches)
+        if len(due) > 1:
+            pages = never_broadcast(pages).join(pending.select("url", "part").distinct(), "url")
+            pages = materialize(pages, "pending-pages", partition_by=["part"])
+        else:
+            pages = pages.withColumn("part", F.lit(0))
+        for part in due:
             lines, own_pages = (df.where(f"part = {part}").drop("part") for df in (pending, pages))
             write_part(attach_tables(lines, own_pages, MATCHES), self.output, "instalment")
             log.info("Saved instalment %d of %d in %s", part + 1, instalments, self.output)
