@@ -1,6 +1,7 @@
 """All conversations here are made up for the tests, including the attempts to forge a turn."""
 
 import hashlib
+import os
 from itertools import groupby
 
 import pytest
@@ -9,8 +10,9 @@ from hypothesis import strategies as st
 
 from tests.llm.support import stored_rows, table, with_clashes
 from tests.support import assert_rows
-from touchline.llm.chat import audit_conversations, format_conversations, load_tokenizer
+from touchline.llm.chat import audit_conversations, format_conversations
 from touchline.llm.chat_template import FOREIGN_CONTROLS, MARKERS, ChatTemplate, parse_turns
+from touchline.llm.chat_tokens import load_tokenizer
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 ODD_TURNS = [
@@ -32,6 +34,11 @@ def tokenizer():
     return load_tokenizer()
 
 
+@pytest.fixture(scope="module")
+def json_tokenizer():
+    return load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def digests(rows):
     def sha256(text):
         return hashlib.sha256(text.encode()).hexdigest()
@@ -76,6 +83,36 @@ def test_a_huge_conversation_is_shared_out_and_gives_the_same_tokens(spark, toke
     assert_rows(audited(turns.where("conv_id = 1"), tokenizer, part_chars=500), digests(rows))
 
 
+def test_both_file_formats_give_the_same_examples(spark, tokenizer, json_tokenizer, small):
+    stored = stored_rows(small, "conversations", "conv_id", "turn", "role", "text")
+    rows = ODD_TURNS + [(conv_id + 10, *rest) for conv_id, *rest in stored]
+    turns = table(spark, TURNS, rows)
+    by_ranks, by_json = (
+        {row.conv_id: row for row in format_conversations(turns, one).collect()}
+        for one in (tokenizer, json_tokenizer)
+    )
+    assert by_ranks == by_json
+    for one in (tokenizer, json_tokenizer):
+        assert_rows(audited(turns, one, train_on_end=True), digests(rows))
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.text() | st.sampled_from([*MARKERS, " ", "\n", "é𝄞語"])).map("".join))
+def test_summed_offsets_equal_tracked_ones(tokenizer, json_tokenizer, text):
+    summed, tracked = tokenizer.encode(text), json_tokenizer.encode(text)
+    places = range(len(tracked.ids))
+    assert summed.ids.tolist() == tracked.ids.tolist()
+    assert list(map(summed.span, places)) == list(map(tracked.span, places))
+
+
+@pytest.mark.parametrize("gap", [" ", "\n", "\u3000"])
+def test_millions_of_white_spaces_in_a_row_are_all_encoded(tokenizer, gap):
+    text = f"a{gap * 2_000_001}b"
+    encoded = tokenizer.encode(text)
+    assert tokenizer.decode(encoded.ids) == text
+    assert encoded.span(len(encoded.ids) - 1)[1] == len(text)
+
+
 nasty = st.lists(st.sampled_from([*MARKERS, *FOREIGN_CONTROLS, *"\\<|>[s/\n"])).map("".join)
 
 

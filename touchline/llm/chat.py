@@ -6,7 +6,6 @@ searches per turn find the tokens that lie inside it.
 """
 
 import hashlib
-import os
 from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Iterable, Iterator
 from itertools import groupby
@@ -17,9 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import AddedToken, Encoding, Tokenizer
 
-from touchline.errors import InputError
 from touchline.llm.chat_template import (
     FOREIGN_CONTROLS,
     MARKERS,
@@ -28,10 +25,10 @@ from touchline.llm.chat_template import (
     parse_turns,
     unescape,
 )
+from touchline.llm.chat_tokens import ChatTokenizer, Encoded
 from touchline.llm.corpus import use_small_batches
 from touchline.scratch import materialize
 
-_DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _CHARS_PER_BATCH = 2**20
 _FORMATTED = pa.schema(
     {
@@ -56,20 +53,9 @@ _AUDIT = pa.schema(
 )
 
 
-def load_tokenizer(path: str | None = None) -> Tokenizer:
-    """Read a `tokenizers` file, by default from TOKENIZER_DIR, and give each marker a token."""
-    if path is None and "TOKENIZER_DIR" not in os.environ:
-        raise InputError("name a tokenizer file, or set TOKENIZER_DIR")
-    tokenizer = Tokenizer.from_file(path or f"{os.environ['TOKENIZER_DIR']}/{_DEFAULT_TOKENIZER}")
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_special_tokens([AddedToken(marker, normalized=False) for marker in MARKERS])
-    return tokenizer
-
-
 def format_conversations(
     turns: DataFrame,
-    tokenizer: Tokenizer,
+    tokenizer: ChatTokenizer,
     trained_roles: Collection[str] = ("assistant",),
     train_on_end: bool = False,
     part_chars: int = 500_000,
@@ -86,13 +72,12 @@ def format_conversations(
     `conv_id` are one conversation. An empty table gives no rows; further columns are ignored.
     """
     use_small_batches(turns.sparkSession)
-    specials = [one.content for one in tokenizer.get_added_tokens_decoder().values() if one.special]
-    template = ChatTemplate([*FOREIGN_CONTROLS, *specials])
+    template = ChatTemplate([*FOREIGN_CONTROLS, *tokenizer.specials])
     marker_chars = len("".join(MARKERS))
 
     def encode(rows: list[dict]) -> dict:
         formatted, spans = template.render([(row["role"], row["text"]) for row in rows])
-        encoding = tokenizer.encode(formatted, add_special_tokens=False)
+        encoded = tokenizer.encode(formatted)
         trained = [
             (start, end + len(TURN_END) * train_on_end)
             for row, (start, end) in zip(rows, spans)
@@ -101,8 +86,8 @@ def format_conversations(
         return rows[0] | {
             "formatted": formatted,
             "formatted_chars": len(formatted),
-            "token_ids": np.array(encoding.ids, np.int32),
-            "loss_mask": _covered_tokens(encoding, trained),
+            "token_ids": encoded.ids,
+            "loss_mask": _covered_tokens(encoded, trained),
         }
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -138,17 +123,17 @@ def format_conversations(
     return format_all(together, whole=True).union(format_all(apart, whole=False))
 
 
-def _covered_tokens(encoding: Encoding, spans: Iterable[tuple[int, int]]) -> np.ndarray:
+def _covered_tokens(encoded: Encoded, spans: Iterable[tuple[int, int]]) -> np.ndarray:
     """Mark the tokens inside sorted spans. Markers are tokens, so none straddles a span's edge."""
-    mask, tokens, after = np.zeros(len(encoding), bool), range(len(encoding)), 0
+    mask, tokens, after = np.zeros(len(encoded.ids), bool), range(len(encoded.ids)), 0
     for start, end in spans:
-        first = bisect_left(tokens, start, after, key=lambda at: encoding.token_to_chars(at)[0])
-        after = bisect_right(tokens, end, first, key=lambda at: encoding.token_to_chars(at)[1])
+        first = bisect_left(tokens, start, after, key=lambda at: encoded.span(at)[0])
+        after = bisect_right(tokens, end, first, key=lambda at: encoded.span(at)[1])
         mask[first:after] = True
     return mask
 
 
-def audit_conversations(examples: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def audit_conversations(examples: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
     """Read formatted conversations back, to show that nothing was lost, forged or masked wrongly.
 
     `turns_sha256` covers role, newline, text and newline of each turn parsed from `formatted`.
@@ -163,8 +148,7 @@ def audit_conversations(examples: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             for part in parts:
                 turns = parse_turns(part["formatted"])
                 said.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-                masked = part["token_ids"][part["loss_mask"]].tolist()
-                loss_text = unescape(tokenizer.decode(masked))
+                loss_text = unescape(tokenizer.decode(part["token_ids"][part["loss_mask"]]))
                 trained.update(loss_text.encode())
                 counts = map(len, (turns, loss_text, part["formatted"], part["token_ids"]))
                 totals = {name: total + n for (name, total), n in zip(totals.items(), counts)}
