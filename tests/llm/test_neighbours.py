@@ -1,12 +1,14 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import stored_rows, table, with_clashes
 from tests.support import rows_of
 from touchline.llm.centroids import CentroidGraph, balanced_centroids, distances, unit
 from touchline.llm.neighbours import VectorIndex, nearest_embeddings
+from touchline.llm.vector_scan import best_neighbours
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -47,6 +49,26 @@ def test_split_lists_and_query_blocks_lose_nothing_and_pruning_keeps_recall(spar
     assert recall(rows_of(index.search(queries, 10)), expected) >= 0.9
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_rising_floors_lose_no_neighbour_among_ties_repeated_ids_and_overlapping_lists(seed):
+    rng, k = np.random.default_rng(seed), 1 + seed % 7
+    ids, vectors = rng.integers(10 + 10 * seed, size=300), rng.integers(-3, 4, (300, 3)) / 10
+    rows = pa.record_batch({"vec_id": ids, "embedding": vectors.tolist()})
+    # As in an index, the copies of a vector stand in the same lists.
+    _, kinds = np.unique(vectors, axis=0, return_inverse=True)
+    lists = [np.isin(kinds, rng.choice(kinds, rng.integers(40))) for _ in range(25)]
+    meetings = [(rng.permutation(20)[:12], np.flatnonzero(members)) for members in lists]
+    found = best_neighbours(rows[:20], rows, meetings, 3, k)["best"].to_pylist()
+    for query, best in enumerate(found):
+        scores = np.cumsum(vectors * vectors[query], axis=1)[:, -1]
+        met = {row for asking, stored in meetings if query in asking for row in stored}
+        expected = {}
+        for loss, vec_id in sorted((-scores[row], ids[row]) for row in met):
+            expected.setdefault(vec_id, loss)
+        expected.pop(ids[query], None)
+        assert [(one["vec_id"], one["loss"]) for one in best] == list(expected.items())[:k]
+
+
 def test_odd_rows(spark):
     rows = [
         (0, [1.0, 0.0]),

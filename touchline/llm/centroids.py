@@ -75,15 +75,18 @@ class CentroidGraph:
     def route(self, query: np.ndarray, ratio: float, beam: int = 16) -> np.ndarray:
         """Walk towards `query`; give the lists within `ratio` times the least distance found."""
         seen, found, frontier = np.empty(0, int), np.empty(0), self.entries
-        expanded = np.empty(0, bool)
+        expanded, unseen = np.empty(0, bool), np.ones(len(self.centroids), bool)
         while len(frontier):
+            unseen[frontier] = False
             seen = np.concatenate([seen, frontier])
             found = np.concatenate([found, distances(query, self.centroids[frontier])])
             expanded = np.concatenate([expanded, np.zeros(len(frontier), bool)])
             horizon = max(ratio * found.min(), np.sort(found)[:beam][-1])
             promising = (found <= horizon) & ~expanded
             expanded |= promising
-            frontier = np.setdiff1d(self.links[seen[promising]], seen)
+            linked = np.zeros_like(unseen)
+            linked[self.links[seen[promising]]] = True
+            frontier = np.flatnonzero(linked & unseen)
         return np.sort(seen[found <= ratio * found.min()])
 
     def _nearest(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -30,43 +30,88 @@ def best_neighbours(
 ) -> pa.RecordBatch:
     """Give each query its best `k` among the candidates that it meets, its own id excepted.
 
-    A meeting is a set of query rows and a set of candidate rows. Matrix products only make the
-    shortlist, since their rounding depends on where a vector stands. Shortlisted pairs are summed
-    again in the order of their components, so that a pair scores the same in every list.
+    A meeting is a set of query rows and a set of candidate rows, with all copies of a vector or
+    none. Matrix products only make the shortlist, since their rounding depends on where a vector
+    stands. Shortlisted pairs are summed again in the order of their components, so that a pair
+    scores the same in every list.
     """
     query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
     asked, stored = matrix(queries["embedding"], width), matrix(candidates["embedding"], width)
     margin = _ROUNDING * np.abs(asked).sum(axis=1) * np.abs(stored).max(initial=0)
     needed = _first_copies(stored, ids, k + 1)
-    floor, shortlist = np.full(len(asked), -np.inf), [np.empty((3, 0))]
+    shortlist = _Shortlist(query_ids, ids, margin, k)
     for rows, columns in meetings:
         columns = columns[needed[columns]]
-        depth = k + len(columns) - len(np.unique(ids[columns]))
         for some in np.array_split(rows, len(rows) * len(columns) // _CELLS_AT_ONCE + 1):
-            rough = asked[some] @ stored[columns].T
-            other = query_ids[some, None] != ids[columns]
-            if len(columns) > depth:
-                kth = np.partition(np.where(other, rough, -np.inf), -depth, axis=1)[:, -depth]
-                floor[some] = np.maximum(floor[some], kth - margin[some])
-            row, column = np.nonzero(other & (rough >= floor[some, None]))
-            shortlist.append(np.stack([some[row], columns[column], rough[row, column]]))
-
-    row, column, rough = np.concatenate(shortlist, axis=1)
-    still_good = rough >= floor[row.astype(int)]
-    row, column = row[still_good].astype(int), column[still_good].astype(int)
+            shortlist.offer(some, columns, asked[some] @ stored[columns].T)
+
+    row, column = shortlist.tighten()
     scores = np.zeros(len(row))
     for query_part, stored_part in zip(asked.T.copy(), stored.T.copy()):
         scores += query_part[row] * stored_part[column]
 
-    order = np.lexsort((-scores, ids[column], row))
-    order = order[_place_in_group(row[order], ids[column][order]) == 0]
-    order = order[np.lexsort((ids[column][order], -scores[order], row[order]))]
-    order = order[_place_in_group(row[order]) < k]
+    order, _ = _leading(row, ids[column], scores, k)
     found = pa.StructArray.from_arrays([-scores[order], ids[column][order]], ["loss", "vec_id"])
     bounds = offsets(np.bincount(row[order], minlength=len(asked)))
     return pa.record_batch({"query_id": query_ids, "best": list_array(bounds, found)})
 
 
+class _Shortlist:
+    """The pairs that may be among a query's best `k` ids, given scores that err by its `margin`.
+
+    Each query has a floor that `k` other ids are known to reach. It rises whenever the list has
+    doubled, so the list stays near `k` pairs a query, plus ties, however many lists are opened.
+    """
+
+    def __init__(self, query_ids: np.ndarray, ids: np.ndarray, margin: np.ndarray, k: int):
+        self.query_ids, self.ids, self.margin, self.k = query_ids, ids, margin, k
+        self.floor = np.full(len(query_ids), -np.inf)
+        self.pieces = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+        self.room = 2 * k * len(query_ids)
+
+    def offer(self, rows: np.ndarray, columns: np.ndarray, rough: np.ndarray) -> None:
+        """Take what reaches the floor from a table of scores of query `rows` by `columns`."""
+        # So many entries hold k distinct ids besides the query's own.
+        depth = self.k + 1 + len(columns) - len(np.unique(self.ids[columns]))
+        hopeful = rough >= self.floor[rows, None]
+        crowded = np.flatnonzero(np.count_nonzero(hopeful, axis=1) > depth)
+        if len(crowded):
+            self._raise(rows[crowded], np.partition(rough[crowded], -depth, axis=1)[:, -depth])
+            hopeful[crowded] = rough[crowded] >= self.floor[rows[crowded], None]
+        cells = np.flatnonzero(hopeful)
+        row, column = rows[cells // len(columns)], columns[cells % len(columns)]
+        other = self.query_ids[row] != self.ids[column]
+        self.pieces.append((row[other], column[other], rough.ravel()[cells[other]]))
+        self.room -= len(cells)
+        if self.room < 0:
+            self.tighten()
+
+    def tighten(self) -> tuple[np.ndarray, np.ndarray]:
+        """Raise the floors by all pairs so far; return the rows and columns of those that stay."""
+        row, column, rough = map(np.concatenate, zip(*self.pieces))
+        order, places = _leading(row, self.ids[column], rough, self.k)
+        kth = order[places == self.k - 1]
+        self._raise(row[kth], rough[kth])
+        stays = rough >= self.floor[row]
+        self.pieces = [(row[stays], column[stays], rough[stays])]
+        self.room = max(self.k * len(self.floor), np.count_nonzero(stays))
+        return row[stays], column[stays]
+
+    def _raise(self, rows: np.ndarray, reached: np.ndarray) -> None:
+        self.floor[rows] = np.maximum(self.floor[rows], reached - self.margin[rows])
+
+
+def _leading(
+    row: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Find each row's `k` best distinct ids, ties to the least; give their entries and places."""
+    order = np.lexsort((-scores, ids, row))
+    order = order[_place_in_group(row[order], ids[order]) == 0]
+    order = order[np.lexsort((-scores[order], row[order]))]
+    places = _place_in_group(row[order])
+    return order[places < k], places[places < k]
+
+
 def _first_copies(vectors: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
     """Mark the `count` least ids of every distinct vector; further copies would lose every tie."""
     whole_rows = vectors.view(f"V{vectors.shape[1] * vectors.itemsize}").ravel()
