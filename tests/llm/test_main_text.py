@@ -42,6 +42,16 @@ CASES = [
         ["a&lt;B cd e", "f 1 < 2 \ufffd"],
     ),
     ("<article><pre>x = 1 <span class=comment># one</span></pre>", ["x = 1 # one"]),
+    (f"<form id=page>{LINKS}<h1>Title</h1><p>{PROSE}</p>{FURNITURE}</form>", ["Title", PROSE]),
+    (
+        f"<div class=sidebar-layout>{FURNITURE}<article class='post comments-open'><h1>Title</h1>"
+        + f"<p>{PROSE}" * 9,
+        ["Title", *[PROSE] * 9],
+    ),
+    (f"<div class=ad>Never closed<article><h1>Title</h1><p>{FAIR}</article>", ["Title", FAIR]),
+    (f"<h1>Title</h1><p>{FAIR}</p><div id=comments><h1>Replies</h1><p>{PROSE}", ["Title", FAIR]),
+    (f"<aside><h1>About</h1><p>{PROSE}</aside>", []),
+    (f"<div hidden><h1>Title</h1><p>{PROSE}</div>", []),
     ("<article>" + "<p>x" * 30_000, ["x"] * 30_000),
 ]
 

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from html import unescape
 from typing import NamedTuple
 
@@ -57,15 +58,28 @@ class _Element(NamedTuple):
     block_tag: str
     block: int
     parent: int
+    number: int = 0
+    chars_before: int = 0
 
 
 def text_blocks(html: str) -> list[Block]:
     """List the blocks of a page in order, with references decoded and white space collapsed.
 
     Block elements and double line breaks end a block. Scripts, styles and comments are no text, and
-    a stretch of furniture is a single block without text.
+    a stretch of furniture is a single block without text. Some sites wrap everything in a form, or
+    name a wrapper after the sidebar that it also holds. If that leaves neither a title nor declared
+    content, the page is read again, with whatever holds a title and most of the text let in.
     """
-    page, position = _Page(), 0
+    page = _read(html, wrappers=())
+    if not any(block.tag == "h1" or block.zone > UNMARKED for block in page.blocks):
+        wrappers = {number for number, n in page.titled_furniture if 2 * n > page.plain_chars}
+        if wrappers:
+            page = _read(html, wrappers)
+    return page.blocks
+
+
+def _read(html: str, wrappers: Collection[int]) -> "_Page":
+    page, position = _Page(wrappers), 0
     for markup in _MARKUP.finditer(html):
         page.add_text(html[position : markup.start()])
         position = markup.end()
@@ -76,18 +90,24 @@ def text_blocks(html: str) -> list[Block]:
             page.open(tag.lower(), attributes, position)
     page.add_text(html[position:])
     page.end_block()
-    return page.blocks
+    while page.stack:
+        page.pop()
+    return page
 
 
 class _Page:
-    def __init__(self):
+    def __init__(self, wrappers: Collection[int]):
+        self.wrappers = wrappers
         self.stack = [_Element("", UNMARKED, False, "", 0, 0)]
         self.n_open = Counter()
         self.blocks, self.pieces, self.link_chars = [], [], 0
         self.holder, self.after_break = None, False
+        # Characters outside links so far, and (number, such characters) of furniture with a title.
+        self.plain_chars, self.titled_furniture, self.last_title = 0, [], 0
 
     def add_text(self, raw: str) -> None:
         element = self.stack[-1]
+        self.plain_chars += 0 if element.in_link else len(raw.strip())
         if not raw or element.zone == FURNITURE:
             return
         text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
@@ -116,27 +136,38 @@ class _Page:
             self.close(tag)
         outer = self.stack[-1]
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+        is_wrapper = number in self.wrappers
         # In highlighted code, a class such as comment marks syntax.
-        zone = outer.zone if self.n_open["pre"] else _zone(tag, values, outer.zone)
+        zone = outer.zone if self.n_open["pre"] else _zone(tag, values, outer.zone, is_wrapper)
         in_link = outer.in_link or (tag == "a" and "href" in values)
-        block = (tag, number, outer.block) if tag in _BLOCK_TAGS else outer[3:]
+        block = (tag, number, outer.block) if tag in _BLOCK_TAGS else outer[3:6]
         if zone == FURNITURE and outer.zone != FURNITURE and tag in _BLOCK_TAGS:
             self.blocks.append(Block("", 0.0, tag, outer.block, FURNITURE))
-        self.stack.append(_Element(tag, zone, in_link, *block))
+        self.stack.append(_Element(tag, zone, in_link, *block, number, self.plain_chars))
         self.n_open[tag] += 1
+        if tag == "h1":
+            self.last_title = number
 
     def close(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self.end_block()
         still_open = self.n_open[tag]
         while still_open and self.n_open[tag] == still_open:
-            self.n_open[self.stack.pop().tag] -= 1
+            self.pop()
+
+    def pop(self) -> None:
+        element = self.stack.pop()
+        self.n_open[element.tag] -= 1
+        if element.zone == FURNITURE and self.last_title > element.number:
+            self.titled_furniture.append((element.number, self.plain_chars - element.chars_before))
 
 
-def _zone(tag: str, attributes: dict[str, str], outer: int) -> int:
+def _zone(tag: str, attributes: dict[str, str], outer: int, is_wrapper: bool) -> int:
     """Judge an element by its own markup and the zone around it."""
     style = attributes.get("style", "").replace(" ", "").lower()
-    if "hidden" in attributes or "display:none" in style or tag in _FURNITURE_TAGS:
+    if "hidden" in attributes or "display:none" in style:
+        return FURNITURE
+    if tag in _FURNITURE_TAGS and not (is_wrapper and tag == "form"):
         return FURNITURE
     if tag == "main" or attributes.get("role") == "main":
         return max(outer, CONTENT)
@@ -149,6 +180,8 @@ def _zone(tag: str, attributes: dict[str, str], outer: int) -> int:
         parts = [part.lower() for part in _NAME_PART.findall(name)]
         if _QUALIFIERS.isdisjoint(parts):
             words.update(parts)
+    if is_wrapper:
+        words &= _CONTENT_WORDS
     is_header = tag == "header" or "header" in words
     if words & _FURNITURE_WORDS or (is_header and outer == UNMARKED and not words & _CONTENT_WORDS):
         return FURNITURE
