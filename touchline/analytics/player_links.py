@@ -65,23 +65,30 @@ def export_study_table(
     """
     players = folded_players(player_seasons, "pos", "age", "mins")
     injuries = current_injuries(reports, "season", "returned_on")
-    linked = materialize(link_injuries(injuries, players), "linked-injuries")
-    unmatched = linked.where("row_id IS NULL").select(injuries.columns)
-    write_csv(unmatched, f"{output}/unmatched_injuries")
-
-    per_player = linked.groupBy("row_id").agg(
-        F.count("*").alias("n_injuries"),
-        F.sum(known_length(study_end)).alias("days_lost"),
-        F.min("injured_on").alias("first_injured_on"),
+    # An injury without a player is a group to itself, so one shuffle serves both outputs.
+    linked = link_injuries(injuries, players).select(
+        "row_id",
+        F.when(F.isnull("row_id"), F.struct(*injuries.columns)).alias("unmatched"),
+        "report_id",
+        "injured_on",
+        known_length(study_end).alias("days"),
     )
-    study = players.join(per_player, "row_id", "left").select(
-        *PLAYER_KEY,
-        "pos",
-        leading_number("age").alias("age_years"),
-        "mins",
-        F.expr("coalesce(n_injuries, 0) AS n_injuries"),
-        F.expr("coalesce(days_lost, 0) AS days_lost"),
-        "first_injured_on",
+    profile = F.struct(*PLAYER_KEY, "pos", leading_number("age").alias("age_years"), "mins")
+    totals = materialize(
+        players.select("row_id", profile.alias("profile"))
+        .unionByName(linked, allowMissingColumns=True)
+        .groupBy("row_id", "unmatched")
+        .agg(
+            F.max("profile").alias("profile"),
+            F.count("report_id").alias("n_injuries"),
+            F.expr("coalesce(sum(days), 0) AS days_lost"),
+            F.min("injured_on").alias("first_injured_on"),
+        ),
+        "injury-totals",
+    )
+    write_csv(totals.where("row_id IS NULL").select("unmatched.*"), f"{output}/unmatched_injuries")
+    study = totals.where("row_id IS NOT NULL").select(
+        "profile.*", "n_injuries", "days_lost", "first_injured_on"
     )
     write_csv(study, f"{output}/player_injuries")
     return study
