@@ -38,7 +38,9 @@ def test_the_rules_are_exactly_the_least_confident_frequent_combinations(spark):
 def test_long_common_addresses_do_not_blow_up_and_no_labels_give_no_rules(spark):
     path = "/".join(first + second for first in "abcdef" for second in "abcdefghij")
     labelled = table(spark, LABELLED, [(f"x://h/{path}/{n}", True) for n in range(50)])
-    assert mine_rules(labelled).count() == 8
+    every_token = ["host:h", *(f"path:{word}" for word in path.split("/"))]
+    rules = mine_rules(labelled).collect()
+    assert sorted(rule.tokens for rule in rules) == [[token] for token in every_token]
     assert mine_rules(labelled.limit(0)).isEmpty()
 
 

@@ -1,6 +1,8 @@
 """Association rules over URL tokens: mined by FP-growth, matched through an inverted index."""
 
 import math
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -51,7 +53,8 @@ def mine_rules(
     A rule must fit `min_count` blocked addresses and the share `min_support` of all labelled ones,
     and be right about `min_confidence` of those it fits. A rule that contains another one goes.
     FP-growth sees the `basket_tokens` most telling tokens of each blocked address, since its output
-    doubles with every further one; support and confidence are then counted on all tokens.
+    doubles with every further one. Longer addresses are also searched whole, one token at a time,
+    so `basket_tokens` shares out the work and never changes the rules.
 
     Returns `tokens`, `support`, `confidence` and `anchor`, the rule's rarest token. Rows without an
     address or a label teach nothing, and repeated rows count once. No labels give no rules.
@@ -70,25 +73,24 @@ def mine_rules(
     baskets = (
         lookup(occurrences.where("blocked"), frequent, ["token"], "inner")
         .groupBy("url")
-        .agg(F.slice(most_telling["token"], 1, basket_tokens).alias("items"))
+        .agg(most_telling["token"].alias("words"))
     )
+    baskets = materialize(baskets.select("words"), "baskets")
     miner = FPGrowth(minSupport=min(1.0, (least - 0.5) / max(1, n_blocked)))
-    itemsets = miner.fit(materialize(baskets, "baskets")).freqItemsets
-    candidates = (
-        itemsets.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
-        .join(frequent, "token")
-        .groupBy("tokens")
-        .agg(F.min(F.struct("n_fitted", "token"))["token"].alias("anchor"))
-    )
+    mined = miner.fit(baskets.select(F.slice("words", 1, basket_tokens).alias("items")))
+    count = partial(_counted, examples, frequent, least)
+    found = [count(mined.freqItemsets.select(F.sort_array("items").alias("tokens")))]
+
+    confidence = F.col("n_blocked") / F.col("n_fitted")
+    long_baskets = baskets.where(F.size("words") > basket_tokens)
+    if not long_baskets.isEmpty():
+        found += _grown(long_baskets.distinct(), frequent, count, confidence < min_confidence)
+    support = F.col("n_blocked") / max(1, n_examples)
     rules = materialize(
-        matching_rules(spread(examples, "url"), materialize(candidates, "candidate-rules"))
-        .groupBy("tokens", "anchor")
-        .agg(*_tallies())
-        .where(F.col("n_blocked") >= least)
-        .withColumn("support", F.col("n_blocked") / max(1, n_examples))
-        .withColumn("confidence", F.col("n_blocked") / F.col("n_fitted"))
-        .where(F.col("confidence") >= min_confidence)
-        .drop("n_blocked", "n_fitted"),
+        reduce(DataFrame.unionByName, found)
+        .where(confidence >= min_confidence)
+        .select("tokens", "anchor", support.alias("support"), confidence.alias("confidence"))
+        .distinct(),
         "confident-rules",
     )
     contained = matching_rules(rules.select(F.col("tokens").alias("words")), rules)
@@ -96,6 +98,47 @@ def mine_rules(
     return materialize(rules.join(redundant, "tokens", "left_anti"), "url-rules")
 
 
+def _counted(
+    examples: DataFrame, frequent: DataFrame, least: int, itemsets: DataFrame
+) -> DataFrame:
+    """Anchor each combination of `tokens`, tally it on whole addresses and keep the frequent."""
+    candidates = (
+        itemsets.withColumn("token", F.explode("tokens"))
+        .join(frequent, "token")
+        .groupBy(itemsets.columns)
+        .agg(F.min(F.struct("n_fitted", "token"))["token"].alias("anchor"))
+    )
+    fits = matching_rules(spread(examples, "url"), materialize(candidates, "candidate-rules"))
+    counted = fits.groupBy(candidates.columns).agg(*_tallies())
+    return materialize(counted.where(F.col("n_blocked") >= least), "counted-rules")
+
+
+def _grown(
+    baskets: DataFrame,
+    frequent: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    doubtful: Column,
+) -> Iterator[DataFrame]:
+    """Yield, size by size, the tallied combinations in `baskets` that may be a shortest rule.
+
+    All parts of such a rule are frequent but still `doubtful`, and each of its tokens shuts out an
+    allowed address that the others let in. Tokens that always come together thus never combine.
+    """
+    n_allowed = F.col("n_fitted") - F.col("n_blocked")
+    level = frequent.withColumn("tokens", F.array("token")).withColumnRenamed("token", "anchor")
+    yield level
+    while not (parts := level.where(doubtful)).isEmpty():
+        longer = (
+            matching_rules(spread(baskets, "words"), parts)
+            .withColumn("token", F.explode(F.array_except("words", "tokens")))
+            .groupBy(F.sort_array(F.array_append("tokens", F.col("token"))).alias("tokens"))
+            .agg(F.count_distinct("token").alias("n_parts"), F.min(n_allowed).alias("to_beat"))
+            .where("n_parts = size(tokens)")
+        )
+        level = count(longer.drop("n_parts")).where(n_allowed < F.col("to_beat")).drop("to_beat")
+        yield level
+
+
 def _tallies() -> list[Column]:
     return [F.count("*").alias("n_fitted"), F.count_if("blocked").alias("n_blocked")]
 
