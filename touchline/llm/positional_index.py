@@ -17,6 +17,7 @@ from touchline.errors import InputError
 from touchline.llm.arrays import text_portions
 from touchline.llm.corpus import keyed_texts
 from touchline.llm.postings import QueryBlock, Segment, build_segment, query_block
+from touchline.scratch import materialize
 
 _SEGMENT = """doc_id array<bigint>, text_hash array<bigint>, n_words array<bigint>,
     terms array<binary>, counts array<int>, gaps binary"""
@@ -70,7 +71,8 @@ class PositionalIndex:
 
         Returns `doc_id`, `text_hash`, `item_id` and the words `start` (from 0) to `end`
         (exclusive); overlapping matches of one item are fused. Items are broadcast in blocks of
-        `block_bytes` of text plus one item at most, and each block reads the index once.
+        `block_bytes` of text plus one item at most, and each block reads the index once. The
+        matches of all but the last are stored at once, so no more than two blocks are in memory.
         """
         if slop < 0 or (window is not None and window < 1):
             raise InputError("a window needs at least one word, and the slop cannot be negative")
@@ -80,7 +82,11 @@ class PositionalIndex:
             self.segments.mapInArrow(partial(_search_segments, block, slop), schema)
             for block in _blocks(items, window, block_bytes)
         )
-        return reduce(DataFrame.union, searches)
+        stored, latest = [], next(searches)
+        for following in searches:
+            stored.append(materialize(latest, "matches"))
+            latest = following
+        return reduce(DataFrame.union, stored, latest)
 
 
 def _blocks(items: DataFrame, window: int | None, block_bytes: int) -> Iterator[QueryBlock]:
