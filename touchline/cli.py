@@ -32,7 +32,7 @@ from touchline.plans import (
 from touchline.plans.datasets import MATCHES, PLAYERS, match_rows
 from touchline.scratch import materialize, scratch_folder
 from touchline.session import build_session
-from touchline.sources.csv_files import load_csv_files, scan_csv
+from touchline.sources.csv_files import load_records, scan_csv
 from touchline.sources.csv_folder import read_csv_text, write_csv
 from touchline.sources.html_folder import ingest_html_folder
 from touchline.sources.tables import read_table, require_columns, write_table
@@ -241,7 +241,7 @@ def load_files(
 def open_csv(spark: SparkSession, path: str, *, output: str | None = None) -> None:
     """Show CSV files with any headers as one typed table, or save that as Parquet."""
     quarantine = f"{(output or scratch_folder(spark, 'csv')).rstrip('/')}_quarantine"
-    _show_or_write(scan_csv(load_csv_files(spark, path), quarantine), output, as_csv=False)
+    _show_or_write(scan_csv(load_records(spark, path), quarantine), output, as_csv=False)
 
 
 def stack(spark: SparkSession, *, grids: str, output: str, typed: bool = False) -> None:

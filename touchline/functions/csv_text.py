@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\A\uFEFF|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_OPEN_QUOTE = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 
 
 def split_records(text: Column | str) -> Column:
@@ -18,6 +19,11 @@ def split_records(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a record's first line ends inside a quoted field, so that the record goes on."""
+    return line.contains('"') & line.rlike(_OPEN_QUOTE)
+
+
 def split_fields(record: Column) -> Column:
     """Cut one record into its unquoted, untrimmed fields."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

@@ -103,4 +103,4 @@ def injury_file_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
 def injury_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open the saved injury files as one table, with inferred columns and types."""
     files = read_files(spark, data_dir, "injuries")
-    return scan_csv(files, scratch_folder(spark, "csv-quarantine"))
+    return scan_csv(all_records(files), scratch_folder(spark, "csv-quarantine"))

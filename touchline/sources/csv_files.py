@@ -1,13 +1,13 @@
 """CSV files that each have a header of their own.
 
-The input is a table with one row per file and the whole file in `csv_text`. Spark's CSV reader
-would impose the first file's header on all others.
+The input is a path, or a table with one row per file and the whole file in `csv_text`. Spark's CSV
+reader would impose the first file's header on all others.
 """
 
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.csv_text import split_fields, split_records
@@ -15,9 +15,10 @@ from touchline.functions.headers import name_or_placeholder, number_repeats
 from touchline.functions.text import null_if_missing
 from touchline.operators.column_types import flag_repeated_headers, infer_types
 from touchline.operators.grids import Field, once, pick_columns
-from touchline.operators.numbering import number_rows
+from touchline.operators.joins import lookup
 from touchline.operators.partitions import spread
 from touchline.scratch import materialize
+from touchline.sources.csv_lines import read_raw_records
 from touchline.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -26,12 +27,17 @@ RECORD_KEY = ("file_id", "record_pos")
 _RECORDS_PER_SHARE = 1000
 
 
-def load_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Load a file, a folder or a glob as `file_id`, `file_path`, `csv_text`, numbered by path."""
-    files = spark.read.text(path, wholetext=True).selectExpr(
-        "_metadata.file_path AS file_path", "value AS csv_text"
-    )
-    return number_rows(files, ["file_path"], "file_id")
+def load_records(spark: SparkSession, path: str) -> DataFrame:
+    """Give the rows of `all_records` for a file, a folder or a glob, numbering files by path.
+
+    No task sees a whole file, so files may have any size.
+    """
+    files, records = read_raw_records(spark, path)
+    headers = records.where("number = 0").select("file_id", _names(F.col("record")).alias("names"))
+    rows = records.where("number > 0").selectExpr("file_id", "number - 1 AS record_pos", "record")
+    without_rows = files.where("n_records < 2").select("file_id")
+    rows = rows.unionByName(without_rows, allowMissingColumns=True)
+    return _with_cells(lookup(rows, materialize(headers, "csv-headers"), ["file_id"]))
 
 
 def read_files(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
@@ -41,14 +47,17 @@ def read_files(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
 
 def split_files(files: DataFrame) -> DataFrame:
     """Give each `file_id` its header `names` and its raw `records`; null without a header."""
-    header = split_fields(F.get("lines", 0))
     return files.select("file_id", split_records("csv_text").alias("lines")).select(
         "file_id",
-        number_repeats(F.transform(header, name_or_placeholder)).alias("names"),
+        _names(F.get("lines", 0)).alias("names"),
         F.expr("if(size(lines) > 0, slice(lines, 2, size(lines)), NULL) AS records"),
     )
 
 
+def _names(header: Column) -> Column:
+    return number_repeats(F.transform(split_fields(header), name_or_placeholder))
+
+
 def all_records(files: DataFrame) -> DataFrame:
     """Give one grid row per record, and one with a null `record_pos` per file that has none.
 
@@ -61,7 +70,10 @@ def all_records(files: DataFrame) -> DataFrame:
     records = split_files(files).select(
         "file_id", "names", F.posexplode_outer("records").alias("record_pos", "record")
     )
-    records = spread(records, "file_id", F.expr(f"record_pos DIV {_RECORDS_PER_SHARE}"))
+    return _with_cells(spread(records, "file_id", F.expr(f"record_pos DIV {_RECORDS_PER_SHARE}")))
+
+
+def _with_cells(records: DataFrame) -> DataFrame:
     cells = F.transform(split_fields(F.col("record")), null_if_missing)
     return records.withColumn("cells", once(cells)).selectExpr(
         *RECORD_KEY,
@@ -88,12 +100,12 @@ def read_fields(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return pick_columns(good_records(all_records(files)), fields)
 
 
-def scan_csv(files: DataFrame, quarantine: str) -> DataFrame:
-    """Read all good records with every column that any file has, typed from all its values.
+def scan_csv(records: DataFrame, quarantine: str) -> DataFrame:
+    """Give the good ones of `all_records` every column of any file, typed from all its values.
 
     Overlong records and empty files are written to the table `quarantine`, and counted in the log.
     """
-    records = materialize(all_records(files), "csv-records")
+    records = materialize(records, "csv-records")
     if n_bad := write_table(bad_records(records), quarantine).count():
         log.warning("Set %d overlong records and empty files aside in %s", n_bad, quarantine)
     return infer_types(flag_repeated_headers(good_records(records)), "file_id", keep=RECORD_KEY)

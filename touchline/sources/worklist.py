@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.errors import InputError
-from touchline.operators.grids import Field
+from touchline.operators.grids import Field, pick_columns
 from touchline.operators.numbering import number_rows
-from touchline.sources.csv_files import RECORD_KEY, load_csv_files, read_fields
+from touchline.sources.csv_files import RECORD_KEY, good_records, load_records
 from touchline.sources.csv_folder import read_csv_text, write_csv
 from touchline.sources.tables import require_columns
 
@@ -19,7 +19,7 @@ def read_worklist(spark: SparkSession, path: str) -> DataFrame:
     lines = read_csv_text(spark, path)
     require_columns(lines, TEAM_COLUMNS, f"the work list {path}")
     if "team_seq" not in lines.columns:
-        records = read_fields(load_csv_files(spark, path), TEAM_FIELDS)
+        records = pick_columns(good_records(load_records(spark, path)), TEAM_FIELDS)
         lines = number_rows(records, RECORD_KEY, "team_seq")
     return lines.selectExpr("bigint(team_seq) AS team_seq", *TEAM_COLUMNS)
 
