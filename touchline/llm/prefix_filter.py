@@ -1,17 +1,21 @@
 """Exact filters that leave few pairs of sets to compare, and lose none that is similar enough."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, never_broadcast
+from touchline.operators.partitions import spread
 from touchline.scratch import materialize
 
 _PARITIES = [f"parity_{word}" for word in range(8)]
+_TILE = ["shingle", "tile_row", "tile_column"]
+_TILES_PER_PARTITION = 4
 
 
-def possible_links(sets: DataFrame, similarity: Fraction) -> DataFrame:
+def possible_links(sets: DataFrame, similarity: Fraction, tile_side: int = 512) -> DataFrame:
     """Pair each `node` with every `other` of another `component` that its `shingles` might link.
 
     Shingles are ordered from rare to common. Two sets have at most the shingles from their first
@@ -23,25 +27,50 @@ def possible_links(sets: DataFrame, similarity: Fraction) -> DataFrame:
     Sets that do meet differ at least in the shingles that nobody else has, and in one more for each
     bit in which the parities of the rest differ (Sandes et al., "Bitmap Filter", 2020). A pair is
     given, with that `least_difference`, only if this leaves it a chance.
+
+    The tests of a shingle that more than `tile_side` sets meet on are cut into tiles, each of
+    which can go to another task.
     """
     above, below = similarity.as_integer_ratio()
     hopeful = materialize(_contested(_prefixes(sets, above, below)), "contested-prefixes")
+    asking, asked = _tiled(hopeful, tile_side)
     flipped = (f"bit_count(a.{parity} ^ b.{parity})" for parity in _PARITIES)
     difference = " + ".join(["a.n_own", "b.n_own", *flipped])
     has_a_chance = F.expr(
-        f"""a.shingle = b.shingle AND (b.component = b.largest OR a.component < b.component)
+        f"""a.shingle = b.shingle AND a.tile_row = b.tile_row AND a.tile_column = b.tile_column
+        AND (b.component = b.largest OR a.component < b.component)
         AND a.size <= b.reach AND b.size <= a.reach
         AND ({difference}) * {above + below} <= (a.size + b.size) * {below - above}"""
     )
     return (
-        hopeful.where("component != largest")
-        .alias("a")
-        .join(hopeful.alias("b"), has_a_chance)
+        asking.alias("a")
+        .join(never_broadcast(asked).alias("b"), has_a_chance)
         .selectExpr("a.node", "b.node AS other", f"{difference} AS least_difference")
         .distinct()
     )
 
 
+def _tiled(entries: DataFrame, tile_side: int) -> tuple[DataFrame, DataFrame]:
+    """Deal the entries outside the largest component to rows of tiles, and all entries to columns.
+
+    Any two then meet in exactly one tile. Once a shingle has a few tiles for every partition they
+    grow instead of multiplying, since further copies of the entries would occupy no further task.
+    """
+    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_tiles = _TILES_PER_PARTITION * partitions
+    n_rows = F.least(F.ceil(F.col("n_asking") / tile_side), F.lit(math.isqrt(most_tiles)))
+    n_columns = F.least(F.ceil(F.col("n_entries") / tile_side), F.ceil(most_tiles / n_rows))
+    counts = {"tile_row": n_rows, "tile_column": n_columns}
+
+    def deal(side: DataFrame, to_one: str, to_all: str) -> DataFrame:
+        one = F.pmod(F.xxhash64("node"), counts[to_one]).alias(to_one)
+        every = F.explode(F.sequence(F.lit(0), counts[to_all] - 1)).alias(to_all)
+        return spread(side.select("*", one, every), *_TILE)
+
+    asking = deal(entries.where("component != largest"), "tile_row", "tile_column")
+    return asking, deal(entries, "tile_column", "tile_row")
+
+
 def _prefixes(sets: DataFrame, above: int, below: int) -> DataFrame:
     """Give each set's rarest shingles that another set has too, each with its `reach`."""
     entries = sets.selectExpr(
@@ -74,12 +103,13 @@ def _contested(prefixes: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.min("size").alias("size"), F.max("reach").alias("reach"))
         .groupBy("shingle")
         .agg(
-            F.count("*").alias("n_components"),
+            F.sum("n").alias("n_entries"),
+            (F.sum("n") - F.max("n")).alias("n_asking"),
             F.max(F.struct("n", "component"))["component"].alias("largest"),
             F.min("size").alias("least_size"),
             F.max("reach").alias("most_reach"),
         )
-        .where("n_components > 1")
+        .where("n_asking > 0")
     )
     found = lookup(prefixes, shingles, ["shingle"], "inner")
     return found.where("reach >= least_size AND size <= most_reach")
