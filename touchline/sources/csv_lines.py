@@ -14,6 +14,8 @@ from touchline.operators.numbering import number_rows
 from touchline.scratch import materialize
 
 _PIECE = ["file_path", "piece"]
+# Several stacked windows each buffer a whole piece, and all of an input split would fill the heap.
+_LINES_PER_PIECE = 4000
 # Whether a quote is open after a row (1) or not (0), if none or one was open at the start.
 _CASES = ("if_closed", "if_open")
 
@@ -50,12 +52,13 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     text = F.col("value")
     lines = spark.read.text(path, lineSep="\n").select(
         "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("piece"),
+        "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("line"),
         text.alias("text"),
         leaves_quote_open(text).cast("int").alias("if_closed"),
         leaves_quote_open(F.concat(F.lit('"'), text)).cast("int").alias("if_open"),
     )
+    lines = lines.withColumn("piece", F.expr(f"(file_block_start, line DIV {_LINES_PER_PIECE})"))
     in_piece = Window.partitionBy(_PIECE).orderBy("line")
 
     def case(state: str, start: int) -> Column:
