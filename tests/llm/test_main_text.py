@@ -64,6 +64,22 @@ def test_each_kind_of_page(spark):
     assert extract_main_text(pages.limit(0)).isEmpty()
 
 
+def test_article_markup_never_removes_what_the_rules_keep(spark):
+    head = "<div class=post-header><h1>Title</h1><p>By Ann</p></div>"
+    story, teasers = f"<p>{PROSE}</p>" * 2, f"<article><p>{FAIR}</p></article>" * 3
+    cases = [
+        (f"{head}<div class=text>{story}</div>", ["Title", "By Ann", PROSE, PROSE]),
+        (f"{head}{LINKS}<div class=text>{FAIR}</div>{FURNITURE}", ["Title", "By Ann", FAIR]),
+        (f"<main>{story}</main>{teasers}", [PROSE, PROSE, *[FAIR] * 3]),
+        (f"{teasers}<div>{story}</div>{LINKS}<p>Imprint", [*[FAIR] * 3, PROSE, PROSE]),
+        (f"<main>{story}<pre>{JARGON}</pre></main>{teasers}", [PROSE, PROSE, JARGON, *[FAIR] * 3]),
+        (f"<main><p>Sign in<article><h1>Title</h1>{story}</article>", ["Title", PROSE, PROSE]),
+    ]
+    rows = [(n, html) for n, (html, _) in enumerate(cases)]
+    found = extract_main_text(table(spark, "page_id bigint, html string", rows))
+    assert_rows(found, [(n, "\n".join(blocks)) for n, (_, blocks) in enumerate(cases)])
+
+
 @pytest.mark.parametrize("junk", ["<!--", "<a x='", "<script>", "<", "<div>", "<b></i>", "<a b "])
 def test_junk_takes_linear_time(junk):
     started = time.process_time()

@@ -65,8 +65,9 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     """Replace the column `html` by `text`: the main blocks in page order, joined by newlines.
 
     Menus, headers, footers, sidebars, notices, adverts, forms and comments that the markup declares
-    are always left out. Where a page declares its article, only that is searched, and a want of
-    stop words is not held against its blocks, so tables, code and other languages survive.
+    are always left out. All other blocks are judged, and what the rules keep stays. A declared
+    article can only add to that: a want of stop words is not held against its blocks, so tables,
+    code and other languages survive.
 
     Null or empty html, and a page without main text, give an empty text. Pages of any length are
     read whole, and broken markup never raises. Repeated rows stay repeated, and an empty table
@@ -78,26 +79,47 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
         sources = (str(page.as_buffer(), "utf-8", "replace") for page in batch.fill_null(""))
         return pa.array(map(text_blocks, sources), _BLOCKS, size=len(batch))
 
+    def main_texts(blocks: Column) -> Column:
+        kept = F.transform(_readings(blocks, rules), lambda reading: _good_places(reading, rules))
+        places = F.sort_array(F.array_distinct(F.flatten(kept)))
+        return F.transform(places, lambda place: blocks[place]["text"])
+
     use_small_batches(pages.sparkSession)
-    steps = [
-        _declared_part,
-        lambda blocks: F.transform(blocks, lambda block: _judge_alone(block, rules)),
-        _settle_fair_blocks,
-        _settle_short_blocks,
-        lambda blocks: F.filter(blocks, _is_good)["text"],
-    ]
-    blocks = cut_into_blocks("html")
-    for step in steps:
-        blocks = let(blocks, step)
-    return pages.withColumn("text", F.array_join(blocks, "\n")).drop("html")
+    blocks = let(cut_into_blocks("html"), lambda cut: _measured(cut, rules))
+    return pages.withColumn("text", F.array_join(let(blocks, main_texts), "\n")).drop("html")
 
 
 def _is_good(block: Column) -> Column:
     return block["label"] == _GOOD
 
 
-def _declared_part(blocks: Column) -> Column:
-    """Narrow a page to its declared article, if that has the title or a quarter of the text."""
+def _measured(blocks: Column, rules: BlockRules) -> Column:
+    """Give every block its `place` in the page and, unless it is short, its `stop_share`."""
+
+    def share_of_stop_words(words: Column) -> Column:
+        return F.size(F.filter(words, lambda word: word.isin(*rules.stop_words))) / F.size(words)
+
+    def measure(block: Column, place: Column) -> Column:
+        share = let(F.split(F.lower(block.text), " "), share_of_stop_words)
+        stop_share = F.when(F.length(block.text) >= rules.short_length, share)
+        return block.withField("place", place).withField("stop_share", stop_share)
+
+    return F.transform(blocks, measure)
+
+
+def _good_places(blocks: Column, rules: BlockRules) -> Column:
+    """Run both passes over some blocks, and give the places of those that end up good."""
+    judged = F.transform(blocks, lambda block: _judge_alone(block, rules))
+    settled = let(let(judged, _settle_fair_blocks), _settle_short_blocks)
+    return F.filter(settled, _is_good)["place"]
+
+
+def _readings(blocks: Column, rules: BlockRules) -> Column:
+    """List the runs of blocks to judge: the whole page as if unmarked, and its declared parts.
+
+    A part counts if it has the title or a quarter of the text. Around such an article, content
+    markup counts only if it has prose of its own, since it is often just the page's frame.
+    """
 
     def plain_chars(some: Column) -> Column:
         return F.aggregate(
@@ -114,29 +136,26 @@ def _declared_part(blocks: Column) -> Column:
     def unmarked(block: Column) -> Column:
         return block.withField("zone", F.least(block.zone, F.lit(UNMARKED)))
 
-    whole = F.transform(blocks, unmarked)
-    return F.coalesce(if_credible(ARTICLE), if_credible(CONTENT), whole)
+    def is_prose_outside_article(block: Column) -> Column:
+        return (block.zone == CONTENT) & _is_good(_judge_alone(unmarked(block), rules))
 
+    def with_article(article: Column) -> Column:
+        wider = article.isNull() | F.exists(blocks, is_prose_outside_article)
+        return F.array(F.transform(blocks, unmarked), article, F.when(wider, if_credible(CONTENT)))
 
-def _judge_alone(block: Column, rules: BlockRules) -> Column:
-    def share_of_stop_words(words: Column) -> Column:
-        return F.size(F.filter(words, lambda word: word.isin(*rules.stop_words))) / F.size(words)
+    return F.filter(let(if_credible(ARTICLE), with_article), lambda reading: reading.isNotNull())
 
-    def by_stop_words(share: Column) -> Column:
-        is_long = F.length(block.text) >= rules.long_length
-        return (
-            F.when((share >= rules.good_stop_share) & (is_long | declared), _GOOD)
-            .when((share >= rules.fair_stop_share) | declared, _FAIR)
-            .otherwise(_BAD)
-        )
 
+def _judge_alone(block: Column, rules: BlockRules) -> Column:
     declared = block.zone > UNMARKED
-    stop_share = let(F.split(F.lower(block.text), " "), share_of_stop_words)
+    is_long = F.length(block.text) >= rules.long_length
     label = (
         F.when(declared & (block.tag == "h1"), _GOOD)
         .when((block.zone == FURNITURE) | (block.link_share > rules.most_link_share), _BAD)
-        .when(F.length(block.text) < rules.short_length, _SHORT)
-        .otherwise(let(stop_share, by_stop_words))
+        .when(block.stop_share.isNull(), _SHORT)
+        .when((block.stop_share >= rules.good_stop_share) & (declared | is_long), _GOOD)
+        .when((block.stop_share >= rules.fair_stop_share) | declared, _FAIR)
+        .otherwise(_BAD)
     )
     return block.withField("label", label)
 
