@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 from itertools import groupby
 
 import pytest
@@ -13,6 +14,7 @@ from tests.support import assert_rows
 from touchline.llm.chat import audit_conversations, format_conversations
 from touchline.llm.chat_template import FOREIGN_CONTROLS, MARKERS, ChatTemplate, parse_turns
 from touchline.llm.chat_tokens import load_tokenizer
+from touchline.scratch import materialize
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 ODD_TURNS = [
@@ -83,6 +85,19 @@ def test_a_huge_conversation_is_shared_out_and_gives_the_same_tokens(spark, toke
     assert_rows(audited(turns.where("conv_id = 1"), tokenizer, part_chars=500), digests(rows))
 
 
+def test_parts_are_read_back_before_they_meet_in_one_task(spark, tokenizer, capsys):
+    roles = ("user", "assistant")
+    rows = [(conv, n, roles[n % 2], f"é\\ {n}") for conv in (1, None) for n in range(60)]
+    turns = table(spark, TURNS, rows)
+    parts = materialize(format_conversations(turns, tokenizer, part_chars=200), "parts")
+    audit = audit_conversations(parts, tokenizer)
+    audit.explain("formatted")
+    (shuffled,) = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert not re.search("formatted#|token_ids#|loss_mask#", shuffled)
+    whole = audit_conversations(format_conversations(turns, tokenizer), tokenizer)
+    assert_rows(audit, map(tuple, whole.collect()))
+
+
 def test_both_file_formats_give_the_same_examples(spark, tokenizer, json_tokenizer, small):
     stored = stored_rows(small, "conversations", "conv_id", "turn", "role", "text")
     rows = ODD_TURNS + [(conv_id + 10, *rest) for conv_id, *rest in stored]

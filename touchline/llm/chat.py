@@ -1,13 +1,13 @@
 """Chat formatting: conversations as token ids, with a loss mask over what the assistant says.
 
-A conversation is rendered whole and encoded once, so its tokens are those that a model will see at
-inference. The mask comes from the tokens' offsets: they and the turns are sorted, so two binary
-searches per turn find the tokens that lie inside it.
+A conversation is encoded whole, or in parts cut at markers if it is very long, so its tokens are
+those that a model will see at inference. The mask comes from the tokens' offsets: they and the
+turns are sorted, so two binary searches per turn find the tokens that lie inside it.
 """
 
 import hashlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -40,6 +40,11 @@ _FORMATTED = pa.schema(
         "loss_mask": pa.list_(pa.bool_()),
     }
 )
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_tokens")
+_READ_BACK = pa.schema(
+    dict.fromkeys(("conv_id", "part", *_COUNTS), pa.int64())
+    | {"said": pa.binary(), "trained": pa.binary()}
+)
 _AUDIT = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -90,8 +95,8 @@ def format_conversations(
             "loss_mask": _covered_tokens(encoded, trained),
         }
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for _, conversation in _conversations(batches):
+    def examples(ordered: Iterator[dict]) -> Iterator[dict]:
+        for _, conversation in groupby(ordered, itemgetter("conv_id")):
             rows, size = [], 0
             for row in conversation:
                 if size >= part_chars:
@@ -106,9 +111,7 @@ def format_conversations(
     def format_all(dealt: DataFrame, whole: bool) -> DataFrame:
         part = F.lit(0) if whole else F.monotonically_increasing_id()
         ordered = dealt.sortWithinPartitions(*order).withColumn("part", part)
-        return ordered.mapInArrow(
-            lambda batches: _batched(examples(batches), _FORMATTED), from_arrow_schema(_FORMATTED)
-        ).withColumn("whole", F.lit(whole))
+        return _map_rows(ordered, examples, _FORMATTED).withColumn("whole", F.lit(whole))
 
     turns = turns.selectExpr(
         "bigint(conv_id) AS conv_id", "turn", "nvl(role, '') AS role", "nvl(text, '') AS text"
@@ -138,49 +141,63 @@ def audit_conversations(examples: DataFrame, tokenizer: ChatTokenizer) -> DataFr
 
     `turns_sha256` covers role, newline, text and newline of each turn parsed from `formatted`.
     `loss_sha256` and `loss_chars` cover the masked tokens, decoded and unescaped; with a lossless
-    tokenizer these are exactly the trained texts. Parts stream through the digests one at a time.
+    tokenizer these are exactly the trained texts. Each part of a long conversation is parsed,
+    decoded and counted where it lies. SHA-256 is sequential, so the bytes to be hashed then stream
+    through one task in order, along with each part's counts.
     """
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for conv_id, parts in _conversations(batches):
-            said, trained = hashlib.sha256(), hashlib.sha256()
-            totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens"), 0)
-            for part in parts:
-                turns = parse_turns(part["formatted"])
-                said.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-                loss_text = unescape(tokenizer.decode(part["token_ids"][part["loss_mask"]]))
-                trained.update(loss_text.encode())
-                counts = map(len, (turns, loss_text, part["formatted"], part["token_ids"]))
-                totals = {name: total + n for (name, total), n in zip(totals.items(), counts)}
-            yield totals | {
-                "conv_id": conv_id,
-                "turns_sha256": said.hexdigest(),
-                "loss_sha256": trained.hexdigest(),
-            }
-
-    def audit(rows: DataFrame) -> DataFrame:
-        return rows.mapInArrow(
-            lambda batches: _batched(digests(batches), _AUDIT), from_arrow_schema(_AUDIT)
-        )
-
-    parts = examples.where("NOT whole").repartition("conv_id")
-    in_order = parts.sortWithinPartitions("conv_id", "part")
-    return audit(examples.where("whole")).union(audit(in_order))
-
-
-def _conversations(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[dict]]]:
-    """Group sorted rows by conversation, converting one at a time; lists become NumPy arrays."""
+    def read_back(part: dict) -> dict:
+        turns = parse_turns(part["formatted"])
+        loss_text = unescape(tokenizer.decode(part["token_ids"][part["loss_mask"]]))
+        counts = map(len, (turns, loss_text, part["formatted"], part["token_ids"]))
+        return dict(zip(_COUNTS, counts)) | {
+            "conv_id": part["conv_id"],
+            "part": part["part"],
+            "said": "".join(f"{role}\n{text}\n" for role, text in turns).encode(),
+            "trained": loss_text.encode(),
+        }
+
+    whole = _map_rows(examples.where("whole"), lambda rows: _digests(map(read_back, rows)), _AUDIT)
+    parts = _map_rows(examples.where("NOT whole"), lambda rows: map(read_back, rows), _READ_BACK)
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.union(_map_rows(in_order, _digests, _AUDIT))
+
+
+def _digests(parts: Iterable[dict]) -> Iterator[dict]:
+    """Hash and total the sorted parts of each conversation."""
+    for conv_id, conversation in groupby(parts, itemgetter("conv_id")):
+        said, trained, totals = hashlib.sha256(), hashlib.sha256(), dict.fromkeys(_COUNTS, 0)
+        for part in conversation:
+            said.update(part["said"])
+            trained.update(part["trained"])
+            totals = {name: total + part[name] for name, total in totals.items()}
+        yield totals | {
+            "conv_id": conv_id,
+            "turns_sha256": said.hexdigest(),
+            "loss_sha256": trained.hexdigest(),
+        }
+
+
+def _map_rows(
+    df: DataFrame, step: Callable[[Iterator[dict]], Iterable[dict]], schema: pa.Schema
+) -> DataFrame:
+    return df.mapInArrow(
+        lambda batches: _batched(step(_rows(batches)), schema), from_arrow_schema(schema)
+    )
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Convert rows one at a time; lists become NumPy arrays."""
 
     def plain(value: pa.Scalar) -> object:
         is_list = isinstance(value, pa.ListScalar)
         return value.values.to_numpy(zero_copy_only=False) if is_list else value.as_py()
 
-    rows = (
+    return (
         {name: plain(value) for name, value in row.items()}
         for batch in batches
         for row in batch.to_struct_array()
     )
-    return groupby(rows, itemgetter("conv_id"))
 
 
 def _batched(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
