@@ -85,6 +85,21 @@ def test_a_stored_index_answers_in_blocks_and_by_proximity_without_a_shuffle(spa
         index.search(items, slop=-1)
 
 
+def test_items_stay_on_the_executors_and_all_blocks_share_one_scan(spark, tmp_path, monkeypatch):
+    rng = random.Random(2)
+    items = [(n, " ".join(prose(rng, 5 + n))) for n in range(20)]
+    docs = [(n, f"{text} and {items[n - 1][1]}") for n, text in items] + [(20, "clean")]
+    corpus, benchmark = table(spark, DOCS, docs), table(spark, ITEMS, items * 2)
+    index = PositionalIndex.build(corpus, str(tmp_path / "index"), segment_bytes=1000)
+    with monkeypatch.context() as patch:
+        for fetch in ("toLocalIterator", "toArrow", "toPandas"):
+            patch.setattr(type(benchmark), fetch, lambda *_: pytest.fail("the items were fetched"))
+        in_blocks = index.search(benchmark, window=10, block_bytes=200)
+    assert plan_of(in_blocks).count("MapInArrow") == 1
+    expected = [(n, item, 5 + item) for n in range(20) for item in (n, (n - 1) % 20)]
+    assert_rows(in_blocks.selectExpr("doc_id", "item_id", "end - start"), expected)
+
+
 def holds(words, phrase):
     rest = iter(words)
     return all(word in rest for word in phrase)

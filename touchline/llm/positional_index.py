@@ -5,19 +5,21 @@ segment with its own posting lists, stored as one Parquet row. So neither buildi
 shuffles the corpus, and no list grows with it, not even that of the commonest word.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Iterator, Sequence
+from functools import lru_cache, partial
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from touchline.errors import InputError
 from touchline.llm.arrays import text_portions
 from touchline.llm.corpus import keyed_texts
 from touchline.llm.postings import QueryBlock, Segment, build_segment, query_block
-from touchline.scratch import materialize
+from touchline.scratch import scratch_folder
+from touchline.sources.folders import arrow_uri, subfolders
 
 _SEGMENT = """doc_id array<bigint>, text_hash array<bigint>, n_words array<bigint>,
     terms array<binary>, counts array<int>, gaps binary"""
@@ -29,6 +31,8 @@ _WRITE_OPTIONS = {
     "parquet.page.size.row.check.max": 1,
     "parquet.enable.dictionary": False,
 }
+# A packed block is many times as large as its text, so it passes through Spark in pieces.
+_PIECE_BYTES = 2**20
 
 
 class PositionalIndex:
@@ -70,42 +74,58 @@ class PositionalIndex:
         order; a match then is a stretch that holds no shorter one.
 
         Returns `doc_id`, `text_hash`, `item_id` and the words `start` (from 0) to `end`
-        (exclusive); overlapping matches of one item are fused. Items are broadcast in blocks of
-        `block_bytes` of text plus one item at most, and each block reads the index once. The
-        matches of all but the last are stored at once, so no more than two blocks are in memory.
+        (exclusive); overlapping matches of one item are fused. Tasks build blocks of about
+        `block_bytes` of the items' text, never cutting an item, and store them in the shared
+        folder. The index is read once, and its tasks load the blocks one at a time through Arrow's
+        file systems, so no more than two are in a task's memory.
         """
         if slop < 0 or (window is not None and window < 1):
             raise InputError("a window needs at least one word, and the slop cannot be negative")
         id_type = items.schema["item_id"].dataType.simpleString()
         schema = f"doc_id bigint, text_hash bigint, item_id {id_type}, start bigint, end bigint"
-        searches = (
-            self.segments.mapInArrow(partial(_search_segments, block, slop), schema)
-            for block in _blocks(items, window, block_bytes)
-        )
-        stored, latest = [], next(searches)
-        for following in searches:
-            stored.append(materialize(latest, "matches"))
-            latest = following
-        return reduce(DataFrame.union, stored, latest)
-
-
-def _blocks(items: DataFrame, window: int | None, block_bytes: int) -> Iterator[QueryBlock]:
-    id_type = to_arrow_type(items.schema["item_id"].dataType)
-    distinct = items.where("text IS NOT NULL").selectExpr("item_id", "binary(text)").distinct()
-    ids, texts, size = [], [], 0
-    for item_id, text in distinct.toLocalIterator():
-        if size >= block_bytes:
-            yield query_block(pa.array(ids, id_type), texts, window)
-            ids, texts, size = [], [], 0
-        ids.append(item_id)
-        texts.append(bytes(text))
-        size += len(text) + 1
-    yield query_block(pa.array(ids, id_type), texts, window)
+        spark = items.sparkSession
+        path = scratch_folder(spark, "query-blocks")
+        _store_blocks(items, window, block_bytes, path)
+        search = partial(_search_segments, arrow_uri(spark, path), subfolders(spark, path), slop)
+        return self.segments.mapInArrow(search, schema)
+
+
+def _store_blocks(items: DataFrame, window: int | None, block_bytes: int, path: str) -> None:
+    """Deal the distinct items into blocks by hash, and write each block to a folder of its own."""
+
+    def build(group: pa.Table) -> pa.Table:
+        ids, texts = group["item_id"].combine_chunks(), group["text"].to_pylist()
+        packed = query_block(ids, texts, window).to_bytes()
+        starts = range(0, len(packed), _PIECE_BYTES)
+        pieces = [packed[start : start + _PIECE_BYTES] for start in starts]
+        block = pa.repeat(group["block"][0], len(pieces))
+        return pa.table({"block": block, "start": list(starts), "piece": pieces})
+
+    texts = items.where("text IS NOT NULL").selectExpr("item_id", "binary(text) AS text").distinct()
+    n_bytes = texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_bytes // max(block_bytes, 1) + 1))
+    groups = texts.withColumn("block", number).groupBy("block")
+    blocks = groups.applyInArrow(build, "block bigint, start bigint, piece binary")
+    blocks.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy="block")
 
 
 def _search_segments(
-    block: QueryBlock, slop: int, batches: Iterator[pa.RecordBatch]
+    uri: str, blocks: Sequence[str], slop: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    filesystem, folder = FileSystem.from_uri(uri)
+
+    def read(path: str) -> pa.Table:
+        with filesystem.open_input_file(path) as file:
+            return pq.ParquetFile(file).read(use_threads=False)
+
+    @lru_cache(maxsize=1)
+    def load(block: str) -> QueryBlock:
+        files = filesystem.get_file_info(FileSelector(f"{folder}/{block}"))
+        pieces = pa.concat_tables(read(file.path) for file in files if file.extension == "parquet")
+        return QueryBlock.from_bytes(b"".join(pieces.sort_by("start")["piece"].to_pylist()))
+
     for batch in batches:
         for row in range(batch.num_rows):
-            yield Segment(batch.slice(row, 1)).search(block, slop)
+            segment = Segment(batch.slice(row, 1))
+            for block in blocks:
+                yield segment.search(load(block), slop)

@@ -54,6 +54,27 @@ class QueryBlock(NamedTuple):
     terms: pa.Array
     phrases: list[_Phrases]
 
+    def to_bytes(self) -> bytes:
+        """Pack the block as an Arrow stream of one row."""
+        lists = {"item_ids": self.item_ids, "terms": self.terms}
+        for name, kind in zip(_Phrases._fields, (pa.int32(), pa.int64(), pa.int64())):
+            arrays = [getattr(phrases, name).ravel() for phrases in self.phrases]
+            lists[name] = pa.array(arrays, pa.list_(kind))
+        row = pa.record_batch({name: list_array([0, len(one)], one) for name, one in lists.items()})
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, row.schema) as stream:
+            stream.write_batch(row)
+        return sink.getvalue().to_pybytes()
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> "QueryBlock":
+        row = pa.ipc.open_stream(packed).read_next_batch()
+        phrases = []
+        for lists in zip(*(row[name].flatten() for name in _Phrases._fields)):
+            codes, first, owners = (one.values.to_numpy() for one in lists)
+            phrases.append(_Phrases(codes.reshape(len(first) - 1, -1), first, owners))
+        return cls(row["item_ids"].flatten(), row["terms"].flatten(), phrases)
+
 
 def query_block(item_ids: pa.Array, texts: Sequence[bytes], window: int | None) -> QueryBlock:
     """Cut items into all their windows of `window` words, or take each as a single phrase."""
