@@ -36,11 +36,15 @@ def _word_cost(word: str, known: str) -> str:
 
 
 def _word_keys(words: DataFrame, word: str, is_known: bool) -> DataFrame:
-    """Key each word by what deletions leave of it, by its beginnings, and as a beginning itself."""
+    """Key each word by what deletions leave of it, by its beginnings, and as a beginning itself.
+
+    Its sorted letters are a key too, since even a short word may have two of them exchanged.
+    """
     once = _WITHOUT_A_LETTER.format("array(stem)")
     begins, begun = ("<", ">") if is_known else (">", "<")
     keys = f"""concat(
         if(length(stem) < 8, {once}, {_WITHOUT_A_LETTER.format(once)}),
+        array('=' || array_join(sort_array(split(replace({word}, '%', ''), '')), '')),
         transform(sequence(1, length(stem)), n -> '{begins}' || left(stem, n)),
         array('{begun}' || left(substring_index({word}, '%', 1), 12))
     )"""
