@@ -67,15 +67,49 @@ class Tree(HTMLParser):
         self.comments.append(data)
 
 
-def _lay_out(rows):
+class BrowserTree(Tree):
+    """The same tree with the repairs of the HTML standard that matter to tables."""
+
+    def __init__(self, markup):
+        if "<!--" in markup.rpartition("-->")[2]:
+            markup += "-->"
+        super().__init__(re.sub(r"</?[a-zA-Z][^>]*\Z", "", markup))
+
+    def _part(self):
+        parts = [node for node in self.path if node.tag in {*_ENDS, "table"}]
+        return parts[-1] if parts else self.root
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "table" and self._part().tag not in {*_CELLS, "caption"}:
+            self._close({"table"})
+        if tag in _ENDS:
+            if self._part() is self.root:
+                return
+            self._close(_ENDS[tag])
+            del self.path[self.path.index(self._part()) + 1 :]
+            if tag in _CELLS and self._part().tag != "tr":
+                super().handle_starttag("tr", [])
+        super().handle_starttag(tag, attrs)
+
+    def handle_data(self, data):
+        if self._part().tag in {*_CELLS, "caption"}:
+            super().handle_data(data)
+
+
+def _size(cell, lenient):
+    spans = [cell.attributes.get(span) or "1" for span in ("colspan", "rowspan")]
+    if not lenient:
+        return max(int(spans[0]), 0), max(int(spans[1]), 1)
+    width, height = (int(re.match(r"\s*\+?([0-9]*)", span)[1] or 1) for span in spans)
+    return min(max(width, 1), 1000), height or 10**9
+
+
+def _lay_out(rows, lenient):
     grid = [{} for _ in rows]
     for top, row in enumerate(rows):
         for cell in row:
             text = re.sub(r"[\r\n]+|\s{2,}", " ", "".join(cell.pieces()).strip())
-            width, height = (
-                int(re.match(r"\d*", cell.attributes.get(span, ""))[0] or 1)
-                for span in ("colspan", "rowspan")
-            )
+            width, height = _size(cell, lenient)
             left = min(set(range(len(grid[top]) + 1)) - set(grid[top]))
             for line in grid[top : top + height]:
                 for column in range(left, left + width):
@@ -83,7 +117,7 @@ def _lay_out(rows):
     return grid
 
 
-def _read_table(node, **place):
+def _read_table(node, as_browser, **place):
     def rows_in(parents, *stop):
         rows = [row for parent in parents for row in parent.find({"tr"}, {"table", *stop})]
         return [list(row.find(_CELLS, {"table"})) for row in rows]
@@ -91,11 +125,12 @@ def _read_table(node, **place):
     head, foot = (rows_in(node.find({part}, {"table"})) for part in ("thead", "tfoot"))
     body = rows_in([node], "thead", "tfoot")
     cells = [cell for row in head + body + foot for cell in row]
-    spans = [cell.attributes.get(span, "1") for cell in cells for span in ("colspan", "rowspan")]
+    spans = [(span, cell.attributes.get(span)) for cell in cells for span in ("colspan", "rowspan")]
+    bad_spans = [span for span in spans if span[1] and not fits(r"\s*[+-]?[0-9]+\s*", span[1])]
     if not head:
         head = list(takewhile(lambda row: all(cell.tag == "th" for cell in row), body))
         body = body[len(head) :]
-    grid = _lay_out(head) + _lay_out(body) + _lay_out(foot)
+    grid = [line for rows in (head, body, foot) for line in _lay_out(rows, as_browser or bad_spans)]
     width = max((column + 1 for line in grid for column in line), default=0)
     grid = [[line.get(column, "") for column in range(width)] for line in grid]
     levels = [line for line in grid[: len(head)] if any(line) or len(head) == 1]
@@ -109,7 +144,8 @@ def _read_table(node, **place):
     return SimpleNamespace(
         **place,
         id=node.attributes.get("id"),
-        broken=not all(fits("[0-9]+", span) for span in spans),
+        broken=bool(bad_spans),
+        bad_spans=bad_spans,
         n_header_rows=len(head),
         levels=levels,
         names=uniquely_numbered(map(name, range(width))),
@@ -123,14 +159,15 @@ def comments(html):
 
 
 @cache
-def tables_of(html):
-    page, found = Tree(html or ""), []
-    parts = [(-1, "", page)] + [(i, text, Tree(text)) for i, text in enumerate(page.comments)]
+def tables_of(html, as_browser=False):
+    parse = BrowserTree if as_browser else Tree
+    page, found = parse(html or ""), []
+    parts = [(-1, "", page)] + [(i, text, parse(text)) for i, text in enumerate(page.comments)]
     for comment_pos, comment, tree in parts:
         kept = [node for node in tree.root.find({"table"}) if "".join(node.pieces()).strip()]
         for table_pos, node in enumerate(kept):
             place = dict(comment_pos=comment_pos, table_pos=table_pos, comment=comment)
-            found.append(_read_table(node, **place))
+            found.append(_read_table(node, as_browser, **place))
     return found
 
 

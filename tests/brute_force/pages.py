@@ -137,13 +137,12 @@ def match_page_changes(tables):
 
 
 def broken_markup_recovery(tables):
-    for page in tables.team_pages:
-        for table in (table for table in tables_of(page.html) if table.broken):
-            claims = [
-                (dataset, locate(page.html, *spec)[0])
-                for dataset, spec in SPECS.items()
-                if locate(page.html, *spec, salvage=True)[1] is table
-            ]
-            for claim in claims or [(None, None)]:
-                for cell in cleaned_cells(table):
-                    yield page.page_id, table.comment_pos, table.table_pos, *claim, *cell
+    for source in ("team_pages", "raw_pages"):
+        for page in getattr(tables, source):
+            found = tables_of(page.html, as_browser=True)
+            for table in (table for table in found if table.broken or source == "raw_pages"):
+                header = "\n".join(cell for level in table.levels for cell in level)
+                fitting = [name for name in SPECS if all(word in header for word in SPECS[name][1])]
+                place = source, page.page_id, table.comment_pos, table.table_pos
+                for row_pos, col_pos, _, name, cell in cleaned_cells(table):
+                    yield *place, row_pos, col_pos, next(iter(fitting), None), name, cell

@@ -17,7 +17,7 @@ from tests.brute_force.common import (
     typed_rows,
     whole,
 )
-from tests.brute_force.markup import team_links
+from tests.brute_force.markup import tables_of, team_links
 from tests.brute_force.pages import SPECS, cleaned, fetch_order, locate
 
 TAGS = ("team", "team_id")
@@ -63,6 +63,31 @@ def run_rows(tables, dataset):
             yield (team.line.team_seq, row_pos), team.table.names, row, tags
 
 
+def failure_diagnosis(tables):
+    fetched = {page.url for page in tables.team_pages}
+    for dataset in SPECS:
+        for team in (team for team in run(tables, dataset) if team.status != "ok"):
+            line, page = team.line, team.page
+            findings = [
+                (
+                    "bad_span" if t.broken else "no_keyword" if t.comment_pos < 0 else "no_id",
+                    *(t.comment_pos, t.table_pos, t.id),
+                    *(t.bad_spans or [(None, None)])[0],
+                )
+                for t in tables_of(page and page.html)
+            ]
+            causes = {
+                "no_url": line.url is None,
+                "never_fetched": line.url not in fetched,
+                "no_html": page is None,
+                "empty_page": page and page.html == "",
+                "no_table": True,
+            }
+            without_table = (next(filter(causes.get, causes)), *[None] * 5)
+            for at, finding in enumerate(findings or [without_table]):
+                yield line.team_seq, dataset, at, line.team_name, page and page.page_id, *finding
+
+
 def team_cell_links(tables):
     for page in tables.league_pages:
         for position, (href, text, team_id) in enumerate(team_links(page.html)):

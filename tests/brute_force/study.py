@@ -5,6 +5,8 @@ import unicodedata
 from collections import defaultdict
 from functools import cache
 
+import numpy as np
+
 from tests.brute_force.common import (
     current_injuries,
     current_matches,
@@ -53,6 +55,40 @@ def player_injury_dataset(tables):
         yield *key, player.pos, leading(player.age), player.mins, len(own), days_lost, first
 
 
+def injury_rate_ratios(tables):
+    """Fit player by player, scaling one factor at a time; the information is summed likewise."""
+    days = {injury.report_id: injury.injured_on for injury in tables.injuries}
+    linked = grouped(injury_player_link(tables), lambda link: link[1])
+    rows = []
+    for player in current_players(tables).values():
+        years, position = leading(player.age), (player.pos or "")[:2]
+        if (player.mins or 0) > 0 and years is not None and position in ("GK", "DF", "MF", "FW"):
+            age = "under 23" if years < 23 else "23-29" if years < 30 else "30+"
+            own = [days[link[0]] for link in linked.get(player.row_id, [])]
+            levels = {("season", player.season), ("position", position), ("age", age)}
+            rows.append((levels, player.mins, sum(on <= player.saved_at.date() for on in own)))
+    levels = sorted({level for own, _, count in rows if count for level in own})
+    rows = [row for row in rows if row[0] <= set(levels)]
+    if not rows:
+        return
+    has = np.array([[level in row[0] for level in levels] for row in rows])
+    means, counts = (np.array([row[part] for row in rows], float) for part in (1, 2))
+    scales = np.ones(len(levels))
+    for at in [*range(len(levels))] * 3000:
+        change = counts[has[:, at]].sum() / means[has[:, at]].sum()
+        scales[at] *= change
+        means[has[:, at]] *= change
+    bases = [[factor for factor, _ in levels].index(factor) for factor, _ in levels]
+    free = [at for at, base in enumerate(bases) if at != base]
+    design = np.column_stack([has[:, free], np.ones(len(rows))])
+    errors = np.sqrt(np.diag(np.linalg.inv(design.T * means @ design)))
+    for at, level in enumerate(levels):
+        ratio, margin = scales[at] / scales[bases[at]], dict(zip(free, errors)).get(at)
+        interval = [margin and ratio * math.exp(sign * margin) for sign in (-1.96, 1.96)]
+        sizes = int(has[:, at].sum()), int(counts[has[:, at]].sum())
+        yield *level, *sizes, *(value and float(value) for value in (ratio, *interval))
+
+
 def named_matches(tables):
     played = [m for m in current_matches(tables).values() if m.match_result in ("W", "D", "L")]
     return [match for match in played if None not in (match.team, match.opponent)]

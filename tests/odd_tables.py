@@ -39,6 +39,7 @@ def write(folder: Path, empty: bool = False, seed: int = 7) -> None:
     makers = (
         league_pages,
         team_pages,
+        raw_pages,
         pages,
         team_manifest,
         match_logs,
@@ -150,9 +151,52 @@ def team_pages(rng: random.Random) -> list[tuple]:
     fetches += [("only-null", _moment(rng), None), ("old", datetime(2020, 1, 1), page())]
     sound = html_table(["Date", "Result", "Player"], [DAYS[0], "W", "Bo"])
     fetches.append((URLS[0], datetime(2024, 10, 6, 11, 45), sound))
+    fetches += [(url, _moment(rng), html) for url, html in _TROUBLED_PAGES.items()]
     return [(page_id - 3, *fetch) for page_id, fetch in enumerate(fetches)]
 
 
+_TROUBLED_PAGES = {
+    "blank": "",
+    "blocked": "<title>Slow &amp; steady</title><p>Come back later",
+    "bad-spans": (
+        "<table id=a><tr><th>Date<tr><td rowspan=' 2&#59;' colspan=''>x<td colspan=y></table>"
+        "<table><tr><th>Other</table><!-- <table><tr><td rowspan=a colspan=' '>x</table> -->"
+        "<!-- <table id=b><tr><th>Player</table> -->"
+    ),
+    "small-spans": (
+        "<table><tr><th>Date<th colspan=0>Player<th colspan=''>Comp<th colspan=' +2'>GF"
+        "<tr><td rowspan=0>a<td colspan=-2>b<td rowspan=-1>c<tr><td>d<td colspan=30>e"
+    ),
+}
+_SERVED_FAULTS = [
+    ("<td>b</td>", "<td><b><i>b</b>c</i></td>"),
+    ("<td>b</td>", "<td><span><b>b</td><td></b></span>c</td>"),
+    ("<td>b</td>", "<td></div>b</td></td>"),
+    ("b</td>", "b</th>c"),
+    ("b</td>", "b</td>stray"),
+    ("</td></tr>", "</tr></td>"),
+    ("</tr>\n<tr>", "</tr><p>stray</p>"),
+    ("</tr>\n<tr>", "</tr><div><tr>"),
+    ("</table>", ""),
+    *(("<td>b", f'<td colspan="{n}">b') for n in ("", 0, -2, "two", " 2;", "+2 cols", 2.0, 5000)),
+    *(("<td>b", f'<td rowspan="{n}">b') for n in ("", 0, 2, 99)),
+]
+
+
+def raw_pages(rng: random.Random) -> list[tuple]:
+    headers = [["Date", "Comp", "Round", "Venue", "Result"], ["Player Nation", "Pos Age Starts"]]
+
+    def page(number: int) -> str:
+        rows = [["a", "b", "1,200"], ["N/A"], [], ["c", "d", "b"]]
+        faults = _SERVED_FAULTS[number % len(_SERVED_FAULTS)], rng.choice(_SERVED_FAULTS)
+        tables = [html_table(rng.choice([*headers, ["Date"]]), *rows).replace(*f) for f in faults]
+        html = "".join(map(rng.choice(["{}", "<!-- {} -->"]).format, tables))
+        return html[: -rng.randrange(4, 90)] if rng.random() < 0.3 else html
+
+    texts = [*map(page, range(60)), None, "", "<p>Slow down", "<table><tr><td>a<td class='cut"]
+    return [(page_id, "raw", _moment(rng), html) for page_id, html in enumerate(texts)]
+
+
 def pages(rng: random.Random) -> list[tuple]:
     odd = [None, "<!--a--><!-- <TaBlE --><!-- never closed", "a < b <!---->&amp;<!--&lt;-->"]
     texts = _DECOYS + odd
@@ -206,6 +250,7 @@ def team_manifest(rng: random.Random) -> list[tuple]:
         ("Nowhere", "0000bbbb", None),
         ("Elm", "0000bbbb", "only-null"),
         ("Old", "0000cccc", "old"),
+        *((url.title(), "0000dddd", url) for url in _TROUBLED_PAGES),
     ]
     rows = [(3 * number - 2, *line) for number, line in enumerate(lines)]
     return rng.sample(rows, len(rows))

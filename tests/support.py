@@ -3,6 +3,7 @@
 import csv
 import math
 from collections.abc import Iterable
+from datetime import datetime
 from functools import cache
 from pathlib import Path
 from types import SimpleNamespace
@@ -106,6 +107,13 @@ def html_table(header: Iterable[str], *rows: Iterable, attributes: str = "") ->
     return f"<table {attributes}><thead><tr>{head}</tr></thead><tbody>{body}</tbody></table>"
 
 
+def listed(spark: SparkSession, *markup: str) -> tuple[DataFrame, DataFrame]:
+    """A work list and its fetches, with one team for each piece of markup."""
+    lines = [(n, f"Team {n}", str(n), str(n)) for n in range(len(markup))]
+    pages = [(n, str(n), datetime(2025, 1, 1), html) for n, html in enumerate(markup)]
+    return frame(spark, "team_manifest", lines), frame(spark, "team_pages", pages)
+
+
 def plan_of(df: DataFrame) -> str:
     """Run `df` and return the physical plan that was finally used."""
     df.collect()

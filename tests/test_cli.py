@@ -72,8 +72,10 @@ def test_an_export_follows_the_page_store_and_the_store_can_be_read(tmp_path):
     for command, folder in (("export matches", "matches"), ("trial", "trial/matches")):
         assert run(f"{command} {inputs}") == 0
         assert read_csv_folder(out / folder)[1] == [["2", "Elm", "e"]]
-    assert run(f"read {store}/pages --output {tmp_path}/pages --csv") == 0
+    assert run(f"read {store} --output {tmp_path}/pages --csv") == 0
     assert len(read_csv_folder(tmp_path / "pages")[1]) == 1
+    assert run(f"diagnose {inputs}") == 0 and run(f"finish --output {out}") == 0
+    assert [line[5] for line in read_csv_folder(out / "diagnosis")[1]] == ["no_keyword"]
 
 
 @pytest.mark.usefixtures("spark")

@@ -10,31 +10,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import html_table
-from touchline.operators.html_scan import scan_anchors, scan_tables
+from touchline.operators.html_scan import scan_page
 
 SQUARE = [["a", "b"], ["c", "d"]]
 
 
-def laid_out(rows, spans, n_cols):
-    for number, row in enumerate(rows):
-        covered = {
-            int(column + offset): text
-            for column, width, first, last, text in spans
-            for offset in range(int(width))
-            if first <= number <= last
-        }
-        plain = iter(row)
-        yield [covered[at] if at in covered else next(plain, "") for at in range(int(n_cols))]
-
-
-def scan(html):
+def scan(html, as_browser=False):
     return [
-        dict(zip(("comment_pos", "table_pos", "comment_ids", "id", "broken"), facts))
+        dict(zip(("comment_pos", "table_pos", "comment_ids", "id", "repairs"), facts))
         | {
-            "header": [list(levels) for levels in zip(*laid_out(head, head_spans, n_cols))],
-            "rows": list(laid_out(rows, spans, n_cols)),
+            "header": [texts for section, _, texts, _ in rows if section == "thead"],
+            "rows": [texts for section, _, texts, _ in rows if section != "thead"],
+            "spans": [spans for *_, spans in rows],
         }
-        for *facts, n_cols, _, head, head_spans, rows, spans in scan_tables(html)
+        for *facts, rows in scan_page(html, as_browser)[0]
     ]
 
 
@@ -45,12 +34,8 @@ def scan(html):
         ("<TR><TD>a</TD><TD>b</TD></TR><tr><td>c</td><td>d</td></tr>", SQUARE),
         ("<td>a</td><td>b</td></tr><td>c<td>d", SQUARE),
         ("<tr><td><b>a</td></b><td>b</div></tr></tr><tr><td><i><b>c</i></b><td>d", SQUARE),
-        ("<tfoot><tr><td>c<td>d</tfoot><tbody><tr><td>a<td>b", SQUARE),
         ("<tr><td title='>' x=\"</td>\">a<!-- <td>x --><td>b<script><td>y</script>", [["a", "b"]]),
         ("<tr><td>a<td>b<tr><td>c<td class=\"cut", [["a", "b"], ["c", ""]]),
-        ("<tr><td rowspan=9 colspan=2>a<td>b<tr><td>c", [["a", "a", "b"], ["a", "a", "c"]]),
-        ("<tr><td>a<td>b<td rowspan=0>c<tr><td>d", [["a", "b", "c"], ["d", "", "c"]]),
-        ("<tr><td rowspan=2>a<tfoot><tr><td>b", [["a"], ["b"]]),
         ("<tr><td>&nbsp;a<br>b \t c&amp;amp; 1 < 2\n", [["a b c&amp; 1 < 2"]]),
         ("<tr><td>a\n b", [["a  b"]]),
         ("<tr><td>a<b style='display : none'><b>x</b>y</b>b<td style=display:none>z", [["ab"]]),
@@ -62,6 +47,28 @@ def test_cells(inside, rows):
     assert [table["rows"] for table in scan(f"<table>{inside}")] == [rows]
 
 
+@pytest.mark.parametrize(
+    "inside, rows, repairs",
+    [
+        ("<tr><td><b>a</b></td></tr></table>", [["a"]], ""),
+        ("<tr><td>a</th>b</td></tr></table>", [["ab"]], "unmatched_end_tag"),
+        ("<tr><td>a</td>b</tr></table>", [["a"]], "text_between_cells"),
+        ("<td>a</td></tr></table>", [["a"]], "implied_row"),
+        ("<tr><td><b>a</td></tr></table>", [["a"]], "implied_end_tag"),
+        ("<tr><td>a</td></tr><table></table><tr><td>b", [["a"]], "unclosed_table"),
+        ("<tr><td>a</td></tr><tr class='cut", [["a"]], "cut_off_tag unclosed_table"),
+    ],
+)
+def test_a_browsers_repairs_are_made_and_named(inside, rows, repairs):
+    (table,) = scan(f"<table>{inside}", as_browser=True)
+    assert (table["rows"], table["repairs"]) == (rows, repairs.split())
+
+
+def test_for_a_browser_a_comment_that_is_never_closed_runs_to_the_end():
+    (table,) = scan(f"<!-- --><!-- {html_table('h')}", as_browser=True)
+    assert (table["comment_pos"], table["repairs"]) == (1, ["unclosed_comment"])
+
+
 def test_a_nested_table_is_its_own_and_also_text_of_the_outer_cell():
     outer, inner = scan(f"<table><tr><td>x{html_table('h', 'a')}y</td><td>z</td></tr></table>")
     assert (outer["table_pos"], outer["rows"]) == (0, [["xhay", "z"]])
@@ -75,9 +82,9 @@ def test_tables_are_numbered_per_comment_and_blank_ones_are_skipped():
     assert places == [(-1, 0, []), (-1, 1, []), (1, 0, ["x", "x"]), (1, 1, ["x", "x"])]
 
 
-def test_a_bad_span_breaks_only_its_own_table_which_is_still_laid_out():
-    outer, inner = scan("<table><tr><td><table><tr><td colspan=2px>a<td colspan=all>b")
-    assert (outer["broken"], inner["broken"], inner["rows"]) == (False, True, [["a", "a", "b"]])
+def test_spans_come_out_as_they_were_written():
+    outer, inner = scan("<table><tr><td><table><tr><td>a<td colspan=2px>b<td rowspan=' &#50;'><td>")
+    assert (outer["spans"], inner["spans"]) == ([[]], [[None, ("2px", None), (None, " 2")]])
 
 
 def test_no_match_is_lost_in_pages_saved_with_all_their_faults(medium):
@@ -87,28 +94,19 @@ def test_no_match_is_lost_in_pages_saved_with_all_their_faults(medium):
         assert set(re.findall(r">(\d{4}-\d\d-\d\d)<", html)) <= cells
 
 
-def test_a_span_is_as_wide_as_it_says():
-    (table,) = scan(f"<table><tr><td colspan=1500>a<td>&#{'0' * 700}98;")
-    assert table["rows"] == [["a"] * 1500 + ["b"]]
-
-
-def test_a_table_of_billions_of_cells_is_sound_and_takes_no_more_room_than_its_markup():
-    huge = "<table><tr>" + "<td colspan=1000 rowspan=5001>x" * 500 + "<tr><td>" * 5000
-    ((*_, broken, n_cols, n_rows, _, _, _, spans),) = scan_tables(huge)
-    assert (broken, n_cols, n_rows, len(spans)) == (False, 500_001, 5001, 500)
-
-
 @pytest.mark.parametrize("junk", ["<!--", "<a x='", "<script>", "<", "<tr><td>", 'id="', "<b></i>"])
 def test_junk_takes_linear_time(junk):
     started = time.process_time()
-    scan_tables(f"<table>{junk * 40_000}")
+    scan_page(f"<table>{junk * 40_000}")
     assert time.process_time() - started < 10
 
 
-def test_anchors_belong_to_the_wanted_cells_only():
+def test_links_belong_to_the_marked_cells_only():
     html = """<table><tr><th k=v><a href=1>x</a><TD K="v" style="display:none"><a>y</a>
         <a href="2&amp;3"> A <b>B</b><td k=v>none<td><a href=4>z</a></table><!-- <td k=v> -->"""
-    assert scan_anchors(html, "k", "v") == [[(None, "y"), ("2&3", "AB")], []]
+    links = [(None, ["y"]), ("2&3", [" A ", "B"])]
+    expected = [("th", "v", [("1", ["x"])]), ("td", "v", links), ("td", "v", [])]
+    assert scan_page(html, mark="k")[1] == expected
 
 
 words = st.text(st.characters(exclude_categories=("Cs", "Cc", "Z", "Cn")), max_size=6)
@@ -123,17 +121,20 @@ def test_any_grid_survives_rendering_with_or_without_end_tags(rows, left_out):
     html = html_table("ab", *([escape(cell) for cell in row] for row in rows))
     for tag in left_out:
         html = html.replace(tag, "")
-    assert [(table["header"], table["rows"]) for table in scan(html)] == [([["a"], ["b"]], rows)]
+    assert [(table["header"], table["rows"]) for table in scan(html)] == [([["a", "b"]], rows)]
 
 
 TAG_SOUP = (
     "<table> </table> <thead> <tfoot> <tr> </tr> <td> </td> <th> <br> </b> x &amp; <!-- --> "
     "<script> </script> <tr><td>a</td><th><b>b</b></th></tr> <tr><th></th></tr>"
 ).split() + ["\n", " ", "<td rowspan=2>", "<b style=display:none>", "<tbody style=display:none>"]
+TAG_SOUP += ["<td k=v>", "<a href=x>", '<tr><td k="&lt;"><a href="1">&gt;</a><a></a></td></tr>']
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from(TAG_SOUP), max_size=25))
-def test_the_shortcut_for_plain_rows_changes_nothing(pieces):
+@given(st.lists(st.sampled_from(TAG_SOUP), max_size=25), st.booleans())
+def test_the_shortcut_for_plain_rows_changes_nothing(pieces, as_browser):
     html = "<table>" + "".join(pieces)
-    assert scan_tables(html) == scan_tables(html.replace("<tr>", "<TR>"))
+    one_by_one = html.replace("<tr>", "<TR>")
+    assert scan_page(html, as_browser, "k")[0] == scan_page(one_by_one, as_browser, "k")[0]
+    assert "</table>" in html or scan_page(html, mark="k") == scan_page(one_by_one, mark="k")

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tests.brute_force import pages as brute_force
 from tests.brute_force.study import edit_distance
 from tests.support import assert_rows, frame, html_table, rows_of
-from touchline.errors import InputError
 from touchline.operators import grids
 from touchline.operators.components import connected_components
-from touchline.operators.extract import extract_tables, parse_pages
+from touchline.operators.extract import extract_tables, parse_pages, with_grids
 from touchline.operators.locate import TableSpec, locate
 from touchline.operators.near_match import near_matches
 from touchline.operators.newest import newest, oldest
 from touchline.operators.numbering import first_rows, number_rows
+from touchline.operators.word_match import word_matches
 from touchline.plans.page_tables import list_cells, list_headers
 from touchline.session import temporary_settings
 
@@ -37,7 +37,7 @@ def test_the_options_of_a_spec_change_the_choice_and_the_names(spark):
 def test_undecodable_bytes_and_entities_fail_no_page(spark):
     # Deliberately corrupted text, made up for this test.
     html = "concat('<table><td>a', string(X'FF'), '<td>&#', repeat('9', 5000), ';') AS html"
-    tables = extract_tables(spark.range(1).selectExpr(html))
+    tables = with_grids(extract_tables(spark.range(1).selectExpr(html)))
     assert tables.first().rows == [["a\ufffd", "\ufffd"]]
 
 
@@ -75,6 +75,31 @@ def test_near_matches_are_exactly_the_pairs_within_two_edits(spark):
     assert_rows(pairs.distinct(), expected)
 
 
+def test_misspelt_words_meet_exactly_those_that_all_pairs_would_give(spark):
+    rng = random.Random(9)
+
+    def garble(word):
+        letters, (one, other) = list(word), rng.sample(range(len(word)), 2)
+        if rng.random() < 0.5:
+            letters[one], letters[other] = letters[other], letters[one]
+        else:
+            letters[one], letters[other] = rng.choices(["", "e", "ev", word[one]], k=2)
+        return "".join(letters)
+
+    def alike(word, other):
+        edits, longer = edit_distance(word, other), max(len(word), len(other))
+        is_typo = edits <= 2 and (4 * edits <= longer or sorted(word) == sorted(other))
+        return is_typo or other.startswith(word)
+
+    known = {"".join(rng.choices("evrton", k=rng.randrange(3, 16))) for _ in range(90)}
+    known.add("everton")
+    asked = {"evorten", *map(garble, sorted(known) * 2)}
+    names = [("words", asked), ("known_words", known)]
+    sides = (frame(spark, f"{name} array<string>", [([w],) for w in some]) for name, some in names)
+    expected = [([word], [other]) for word in asked for other in known if alike(word, other)]
+    assert_rows(word_matches(*sides).select("words", "known_words"), expected)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = random.Random(3).sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600)), (700, 700)]
@@ -88,14 +113,6 @@ def test_names_that_differ_only_in_case_are_kept_apart():
     assert grids.distinct_names(["notes"], in_use=["Notes"]) == ["notes.1"]
 
 
-def test_only_a_spark_schema_refuses_very_many_names_and_none_are_cut_off(spark):
-    count = grids.MAX_SCHEMA_COLUMNS + 1
-    layouts = spark.range(count).selectExpr("id", "array(string(id)) AS names")
-    assert grids.column_order(layouts, "id") == list(map(str, range(count)))
-    with pytest.raises(InputError, match="distinct column names"):
-        grids.collect_schema(grids.first_seen_names(layouts, "id"))
-
-
 def test_overlapping_spans_and_repeated_names_are_laid_out_as_by_brute_force(spark):
     rng = random.Random(4)
 

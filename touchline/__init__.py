@@ -1,3 +1,3 @@
 """Touchline: Spark jobs that turn stored football pages and injury reports into datasets."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -15,12 +15,14 @@ from touchline.analytics import (
 from touchline.models import (
     absence_length,
     elo,
+    injury_rates,
     injury_risk,
     match_outcome,
     player_roles,
     strengths,
 )
 from touchline.plans import (
+    diagnosis,
     file_loads,
     file_reports,
     full_chain,
@@ -33,6 +35,7 @@ from touchline.plans import (
     page_tables,
     raw_grids,
     resumable,
+    salvage,
     squads,
     store_export,
     team_runs,
@@ -55,7 +58,7 @@ _FUNCTIONS = (
     page_audits.header_keyword_audit,
     page_audits.header_drift,
     page_audits.match_page_changes,
-    page_audits.broken_markup_recovery,
+    salvage.broken_markup_recovery,
     page_audits.match_rule_comparison,
     leagues.team_cell_links,
     leagues.league_team_ids,
@@ -69,6 +72,7 @@ _FUNCTIONS = (
     team_runs.trial_match_run,
     team_runs.run_status_report,
     team_runs.run_totals,
+    diagnosis.failure_diagnosis,
     resumable.resume_match_run,
     store_export.page_store_export,
     page_csv.team_page_csv,
@@ -130,6 +134,7 @@ _FUNCTIONS = (
     workload.injury_incidence,
     absence_length.absence_length_model,
     elo.elo_ratings,
+    injury_rates.injury_rate_ratios,
     injury_risk.injury_risk_model,
     match_outcome.match_outcome_model,
     player_roles.player_role_clusters,

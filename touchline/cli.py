@@ -16,6 +16,7 @@ from touchline.functions.teams import DEFAULT_BASE_URL
 from touchline.models import absence_length, injury_risk, match_outcome, player_roles
 from touchline.operators.locate import OK
 from touchline.plans import (
+    diagnosis,
     file_loads,
     full_chain,
     leagues,
@@ -26,15 +27,18 @@ from touchline.plans import (
     raw_grids,
     resumable,
     squads,
+    store_export,
     team_runs,
     worklists,
 )
 from touchline.plans.datasets import MATCHES, PLAYERS, match_rows
+from touchline.plans.salvage import export_salvage
 from touchline.scratch import materialize, scratch_folder
 from touchline.session import build_session
 from touchline.sources.csv_files import load_records, scan_csv
 from touchline.sources.csv_folder import read_csv_text, write_csv
 from touchline.sources.html_folder import ingest_html_folder
+from touchline.sources.publication import finish_publication
 from touchline.sources.tables import read_table, require_columns, write_table
 from touchline.sources.versioned import VersionedTable
 from touchline.sources.worklist import read_worklist, require_line_numbers, write_worklist
@@ -63,6 +67,7 @@ _OPTION_HELP = {
     "listing": "CSV with file_name, page_id, url and, optionally, fetched_at and further columns",
     "max_teams": "process only the first lines of the work list; 0 means all",
     "output": "folder to write to",
+    "pages": "Parquet table with page_id and html",
     "salvage": "also use tables with broken spans, read as a browser would",
     "seed": "Parquet table of saved rows to start a new table from",
     "team_pages": "Parquet table of team page fetches, or a page store",
@@ -82,6 +87,14 @@ def _fetches(spark: SparkSession, path: str, source: str) -> DataFrame:
     return store.pages(source) if store.exists() else spark.read.parquet(path)
 
 
+def _all_fetches(spark: SparkSession, path: str) -> DataFrame:
+    """Team fetches including those without html, of which a store knows only the url."""
+    store = page_store.PageStore(spark, path)
+    if not store.exists():
+        return spark.read.parquet(path)
+    return store.read().where("source = 'team_pages'")
+
+
 def _show_or_write(result: DataFrame, output: str | None, as_csv: bool) -> None:
     if output is None:
         result.show()
@@ -121,7 +134,9 @@ def export(
         if dataset in (spec.dataset, "both")
     ]
     lines, store = _worklist(spark, worklist), page_store.PageStore(spark, team_pages)
-    if store.exists():
+    if store.exists() and not max_teams:
+        run = store_export.StoredTables(store, f"{output}/parsed", *specs).run(lines)
+    elif store.exists():
         run = team_runs.TeamRun.from_store(lines, store, *specs, max_teams=max_teams)
     else:
         fetches = spark.read.parquet(team_pages)
@@ -161,6 +176,22 @@ def retry_list(spark: SparkSession, *, worklist: str, team_pages: str, output: s
     worklists.export_retry_list(*inputs, f"{output}/retry_list")
 
 
+def diagnose(spark: SparkSession, *, worklist: str, team_pages: str, output: str) -> None:
+    """Export the actual reason for every team that gives no matches or no players, as CSV."""
+    inputs = _worklist(spark, worklist), _all_fetches(spark, team_pages)
+    write_csv(diagnosis.diagnose(*inputs, MATCHES, PLAYERS), f"{output}/diagnosis")
+
+
+def recover(spark: SparkSession, *, pages: str, output: str) -> None:
+    """Salvage all tables of pages that were saved as served, and report each table's repairs."""
+    export_salvage(spark.read.parquet(pages).withColumn("source", F.lit("raw_pages")), output)
+
+
+def finish(spark: SparkSession, *, output: str) -> None:
+    """Complete an export that was stopped while it was moving its finished folders into place."""
+    finish_publication(spark, output)
+
+
 def merge_worklist(
     spark: SparkSession,
     *,
@@ -282,8 +313,10 @@ def read(
     output: str | None = None,
     csv: bool = False,
 ) -> None:
-    """Show or save a lasting table, such as <output>/matches of 'update', or a stream's result."""
-    if job == "table":
+    """Show or save a page store, a table such as <output>/matches of 'update', or a stream."""
+    if (store := page_store.PageStore(spark, path)).exists():
+        rows = store.read()
+    elif job == "table":
         rows = VersionedTable.open(spark, path).read()
     elif job == "matches":
         rows = match_rows(VersionedTable.open(spark, f"{path}/table").read())
@@ -327,6 +360,9 @@ _COMMANDS = (
     trial,
     resume,
     retry_list,
+    diagnose,
+    recover,
+    finish,
     merge_worklist,
     chain,
     ingest_html,

@@ -13,5 +13,9 @@ class EmptyRunError(TouchlineError):
     """No team of a run yielded a table, so there is nothing to publish."""
 
 
+class MiscountError(TouchlineError):
+    """An output got another number of rows than its status list says, so it was not published."""
+
+
 class ConvergenceError(TouchlineError):
     """An iterative job used up its iterations before it reached its tolerance."""

@@ -9,3 +9,10 @@ from pyspark.sql import functions as F
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute `value` once, however often `body` uses it and in however many lambdas."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def let_sql(body: str, **values: str) -> str:
+    """The same in SQL text. Each of the named `values` may use those before it."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body

@@ -1,12 +1,19 @@
-"""Flat, distinct column names from the headers of tables and files."""
+"""Flat, distinct column names from the headers of tables and files.
+
+A slot of a folded grid stands for a run of columns. It bears the name of the first, and the others
+count on from the number in it: 'Unnamed: 9', 'Unnamed: 10', or 'Gls.8', 'Gls.9'.
+"""
 
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchline.functions.binding import let
-from touchline.functions.spans import INLINE_TABLE, header_levels
+from touchline.functions.binding import let, let_sql
+from touchline.functions.layout import slot_width
+
+_WHOLE = "(?:0|[1-9][0-9]{0,14})"
+_COUNTER = rf"r'(?<=Unnamed: ){_WHOLE}(?![0-9])|(?<![^.]){_WHOLE}\z'"
 
 
 def number_repeats(names: Column, avoid_clashes: bool = False) -> Column:
@@ -66,35 +73,69 @@ def flat_names(header: Column | str) -> Column:
     return number_repeats(F.transform(header, join_levels))
 
 
+def slot_names(levels: str, edges: str, drop_placeholders: str = "false") -> str:
+    """SQL for a name per slot, joined from its header `levels` and made up where they are blank.
+
+    A blank level shows as 'Unnamed: 0_level_0_Player'; where the condition `drop_placeholders`
+    holds, that is 'Player'. Without any level a slot is called after its column.
+    """
+    texts = f"transform({levels}, level -> coalesce(get(level, slot), ''))"
+    filled = """transform(texts,
+        (text, level) -> if(text != '', text, concat('Unnamed: ', edge, '_level_', level)))"""
+    name = let_sql(
+        f"""CASE size(texts) WHEN 0 THEN string(edge)
+            WHEN 1 THEN if(texts[0] != '', texts[0], concat('Unnamed: ', edge))
+            ELSE btrim(array_join({filled}, '_'), '_') END""",
+        texts=f"filter({texts}, text -> text != '' OR NOT {drop_placeholders})",
+    )
+    return f"transform(slice({edges}, 1, size({edges}) - 1), (edge, slot) -> {name})"
+
+
 # Building this expression takes about a thousand calls into the JVM.
 @cache
-def page_column_names(table: str = INLINE_TABLE, drop_placeholders: bool = False) -> Column:
-    """Give each column of the struct `table` a name of its own, made up if its header has none.
+def number_slots(names: str, edges: str) -> Column:
+    """Make `slot_names` distinct. A suffix counts all columns of earlier slots of that name."""
+    fold = f"named_struct('name', name, 'slot', slot, 'surplus', {slot_width('slot', edges)} - 1)"
+    folds = F.expr(f"filter(transform({names}, (name, slot) -> {fold}), fold -> fold.surplus > 0)")
 
-    A blank level shows as 'Unnamed: 0_level_0_Player'; with `drop_placeholders` that is 'Player'.
-    """
+    def make_room(numbered: Column, fold: Column) -> Column:
+        def shifted(name: Column, slot: Column) -> Column:
+            suffix = F.substring_index(name, ".", -1).cast("int") + fold["surplus"]
+            follows = (slot > fold["slot"]) & (F.col(names)[slot] == fold["name"])
+            return F.when(follows, F.concat_ws(".", fold["name"], suffix)).otherwise(name)
+
+        return F.transform(numbered, shifted)
 
-    def name(levels: Column, position: Column) -> Column:
-        if drop_placeholders:
-            levels = F.array_remove(levels, "")
-        filled = F.transform(
-            levels,
-            lambda text, level: name_or_placeholder(text, F.concat_ws("_level_", position, level)),
-        )
-        return (
-            F.when(F.size(levels) == 0, position.cast("string"))
-            .when(F.size(levels) == 1, name_or_placeholder(levels[0], position))
-            .otherwise(join_levels(filled))
-        )
-
-    def names(lines: Column) -> Column:
-        def column(_: Column, position: Column) -> Column:
-            levels = F.transform(lines, lambda line: F.coalesce(F.get(line, position), F.lit("")))
-            return let(levels, lambda levels: name(levels, position))
-
-        return F.transform(F.expr(f"array_repeat(0, int({table}.n_cols))"), column)
-
-    return number_repeats(let(F.expr(header_levels(table)), names), avoid_clashes=True)
+    return F.aggregate(folds, number_repeats(F.col(names), avoid_clashes=True), make_room)
+
+
+def name_number(name: str) -> str:
+    """SQL for the number that a name counts on from; 0 if it has none."""
+    return f"coalesce(try_cast(regexp_extract({name}, {_COUNTER}, 0) AS bigint), 0)"
+
+
+def name_parts(name: str) -> str:
+    """SQL for the texts that give a name when joined by its `name_number`; a run shares them."""
+    parts = f"split({name}, {_COUNTER})"
+    return f"if(array_join({parts}, string({name_number(name)})) = {name}, {parts}, array({name}))"
+
+
+def counted_name(name: str, steps: str) -> str:
+    """SQL for the name that comes `steps` columns after `name` in its run."""
+    later = f"array_join({name_parts(name)}, string({name_number(name)} + {steps}))"
+    return f"if({steps} = 0, {name}, {later})"
+
+
+def unfolded_names(most: int = 2**31 - 1) -> Column:
+    """The names of the `most` first columns of a grid, in one array."""
+    run = let_sql(
+        f"""transform(sequence(0, least({slot_width("slot")}, {most}) - 1),
+            step -> array_join(parts, string(first_number + step)))""",
+        parts=name_parts("name"),
+        first_number=name_number("name"),
+    )
+    runs = f"flatten(transform(slice(names, 1, {most}), (name, slot) -> {run}))"
+    return F.expr(f"slice(if(edges IS NULL, names, {runs}), 1, {most})")
 
 
 def last_levels(names: Column | str) -> Column:

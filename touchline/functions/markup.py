@@ -10,6 +10,8 @@ DECLARATION = r"<(?:\?|!(?!--))[^>]*+>?"
 SCRIPT_OR_STYLE = "|".join(
     rf"<{name}(?=[\s/>]){ATTRIBUTES}(?:[^<]++|<(?!/{name}[\s/>]))*+" for name in ("script", "style")
 )
+# The references that escaping a text produces. The ampersand is last, so none is decoded twice.
+_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#x27;": "'", "&#39;": "'", "&amp;": "&"}
 
 
 def html_comments(html: Column | str) -> Column:
@@ -22,6 +24,14 @@ def html_comments(html: Column | str) -> Column:
     return F.regexp_extract_all(html, F.lit(rf"(?is)\G(?:{other})*+<!--(.*?)-->"), 1)
 
 
+def page_title(html: Column | str) -> Column:
+    """The text of a page's first title element, with XML's entities decoded; null if blank."""
+    title = F.regexp_extract(html, r"(?i)<title(?:\s[^<>]*+)?>([^<]*+)", 1)
+    for entity, char in _ENTITIES.items():
+        title = F.replace(title, F.lit(entity), F.lit(char))
+    return F.nullif(F.btrim(title, F.lit(" \t\r\n")), F.lit(""))
+
+
 def mentions_table(html: Column) -> Column:
     """Whether '<table' occurs anywhere in the text, in any letter case."""
     return html.contains("<table") | html.rlike("(?i)<table")

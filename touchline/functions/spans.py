@@ -1,28 +1,90 @@
-"""Laying out the cells of a page table that cover several rows or columns.
+"""What the raw cells of a page table mean: its spans, its header rows and whether it is sound.
 
 These are SQL fragments, since Spark parses one far faster than it builds the same nested lambdas
 call by call.
 """
 
-# The header of a table whose fields are columns, as those of `extract_tables` are.
-INLINE_TABLE = "struct(n_cols, header_rows, header_spans)"
+from touchline.functions.binding import let_sql
 
+_INTEGER = r"r'(?U)\A\s*+([+-]?[0-9]++)\s*+\z'"
+_LEADING_DIGITS = r"r'\A\s*+\+?([0-9]++)'"
+# Browsers read a larger colspan as this one.
+_BROWSER_COLSPAN = 1000
+# Columns are numbered by ints, so beyond this width one span is as good as another.
+_ENDLESS_COLSPAN = 2**32
 
-def laid_out(cells: str, spans: str, row: str) -> str:
-    """Insert among a row's plain `cells` a copy of each span for every column that it covers."""
-    covering = f"filter({spans}, span -> span.first_row <= {row} AND {row} <= span.last_row)"
-    return f"""aggregate({covering}, {cells}, (line, span) -> concat(
-        slice(line, 1, int(span.col_pos)),
-        array_repeat('', int(span.col_pos) - size(line)),
-        array_repeat(span.text, int(span.width)),
-        slice(line, int(span.col_pos) + 1, size(line))
-    ))"""
 
+def _number(span: str, pattern: str) -> str:
+    return f"coalesce(try_cast(regexp_extract({span}, {pattern}) AS double), 1)"
 
-def header_levels(table: str = INLINE_TABLE) -> str:
-    """The laid-out header rows of a `table` struct, top first; of several, not the blank ones."""
-    lines = f"(cells, number) -> {laid_out('cells', f'{table}.header_spans', 'number')}"
-    return f"""filter(
-        transform({table}.header_rows, {lines}),
-        level -> size({table}.header_rows) = 1 OR exists(level, cell -> cell != '')
-    )"""
+
+def _first_bad_span(rows: str) -> str:
+    both = """array(named_struct('name', 'colspan', 'value', span.colspan),
+                    named_struct('name', 'rowspan', 'value', span.rowspan))"""
+    return f"""get(filter(
+        flatten(transform(flatten({rows}.spans), span -> {both})),
+        span -> span.value != '' AND NOT span.value RLIKE {_INTEGER}
+    ), 0)"""
+
+
+def _line(row: str, rows_left: str, lenient: str) -> str:
+    """A row's `texts` and, if any spans, its `cells` with their width and the rows `below` them."""
+    width = f"""if({lenient},
+        least(greatest({_number("span.colspan", _LEADING_DIGITS)}, 1), {_BROWSER_COLSPAN}),
+        least(greatest({_number("span.colspan", _INTEGER)}, 0), {_ENDLESS_COLSPAN}))"""
+    # `least` passes over null, so a rowspan of 0 reaches the end of its section.
+    height = f"""if({lenient},
+        nullif({_number("span.rowspan", _LEADING_DIGITS)}, 0),
+        greatest({_number("span.rowspan", _INTEGER)}, 1))"""
+    spanning = let_sql(
+        """named_struct(
+            'texts', filter(sized, cell -> cell.width > 0).text,
+            'cells', if(exists(sized, cell -> cell.width != 1 OR cell.below > 0), sized, NULL))""",
+        sized=f"""zip_with({row}.texts, {row}.spans, (text, span) -> named_struct(
+            'text', text, 'width', bigint({width}), 'below', int(least({height} - 1, {rows_left}))
+        ))""",
+    )
+    plain = f"named_struct('texts', {row}.texts, 'cells', NULL)"
+    return f"if(size({row}.spans) = 0, {plain}, {spanning})"
+
+
+def read_tables(raw_tables: str, as_browser: bool = False) -> str:
+    """Turn the scanner's tables into ones with `lines`: header rows, body rows and footer rows.
+
+    The header is the thead rows or, without any, the leading rows of only th cells. A table is
+    `broken` if a span is neither empty nor an integer, and `bad_span` is the first such. In a sound
+    table a rowspan below 1 means 1 and a colspan below 1 covers nothing. A broken table, and with
+    `as_browser` any, has its spans read by their leading digits, as a browser reads them. No span
+    reaches beyond its section.
+    """
+    rows_left = """CASE WHEN at < n_head THEN n_head WHEN at < size(parts.upper)
+        THEN size(parts.upper) ELSE size(raw.rows) END - at - 1"""
+    line = _line("written", rows_left, "true" if as_browser else "parts.bad_span IS NOT NULL")
+    head, body, foot = (
+        f"filter(raw.rows, written -> written.section = '{section}')"
+        for section in ("thead", "tbody", "tfoot")
+    )
+    is_data = """written.section = 'tbody'
+        AND (parts.upper[0].section = 'thead' OR array_contains(written.tags, 'td'))"""
+    table = let_sql(
+        f"""named_struct(
+            'comment_pos', raw.comment_pos, 'table_pos', raw.table_pos,
+            'comment_ids', raw.comment_ids, 'table_id', raw.table_id,
+            'broken', parts.bad_span IS NOT NULL, 'bad_span', parts.bad_span,
+            'repairs', {_repairs("raw") if as_browser else "raw.repairs"},
+            'n_header_rows', n_head, 'n_body_rows', size(parts.upper) - n_head,
+            'lines', transform(concat(parts.upper, {foot}), (written, at) -> {line}))""",
+        parts=f"""named_struct(
+            'upper', concat({head}, {body}), 'bad_span', {_first_bad_span("raw.rows")})""",
+        n_head=f"""int(array_position(
+            concat(transform(parts.upper, written -> {is_data}), array(true)), true)) - 1""",
+    )
+    return f"transform({raw_tables}, raw -> {table})"
+
+
+def _repairs(raw: str) -> str:
+    """Add to the scanner's repairs that a span had to be read as something else than it says."""
+    odd = rf"""NOT span.colspan RLIKE r'\A(?:[1-9][0-9]{{0,2}}|{_BROWSER_COLSPAN})\z'
+        OR NOT span.rowspan RLIKE r'\A[1-9][0-9]*+\z'"""
+    reread = f"exists(flatten({raw}.rows.spans), span -> {odd})"
+    return f"sort_array(concat({raw}.repairs, if({reread}, array('odd_span'), array())))"

@@ -38,6 +38,12 @@ def text_array(texts: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
+def sql_text(text: str) -> str:
+    """Spell a text as an SQL literal. The dollar sign could otherwise start a variable."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
+
+
 def has_value(text: Column) -> Column:
     """Whether `text` is neither null nor exactly one of the missing tokens."""
     return text.isNotNull() & ~text.isin(*MISSING_TOKENS)

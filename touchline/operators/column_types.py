@@ -1,13 +1,22 @@
-"""Deciding one type per column from all of its values, and converting to it."""
+"""Deciding one type per column from all of its values, and converting to it.
+
+A Spark schema stops being workable at some thousands of columns. The first names of a dataset
+therefore become real columns, and all later ones keys of a single VARIANT column, `overflow`.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.headers import counted_name
 from touchline.functions.parsing import DECIMAL_NUMBER, matches_whole
-from touchline.operators.grids import collect_schema, distinct_names, long_cells, once, widen
+from touchline.operators.column_dictionary import ColumnDictionary, own_cells
+from touchline.operators.grids import distinct_names, each_column, once
+from touchline.scratch import materialize
 
+MAX_SCHEMA_COLUMNS = 10_000
+OVERFLOW = "overflow"
 # Ids such as 00123456 and 12345e12 look like numbers and would not survive as such.
 ALWAYS_TEXT = ("team_id",)
 
@@ -29,12 +38,59 @@ def inferred_type() -> Column:
     )
 
 
-def widen_typed(rows: DataFrame, types: dict[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    """Stack grid rows by name, with one column of the given type for each name in `types`."""
-    slots = [f"_{position}" for position in range(len(types))]
-    casts = [f"try_cast({slot} AS {kind})" for slot, kind in zip(slots, types.values())]
-    wide = widen(rows, list(types), keep).toDF(*keep, *slots)
-    return wide.selectExpr(*keep, *casts).toDF(*keep, *distinct_names(list(types), keep))
+def variant_object(entries: Column) -> Column:
+    """Make one VARIANT object of an array of (key, value) structs; null if that is empty."""
+    return F.when(F.size(entries) > 0, F.to_variant_object(F.map_from_entries(entries)))
+
+
+def _overflow(max_columns: int) -> Column:
+    """The typed cells of an aligned row from column `max_columns` on, without the null ones."""
+    cell, name = "get(cells, step.slot)", "names[step.slot]"
+    first, last = f"greatest({max_columns} - step.col_order, 0)", "step.width - 1"
+    last_name = f"if({last} > {first}, {counted_name(name, f'step.skip + {last}')}, NULL)"
+    key = f"concat_ws(' .. ', {counted_name(name, f'step.skip + {first}')}, {last_name})"
+    casts = " ".join(
+        f"WHEN '{kind}' THEN cast(try_cast({cell} AS {kind}) AS variant)"
+        for kind in ("bigint", "double", "boolean", "string")
+    )
+    beyond = f"filter(layout, step -> step.col_order + step.width > {max_columns})"
+    entry = f"named_struct('key', {key}, 'value', CASE step.data_type {casts} END)"
+    return F.expr(f"filter(transform({beyond}, step -> {entry}), one -> one.value IS NOT NULL)")
+
+
+def stack_typed(
+    rows: DataFrame,
+    columns: ColumnDictionary,
+    types: DataFrame,
+    keep: Sequence[str] = (),
+    max_columns: int = MAX_SCHEMA_COLUMNS,
+) -> DataFrame:
+    """Stack one dataset's grid rows: the columns `keep`, then its first `max_columns`, typed.
+
+    `types` has the dataset's `col_order`, `width`, `column_name` and `data_type`. If there are more
+    columns, their typed values are in `overflow` by name. A cell that spans a folded run of them is
+    stored once there, under the key '<first name> .. <last name>'.
+    """
+    up_to_one_more = F.expr(f"least(width, {max_columns + 1} - col_order)")
+    first = types.where(f"col_order <= {max_columns}").withColumn("width", up_to_one_more)
+    found = each_column(first, "col_order").select("col_order", "column_name", "data_type")
+    schema, extra = sorted(found.collect()), []
+    if len(schema) > max_columns:
+        schema, extra = schema[:max_columns], [variant_object(F.col("_entries"))]
+        aligned = columns.align(rows, types.select("dataset", "col_order", "data_type"))
+        aligned = aligned.withColumn("_entries", _overflow(max_columns))
+    else:
+        aligned = columns.align(rows)
+    copies = f"int(greatest(least(step.width, {max_columns} - step.col_order), 0))"
+    in_order = f"flatten(transform(layout, step -> array_repeat(get(cells, step.slot), {copies})))"
+    casts = [f"try_cast(_cells[{place}] AS {kind}) AS _{place}" for place, _, kind in schema]
+    own = [*keep, *[OVERFLOW] * len(extra)]
+    return (
+        aligned.select(*keep, *extra, F.expr(in_order))
+        .toDF(*own, "_cells")
+        .selectExpr(*own, *casts)
+        .toDF(*own, *distinct_names([name for _, name, _ in schema], own))
+    )
 
 
 def flag_repeated_headers(rows: DataFrame) -> DataFrame:
@@ -54,26 +110,22 @@ def lift_banners(rows: DataFrame) -> DataFrame:
     return rows.withColumn("banner", once(banner)).withColumn("cells", once(without))
 
 
-def infer_types(rows: DataFrame, order: str, keep: Sequence[str] = ()) -> DataFrame:
+def column_types(rows: DataFrame, columns: ColumnDictionary, *figures: Column) -> DataFrame:
+    """Store the `types` of `stack_typed`, with any further aggregates of each column's `cell`."""
+    cells = own_cells(columns.align(rows)).groupBy("dataset", "col_order", "width", "column_name")
+    return materialize(cells.agg(inferred_type(), *figures), "column-types")
+
+
+def infer_types(
+    rows: DataFrame, order: str, keep: Sequence[str] = (), max_columns: int = MAX_SCHEMA_COLUMNS
+) -> DataFrame:
     """Stack grid rows into typed columns, in order of first appearance by the column `order`.
 
     Columns keep their names, so one like `Gls.1` needs backticks. Rows that are flagged as a
     `repeated_header` stay, but have no say in the types; their words are null in a column of
-    numbers. This reads `rows` twice: once now for the schema, and once when the result is used.
+    numbers. This reads the names and then the cells now, and both again when the result is used.
     """
-    voting = rows.selectExpr(order, "names", "if(repeated_header, NULL, cells) AS cells")
-    columns = (
-        long_cells(voting)
-        .groupBy("column_name")
-        .agg(inferred_type(), F.min(order).alias("first_row"))
-    )
-    positions = (
-        rows.groupBy("names")
-        .agg(F.min(order).alias("first_row"))
-        .select("first_row", F.posexplode("names").alias("col_pos", "column_name"))
-    )
-    ordered = columns.join(positions, ["column_name", "first_row"]).withColumn(
-        "first_seen", F.struct("first_row", "col_pos")
-    )
-    types = {row.column_name: row.data_type for row in collect_schema(ordered)}
-    return widen_typed(rows, types, [*keep, "repeated_header"])
+    columns = ColumnDictionary(rows, order)
+    voting = rows.withColumn("cells", F.expr("if(repeated_header, NULL, cells)"))
+    types = column_types(voting, columns)
+    return stack_typed(rows, columns, types, [*keep, "repeated_header"], max_columns)

@@ -4,9 +4,6 @@ Each operator takes a DataFrame with an `html` column, works on each page where
 a shuffle, and passes all other columns through.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -14,67 +11,114 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from touchline.functions import layout
+from touchline.functions.headers import number_slots, slot_names
 from touchline.functions.markup import html_comments, mentions_table
+from touchline.functions.spans import read_tables
+from touchline.functions.text import strip_white_space
 from touchline.operators import html_scan
+from touchline.operators.grids import once
 
 # The scanner travels inside the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(html_scan)
 
 VISIBLE = -1
 
-# Columns are counted in doubles, because markup can name a span beyond any integer type.
-SPANS = "array<struct<col_pos double, width double, first_row int, last_row int, text string>>"
-_TABLES = f"""array<struct<
-    comment_pos int, table_pos int, comment_ids array<string>, table_id string, broken boolean,
-    n_cols double, n_body_rows int, header_rows array<array<string>>, header_spans {SPANS},
-    rows array<array<string>>, spans {SPANS}
->>"""
-_ANCHORS = "array<array<struct<href string, text string>>>"
-
-
-def _scan(html: Column | str, scanner: Callable[[str], list], result_type: str) -> Column:
-    spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
+_RAW_PAGE = """struct<
+    tables array<struct<
+        comment_pos int, table_pos int, comment_ids array<string>, table_id string,
+        repairs array<string>,
+        rows array<struct<
+            section string, tags array<string>, texts array<string>,
+            spans array<struct<colspan string, rowspan string>>
+        >>
+    >>,
+    marked_cells array<struct<
+        tag string, mark string, links array<struct<href string, pieces array<string>>>
+    >>,
+    error string
+>"""
+
+
+def _scan(pages: DataFrame, as_browser: bool, mark: str | None) -> DataFrame:
+    spark_type = DataType.fromDDL(_RAW_PAGE)
+    arrow_type, scan_page = to_arrow_type(spark_type), html_scan.scan_page
+
+    def scan_alone(page: pa.Scalar) -> tuple:
+        try:
+            return *scan_page(str(page.as_buffer(), "utf-8", "replace"), as_browser, mark), None
+        except Exception as error:
+            return [], [], f"{type(error).__name__}: {error}"
 
     @F.arrow_udf(spark_type)
-    def scan_html(pages: pa.Array) -> pa.Array:
-        found = [
-            scanner(str(page.as_buffer(), "utf-8", "replace")) if page.is_valid else None
-            for page in pages
-        ]
-        return pa.array(found, arrow_type)
+    def scan_html(batch: pa.Array) -> pa.Array:
+        return pa.array([scan_alone(page) if page.is_valid else None for page in batch], arrow_type)
 
     # Without this mark Catalyst copies the call into every filter on its result, and each copy
     # parses the page again.
-    return scan_html.asNondeterministic()(html)
+    scanned = pages.withColumn("_page", scan_html.asNondeterministic()("html")).drop("html")
+    return scanned.select("*", "_page.marked_cells") if mark else scanned
 
 
-def html_tables(html: Column | str) -> Column:
-    """Read all tables of a page into an array; null html gives null.
+def parse_pages(pages: DataFrame, as_browser: bool = False, mark: str | None = None) -> DataFrame:
+    """Replace `html` by the far smaller array of its `tables`; null html gives null.
 
-    Visible tables come first and have `comment_pos` -1. `comment_ids` are the texts that follow
-    id=" anywhere in a table's comment. `rows` has the `n_body_rows` body rows and then the footer
-    rows. Cells that span are listed once, in `spans`, and nothing is padded, so a table takes no
-    more room than its markup until `grid_rows` lays it out. Hidden elements and tables without text
-    are left out. A table is `broken` if one of its spans is no whole number; its grid then is what
-    a browser would show.
-    """
-    return _scan(html, html_scan.scan_tables, _TABLES)
+    The tables are those of `read_tables`. Visible ones come first and have `comment_pos` -1.
+    `comment_ids` are the texts that follow id=" anywhere in a table's comment, and `repairs` names
+    the faults of its markup. Hidden elements and tables without text are left out. A page that
+    cannot be read for any reason has no tables and the message in `error`; it stops no other.
 
+    With `as_browser`, pages as they were served are read as the HTML standard prescribes: a comment
+    that is never closed runs to the end, a table outside any cell ends the open one, and a cut-off
+    tag and text between cells vanish. With `mark`, the same scan also gives the `marked_cells`.
+    """
+    tables = F.expr(read_tables("_page.tables", as_browser))
+    scanned = _scan(pages, as_browser, mark)
+    return scanned.select("*", "_page.error", once(tables).alias("tables")).drop("_page")
 
-def cell_anchors(html: Column | str, attribute: str, value: str) -> Column:
-    """List the anchors of every `td` outside comments whose `attribute` is `value`."""
-    return _scan(html, partial(html_scan.scan_anchors, attribute=attribute, value=value), _ANCHORS)
 
+def extract_tables(pages: DataFrame, as_browser: bool = False) -> DataFrame:
+    """Give one row per `table` of `parse_pages`."""
+    parsed = parse_pages(pages, as_browser)
+    return parsed.withColumn("table", F.explode("tables")).drop("tables", "error")
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Replace `html` by the far smaller array of its `tables`."""
-    return pages.withColumn("tables", html_tables("html")).drop("html")
 
+def with_grids(
+    tables: DataFrame, drop_placeholders: str = "false", max_bytes: int = layout.MAX_TEXT_BYTES
+) -> DataFrame:
+    """Lay each `table` out as a grid that has `n_levels` header levels and `n_slots` names.
 
-def extract_tables(pages: DataFrame) -> DataFrame:
-    """Give one row per table, with the fields of `html_tables` as columns."""
-    return parse_pages(pages).select("*", F.inline("tables")).drop("tables")
+    Of several header rows the blank ones do not count. The grid is null for a null table, for one
+    that claims more than `max_bytes` of text, and for one whose spans would take so long to work
+    out that it held up other pages.
+    """
+    lines, n_head = "table.lines", "table.n_header_rows"
+    header_lines, numbers_are_names = f"slice({lines}, 1, {n_head})", drop_placeholders != "false"
+    steps = {
+        "_covers": layout.line_covers(lines),
+        "_shape": layout.table_shape(lines, "_covers"),
+        "_folded": layout.folded_edges("_shape", header_lines, numbers_are_names),
+        "_edges": layout.affordable_edges("_shape", "_folded", f"size({lines})", max_bytes),
+        "_filled": layout.filled_lines(lines, "_covers", "_edges"),
+        "_levels": f"""filter(slice(_filled, 1, {n_head}),
+            level -> {n_head} = 1 OR exists(level, text -> text != ''))""",
+        # The generator keeps later filters from being pushed into the steps above; see `once`.
+        "_grid": f"""explode(array(named_struct(
+            'n_levels', array_size(_levels),
+            'names', {slot_names("_levels", "_edges", drop_placeholders)},
+            'edges', if(element_at(_edges, -1) >= size(_edges), _edges, NULL),
+            'rows', slice(_filled, {n_head} + 1, size(_filled)))))""",
+    }
+    for name, value in steps.items():
+        tables = tables.selectExpr("*", f"{value} AS {name}")
+    return tables.select(
+        "*",
+        "_grid.n_levels",
+        F.expr("array_size(_grid.names) AS n_slots"),
+        number_slots("_grid.names", "_grid.edges").alias("names"),
+        "_grid.edges",
+        "_grid.rows",
+    ).drop(*steps)
 
 
 def extract_comments(pages: DataFrame) -> DataFrame:
@@ -87,16 +131,25 @@ def extract_comments(pages: DataFrame) -> DataFrame:
     )
 
 
-def first_link(cell: Column, href_part: str) -> Column:
-    """The first of a cell's anchors whose href has `href_part`, or null."""
-    return F.get(F.filter(cell, lambda anchor: anchor["href"].contains(href_part)), 0)
+def extract_marked_cells(pages: DataFrame, mark: str) -> DataFrame:
+    """Replace `html` by the `marked_cells` outside comments: those with the attribute `mark`.
+
+    Each has its `tag`, the attribute's value as `mark`, and its `links`, hidden or not.
+    """
+    return _scan(pages, False, mark).drop("_page")
 
 
-def first_links(pages: DataFrame, href_part: str) -> DataFrame:
-    """Give one row per cell of an `anchors` column, with its first link that has `href_part`."""
-    link = first_link(F.col("cell"), href_part)
-    return (
-        pages.select("*", F.posexplode("anchors").alias("cell_pos", "cell"))
-        .withColumns({"href": link["href"], "link_text": link["text"]})
-        .drop("anchors", "cell")
-    )
+def first_links(value: str, href_part: str) -> Column:
+    """For each td of `marked_cells` whose mark is `value`, its first link with `href_part`.
+
+    That is a struct of `href` and `link_text`, both null if there is none. The text is the link's
+    pieces between tags, each stripped, with nothing between them.
+    """
+
+    def first_link(cell: Column) -> Column:
+        link = F.get(F.filter(cell["links"], lambda link: link["href"].contains(href_part)), 0)
+        text = F.array_join(F.transform(link["pieces"], strip_white_space), "")
+        return F.struct(link["href"].alias("href"), text.alias("link_text"))
+
+    wanted = F.filter("marked_cells", lambda cell: (cell["mark"] == value) & (cell["tag"] == "td"))
+    return F.transform(wanted, first_link)

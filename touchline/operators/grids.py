@@ -1,9 +1,12 @@
 """Cleaning, tagging and stacking tables whose columns are known only from the data.
 
-A *grid* is one row that holds a whole table as `names`, `rows` and, if it is from a page, `spans`.
-A *grid row* is one row of it, as `names` and `cells`. While names stay data, any number of layouts
-fit into one DataFrame and stacking them costs nothing. CSV is written straight from that form; real
-columns are made only for a declared list of them, or for a typed table.
+A *grid* is one row that holds a whole table as `names` and `rows`. A *grid row* is one row of it,
+as `names` and `cells`. While names stay data, any number of layouts fit into one DataFrame and
+stacking them costs nothing. CSV is written straight from that form; real columns are made only for
+a declared list of them, or for a typed table.
+
+A grid from a page also has `edges`. They are null unless wide spans have folded it, so that a name
+and the cells under it stand for a run of columns; see `touchline.functions.layout`.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,13 +16,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.errors import InputError
+from touchline.functions.headers import name_number, name_parts
+from touchline.functions.layout import slot_width
 from touchline.functions.parsing import drop_thousands_commas
-from touchline.functions.spans import laid_out
 from touchline.functions.text import has_value, text_array
 
-PAGE_GRID = ("names", "rows", "spans")
-MAX_SCHEMA_COLUMNS = 10_000
+PAGE_GRID = ("names", "edges", "rows")
+_COLUMNS_PER_SHARE = 65_536
 
 
 class Field(NamedTuple):
@@ -47,35 +50,20 @@ def _explode(df: DataFrame, array: str, position: str, element: str) -> DataFram
 
 
 @cache
-def _filled_rows(has_spans: bool) -> Column:
-    """The `row_pos` and `cells` of a grid's rows that have a value, found without laying it out."""
-
-    def is_filled(row: Column) -> Column:
-        def fills(span: Column) -> Column:
-            covers = row["row_pos"].between(span["first_row"], span["last_row"])
-            return covers & has_value(span["text"])
-
-        spanned = F.exists("spans", fills) if has_spans else F.lit(False)
-        return F.exists(row["cells"], has_value) | spanned
-
+def _filled_rows() -> Column:
+    """The `row_pos` and `cells` of a grid's rows that have a value."""
     numbered = "transform(rows, (cells, at) -> named_struct('row_pos', at, 'cells', cells))"
-    return F.filter(F.expr(numbered), is_filled)
+    return F.filter(F.expr(numbered), lambda row: F.exists(row["cells"], has_value))
 
 
 def with_row_counts(grids: DataFrame) -> DataFrame:
     """Count as `n_rows` the rows of each grid that `clean_rows` keeps, without exploding it."""
-    filled = _filled_rows("spans" in grids.columns)
-    return grids.withColumn("n_rows", F.array_size(filled).cast("bigint"))
-
-
-def _laid_out_cells(rows: DataFrame) -> Column:
-    return F.expr(laid_out("cells", "spans", "row_pos") if "spans" in rows.columns else "cells")
+    return grids.withColumn("n_rows", F.array_size(_filled_rows()).cast("bigint"))
 
 
 def grid_rows(grids: DataFrame) -> DataFrame:
-    """Explode grids into grid rows, numbered from 0 in `row_pos`, and only then copy spans out."""
-    rows = _explode(grids, "rows", "row_pos", "cells")
-    return rows.withColumn("cells", once(_laid_out_cells(rows))).drop("spans")
+    """Explode grids into grid rows, numbered from 0 in `row_pos`."""
+    return _explode(grids, "rows", "row_pos", "cells")
 
 
 def clean_cell(cell: Column, tidy: Callable[[Column], Column] = drop_thousands_commas) -> Column:
@@ -91,12 +79,12 @@ def clean_rows(
     Dropped rows leave gaps in `row_pos`. Footers and repeated headers stay. Grids that have a
     `first_row` also get a `row_index`, which counts their kept rows on from there.
     """
-    filled = grids.withColumn("rows", _filled_rows("spans" in grids.columns))
+    filled = grids.withColumn("rows", _filled_rows())
     rows = _explode(filled, "rows", "_kept", "_row").select("*", "_row.*")
     if "first_row" in grids.columns:
         rows = rows.withColumn("row_index", F.expr("first_row + _kept"))
-    cells = F.transform(_laid_out_cells(rows), lambda cell: clean_cell(cell, tidy))
-    return rows.withColumn("cells", once(cells)).drop("spans", "first_row", "_kept", "_row")
+    cells = F.transform("cells", lambda cell: clean_cell(cell, tidy))
+    return rows.withColumn("cells", once(cells)).drop("first_row", "_kept", "_row")
 
 
 def section() -> Column:
@@ -104,10 +92,45 @@ def section() -> Column:
     return F.expr("if(row_pos < n_body_rows, 'body', 'foot') AS section")
 
 
+def each_column(runs: DataFrame, position: str) -> DataFrame:
+    """Repeat each row for all `width` columns of its run, a share of them at a time.
+
+    `position` counts on from the run's first column, and so does a `column_name`.
+    """
+    counted = {position: F.expr(f"{position} + _step")}
+    if "column_name" in runs.columns:
+        parts, first = name_parts("column_name"), name_number("column_name")
+        stem = f"struct({parts} AS parts, {first} AS first)"
+        runs = runs.withColumn("_stem", F.expr(f"if(width > 1, {stem}, NULL)"))
+        later = "array_join(_stem.parts, string(_stem.first + _step))"
+        counted["column_name"] = F.expr(f"if(_step = 0, column_name, {later})")
+    last = f"least(_share + {_COLUMNS_PER_SHARE}, width) - 1"
+    return (
+        runs.selectExpr("*", f"explode(sequence(0, width - 1, {_COLUMNS_PER_SHARE})) AS _share")
+        .selectExpr("*", f"explode(sequence(_share, {last})) AS _step")
+        .withColumns(counted)
+        .drop("width", "_stem", "_share", "_step")
+    )
+
+
+def _unfolded(slots: DataFrame) -> DataFrame:
+    """Turn one row per slot, numbered in `col_pos`, into one row per column."""
+    if "edges" not in slots.columns:
+        return slots
+    first_column = F.expr("coalesce(get(edges, col_pos), col_pos)")
+    runs = slots.withColumns({"width": F.expr(slot_width("col_pos")), "col_pos": first_column})
+    return each_column(runs.drop("edges"), "col_pos")
+
+
+def by_column(grids: DataFrame, array: str, element: str) -> DataFrame:
+    """Explode an `array` that has one `element` per slot into one row per column `col_pos`."""
+    return _unfolded(_explode(grids, array, "col_pos", element))
+
+
 def long_cells(rows: DataFrame) -> DataFrame:
-    """Give one row per grid row and name: `col_pos`, `column_name` and `cell`."""
+    """Give one row per grid row and column: `col_pos`, `column_name` and `cell`."""
     cells = _explode(rows, "names", "col_pos", "column_name")
-    return cells.withColumn("cell", F.get("cells", "col_pos")).drop("cells")
+    return _unfolded(cells.withColumn("cell", F.get("cells", "col_pos")).drop("cells"))
 
 
 def declared_rows(grids: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -117,7 +140,7 @@ def declared_rows(grids: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """
     headers = text_array([field.header for field in fields])
     slots = F.transform(headers, lambda name: (F.array_position("names", name) - 1).cast("int"))
-    rows = clean_rows(grids.withColumn("_slots", once(slots)).drop("names"))
+    rows = clean_rows(grids.withColumn("_slots", once(slots)).drop("names", "edges"))
     values = {
         field.name: field.convert(F.expr(f"get(cells, _slots[{place}])"))
         for place, field in enumerate(fields)
@@ -178,23 +201,6 @@ def first_seen_names(grids: DataFrame, order: str, *keys: str) -> DataFrame:
     )
 
 
-def column_order(grids: DataFrame, order: str) -> list[str]:
-    """List all names that occur, by first appearance: by the column `order`, then by position."""
-    found = first_seen_names(grids, order).select("first_seen", "column_name").collect()
-    return [name for _, name in sorted(found)]
-
-
-def collect_schema(columns: DataFrame) -> list:
-    """Fetch the rows that describe a typed table, in `first_seen` order, or refuse them all."""
-    found = columns.orderBy("first_seen").limit(MAX_SCHEMA_COLUMNS + 1).collect()
-    if len(found) > MAX_SCHEMA_COLUMNS:
-        raise InputError(
-            f"over {MAX_SCHEMA_COLUMNS} distinct column names make no workable Spark schema; "
-            "export them as CSV or use long_cells instead"
-        )
-    return found
-
-
 def widen(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Stack grid rows by name: the columns `keep`, then one text column for each of `names`."""
     aligned = _cells_under(text_array(names))

@@ -1,17 +1,18 @@
-"""The per-page step of extraction: following nested tags, which no Spark expression can do."""
+"""The per-page step of extraction: following nested tags, which no Spark expression can do.
+
+Cells come out as they were written. What a span means, which rows are the header, where a cell
+lies and which link counts is all decided in Spark.
+"""
 
-import math
 import re
-from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
 from touchline.functions.markup import ATTRIBUTES, DECLARATION, SCRIPT_OR_STYLE, TAG_NAME
 
-# A broken table is laid out as a browser shows it, and browsers read larger spans as this one.
-_BROWSER_COLSPAN = 1000
+# A cell repeats the content of all tables inside it. Nesting may multiply a page up to this size.
+_MOST_REPEATED = 2**26
 # Elements that never have content, and elements that end where the next of their kind starts.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("p li dt dd option".split())
@@ -21,7 +22,7 @@ _CONTENT_DEPTH = 4
 _CELLS = ("td", "th")
 
 _MARKUP = (
-    rf"<!--(?P<comment>.*?)-->|{SCRIPT_OR_STYLE}|{DECLARATION}"
+    rf"<!--(?P<comment>.*?)(?:-->|\Z)|{SCRIPT_OR_STYLE}|{DECLARATION}"
     rf"|<(?P<start>(?P<tag>{TAG_NAME})(?P<attributes>{ATTRIBUTES}))>?"
     rf"|</(?P<end>{TAG_NAME}){ATTRIBUTES}>?"
 )
@@ -30,128 +31,46 @@ _MARKUP = (
 _PLAIN = r'(?: (?!style|colspan|rowspan)[a-z-]++="[^"<>]*+")*+>'
 _CELL_END, _ROW_END = "\x00", "\x01"
 _TEXT = f"[^<{_CELL_END}{_ROW_END}]*+"
-_PLAIN_CELL = rf"<t[dh]{_PLAIN}{_TEXT}(?:</t[dh]>|(?:</?(?:a|b|img|span){_PLAIN}{_TEXT})++</t[dh]>)"
+_INLINE = "|".join([f"img{_PLAIN}", *(f"{n}{_PLAIN}{_TEXT}</{n}>" for n in ("a", "b", "span"))])
+_PLAIN_CELL = "|".join(
+    rf"<{n}{_PLAIN}{_TEXT}(?:</{n}>|(?:<(?:{_INLINE}){_TEXT})++</{n}>)" for n in _CELLS
+)
 _PLAIN_ROW = rf"tr{_PLAIN}(?:{_PLAIN_CELL})++</tr>"
 _PLAIN_ROWS = rf"<(?P<rows>(?-i:{_PLAIN_ROW}(?:\s*+<{_PLAIN_ROW})*+))"
-_FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
-_ROWS_OR_TOKEN = re.compile(f"{_PLAIN_ROWS}|{_MARKUP}", _FLAGS)
+_TOKEN = re.compile(f"{_PLAIN_ROWS}|{_MARKUP}", re.ASCII | re.DOTALL | re.IGNORECASE)
 _PLAIN_TAG = re.compile("<[^>]*+>")
+_PLAIN_LINK = re.compile("<a([^>]*+)>([^<]*+)")
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _QUOTED_ID = re.compile('id="(?=([^"]*+)")')
 # Eight digits are beyond Unicode already, and `unescape` cannot convert thousands of them.
 _LONG_ENTITY = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
-_SPAN = re.compile(r"\s*+\+?([0-9]++)\s*+")
 _GAP = re.compile(r"\s(?:(?<=[\r\n])[\r\n]*|\s+)")  # Line breaks, or two and more white spaces.
 
 
-def _tokens(markup: str, pattern: re.Pattern) -> Iterator[tuple[str | None, re.Match | str]]:
-    """Yield ('text', decoded text) and, for markup, (name of its outer group, match)."""
-    # Comment markers that are never closed are text; each would otherwise be followed to the end.
-    head, last_close, tail = _LONG_ENTITY.sub(r"&#\1", markup).rpartition("-->")
-    markup = head + last_close + tail.replace("<!--", "&lt;!--")
-    position = 0
-    for match in pattern.finditer(markup):
-        if match.start() > position:
-            yield "text", unescape(markup[position : match.start()])
-        position = match.end()
-        yield match.lastgroup, match
-    yield "text", unescape(markup[position:])
-
-
 def _attributes(source: str) -> dict[str, str]:
     found = reversed(_ATTRIBUTE.findall(source)) if source else ()
     return {name.lower(): unescape("".join(value)) for name, *value in found}
 
 
-class _Row:
-    """A row's cell texts, and the (colspan, rowspan) of those positions that have one."""
+def _plain_links(content: str) -> list[tuple[str | None, list[str]]]:
+    links = _PLAIN_LINK.findall(content) if "<" in content else ()
+    return [(_attributes(tag).get("href"), [unescape(text)] if text else []) for tag, text in links]
+
+
+class _Row(NamedTuple):
+    """A row's cell `texts`, the `tags` among them, and the raw `spans` up to the last with any."""
 
-    def __init__(self, texts: list[str], only_th: bool):
-        self.texts, self.only_th = texts, only_th
-        self.spans: dict[int, tuple[float, float]] = {}
+    section: str
+    tags: set[str]
+    texts: list[str]
+    spans: list[tuple[str | None, str | None] | None]
 
 
 class _Table:
-    """A table's rows by section, as they were written."""
+    """A table's rows in document order, and the faults that were passed over in reading them."""
 
     def __init__(self, table_id: str | None):
-        self.table_id, self.broken, self.has_text = table_id, False, False
-        self.sections: dict[str, list[_Row]] = {"thead": [], "tbody": [], "tfoot": []}
-
-    def read_span(self, value: str) -> float:
-        """Read a span by its leading digits, however many, and note it if it is no whole number."""
-        digits = _SPAN.match(value)
-        self.broken |= not digits or digits.end() < len(value)
-        return float(digits[1]) if digits else 1
-
-    def grid(self) -> tuple:
-        """Give the table's width, and the plain cells and the spans of its header and its data."""
-        head, body, foot = self.sections.values()
-        if not head:
-            leading = next((i for i, row in enumerate(body) if not row.only_th), len(body))
-            head, body = body[:leading], body[leading:]
-        if self.broken:
-            for row in head + body + foot:
-                row.spans = {at: (min(w, _BROWSER_COLSPAN), h) for at, (w, h) in row.spans.items()}
-        header, data = _Layout(head), _Layout(body, foot)
-        shape = self.table_id, self.broken, max(header.width, data.width), len(body)
-        return *shape, header.rows, sorted(header.spans), data.rows, sorted(data.spans)
-
-
-class _Layout:
-    """Where the cells of some sections lie, worked out without copying any of them.
-
-    `spans` are disjoint rectangles (column, width, first row, last row, text). `rows` has the other
-    cells, which fill the free columns from the left.
-    """
-
-    def __init__(self, *sections: list[_Row]):
-        self.rows, self.spans, self.width = [], [], 0
-        covered_until = -1
-        for section in sections:
-            end = len(self.rows) + len(section)
-            for number, row in enumerate(section, len(self.rows)):
-                if number > covered_until:
-                    # The columns from `_edges[i]` to the next edge are taken up to row `_until[i]`.
-                    self._edges, self._until = [0], [-1]
-                    if not row.spans:
-                        self._add(row.texts, len(row.texts))
-                        continue
-                plain, column = [], 0
-                for position, text in enumerate(row.texts):
-                    column = self._first_free(column, number)
-                    width, height = row.spans.get(position, (1, 1))
-                    if position in row.spans:
-                        last = int(min(number + height, end)) - 1
-                        self._cover(column, column + width, number, last, text)
-                        covered_until = max(covered_until, last)
-                    else:
-                        plain.append(text)
-                    column += width
-                self._add(plain, column)
-
-    def _add(self, plain: list[str], width: float) -> None:
-        self.rows.append(plain)
-        self.width = max(self.width, width)
-
-    def _first_free(self, column: float, number: int) -> float:
-        at = bisect_right(self._edges, column) - 1
-        while self._until[at] >= number:
-            at += 1
-        return max(column, self._edges[at])
-
-    def _cover(self, left: float, right: float, first: int, last: int, text: str) -> None:
-        """Claim a rectangle, except where a span from above is in the way."""
-        edges, until = self._edges, self._until
-        for edge in (left, right):
-            if edges[(at := bisect_right(edges, edge)) - 1] != edge:
-                edges.insert(at, edge)
-                until.insert(at, until[at - 1])
-        for at in range(bisect_left(edges, left), bisect_left(edges, right)):
-            if until[at] < last:
-                top = max(first, until[at] + 1)
-                self.spans.append((edges[at], edges[at + 1] - edges[at], top, last, text))
-                until[at] = last
+        self.table_id, self.has_text, self.rows, self.repairs = table_id, False, [], set()
 
 
 class _Element(NamedTuple):
@@ -159,146 +78,182 @@ class _Element(NamedTuple):
 
     tag: str
     hidden: bool = False
+    between_cells: bool = False
     table: _Table | None = None
     row: _Row | None = None
     text_start: int = 0
 
 
-class _TableReader:
-    """Collects the tables and comments of one piece of markup."""
+class _Reader:
+    """Collects the tables, comments and marked cells of one piece of markup."""
 
-    def __init__(self, markup: str):
-        self.tables: list[_Table] = []
-        self.comments: list[str] = []
-        self._text: list[str] = []
+    def __init__(self, markup: str, as_browser: bool, mark: str | None = None):
+        self.tables, self.comments, self.marked_cells, self.ends_in_comment = [], [], [], False
+        self._as_browser, self._mark, self._room = as_browser, mark, _MOST_REPEATED + len(markup)
+        self._text, self._links, self._link_text, self._open_marked = [], [], None, {}
         # The page itself stands at the bottom and, like a table, is ended by nothing inside it.
-        self._open = [_Element("table")]
-        self._places: dict[str, list[int]] = defaultdict(list)
-        for kind, token in _tokens(markup, _ROWS_OR_TOKEN):
-            if kind == "start":
-                self._start(token["tag"].lower(), _attributes(token["attributes"]))
-            elif kind == "end":
-                self._end(token["end"].lower())
-            elif kind == "text" and not self._open[-1].hidden:
-                self._text.append(token)
-            elif kind == "rows":
-                self._plain_rows(token[0])
-            elif kind == "comment":
-                self.comments.append(token["comment"])
-        while len(self._open) > 1:
-            self._close()
-
-    def _start(self, tag: str, attributes: dict[str, str]) -> None:
-        if tag in _DEPTH and tag != "table":
-            if self._open[-1].table is None:
-                return
-            self._close_from_depth(_DEPTH[tag])
+        self._open, self._places = [_Element("table")], defaultdict(list)
+        markup, position = _LONG_ENTITY.sub(r"&#\1", markup), 0
+        if as_browser:
+            markup = markup.removesuffix("</")
+        else:
+            head, last_close, tail = markup.rpartition("-->")
+            markup = head + last_close + tail.replace("<!--", "&lt;!--")
+        for token in _TOKEN.finditer(markup):
+            if token.start() > position:
+                self._add_text(unescape(markup[position : token.start()]))
+            position = token.end()
+            self._take(token.lastgroup, token)
+        if position < len(markup):
+            self._add_text(unescape(markup[position:]))
+        self._close_down_to(1)
+
+    def _take(self, kind: str | None, token: re.Match) -> None:
+        if kind == "rows":
+            self._plain_rows(token[0])
+        elif kind == "comment":
+            self.comments.append(token["comment"])
+            self.ends_in_comment = token.end("comment") == token.end()
+        elif kind and self._as_browser and token[0][-1] != ">":
+            self._note("cut_off_tag")
+        elif kind:
+            tag = (token["tag"] or token["end"]).lower()
+            if tag == "a" or tag in _DEPTH:
+                self._link_text = None
+            if kind == "end":
+                self._end(tag)
+            elif self._make_way(tag):
+                self._start(tag, _attributes(token["attributes"]))
+
+    def _note(self, repair: str) -> None:
+        if table := self._open[-1].table:
+            table.repairs.add(repair)
+
+    def _add_text(self, text: str) -> None:
+        _, hidden, between_cells, table, _, _ = self._open[-1]
+        if self._link_text is not None:
+            self._link_text.append(text)
+        if table and not hidden:
+            if between_cells and text.strip():
+                self._note("text_between_cells")
+                text = "" if self._as_browser else text
+            self._text.append(text)
+            table.has_text = table.has_text or bool(text.strip())
+
+    def _make_way(self, tag: str) -> bool:
+        """End what cannot hold a new `tag` and imply what must; False if it has no place here."""
+        parent = self._open[-1]
+        if tag == "table":
+            if self._as_browser and parent.between_cells:
+                self._close_down_to(self._places["table"][-1])
+        elif tag in _DEPTH and parent.table is None:
+            self._end("td")
+            return tag == "td" and self._mark is not None
+        elif tag in _DEPTH:
+            while _DEPTH.get(self._open[-1].tag, _CONTENT_DEPTH) >= _DEPTH[tag]:
+                self._close_down_to(len(self._open) - 1)
             if tag in _CELLS and self._open[-1].tag != "tr":
+                self._note("implied_row")
                 self._start("tr", {})
-        elif tag in _ENDED_BY_SIBLING and self._open[-1].tag == tag:
+        elif tag in _ENDED_BY_SIBLING and parent.tag == tag:
             self._close()
-        _, hidden, table, row, _ = self._open[-1]
+        return True
+
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
+        _, hidden, between_cells, table, row, _ = self._open[-1]
         hidden = hidden or "display:none" in attributes.get("style", "").replace(" ", "")
         if tag == "table":
-            table = _Table(attributes.get("id"))
-            self.tables.append(table)
+            self.tables.append(table := _Table(attributes.get("id")))
         elif tag == "tr" and not hidden:
-            row = _Row([], only_th=True)
-            self._section().append(row)
-        elif tag in _CELLS and not hidden:
-            row.only_th &= tag == "th"
+            table.rows.append(row := _Row(self._section(), set(), [], []))
+        elif tag in _CELLS and row and not hidden:
+            row.tags.add(tag)
             if "colspan" in attributes or "rowspan" in attributes:
-                width = table.read_span(attributes.get("colspan", "1"))
-                height = table.read_span(attributes.get("rowspan", "1"))
-                row.spans[len(row.texts)] = (width or 1, height or math.inf)
+                row.spans.extend([None] * (len(row.texts) - len(row.spans)))
+                row.spans.append((attributes.get("colspan"), attributes.get("rowspan")))
         elif tag == "br" and not hidden:
             self._text.append("\n")
+        elif tag == "a" and self._open_marked:
+            self._link_text = []
+            self._links.append((attributes.get("href"), self._link_text))
+        if tag in _CELLS and self._mark in attributes:
+            self.marked_cells.append((tag, attributes[self._mark], links := []))
+            self._open_marked[len(self._open)] = links, len(self._links)
+        if tag in _DEPTH:
+            between_cells = tag not in (*_CELLS, "caption")
         if tag not in _VOID:
             self._places[tag].append(len(self._open))
-            self._open.append(_Element(tag, hidden, table, row, len(self._text)))
+            self._open.append(_Element(tag, hidden, between_cells, table, row, len(self._text)))
 
     def _plain_rows(self, markup: str) -> None:
-        if self._open[-1].table is None:
-            return
-        self._close_from_depth(_DEPTH["tr"])
-        if self._open[-1].hidden:
+        self._link_text, in_table = None, self._make_way("tr")
+        if self._mark:
+            cell = rf'(?s)<(t[dh])[^>]*? {re.escape(self._mark)}="([^"]*+)"[^>]*+>(.*?)</t[dh]>'
+            self.marked_cells += [
+                (tag, unescape(value), _plain_links(content))
+                for tag, value, content in re.findall(cell, markup)
+            ]
+            self._links += _plain_links(markup) if self._open_marked else ()
+        if not in_table or self._open[-1].hidden:
             return
+        table, section = self._open[-1].table, self._section()
         text = markup.replace("</td>", _CELL_END).replace("</th>", _CELL_END)
         text = unescape(_PLAIN_TAG.sub("", text.replace(f"{_CELL_END}</tr>", _ROW_END)))
         self._text.append(text.replace(_CELL_END, "").replace(_ROW_END, ""))
-        self._section().extend(
-            _Row(list(map(str.strip, row.split(_CELL_END))), only_th="<td" not in source)
-            for source, row in zip(markup.split("</tr>")[:-1], _GAP.sub(" ", text).split(_ROW_END))
-        )
+        table.has_text = table.has_text or bool(self._text[-1].strip())
+        for source, row in zip(markup.split("</tr>")[:-1], _GAP.sub(" ", text).split(_ROW_END)):
+            tags = {"td" if "<td" in source else "th", "th" if "<th" in source else "td"}
+            table.rows.append((section, tags, list(map(str.strip, row.split(_CELL_END))), []))
 
-    def _section(self) -> list[_Row]:
-        parent = self._open[-1]
-        return parent.table.sections.get(parent.tag, parent.table.sections["tbody"])
+    def _section(self) -> str:
+        return self._open[-1].tag if self._open[-1].tag in ("thead", "tfoot") else "tbody"
 
     def _end(self, tag: str) -> None:
         """Close the nearest open `tag`, unless a shallower table part stands in between."""
-        if not self._places[tag]:
-            return
-        place, depth = self._places[tag][-1], _DEPTH.get(tag, _CONTENT_DEPTH)
-        if place < len(self._open) - 1:
+        place, depth = (self._places[tag] or [0])[-1], _DEPTH.get(tag, _CONTENT_DEPTH)
+        if 0 < place < len(self._open) - 1:
             shallower = (self._places[part] for part in _DEPTH if _DEPTH[part] < depth)
-            if any(places and places[-1] > place for places in shallower):
-                return
-        while len(self._open) > place:
+            place = 0 if any(places and places[-1] > place for places in shallower) else place
+        if place:
+            self._close_down_to(place + 1)
             self._close()
+        else:
+            self._note("unmatched_end_tag")
 
-    def _close_from_depth(self, depth: int) -> None:
-        while _DEPTH.get(self._open[-1].tag, _CONTENT_DEPTH) >= depth:
+    def _close_down_to(self, n_open: int) -> None:
+        while len(self._open) > n_open:
+            self._note("unclosed_table" if self._open[-1].tag == "table" else "implied_end_tag")
             self._close()
 
     def _close(self) -> None:
-        tag, hidden, table, row, start = self._open.pop()
+        tag, hidden, _, table, row, start = self._open.pop()
         self._places[tag].pop()
-        if tag in _CELLS and not hidden:
-            row.texts.append(_GAP.sub(" ", "".join(self._text[start:]).strip()))
-        elif tag == "table":
-            table.has_text = any(map(str.strip, self._text[start:]))
-
-
-def scan_tables(html: str) -> list[tuple]:
-    """Return a page's visible tables and then those of each comment."""
-    page = _TableReader(html)
+        if tag in _CELLS and row and not hidden:
+            self._text[start:] = [text := "".join(self._text[start:])]
+            row.texts.append(_GAP.sub(" ", text.strip()))
+            self._room -= len(text)
+        elif tag == "table" and table.has_text and (outer := self._open[-1].table):
+            outer.has_text = True
+        if len(self._open) in self._open_marked:
+            links, first = self._open_marked.pop(len(self._open))
+            links += self._links[first:]
+            self._room -= sum(len(repr(link)) for link in links)
+        if self._room < 0:
+            raise OverflowError("tables nest so deeply that their cells repeat too much text")
+
+
+def scan_page(html: str, as_browser: bool = False, mark: str | None = None) -> tuple[list, list]:
+    """Return a page's tables, first the visible ones, and its cells with the attribute `mark`."""
+    page = _Reader(html, as_browser, mark)
     parts = [(-1, [], page)] + [
-        (position, _QUOTED_ID.findall(comment), _TableReader(comment))
+        (position, _QUOTED_ID.findall(comment), _Reader(comment, as_browser))
         for position, comment in enumerate(page.comments)
     ]
-    return [
-        (comment_pos, table_pos, ids, *table.grid())
+    for table in parts[-1][2].tables if page.ends_in_comment else ():
+        table.repairs.add("unclosed_comment")
+    tables = [
+        (comment_pos, table_pos, ids, table.table_id, sorted(table.repairs), table.rows)
         for comment_pos, ids, part in parts
         for table_pos, table in enumerate(table for table in part.tables if table.has_text)
     ]
-
-
-def scan_anchors(html: str, attribute: str, value: str) -> list[list[tuple[str | None, str]]]:
-    """Return the (href, text) of the anchors in each `td` that has the given attribute value."""
-    other_cell = rf't[dh](?: [a-z-]++="(?!{re.escape(value)}")[^"<>&]*+")*+>[^<]*+</t[dh]>'
-    pattern = re.compile(rf"<(?P<others>{other_cell}(?:<{other_cell})*+)|{_MARKUP}", _FLAGS)
-    cells: list[list] = []
-    open_cells: list[list | None] = [None]  # One entry per level of nested tables.
-    pieces = None
-    for kind, token in _tokens(html, pattern):
-        if kind == "text" and pieces is not None:
-            pieces.append(token.strip())
-        if kind not in ("start", "end", "others"):
-            continue
-        tag, opens = (token["tag"] or token["end"] or "td").lower(), kind == "start"
-        if tag == "a" or tag in _DEPTH:
-            pieces = None
-        if tag == "a" and opens:
-            pieces = []
-            for cell in open_cells:
-                if cell is not None:
-                    cell.append((_attributes(token["attributes"]).get("href"), pieces))
-        elif tag == "table":
-            open_cells = [*open_cells, None] if opens else open_cells[:-1] or [None]
-        elif tag == "td" and opens and _attributes(token["attributes"]).get(attribute) == value:
-            cells.append([])
-            open_cells[-1] = cells[-1]
-        elif tag in _DEPTH:
-            open_cells[-1] = None
-    return [[(href, "".join(text)) for href, text in cell] for cell in cells]
+    return tables, page.marked_cells

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.headers import page_column_names
-from touchline.operators.extract import VISIBLE
+from touchline.functions.layout import MAX_TEXT_BYTES
+from touchline.operators.extract import VISIBLE, with_grids
+from touchline.operators.grids import PAGE_GRID
 
 OK = "ok"
 PAGE_MISSING = "page_missing"
@@ -15,9 +16,7 @@ PARSE_ERROR = "parse_error"
 TABLE_NOT_FOUND = "table_not_found"
 TOO_WIDE = "too_wide"
 
-# The names and cells of one table row must fit into one Spark row, which ends at 2 GiB. A page that
-# claims more columns than that can hold fails by itself, with a status, instead of failing the job.
-_COLUMNS_IN_A_SPARK_ROW = 2**31 // 64
+NO_HTML = "no fetch of this address has html"
 
 
 @dataclass(frozen=True)
@@ -42,18 +41,22 @@ def table_from_comments(tables: Column, table_id: str | Column) -> Column:
     return F.get(F.filter(tables, lambda t: F.array_contains(t["comment_ids"], table_id)), 0)
 
 
-def table_by_headers(tables: Column, keywords: Sequence[str], match_all: bool = False) -> Column:
-    """Take the first visible table with any, or every, keyword inside one of its header cells.
+def has_keywords(table: Column, keywords: Sequence[str], match_all: bool = False) -> Column:
+    """Whether any, or every, keyword is inside one of a table's header cells.
 
     The test is for a case-sensitive substring, so 'Pos' is also found in 'Poss'.
     """
-    quantifier = F.forall if match_all else F.exists
+    cells = F.flatten(F.slice(table["lines"], 1, table["n_header_rows"])["texts"])
+    return (F.forall if match_all else F.exists)(
+        F.lit(list(keywords)), lambda word: F.exists(cells, lambda cell: cell.contains(word))
+    )
+
+
+def table_by_headers(tables: Column, keywords: Sequence[str], match_all: bool = False) -> Column:
+    """Take the first visible table that `has_keywords`."""
 
     def fits(table: Column) -> Column:
-        cells = F.concat(F.flatten(table["header_rows"]), table["header_spans"]["text"])
-        return (table["comment_pos"] == VISIBLE) & quantifier(
-            F.lit(list(keywords)), lambda word: F.exists(cells, lambda cell: cell.contains(word))
-        )
+        return (table["comment_pos"] == VISIBLE) & has_keywords(table, keywords, match_all)
 
     return F.get(F.filter(tables, fits), 0)
 
@@ -72,64 +75,65 @@ def choose_table(tables: Column, spec: TableSpec) -> Column:
     )
 
 
-def fits_a_row(n_cols: Column) -> Column:
-    """Whether Spark could hold one row of a table with that many columns."""
-    return n_cols <= _COLUMNS_IN_A_SPARK_ROW
+def table_label(table: str) -> str:
+    """SQL that tells a reader where a table is, as in 'table 0 in comment 2 (id stats)'."""
+    return f"""concat_ws(' ', 'table', {table}.table_pos,
+        if({table}.comment_pos = {VISIBLE}, NULL, concat('in comment ', {table}.comment_pos)),
+        concat('(id ', {table}.table_id, ')'))"""
 
 
-def locate_status(tables: Column, chosen: Column) -> Column:
-    """Say whether a table was chosen and, if not, why."""
-    return (
-        F.when(~fits_a_row(chosen["n_cols"]), TOO_WIDE)
-        .when(chosen.isNotNull(), OK)
-        .when(tables.isNull(), PAGE_MISSING)
-        .when(F.array_contains(tables["broken"], True), PARSE_ERROR)
-        .otherwise(TABLE_NOT_FOUND)
-    )
+def span_fault(table: str) -> str:
+    """SQL that names a broken table and quotes the span at fault; null for any other table."""
+    span = f"""{table}.bad_span.name, '="', {table}.bad_span.value, '"'"""
+    return f"concat({table_label(table)}, ' has ', {span}, ', which is no integer')"
 
 
-def failure_detail(status: Column) -> Column:
-    """Put a failed status into words; null for 'ok'."""
-    return (
-        F.when(status == PAGE_MISSING, "no fetch of this address has html")
-        .when(status == PARSE_ERROR, "no sound table fits, and one has a span that is no number")
-        .when(status == TABLE_NOT_FOUND, "no comment has the table id and no header a keyword")
-        .when(status == TOO_WIDE, "the table's spans claim more columns than a Spark row can hold")
-    )
+def wanted_text(spec: TableSpec) -> Column:
+    """Put into words what `spec` looks for."""
+    words = f"{'all' if spec.match_all else 'any'} of {', '.join(spec.keywords)}"
+    rest = F.lit(f'" or visible with {words} in its header')
+    return F.concat_ws("", F.lit('in a comment with id="'), F.lit(spec.table_id), rest)
 
 
-def locate(parsed: DataFrame, *specs: TableSpec) -> DataFrame:
-    """Replace a page's `tables` by one row per spec, whether or not a table fits.
+def locate(parsed: DataFrame, *specs: TableSpec, max_bytes: int = MAX_TEXT_BYTES) -> DataFrame:
+    """Replace a page's `tables` and `error` by one row per spec, whether or not a table fits.
 
-    The row has `dataset`, `status` and the chosen table's `comment_pos`, `table_pos`, `broken`,
-    `names`, `n_body_rows`, `rows` and `spans`.
+    The row has `dataset`, `status`, the reason for a failure as `detail`, and of a table that is ok
+    its `comment_pos`, `table_pos`, `broken`, `n_body_rows` and grid. A chosen table that
+    `with_grids` does not lay out, given `max_bytes`, is 'too_wide'.
     """
-    tables = F.col("tables")
     choices = [
         F.struct(
             F.lit(spec.dataset).alias("dataset"),
             F.lit(spec.drop_placeholders).alias("_short_names"),
-            choose_table(tables, spec).alias("_table"),
+            wanted_text(spec).alias("_wanted"),
+            choose_table(F.col("tables"), spec).alias("table"),
         )
         for spec in specs
     ]
-    names = page_column_names("_table")
-    if any(spec.drop_placeholders for spec in specs):
-        short_names = page_column_names("_table", drop_placeholders=True)
-        names = F.when(F.col("_short_names"), short_names).otherwise(names)
-    return (
-        parsed.select("*", F.inline(F.array(*choices)))
-        .withColumn("status", locate_status(tables, F.col("_table")))
-        .withColumn("_table", F.when(F.col("status") == OK, F.col("_table")))
-        .select(
-            "*",
-            "_table.comment_pos",
-            "_table.table_pos",
-            "_table.broken",
-            names.alias("names"),
-            "_table.n_body_rows",
-            "_table.rows",
-            "_table.spans",
-        )
-        .drop("tables", "_table", "_short_names")
+    faults = f"transform(filter(tables, one -> one.broken), one -> {span_fault('one')})"
+    passed = [parsed[name] for name in parsed.columns if name not in ("tables", "error")]
+    chosen = parsed.selectExpr(
+        "*", "array_size(tables) AS _n_tables", f"coalesce(error, get({faults}, 0)) AS _fault"
+    ).select(*passed, "_n_tables", "_fault", F.inline(F.array(*choices)))
+    short_names = "_short_names" if any(spec.drop_placeholders for spec in specs) else "false"
+    too_much = f"concat({table_label('`table`')}, ' claims more cells than can be laid out')"
+    outcomes = [
+        ("rows IS NOT NULL", OK, "NULL"),
+        ("`table` IS NOT NULL", TOO_WIDE, too_much),
+        ("_n_tables IS NULL", PAGE_MISSING, f"'{NO_HTML}'"),
+        ("_fault IS NOT NULL", PARSE_ERROR, "_fault"),
+        ("_n_tables = 0", TABLE_NOT_FOUND, "'the page has no table'"),
+        ("true", TABLE_NOT_FOUND, "concat('no table of ', _n_tables, ' is ', _wanted)"),
+    ]
+    status = " ".join(f"WHEN {case} THEN '{name}'" for case, name, _ in outcomes)
+    detail = " ".join(f"WHEN {case} THEN {reason}" for case, _, reason in outcomes)
+    facts = ("comment_pos", "table_pos", "broken", "n_body_rows")
+    return with_grids(chosen, short_names, max_bytes).select(
+        *passed,
+        "dataset",
+        F.expr(f"CASE {status} END AS status"),
+        F.expr(f"CASE {detail} END AS detail"),
+        *(F.expr(f"if(rows IS NOT NULL, `table`.{fact}, NULL) AS {fact}") for fact in facts),
+        *PAGE_GRID,
     )

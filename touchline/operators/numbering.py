@@ -30,20 +30,37 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, start: int = 0)
     return ranges.withColumn(name, F.expr(f"_id + array({literal})[_range]")).drop("_range", "_id")
 
 
-def first_rows(grids: DataFrame, order: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add `first_row`, the sum of `n_rows` over the earlier grids with the same `within`.
+def in_ranges(df: DataFrame, *order: str) -> DataFrame:
+    """Sort rows and note each one's partition as `_range`. Store the result to pin the ranges."""
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ranged.withColumn("_range", F.spark_partition_id())
+
 
-    `order` must be unique. Only it and the counts are cut into ranges; each range sums up its own
-    counts, and one total per range gives the offsets.
+def sum_before(
+    ranges: DataFrame, value: str, name: str, order: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add `name`, the sum of `value` over the earlier of the stored `in_ranges` rows, per `within`.
+
+    `order` must be unique. Each range sums up its own rows, and one total per range gives offsets.
     """
-    counts = grids.select(*within, order, "n_rows").repartitionByRange(*within, order)
-    ranges = materialize(counts.withColumn("_range", F.spark_partition_id()), "row-counts")
 
-    def sum_before(keys: Sequence[str], position: str) -> Column:
-        return F.sum("n_rows").over(Window.partitionBy(*keys).orderBy(position)) - F.col("n_rows")
+    def earlier(keys: Sequence[str], position: str) -> Column:
+        return F.sum(value).over(Window.partitionBy(*keys).orderBy(position)) - F.col(value)
 
     part = [*within, "_range"]
-    totals = ranges.groupBy(part).agg(F.sum("n_rows").alias("n_rows"))
-    offsets = totals.select(*part, sum_before(within, "_range").alias("_offset"))
-    starts = ranges.withColumn("_before", sum_before(part, order)).join(offsets, part)
-    return grids.join(starts.selectExpr(order, "_offset + _before AS first_row"), order, "left")
+    totals = ranges.groupBy(part).agg(F.sum(value).alias(value))
+    offsets = totals.select(*part, earlier(within, "_range").alias("_offset"))
+    summed = ranges.withColumn(name, earlier(part, order)).join(offsets, part)
+    return summed.withColumn(name, F.col("_offset") + F.col(name)).drop("_range", "_offset")
+
+
+def row_offsets(grids: DataFrame, order: str, within: Sequence[str] = ()) -> DataFrame:
+    """Give each grid's unique `order` its `first_row`: the earlier `n_rows`, per `within`."""
+    counts = in_ranges(grids.select(*within, order, "n_rows"), *within, order)
+    summed = sum_before(materialize(counts, "row-counts"), "n_rows", "first_row", order, within)
+    return summed.select(order, "first_row")
+
+
+def first_rows(grids: DataFrame, order: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add their `row_offsets` to grids. Only `order` and the counts are sorted, not the grids."""
+    return grids.join(row_offsets(grids, order, within), order, "left")

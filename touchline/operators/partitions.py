@@ -2,13 +2,25 @@
 
 from pyspark.sql import Column, DataFrame
 
+SPREAD_PAGES = "spark.touchline.pages.spread"
+
 
 def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal rows out evenly by `keys`, to the shuffle partitions or to all cores if those are more.
 
-    Spark sizes tasks by stored bytes, and pages compress so well that minutes of parsing can fall
-    to a single task. Moving them costs a small part of what parsing them does.
+    Spark sizes tasks by stored bytes, and tables compress so well that minutes of work can fall to
+    a single task.
     """
     spark = df.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
+
+
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Deal pages out before they are parsed, but only if the setting `SPREAD_PAGES` is true.
+
+    Pages are normally parsed where they lie, in small input splits. A shuffle pays only if they are
+    stored in so few row groups that most cores would idle.
+    """
+    is_wanted = pages.sparkSession.conf.get(SPREAD_PAGES, "false").lower() == "true"
+    return spread(pages, "page_id") if is_wanted else pages

@@ -1,10 +1,12 @@
 """Loading saved CSV files into typed tables, and repairing saved standings."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.headers import number_repeats
 from touchline.functions.parsing import (
     captured_number,
     cast_matching,
@@ -13,10 +15,10 @@ from touchline.functions.parsing import (
 )
 from touchline.functions.teams import is_team_id
 from touchline.functions.text import text_array
+from touchline.operators.column_dictionary import ColumnDictionary
+from touchline.operators.column_types import MAX_SCHEMA_COLUMNS, OVERFLOW, variant_object
 from touchline.operators.grids import (
     Field,
-    collect_schema,
-    column_order,
     distinct_names,
     first_seen_names,
     pick_columns,
@@ -35,7 +37,8 @@ from touchline.sources.csv_files import (
     read_fields,
     read_files,
 )
-from touchline.sources.csv_folder import StackedCsv
+from touchline.sources.publication import Publication
+from touchline.sources.stacked_csv import write_stacked
 from touchline.sources.versioned import VersionedTable
 from touchline.sources.worklist import TEAM_FIELDS
 
@@ -136,30 +139,47 @@ class MatchFileLoader(FileLoader):
     """Loads match files. Known columns are typed, and all others are kept as text by name.
 
     Headers that differ only in case need different column names. The choice is stored with the
-    table and only ever extended, so a header stays in its column from one load to the next.
+    table and only ever extended, so a header stays in its column from one load to the next. Once
+    there are `max_columns` text columns, further headers are keys of the VARIANT `overflow`.
     """
 
     COLUMNS = (*RECORD_KEY, *(field.name for field in _MATCH_FIELDS))
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_columns: int = MAX_SCHEMA_COLUMNS):
         super().__init__(spark, path)
+        self._max_columns = max_columns
         self._headers = VersionedTable(spark, f"{path}/headers", ["header"])
 
     def text_columns(self) -> dict[str, str]:
-        """Map every header but the known ones to the name of its column in the table."""
+        """Map every header that has a text column to the name of that column."""
         return dict(self._headers.read().collect()) if self._headers.exists() else {}
 
     def _sort_out(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
         columns = self.text_columns()
-        known = {*columns, *(field.header for field in _MATCH_FIELDS)}
-        found = collect_schema(first_seen_names(records, "file_id"))
-        if new := [row.column_name for row in found if row.column_name not in known]:
-            columns |= zip(new, distinct_names(new, [*self.COLUMNS, *columns.values()]))
+        typed, room = [field.header for field in _MATCH_FIELDS], self._max_columns - len(columns)
+        unknown = F.array_except("names", text_array([*typed, *columns]))
+        found = first_seen_names(records.withColumn("names", unknown), "file_id")
+        found = found.orderBy("first_seen").take(max(room, 0) + 1)
+        if new := [row.column_name for row in found[: max(room, 0)]]:
+            columns |= zip(new, distinct_names(new, [*self.COLUMNS, OVERFLOW, *columns.values()]))
             pairs = F.arrays_zip(text_array(columns), text_array(columns.values()))
             one_row = records.sparkSession.range(1, numPartitions=1)
             self._headers.replace(one_row.select(F.inline(pairs).alias("header", "column_name")))
-        wide = widen(with_fields(good_records(records), _MATCH_FIELDS), list(columns), self.COLUMNS)
-        return wide.toDF(*self.COLUMNS, *columns.values()), bad_records(records)
+        rows, keep = with_fields(good_records(records), _MATCH_FIELDS), self.COLUMNS
+        if len(found) > len(new):
+            rows, keep = _with_overflow(rows, [*typed, *columns]), (*keep, OVERFLOW)
+        return widen(rows, list(columns), keep).toDF(*keep, *columns.values()), bad_records(records)
+
+
+def _with_overflow(rows: DataFrame, placed: Sequence[str]) -> DataFrame:
+    """Gather the cells of all headers but those `placed`; of a repeated header the leftmost."""
+    entry = "struct(name AS key, get(cells, int(array_position(names, name)) - 1) AS value)"
+    entries = f"filter(transform(_others, name -> {entry}), entry -> entry.value IS NOT NULL)"
+    return (
+        rows.withColumn("_others", F.array_except("names", text_array(placed)))
+        .withColumn(OVERFLOW, F.expr(entries))
+        .withColumn(OVERFLOW, variant_object(F.col(OVERFLOW)))
+    )
 
 
 def backfill_team_ids(standings_files: DataFrame, worklist_files: DataFrame) -> DataFrame:
@@ -187,10 +207,20 @@ def backfill_team_ids(standings_files: DataFrame, worklist_files: DataFrame) ->
 def repair_standings(
     standings_files: DataFrame, worklist_files: DataFrame, output: str
 ) -> DataFrame:
-    """Write saved standings, with all their columns and their ids filled in, as one CSV dataset."""
+    """Write saved standings, with all their columns and their ids filled in, as one CSV dataset.
+
+    It is `standings` under `output`, and its first column is the `file_id`.
+    """
     repaired = materialize(backfill_team_ids(standings_files, worklist_files), "standings")
-    stacked = StackedCsv(list(dict.fromkeys(["file_id", *column_order(repaired, "file_id")])))
-    stacked.write(stacked.align(tag_rows(repaired, ["file_id"])), output)
+    own_id = F.expr("transform(names, name -> if(name = 'file_id', 'saved file_id', name))")
+    rows = repaired.select(
+        "file_id",
+        number_repeats(F.array_prepend(own_id, "file_id"), avoid_clashes=True).alias("names"),
+        F.expr("array_prepend(cells, string(file_id)) AS cells"),
+    )
+    columns = ColumnDictionary(rows, "file_id")
+    with Publication(rows.sparkSession, output) as publication:
+        write_stacked(columns.align(rows), columns, "", publication.stage("standings"))
     return repaired.drop("names", "cells")
 
 

@@ -1,5 +1,7 @@
 """Everything at once: league pages to standings and work list, then matches and players."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from touchline.plans.datasets import MATCHES, PLAYERS
 from touchline.plans.leagues import build_worklist, parse_league_pages, write_standings
 from touchline.plans.team_runs import TeamRun
 from touchline.scratch import scratch_folder
+from touchline.session import side_by_side
+from touchline.sources.publication import Publication
 from touchline.sources.tables import read_table
 from touchline.sources.worklist import read_worklist, write_worklist
 
@@ -21,16 +25,22 @@ def run_chain(
     """Write `standings`, `worklist`, `matches`, `players` and the status lists under `output`.
 
     The team steps read the work list back from its CSV, so what was published is what was run.
-    A second run replaces the outputs. The result counts what each league page led to.
+    A second run replaces all outputs together, or none if it fails. The result counts what each
+    league page led to.
     """
     leagues = parse_league_pages(league_fetches)
-    write_standings(leagues, output)
-    teams = build_worklist(leagues, base_url)
-    write_worklist(teams, f"{output}/worklist")
+    spark = leagues.sparkSession
+    with Publication(spark, output) as publication:
+
+        def run_teams() -> tuple[DataFrame, TeamRun]:
+            teams, staged = build_worklist(leagues, base_url), publication.stage("worklist")
+            write_worklist(teams, staged)
+            run = TeamRun.from_fetches(read_worklist(spark, staged), team_fetches, MATCHES, PLAYERS)
+            run.write(publication)
+            return teams, run
 
-    worklist = read_worklist(teams.sparkSession, f"{output}/worklist")
-    run = TeamRun.from_fetches(worklist, team_fetches, MATCHES, PLAYERS)
-    run.publish(output)
+        standings = partial(write_standings, leagues, publication)
+        _, (teams, run) = side_by_side(spark, standings, run_teams)
 
     per_page = (
         run.tables.select("team_seq", "dataset", "status", "n_rows")

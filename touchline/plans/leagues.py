@@ -3,59 +3,62 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.errors import MiscountError
 from touchline.functions.parsing import drop_plus_sign
 from touchline.functions.teams import DEFAULT_BASE_URL, SQUADS_PATH, id_from_href, team_url
-from touchline.functions.text import text_array
-from touchline.operators.extract import cell_anchors, first_link, first_links, html_tables
+from touchline.operators.column_dictionary import ColumnDictionary, own_cells
+from touchline.operators.extract import extract_marked_cells, first_links, parse_pages
 from touchline.operators.grids import (
     clean_rows,
-    column_order,
     declared_rows,
+    each_column,
     fill_tags,
-    long_cells,
     once,
     tagged_names,
     with_row_counts,
 )
-from touchline.operators.locate import failure_detail, locate
+from touchline.operators.locate import locate
 from touchline.operators.numbering import number_rows
 from touchline.plans.datasets import STANDINGS_FIELDS, standings_spec
 from touchline.plans.page_store import latest_pages
 from touchline.scratch import materialize, scratch_folder
-from touchline.sources.csv_folder import StackedCsv, write_csv
-from touchline.sources.tables import read_spread, read_table
+from touchline.sources.csv_folder import write_csv
+from touchline.sources.publication import Publication
+from touchline.sources.stacked_csv import output_name, write_with_wide
+from touchline.sources.tables import read_pages, read_table
 from touchline.sources.worklist import write_worklist
 
 log = logging.getLogger(__name__)
 
+# The attribute, and its value, by which the site marks a cell that names a team.
+_MARK, _TEAM = "data-stat", "team"
 
-def _team_anchors() -> Column:
-    return cell_anchors("html", "data-stat", "team")
+
+def _with_anchors(scanned: DataFrame) -> DataFrame:
+    return scanned.withColumn("anchors", once(first_links(_TEAM, SQUADS_PATH))).drop("marked_cells")
 
 
 def with_team_anchors(pages: DataFrame) -> DataFrame:
-    """Replace `html` by the `anchors` of the page's team cells."""
-    return pages.withColumn("anchors", _team_anchors()).drop("html")
+    """Replace `html` by `anchors`: the first team link of each of the page's team cells."""
+    return _with_anchors(extract_marked_cells(pages, _MARK))
 
 
 def parse_league_pages(fetches: DataFrame) -> DataFrame:
     """Parse each league's current page once, keeping its team `anchors` and its standings grid."""
-    parsed = latest_pages(fetches).withColumns(
-        {"anchors": _team_anchors(), "tables": html_tables("html")}
-    )
-    located = locate(parsed.drop("html"), standings_spec())
-    return materialize(with_row_counts(located), "league-pages")
+    parsed = _with_anchors(parse_pages(latest_pages(fetches), mark=_MARK))
+    return materialize(with_row_counts(locate(parsed, standings_spec())), "league-pages")
 
 
 def team_links(parsed: DataFrame) -> DataFrame:
     """Give each team cell's first team link. It is `valid` if it has both a name and an id."""
     return (
-        first_links(parsed, SQUADS_PATH)
-        .withColumn("team_id", id_from_href("href"))
+        parsed.select("*", F.posexplode("anchors").alias("cell_pos", "anchor"))
+        .select("*", "anchor.*", id_from_href("anchor.href").alias("team_id"))
         .withColumn("valid", F.expr("team_id IS NOT NULL AND link_text != ''"))
+        .drop("anchors", "anchor")
     )
 
 
@@ -76,9 +79,8 @@ def team_ids(parsed: DataFrame) -> DataFrame:
 def _with_links(parsed: DataFrame) -> DataFrame:
     """Replace a page's `anchors` by the name and id of its valid team `links`, last one first."""
 
-    def link(cell: Column) -> Column:
-        anchor = first_link(cell, SQUADS_PATH)
-        return F.struct(anchor["text"].alias("name"), id_from_href(anchor["href"]).alias("id"))
+    def link(anchor: Column) -> Column:
+        return F.struct(anchor["link_text"].alias("name"), id_from_href(anchor["href"]).alias("id"))
 
     valid = F.filter(F.transform("anchors", link), lambda one: one["id"].isNotNull())
     return parsed.withColumn("links", once(F.reverse(valid))).drop("anchors")
@@ -118,60 +120,61 @@ def find_teams(fetches: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFram
 
 
 def write_standings(
-    parsed: DataFrame, output: str, page_tags: Sequence[str] = ("comp_id", "season", "page_id")
+    parsed: DataFrame,
+    publication: Publication,
+    page_tags: Sequence[str] = ("comp_id", "season", "page_id"),
 ) -> DataFrame:
-    """Write `standings` and the list `standings_failed` as CSV under `output`.
+    """Stage `standings` and the list `standings_failed` as CSV; return the aligned grid rows.
 
     The standings have every column of every page, `team_id` where a page has a Squad column, and
-    the `page_tags`. Returns each row's own cells, with their column's place in the CSV.
+    the `page_tags`.
     """
-    has_squad = F.array_contains("names", "Squad")
-    grids = (
-        parsed.where("n_rows > 0")
-        .withColumn("names", F.when(has_squad, tagged_names(["team_id"])).otherwise(F.col("names")))
-        .withColumn("names", tagged_names(page_tags))
-        .withColumn("squad_slot", F.expr("int(array_position(names, 'Squad')) - 1"))
+    listed = Observation()
+    pages = parsed.select("page_id", "url", "status", "detail", "n_rows")
+    pages = pages.observe(listed, F.expr("coalesce(sum(n_rows), 0) AS n_rows")).drop("n_rows")
+    write_csv(pages.where("status != 'ok'"), publication.stage("standings_failed"))
+    n_listed, has_squad = listed.get["n_rows"], F.array_contains("names", "Squad")
+    names = F.when(has_squad, tagged_names(["team_id", *page_tags]))
+    grids = parsed.where("n_rows > 0").withColumns(
+        {
+            "dataset": output_name(F.lit(n_listed)),
+            "names": names.otherwise(tagged_names(page_tags)),
+            "squad_slot": F.expr("int(array_position(names, 'Squad')) - 1"),
+        }
     )
-    stacked = StackedCsv(column_order(grids, "page_id"))
-    rows = clean_rows(_with_links(stacked.align(grids)))
+    columns = ColumnDictionary(grids, "page_id")
+    rows = clean_rows(_with_links(columns.align(grids)))
     own_id = F.expr("get(cells, int(array_position(names, 'team_id')) - 1)")
     team_id = F.when(has_squad, _linked_id(F.get("cells", "squad_slot"))).otherwise(own_id)
     rows = rows.withColumn("team_id", once(team_id))
     rows = rows.withColumn("cells", F.transform("cells", drop_plus_sign))
     rows = fill_tags(rows, ["team_id", *page_tags])
-    stacked.write(rows, f"{output}/standings")
-    failed = parsed.where("status != 'ok'").select(
-        "page_id", "url", "status", failure_detail(F.col("status")).alias("detail")
-    )
-    write_csv(failed, f"{output}/standings_failed")
-    log.info("Wrote the standings, and the list of pages without any, under %s", output)
-    header = parsed.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(text_array(stacked.names)).alias("col_order", "column_name")
-    )
-    return (
-        long_cells(rows.select("page_id", "row_pos", "comp_id", "season", "names", "cells"))
-        .join(header, "column_name", "left")
-        .select("page_id", "row_pos", "col_order", "comp_id", "season", "column_name", "cell")
-    )
+    n_rows = write_with_wide(rows, columns, "standings", publication)
+    if n_rows != n_listed:
+        raise MiscountError(f"wrote {n_rows} rows of standings, but the pages have {n_listed}")
+    log.info("Wrote %d rows of standings, and the list of pages without any", n_rows)
+    return rows
 
 
 def export_standings(fetches: DataFrame, output: str) -> DataFrame:
     """Publish the standings of every league's current page. Failed pages do not stop the run."""
     parsed = parse_league_pages(fetches)
-    write_standings(parsed, output)
+    with Publication(parsed.sparkSession, output) as publication:
+        write_standings(parsed, publication)
     return standings(parsed).drop("fetched_at")
 
 
 def export_worklist(fetches: DataFrame, output: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Publish the teams of every league's current page as the CSV `worklist` under `output`."""
     worklist = find_teams(fetches, base_url)
-    write_worklist(worklist, f"{output}/worklist")
+    with Publication(worklist.sparkSession, output) as publication:
+        write_worklist(worklist, publication.stage("worklist"))
     return worklist
 
 
 def team_cell_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull the team link, its text and its id out of every team cell of every league fetch."""
-    links = team_links(with_team_anchors(read_spread(spark, data_dir, "league_pages")))
+    links = team_links(with_team_anchors(read_pages(spark, data_dir, "league_pages")))
     return links.select("page_id", "cell_pos", "href", "link_text", "team_id", "valid")
 
 
@@ -190,7 +193,13 @@ def league_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def standings_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the standings with just the columns their pages have, and give every cell."""
     parsed = parse_league_pages(read_table(spark, data_dir, "league_pages"))
-    return write_standings(parsed, scratch_folder(spark, "standings"), page_tags=())
+    with Publication(spark, scratch_folder(spark, "standings")) as publication:
+        rows = write_standings(parsed, publication, page_tags=())
+    place, league = ("page_id", "row_pos"), ("comp_id", "season")
+    cells = own_cells(rows.select(*place, *league, "names", "cells", "layout"))
+    return each_column(cells, "col_order").selectExpr(
+        *place, "int(col_order) AS col_order", *league, "column_name", "cell"
+    )
 
 
 def team_manifest_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,34 +1,22 @@
-"""Checks on the site's pages: doubtful choices, drifting headers, changes and broken markup."""
+"""Checks on the site's pages: doubtful choices, drifting headers and changed matches."""
 
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.headers import page_column_names
 from touchline.functions.parsing import iso_date
 from touchline.operators.extract import parse_pages
-from touchline.operators.grids import PAGE_GRID, clean_rows, long_cells, section
+from touchline.operators.grids import PAGE_GRID, by_column
 from touchline.operators.joins import never_broadcast
-from touchline.operators.locate import (
-    TableSpec,
-    choose_table,
-    locate,
-    locate_status,
-    table_by_headers,
-    unbroken,
-)
+from touchline.operators.locate import TableSpec, locate, table_by_headers, unbroken
 from touchline.operators.numbering import number_rows
 from touchline.operators.partitions import spread
 from touchline.plans.datasets import LOOSE_KEYWORDS, MATCHES, PLAYERS, match_rows
 from touchline.plans.page_store import FETCH_ORDER
-from touchline.plans.page_tables import TABLE_KEY
 from touchline.plans.team_runs import collect_tables, run_inputs
 from touchline.scratch import materialize
-from touchline.sources.tables import read_spread
-
-# Only a page with such a span can have a broken table, which spares parsing all the others.
-_UNUSUAL_SPAN = '(?i)span(?<=colspan|rowspan)(?!="[0-9]+")'
+from touchline.sources.tables import read_pages
 
 
 def audit_keywords(pages: DataFrame, *specs: TableSpec) -> DataFrame:
@@ -58,10 +46,11 @@ def audit_keywords(pages: DataFrame, *specs: TableSpec) -> DataFrame:
 def column_history(pages: DataFrame, *specs: TableSpec) -> DataFrame:
     """Show for each dataset and column name on how many pages it stood, when and where."""
     located = locate(parse_pages(pages), *specs).where("status = 'ok'")
-    headers = materialize(located.select("dataset", "url", "fetched_at", "names"), "headers")
+    headers = located.select("dataset", "url", "fetched_at", "names", "edges")
+    headers = materialize(headers, "headers")
     one_row_per_spec = headers.groupBy("dataset").agg(F.count("*").alias("n_located"))
     return (
-        headers.select("*", F.posexplode("names").alias("col_pos", "column_name"))
+        by_column(headers, "names", "column_name")
         .groupBy("dataset", "column_name")
         .agg(
             F.expr("count(*) AS n_pages"),
@@ -130,40 +119,6 @@ def match_changes(pages: DataFrame) -> DataFrame:
     )
 
 
-def salvage_tables(pages: DataFrame, *specs: TableSpec) -> DataFrame:
-    """Give the cleaned cells of every broken table, laid out as a browser would show it.
-
-    A span counts by its leading digits, or else as 1; unclosed and misnested tags end with their
-    cell, row or table. A table that a spec would choose if it were sound appears under that
-    `dataset`, and `strict_status` says what a run makes of its page now: 'parse_error', or 'ok'
-    with some other table in its place. Other broken tables have null for both.
-    """
-    tables, table = F.col("tables"), F.col("table")
-
-    def claim(spec: TableSpec) -> Column:
-        chosen = choose_table(tables, replace(spec, salvage=True))
-        strict_status = locate_status(tables, choose_table(tables, replace(spec, salvage=False)))
-        described = F.struct(F.lit(spec.dataset).alias("dataset"), strict_status.alias("status"))
-        return F.when(chosen == table, described)
-
-    grids = (
-        parse_pages(pages.where(F.col("html").rlike(_UNUSUAL_SPAN)))
-        .withColumn("table", F.explode(F.filter(tables, lambda found: found["broken"])))
-        .select("page_id", "table.*", F.inline_outer(F.array_compact(F.array(*map(claim, specs)))))
-        .withColumn("names", page_column_names())
-    )
-    return long_cells(clean_rows(grids)).select(
-        *TABLE_KEY,
-        "dataset",
-        F.col("status").alias("strict_status"),
-        "row_pos",
-        "col_pos",
-        section(),
-        "column_name",
-        "cell",
-    )
-
-
 def compare_rules(worklist: DataFrame, fetches: DataFrame, spec: TableSpec) -> DataFrame:
     """List the lines whose table would change if broken ones counted and all keywords had to fit.
 
@@ -194,22 +149,17 @@ def compare_rules(worklist: DataFrame, fetches: DataFrame, spec: TableSpec) -> D
 
 def header_keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show on which team pages the keyword rule may have picked the wrong table."""
-    return audit_keywords(read_spread(spark, data_dir, "team_pages"), MATCHES, PLAYERS)
+    return audit_keywords(read_pages(spark, data_dir, "team_pages"), MATCHES, PLAYERS)
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which columns the match and player tables have had, before they are stacked."""
-    return column_history(read_spread(spark, data_dir, "team_pages"), MATCHES, PLAYERS)
+    return column_history(read_pages(spark, data_dir, "team_pages"), MATCHES, PLAYERS)
 
 
 def match_page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the match table of each team page changed between fetches."""
-    return match_changes(read_spread(spark, data_dir, "team_pages"))
-
-
-def broken_markup_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Salvage the tables of team pages that runs skip because their markup is broken."""
-    return salvage_tables(read_spread(spark, data_dir, "team_pages"), MATCHES, PLAYERS)
+    return match_changes(read_pages(spark, data_dir, "team_pages"))
 
 
 def match_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.csv_text import csv_record
-from touchline.functions.spans import laid_out
+from touchline.functions.headers import unfolded_names
+from touchline.functions.layout import slot_width
 from touchline.operators.extract import parse_pages
-from touchline.operators.grids import clean_cell, with_row_counts
+from touchline.operators.grids import clean_cell, once, with_row_counts
 from touchline.operators.joins import never_broadcast
 from touchline.operators.locate import OK, PAGE_MISSING, locate
 from touchline.plans.datasets import MATCHES, PLAYERS
@@ -20,9 +21,13 @@ from touchline.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
+# A table's CSV text is a single value here, of which a task holds several copies.
+_MAX_TEXT_BYTES = 2**26
+
 
 def _csv_text() -> Column:
-    lines = F.expr(f"transform(rows, (cells, at) -> {laid_out('cells', 'spans', 'at')})")
+    unfolded = f"flatten(transform(cells, (cell, at) -> array_repeat(cell, {slot_width('at')})))"
+    lines = F.expr(f"if(edges IS NULL, rows, transform(rows, cells -> {unfolded}))")
     cleaned = F.transform(
         lines, lambda cells: F.zip_with("names", cells, lambda _, cell: clean_cell(cell))
     )
@@ -33,7 +38,8 @@ def _csv_text() -> Column:
 
 def pages_as_csv(pages: DataFrame) -> DataFrame:
     """Replace `html` by a row per dataset: `status` and, if ok, `n_rows`, `n_cols`, `csv_text`."""
-    return with_row_counts(locate(parse_pages(pages), MATCHES, PLAYERS)).select(
+    located = locate(parse_pages(pages), MATCHES, PLAYERS, max_bytes=_MAX_TEXT_BYTES)
+    return with_row_counts(located.withColumn("names", once(unfolded_names()))).select(
         *pages.drop("html").columns,
         "dataset",
         "status",

@@ -1,14 +1,17 @@
 """From the log of all fetches to each address's current page."""
 
+from urllib.parse import quote, unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import lookup
+from touchline.errors import InputError
 from touchline.operators.newest import newest
-from touchline.operators.partitions import spread
-from touchline.scratch import materialize, scratch_folder
-from touchline.sources.tables import read_table
-from touchline.sources.versioned import VersionedTable
+from touchline.operators.partitions import spread_pages
+from touchline.scratch import materialize, materialize_with, scratch_folder
+from touchline.sources.folders import read_parts, subfolders
+from touchline.sources.tables import ROWS_PER_GROUP, SCHEMAS, read_table
+from touchline.sources.versioned import ClusteredTable, VersionedTable, union_all
 
 FETCH_ORDER = ("fetched_at", "page_id")
 
@@ -17,65 +20,91 @@ def latest_pages(fetches: DataFrame, wanted: DataFrame | None = None) -> DataFra
     """Keep the latest fetch that has html of each url, or of each `url` among `wanted`.
 
     An empty or blocking page counts as html. The fetches are chosen by their ids alone, so no page
-    is sorted, and if the ids are few enough to broadcast, only the chosen pages move at all.
+    is sorted, and if the ids are few enough to broadcast, no page moves at all.
     """
     served = fetches.where("html IS NOT NULL").select("url", *FETCH_ORDER)
     chosen = newest(served, ["url"], FETCH_ORDER)
     if wanted is not None:
         chosen = chosen.join(wanted.select("url").distinct(), "url", "left_semi")
     ids = materialize(chosen.select("page_id"), "current-ids")
-    return spread(fetches.join(ids, "page_id", "left_semi"), "page_id")
+    return spread_pages(fetches.join(ids, "page_id", "left_semi"))
 
 
 class PageStore:
     """The current page of every `source` and `url`, kept up to date as fetches are merged in.
 
-    A narrow ledger of all fetches stands beside the pages. Counts are taken from it, so merging
-    the same fetches twice, or again after a stop, changes nothing.
+    Each source has a folder of its own, in which pages are filed in `n_buckets` by url. A page is
+    shuffled on its way in and never again: a merge decides on ids alone, and reads and joins bring
+    the urls to the buckets. A narrow ledger of all fetches stands beside the pages. Counts are
+    taken from it, so merging the same fetches twice, or again after a stop, changes nothing.
     """
 
-    _KEY = ("source", "url")
-    _DERIVED = ("n_fetches", "n_null", "n_chars")
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._pages = VersionedTable(spark, f"{path}/pages", self._KEY)
-        self._ledger = VersionedTable(spark, f"{path}/fetches", ["source", "page_id"])
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        n_buckets: int | None = None,
+        rows_per_group: int = ROWS_PER_GROUP,
+    ):
+        self.spark, self.path, self._filing = spark, path, (n_buckets, rows_per_group)
+        self._ledger = VersionedTable(spark, f"{path}/ledger", ["source", "page_id"])
 
     def merge(self, fetches: DataFrame) -> None:
         """Add fetches that have a `source` column. An older fetch never replaces a newer one.
 
-        Further columns, such as a league page's season, are stored along with the page.
+        Further columns, such as a league page's season, are stored along with the page, and so is
+        `delivery`, a number that grows with every merge.
         """
-        key = list(self._KEY)
-        noted = self._ledger.merge(fetches.selectExpr(*key, "page_id", "html IS NULL AS failed"))
-        if self._pages.exists():
-            touched = noted.select(key).distinct()
-            stored = self._pages.read().join(touched, key, "left_semi").drop(*self._DERIVED)
-            fetches = fetches.unionByName(stored, allowMissingColumns=True)
-            noted = lookup(self._ledger.read(), touched, key, "left_semi")
-        counts = noted.groupBy(key).agg(
-            F.count("*").alias("n_fetches"), F.count_if("failed").alias("n_null")
-        )
-        ranked = fetches.withColumn("has_html", F.col("html").isNotNull())
-        only_with_html = {name: F.expr(f"if(has_html, {name}, NULL)") for name in FETCH_ORDER}
-        self._pages.merge(
-            newest(ranked, key, ["has_html", *FETCH_ORDER])
-            .withColumns({**only_with_html, "n_chars": F.length("html").cast("bigint")})
-            .drop("has_html")
-            .join(counts, key, "left")
-        )
-
-    def read(self) -> DataFrame:
-        """Return one row per source and url."""
-        return self._pages.read()
+        notes = fetches.selectExpr("source", "url", *FETCH_ORDER, "html IS NULL AS failed")
+        served = self._ledger.merge(notes).where("NOT failed").drop("failed")
+        offered = newest(served, ["source", "url"], FETCH_ORDER)
+        figures = "collect_set(source)", "count_if(source IS NULL)"
+        offered, sources, n_sourceless = materialize_with(offered, "offered-pages", *figures)
+        if n_sourceless:
+            raise InputError("every fetch needs a source")
+        for source in sources:
+            of_source, shelf = F.col("source") == source, self._shelf(source)
+            newer = offered.where(of_source)
+            if shelf.exists():
+                fetch = F.struct(*FETCH_ORDER)
+                stored = shelf.join(newer.select("url")).select("url", fetch.alias("stored"))
+                is_newer = F.col("stored").isNull() | (fetch > F.col("stored"))
+                newer = materialize(newer.join(stored, "url", "left").where(is_newer), "new-pages")
+            pages = fetches.where(of_source).join(newer.select("page_id"), "page_id", "left_semi")
+            stamps = {"n_chars": F.length("html"), "delivery": F.lit(shelf.next_number())}
+            shelf.merge(pages.withColumns({name: n.cast("bigint") for name, n in stamps.items()}))
 
     def exists(self) -> bool:
         """Whether anything has been merged in yet."""
-        return self._pages.exists()
+        return self._ledger.exists()
+
+    def pages(self, source: str, wanted: DataFrame | None = None) -> DataFrame:
+        """Return one source's current pages, or those whose `url` is among `wanted`.
 
-    def pages(self, source: str) -> DataFrame:
-        """Return the current pages of one source; a url without html has none."""
-        return self.read().where((F.col("source") == source) & F.col("html").isNotNull())
+        A url without html has none. No other source's files are listed or read.
+        """
+        shelf = self._shelf(source)
+        if not shelf.exists():
+            columns = SCHEMAS.get(source, SCHEMAS["team_pages"])
+            stamps = "source string, n_chars bigint, delivery bigint"
+            return read_parts(self.spark, f"{columns}, {stamps}", [])
+        return shelf.read() if wanted is None else shelf.join(wanted.select("url").distinct())
+
+    def read(self) -> DataFrame:
+        """Return one row per source and url: its page, if any, with `n_fetches` and `n_null`."""
+        figures = F.expr("count(*) AS n_fetches"), F.expr("count_if(failed) AS n_null")
+        counts = self._ledger.read().distinct().groupBy("source", "url").agg(*figures)
+        parts = [self.pages("").limit(0), counts.where("n_null = n_fetches")]
+        for folder in subfolders(self.spark, self.path, "source=*"):
+            source = unquote(folder.removeprefix("source="))
+            if (shelf := self._shelf(source)).exists():
+                own = counts.where(F.col("source") == source).drop("source")
+                parts.append(shelf.join(own, "left"))
+        return union_all(parts)
+
+    def _shelf(self, source: str) -> ClusteredTable:
+        folder = f"{self.path}/source={quote(source, safe='')}"
+        return ClusteredTable(self.spark, folder, "url", *self._filing)
 
 
 def page_coverage(worklist: DataFrame, fetches: DataFrame, stale_hours: int = 720) -> DataFrame:

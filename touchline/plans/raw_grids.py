@@ -1,35 +1,34 @@
 """Tables that were cut out of their pages earlier but never cleaned, typed or stacked."""
 
-from collections import defaultdict
-from collections.abc import Iterable
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.headers import flat_names
 from touchline.functions.parsing import decimal_number, drop_thousands_commas
-from touchline.functions.text import strip_white_space, text_array
-from touchline.operators.column_types import inferred_type, widen_typed
+from touchline.functions.text import strip_white_space
+from touchline.operators.column_dictionary import ColumnDictionary, stacked_cells
+from touchline.operators.column_types import MAX_SCHEMA_COLUMNS, column_types, stack_typed
 from touchline.operators.grids import (
     clean_rows,
-    collect_schema,
+    each_column,
     fill_tags,
-    first_seen_names,
     long_cells,
     once,
     tagged_names,
     with_row_counts,
 )
-from touchline.operators.numbering import first_rows
-from touchline.operators.partitions import spread
+from touchline.operators.joins import lookup
+from touchline.operators.numbering import row_offsets
 from touchline.plans.datasets import TEAM_TAGS
 from touchline.scratch import materialize, scratch_folder
-from touchline.sources.csv_folder import StackedCsv
 from touchline.sources.folders import replacing_writer
+from touchline.sources.publication import Publication
+from touchline.sources.stacked_csv import write_stacked
 from touchline.sources.tables import read_spread, read_table, write_table
 
-_STORED_GRID = """dataset string, grid_id bigint, first_row bigint, team string, team_id string,
+_STORED_GRID = """dataset string, grid_id bigint, n_rows bigint, team string, team_id string,
     names array<string>, rows array<array<string>>, shelf bigint"""
 
 
@@ -45,43 +44,33 @@ def clean_raw_grids(raw: DataFrame) -> DataFrame:
     return clean_rows(_named(raw), tidy=strip_white_space)
 
 
-def _by_dataset(columns: Iterable[Row]) -> dict[str, list[Row]]:
-    found = defaultdict(list)
-    for column in sorted(columns, key=lambda column: column.first_seen):
-        found[column.dataset].append(column)
-    return found
+def _dataset_folder(dataset: str) -> str:
+    return f"dataset-{quote(dataset, safe='')}"
 
 
-def _dataset_folder(output: str, dataset: str) -> str:
-    return f"{output}/dataset-{quote(dataset, safe='')}"
-
-
-def export_typed(raw: DataFrame, output: str) -> DataFrame:
+def export_typed(raw: DataFrame, output: str, max_columns: int = MAX_SCHEMA_COLUMNS) -> DataFrame:
     """Write each dataset as a Parquet table with one typed column per name; describe the columns.
 
-    A column's type fits its values in all grids of the dataset.
+    A column's type fits its values in all grids of the dataset. Names after a dataset's first
+    `max_columns` are keys of its column `overflow`.
     """
     rows = clean_raw_grids(raw).withColumn("cells", F.transform("cells", drop_thousands_commas))
     rows = materialize(rows.drop(*TEAM_TAGS), "grid-rows")
-    number = decimal_number(F.col("cell"))
-    columns = (
-        long_cells(rows)
-        .groupBy("dataset", "column_name")
-        .agg(
-            inferred_type(),
-            F.expr("count(cell) AS n_values"),
-            F.expr("count_if(cell IS NULL) AS n_missing"),
-            F.min(number).alias("least"),
-            F.max(number).alias("greatest"),
-        )
-        .join(first_seen_names(rows, "grid_id", "dataset"), ["dataset", "column_name"])
+    number, columns = decimal_number(F.col("cell")), ColumnDictionary(rows, "grid_id")
+    types = column_types(
+        rows,
+        columns,
+        F.expr("count(cell) AS n_values"),
+        F.expr("count_if(cell IS NULL) AS n_missing"),
+        F.min(number).alias("least"),
+        F.max(number).alias("greatest"),
     )
-    columns = materialize(columns, "grid-columns")
-    for dataset, found in _by_dataset(collect_schema(columns)).items():
-        types = {column.column_name: column.data_type for column in found}
-        table = widen_typed(rows.where(F.col("dataset") == dataset), types, ["grid_id", "row_pos"])
-        write_table(table, _dataset_folder(output, dataset))
-    return columns.selectExpr(
+    with Publication(raw.sparkSession, output) as publication:
+        for dataset in columns.datasets:
+            own_rows, own_types = (df.where(F.col("dataset") == dataset) for df in (rows, types))
+            table = stack_typed(own_rows, columns, own_types, ["grid_id", "row_pos"], max_columns)
+            write_table(table, publication.stage(_dataset_folder(dataset)))
+    return types.selectExpr(
         "dataset",
         "column_name",
         "data_type",
@@ -95,35 +84,38 @@ def export_typed(raw: DataFrame, output: str) -> DataFrame:
 def export_stacked(raw: DataFrame, output: str) -> DataFrame:
     """Tag grids with their team, stack each dataset by column name and write it as CSV.
 
-    The numbered grids are stored beside the CSV, for `read_stacked`. Returns every cell of the
-    stacked datasets by `row_index` and `col_order`, null where a row's own grid lacks the column.
+    Grids are shuffled once, into the order of the CSV. They are also stored beside it, for
+    `read_stacked`. Returns every cell of the stacked datasets by `row_index` and `col_order`, null
+    where a row's own grid lacks the column.
     """
+    spark = raw.sparkSession
     grids = with_row_counts(_named(raw)).withColumn("names", tagged_names(TEAM_TAGS))
-    grids = first_rows(grids, "grid_id", within=["dataset"]).where("n_rows > 0")
     # A number makes a folder name of any dataset, even of a blank one.
     grids = grids.withColumn("shelf", F.crc32("dataset"))
-    replacing_writer(grids, f"{output}/grids").partitionBy("shelf").parquet(f"{output}/grids")
-    grids = raw.sparkSession.read.schema(_STORED_GRID).parquet(f"{output}/grids")
-
-    header = F.lit(None).cast("array<string>")
-    columns = first_seen_names(grids, "grid_id", "dataset").collect()
-    for dataset, found in _by_dataset(columns).items():
-        stacked = StackedCsv([column.column_name for column in found])
-        in_order = stacked.align(_of_dataset(grids, dataset).orderBy("grid_id"))
-        stacked.write(_stacked_rows(in_order), _dataset_folder(output, dataset))
-        header = F.when(F.col("dataset") == dataset, text_array(stacked.names)).otherwise(header)
-    slots = F.transform(header, lambda name: (F.array_position("names", name) - 1).cast("int"))
-    return (
-        _stacked_rows(spread(grids, "grid_id").withColumn("slots", once(slots)))
-        .select("dataset", "row_index", "cells", F.posexplode_outer("slots"))
-        .select(
-            "dataset",
-            "row_index",
-            F.col("pos").alias("col_order"),
-            header[F.col("pos")].alias("column_name"),
-            F.get("cells", "col").alias("cell"),
-        )
-    )
+    with Publication(spark, output) as publication:
+        staged = publication.stage("grids")
+        replacing_writer(grids, staged).partitionBy("shelf").parquet(staged)
+        grids = _read_grids(spark, staged)
+        columns = ColumnDictionary(grids, "grid_id")
+        for dataset in columns.datasets:
+            rows = _stacked_rows(columns.align(_of_dataset(grids, dataset)).orderBy("grid_id"))
+            write_stacked(rows, columns, dataset, publication.stage(_dataset_folder(dataset)))
+    rows = _stacked_rows(columns.align(_numbered(_read_grids(spark, f"{output}/grids"))))
+    cells = stacked_cells(rows.select("dataset", "row_index", "cells", "layout"))
+    cells = each_column(cells, "col_order")
+    named = lookup(cells, materialize(columns.columns(), "columns"), ["dataset", "col_order"])
+    place = ("dataset", "row_index", "int(col_order) AS col_order")
+    return named.selectExpr(*place, "column_name", "cell")
+
+
+def _read_grids(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_STORED_GRID).parquet(path).where("n_rows > 0")
+
+
+def _numbered(grids: DataFrame) -> DataFrame:
+    """The offsets are stored, so that Spark knows their size and need not shuffle grids to see."""
+    offsets = materialize(row_offsets(grids, "grid_id", ["dataset"]), "row-offsets")
+    return grids.join(offsets, "grid_id", "left")
 
 
 def _of_dataset(grids: DataFrame, dataset: str) -> DataFrame:
@@ -136,8 +128,8 @@ def _stacked_rows(grids: DataFrame) -> DataFrame:
 
 def read_stacked(spark: SparkSession, output: str, dataset: str) -> DataFrame:
     """Give `row_index`, `names` and `cells` of a dataset that `export_stacked` wrote."""
-    grids = spark.read.schema(_STORED_GRID).parquet(f"{output}/grids")
-    return _stacked_rows(_of_dataset(grids, dataset)).select("row_index", "names", "cells")
+    grids = _numbered(_of_dataset(_read_grids(spark, f"{output}/grids"), dataset))
+    return _stacked_rows(grids).select("row_index", "names", "cells")
 
 
 def clean_grids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.errors import InputError
-from touchline.operators.extract import SPANS
 from touchline.operators.grids import PAGE_GRID
 from touchline.operators.joins import never_broadcast
 from touchline.operators.numbering import number_rows
@@ -26,8 +25,9 @@ from touchline.sources.worklist import WORKLIST_COLUMNS
 
 log = logging.getLogger(__name__)
 
-_FINISHED_LINE = f"""team_seq bigint, team string, team_id string, dataset string, page_id bigint,
-    status string, n_rows bigint, names array<string>, rows array<array<string>>, spans {SPANS}"""
+_FINISHED_LINE = """team_seq bigint, team string, team_id string, dataset string, page_id bigint,
+    status string, detail string, n_rows bigint,
+    names array<string>, edges array<int>, rows array<array<string>>"""
 
 
 class ResumableRun:

@@ -1,35 +1,82 @@
 """Exports that are fed from the lasting page store and follow it as fetches arrive."""
 
 import logging
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.errors import EmptyRunError
-from touchline.operators.grids import clean_rows
+from touchline import __version__
+from touchline.operators.column_dictionary import ColumnDictionary
+from touchline.operators.grids import PAGE_GRID, clean_rows
+from touchline.operators.locate import TableSpec
 from touchline.plans.datasets import MATCHES, PLAYERS
-from touchline.plans.page_store import PageStore
-from touchline.plans.team_runs import TeamRun, run_inputs
-from touchline.scratch import scratch_folder
+from touchline.plans.page_store import FETCH_ORDER, PageStore
+from touchline.plans.team_runs import TeamRun, find_tables, hand_to_lines, run_inputs
+from touchline.scratch import materialize, materialize_with, scratch_folder
+from touchline.sources.tables import require_columns
+from touchline.sources.versioned import VersionedTable
+from touchline.sources.worklist import WORKLIST_COLUMNS
 
 log = logging.getLogger(__name__)
 
 _LINE = ["team_seq", "dataset"]
-_FILLED_CELLS = "sort_array(filter(arrays_zip(names, cells), pair -> pair.cells IS NOT NULL))"
+_FILLED_CELLS = """filter(
+    transform(layout, step -> struct(step.col_order, get(cells, step.slot) AS cell)),
+    step -> step.cell IS NOT NULL)"""
+
+
+class StoredTables:
+    """The located tables of a store's team pages, kept under `path` and brought up to date.
+
+    Each row names the fetch that it was made from, so the view needs no other record of progress
+    and a stop at any moment costs only the unfinished refresh. Another store, other specs or
+    another version of the library start a view of their own.
+    """
+
+    def __init__(self, store: PageStore, path: str, *specs: TableSpec):
+        self.store, self.specs = store, specs
+        rules = sha256(repr((__version__, store.path, specs)).encode()).hexdigest()[:16]
+        self._view = VersionedTable(store.spark, f"{path}/{rules}", ["url"])
+
+    def refresh(self, worklist: DataFrame) -> int:
+        """Parse the listed pages that are new or have changed, and no others; return their number.
+
+        They are found by ids alone, and no html of an earlier delivery than theirs is read.
+        """
+        fetch = ["url", *FETCH_ORDER]
+        stale = self.store.pages("team_pages", worklist).select(*fetch, "delivery")
+        if self._view.exists():
+            stale = stale.join(self._view.read().select(fetch), fetch, "left_anti")
+        stale, n_stale, since = materialize_with(stale, "stale-pages", "count(*)", "min(delivery)")
+        if n_stale or not self._view.exists():
+            pages = self.store.pages("team_pages", stale).where(F.col("delivery") >= since)
+            self._view.merge(find_tables(pages, *self.specs))
+        log.info("Parsed %d new or changed pages", n_stale)
+        return n_stale
+
+    def run(self, worklist: DataFrame) -> TeamRun:
+        """Refresh the view and give every line of the work list its tables from it."""
+        require_columns(worklist, WORKLIST_COLUMNS, "the work list")
+        self.refresh(worklist)
+        tables = hand_to_lines(worklist, self._view.read(), *self.specs)
+        return TeamRun(materialize(tables, "team-tables"), *self.specs)
 
 
 def export_from_store(worklist: DataFrame, store: PageStore, output: str) -> TeamRun:
     """Replace the match and player CSV under `output` by what the store's team pages hold now.
 
     The outputs depend on the work list and the store alone, so after a stop the same call gives the
-    same header and rows. A dataset without any successful team is logged and not written.
+    same header and rows. Tables are kept in `parsed` under `output`, so a page is parsed only when
+    it has changed. A dataset without any successful team is logged and not written.
     """
-    run = TeamRun.from_store(worklist, store, MATCHES, PLAYERS)
-    for spec in run.specs:
-        try:
-            TeamRun(run.tables.where(F.col("dataset") == spec.dataset), spec).publish(output)
-        except EmptyRunError as error:
-            log.error("Nothing to export: %s", error)
+    run = StoredTables(store, f"{output}/parsed", MATCHES, PLAYERS).run(worklist)
+    empty = {total.dataset for total in run.totals if not total.publishable}
+    for dataset in empty:
+        log.error("Nothing to export: no listed team gave any %s", dataset)
+    if specs := [spec for spec in run.specs if spec.dataset not in empty]:
+        others = run.tables.where(~F.col("dataset").isin(*empty))
+        (TeamRun(others, *specs) if empty else run).publish(output)
     return run
 
 
@@ -41,12 +88,18 @@ def compare_runs(first: TeamRun, final: TeamRun) -> DataFrame:
     earlier = first.tables.selectExpr(*_LINE, "page_id AS first_page_id", "n_rows AS first_rows")
     lines = final.tables.select(*_LINE, "page_id", "status", "n_rows").join(earlier, _LINE, "left")
     refetched = lines.where("NOT page_id <=> first_page_id").select(_LINE)
+    old, new = (
+        run.tables.where("n_rows > 0")
+        .join(refetched, _LINE, "left_semi")
+        .selectExpr(*_LINE, *PAGE_GRID, f"struct({number} AS run, team_seq) AS place")
+        for number, run in enumerate((first, final))
+    )
+    columns = ColumnDictionary(old.union(new), "place")
 
-    def contents(run: TeamRun) -> DataFrame:
-        rows = clean_rows(run.tables.join(refetched, _LINE, "left_semi"))
-        return rows.selectExpr(*_LINE, f"{_FILLED_CELLS} AS content")
+    def contents(grids: DataFrame) -> DataFrame:
+        return clean_rows(columns.align(grids)).selectExpr(*_LINE, f"{_FILLED_CELLS} AS content")
 
-    new = contents(final).join(contents(first).hint("merge"), [*_LINE, "content"], "left_anti")
+    new = contents(new).join(contents(old).hint("merge"), [*_LINE, "content"], "left_anti")
     return (
         lines.join(new.groupBy(_LINE).agg(F.count("*").alias("n_new")), _LINE, "left")
         .select(*_LINE, "first_page_id", "page_id", "status", "first_rows", "n_rows", "n_new")

@@ -1,40 +1,48 @@
 """The main job: collect a table from the page of every listed team, tag it and stack them all."""
 
 import logging
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.errors import EmptyRunError
-from touchline.functions.headers import page_column_names
-from touchline.operators.column_types import flag_repeated_headers, infer_types, lift_banners
-from touchline.operators.extract import VISIBLE, extract_tables, parse_pages
+from touchline.errors import EmptyRunError, MiscountError
+from touchline.functions.headers import unfolded_names
+from touchline.functions.text import sql_text
+from touchline.operators.column_dictionary import ColumnDictionary
+from touchline.operators.column_types import (
+    MAX_SCHEMA_COLUMNS,
+    flag_repeated_headers,
+    infer_types,
+    lift_banners,
+)
+from touchline.operators.extract import VISIBLE, extract_tables, parse_pages, with_grids
 from touchline.operators.grids import (
     PAGE_GRID,
     clean_rows,
-    column_order,
     fill_tags,
     tag_rows,
     tagged_names,
     with_row_counts,
 )
 from touchline.operators.joins import hand_out
-from touchline.operators.locate import PAGE_MISSING, TableSpec, failure_detail, fits_a_row, locate
+from touchline.operators.locate import NO_HTML, PAGE_MISSING, TableSpec, locate
 from touchline.operators.numbering import first_rows
 from touchline.operators.partitions import spread
 from touchline.operators.preview import preview_text
 from touchline.plans.datasets import MATCHES, PLAYERS, TEAM_TAGS, match_rows, player_rows
 from touchline.plans.page_store import FETCH_ORDER, PageStore, latest_pages
 from touchline.scratch import materialize, scratch_folder
-from touchline.sources.csv_folder import StackedCsv, write_csv
+from touchline.session import side_by_side
+from touchline.sources.csv_folder import write_csv
+from touchline.sources.publication import Publication
+from touchline.sources.stacked_csv import output_name, write_with_wide
 from touchline.sources.tables import read_table, require_columns, write_table
 from touchline.sources.worklist import WORKLIST_COLUMNS, limit_teams
 
 log = logging.getLogger(__name__)
 
 ROW_ORDER = ("team_seq", "row_pos")
-_MAX_URLS_IN_FILTER = 100
 
 
 def first_teams(
@@ -42,12 +50,14 @@ def first_teams(
 ) -> tuple[DataFrame, DataFrame]:
     """Narrow a run's inputs to the first `max_teams` lines; 0 and None keep all.
 
-    The urls of a short list become a filter on the fetches, which lets the scan skip nearly all of
-    the store. A longer list is left to the join.
+    The urls of those lines become a filter that Parquet holds against the Bloom filter of each row
+    group, so a trial reads little more than its own pages from a page store or an ingested folder.
+    They travel with the plan: a limit is for trials, and a large share of a list is a shorter list.
     """
     worklist = limit_teams(worklist, max_teams)
-    if max_teams and max_teams <= _MAX_URLS_IN_FILTER:
-        fetches = fetches.where(F.col("url").isin([line.url for line in worklist.collect()]))
+    if max_teams:
+        urls = {sql_text(url) for (url,) in worklist.select("url").dropna().collect()}
+        fetches = fetches.where(f"url IN ({', '.join(sorted(urls))})" if urls else "false")
     return worklist, fetches
 
 
@@ -56,17 +66,32 @@ def listed_pages(worklist: DataFrame, fetches: DataFrame) -> DataFrame:
     return latest_pages(fetches.select("url", *FETCH_ORDER, "html"), worklist)
 
 
-def attach_tables(worklist: DataFrame, pages: DataFrame, *specs: TableSpec) -> DataFrame:
-    """Give one grid per work list line and spec, from `pages` that have one row per url.
+def find_tables(pages: DataFrame, *specs: TableSpec) -> DataFrame:
+    """Give one row of `locate` per page and spec. `n_rows` counts the rows that cleaning keeps."""
+    parsed = parse_pages(pages.select("url", *FETCH_ORDER, "html"))
+    return with_row_counts(locate(parsed, *specs))
+
+
+def hand_to_lines(worklist: DataFrame, found: DataFrame, *specs: TableSpec) -> DataFrame:
+    """Give one grid per work list line and spec, from the `find_tables` of one page per url.
 
     A repeated line gets its table twice, though the page is parsed once. A line without a table
-    keeps its row, with the reason in `status`. `n_rows` counts the rows that cleaning keeps.
+    keeps its row, with the reason in `status` and `detail`.
     """
-    found = with_row_counts(locate(parse_pages(pages), *specs))
     lines = worklist.selectExpr("team_seq", "team_name AS team", "team_id", "url").withColumn(
         "dataset", F.explode(F.lit([spec.dataset for spec in specs]))
     )
-    return hand_out(lines, found, ["url", "dataset"], "team_seq").fillna(PAGE_MISSING, ["status"])
+    return hand_out(lines, found, ["url", "dataset"], "team_seq").withColumns(
+        {
+            "status": F.expr(f"coalesce(status, '{PAGE_MISSING}')"),
+            "detail": F.expr(f"if(status IS NULL, '{NO_HTML}', detail)"),
+        }
+    )
+
+
+def attach_tables(worklist: DataFrame, pages: DataFrame, *specs: TableSpec) -> DataFrame:
+    """Parse `pages`, which have one row per url, and `hand_to_lines` their tables."""
+    return hand_to_lines(worklist, find_tables(pages, *specs), *specs)
 
 
 def collect_tables(worklist: DataFrame, fetches: DataFrame, *specs: TableSpec) -> DataFrame:
@@ -78,8 +103,8 @@ def collect_tables(worklist: DataFrame, fetches: DataFrame, *specs: TableSpec) -
 def run_status(tables: DataFrame) -> DataFrame:
     """Account for every line and dataset: whether its table was found, why not, and its size."""
     return tables.selectExpr(
-        "team_seq", "dataset", "team AS team_name", "page_id", "status", "n_rows"
-    ).withColumn("detail", failure_detail(F.col("status")))
+        "team_seq", "dataset", "team AS team_name", "page_id", "status", "n_rows", "detail"
+    )
 
 
 def closing_figures(status: DataFrame, *specs: TableSpec) -> DataFrame:
@@ -128,10 +153,9 @@ class TeamRun:
         max_teams: int | None = None,
     ) -> "TeamRun":
         """Parse the listed team pages of a store, which holds only current ones."""
-        worklist, pages = first_teams(worklist, store.pages("team_pages"), max_teams)
-        listed = pages.join(worklist.select("url").distinct(), "url", "left_semi")
-        listed = spread(listed.select("url", *FETCH_ORDER, "html"), "page_id")
-        return cls(materialize(attach_tables(worklist, listed, *specs), "team-tables"), *specs)
+        listed = store.pages("team_pages", None if max_teams else limit_teams(worklist, None))
+        tables = attach_tables(*first_teams(worklist, listed, max_teams), *specs)
+        return cls(materialize(tables, "team-tables"), *specs)
 
     @cached_property
     def totals(self) -> list[Row]:
@@ -146,40 +170,67 @@ class TeamRun:
         """Give the `grids`, each with the number of rows that come before it as `first_row`."""
         return spread(first_rows(self._located(spec), "team_seq").drop("n_rows"), "team_seq")
 
-    def typed(self, spec: TableSpec) -> DataFrame:
+    def typed(self, spec: TableSpec, max_columns: int = MAX_SCHEMA_COLUMNS) -> DataFrame:
         """Stack one dataset with every column that any page has, typed from all of its values."""
         rows = lift_banners(flag_repeated_headers(clean_rows(self.grids(spec))))
-        return infer_types(tag_rows(rows, TEAM_TAGS), "team_seq", keep=[*ROW_ORDER, "banner"])
+        rows = materialize(tag_rows(rows, TEAM_TAGS), "tagged-rows")
+        return infer_types(rows, "team_seq", [*ROW_ORDER, "banner"], max_columns)
 
-    def publish(self, output: str) -> None:
-        """Write `<dataset>` and `<dataset>_status` as CSV under `output`, for every dataset.
+    def publish(self, output: str) -> dict[str, int]:
+        """Replace the CSV `<dataset>` and `<dataset>_status` under `output`, all or none of them.
 
-        Rows come in work list order and columns in order of first appearance. If a dataset has no
-        successful team, nothing at all is written and earlier outputs stay as they are.
+        Returns each dataset's number of rows as counted in writing; see `write`.
+        """
+        with Publication(self.tables.sparkSession, output) as publication:
+            return self.write(publication)
+
+    def write(self, publication: Publication) -> dict[str, int]:
+        """Stage every dataset and its status list, and return the numbers of rows written.
+
+        Rows come in work list order and columns in order of first appearance. It is an error, and
+        so nothing is published, if a dataset has no successful team or if the rows written are not
+        as many as the status list written says.
         """
         for total in self.totals:
             if not total.publishable:
                 lines = self.tables.where(F.col("dataset") == total.dataset)
                 reasons = dict(lines.groupBy("status").count().collect())
                 raise EmptyRunError(f"no listed team gave any {total.dataset}: {reasons}")
-        for spec in self.specs:
-            self._write(spec, f"{output}/{spec.dataset}")
-        for total in self.totals:
-            path = f"{output}/{total.dataset}"
-            log.info("Wrote %d rows of %d teams to %s", total.n_rows, total.n_ok, path)
-            if total.n_failed:
-                log.warning("%d teams failed; %s_status has the reasons", total.n_failed, path)
+        written, *promised = side_by_side(
+            self.tables.sparkSession,
+            partial(self._write_rows, publication),
+            *(partial(self._write_status, total.dataset, publication) for total in self.totals),
+        )
+        for (dataset, _, n_ok, n_failed, *_), n_promised in zip(self.totals, promised):
+            path, n_rows = f"{publication.output}/{dataset}", written[dataset]
+            if n_rows != n_promised:
+                raise MiscountError(f"wrote {n_rows} rows for {path}, but listed {n_promised}")
+            log.info("Wrote %d rows of %d teams for %s", n_rows, n_ok, path)
+            if n_failed:
+                log.warning("%d teams failed; %s_status has the reasons", n_failed, path)
+        return written
 
     def _located(self, spec: TableSpec) -> DataFrame:
         located = self.tables.where((F.col("dataset") == spec.dataset) & (F.col("status") == "ok"))
         return located.select("team_seq", *TEAM_TAGS, "n_rows", *PAGE_GRID)
 
-    def _write(self, spec: TableSpec, path: str) -> None:
-        grids = self._located(spec).withColumn("names", tagged_names(TEAM_TAGS))
-        stacked = StackedCsv(column_order(grids, "team_seq"))
-        rows = clean_rows(stacked.align(grids.orderBy("team_seq")))
-        stacked.write(fill_tags(rows, TEAM_TAGS), path)
-        write_csv(run_status(self.tables).where(F.col("dataset") == spec.dataset), f"{path}_status")
+    def _write_status(self, dataset: str, publication: Publication) -> int:
+        status, listed = run_status(self.tables).where(F.col("dataset") == dataset), Observation()
+        status = status.observe(listed, F.expr("sum(n_rows) AS n_rows"))
+        write_csv(status, publication.stage(f"{dataset}_status"))
+        return listed.get["n_rows"]
+
+    def _write_rows(self, publication: Publication) -> dict[str, int]:
+        sizes = {total.dataset: total.n_rows for total in self.totals}
+        n_rows = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
+        grids = self.tables.where("status = 'ok'").where(F.col("dataset").isin(*sizes))
+        grids = grids.select("dataset", "team_seq", *TEAM_TAGS, *PAGE_GRID).withColumns(
+            {"dataset": output_name(n_rows[F.col("dataset")]), "names": tagged_names(TEAM_TAGS)}
+        )
+        columns = ColumnDictionary(grids, "team_seq")
+        rows = fill_tags(clean_rows(columns.align(grids).orderBy("team_seq")), TEAM_TAGS)
+        jobs = (partial(write_with_wide, rows, columns, dataset, publication) for dataset in sizes)
+        return dict(zip(sizes, side_by_side(grids.sparkSession, *jobs)))
 
 
 def export_matches(
@@ -202,15 +253,11 @@ def export_players(
 
 def visible_table_shapes(pages: DataFrame) -> DataFrame:
     """Give the shape and first ten column names of each visible table of `pages`."""
-    return (
-        extract_tables(pages)
-        .where(F.col("comment_pos") == VISIBLE)
-        .select(
-            "table_pos",
-            F.size("rows").alias("n_rows"),
-            F.col("n_cols").try_cast("bigint").alias("n_cols"),
-            F.when(fits_a_row(F.col("n_cols")), F.slice(page_column_names(), 1, 10)).alias("names"),
-        )
+    return with_grids(extract_tables(pages).where(f"table.comment_pos = {VISIBLE}")).select(
+        "table.table_pos",
+        F.expr("size(table.lines) - table.n_header_rows AS n_rows"),
+        F.expr("coalesce(element_at(edges, -1), n_slots) AS n_cols"),
+        unfolded_names(10).alias("names"),
     )
 
 

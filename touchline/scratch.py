@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.errors import InputError
 
@@ -34,6 +35,15 @@ def materialize(df: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_with(df: DataFrame, purpose: str, *figures: str) -> tuple:
+    """Return the materialized `df` and then some SQL aggregates, measured while it was written."""
+    measured = Observation()
+    named = [F.expr(figure).alias(f"_{place}") for place, figure in enumerate(figures)]
+    stored = materialize(df.observe(measured, *named), purpose)
+    values = measured.get
+    return stored, *(values[f"_{place}"] for place in range(len(figures)))
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once and cut its lineage, keeping its partitions and their order."""
     context = df.sparkSession.sparkContext

@@ -1,8 +1,10 @@
 """Spark session set-up. Every job also runs on a session that the caller has built."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _START_SETTINGS = {
@@ -17,6 +19,9 @@ _DEFAULT_SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A page can be a megabyte, so the default batch of 4,096 rows could take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Pages are stored in a twentieth of their size, so a split holds far more work than usual.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "128k",
 }
 
 
@@ -53,3 +58,13 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent Spark jobs a few at a time, so that one's small stages idle no cores.
+
+    Returns their results in order. All have ended before the first error is raised.
+    """
+    with ThreadPoolExecutor(4) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from touchline.errors import InputError
 
-_MARK_SUCCESS = ("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+MARK_SUCCESS = ("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple:
@@ -28,17 +28,43 @@ def arrow_uri(spark: SparkSession, path: str) -> str:
     return quote(filesystem.makeQualified(target).toString(), safe=":/@").replace("s3a:", "s3:", 1)
 
 
+def holds_output(spark: SparkSession, path: str) -> bool:
+    """Whether `path` holds an earlier output. Any other content is an error."""
+    filesystem, target = _resolve(spark, path)
+    in_use = filesystem.exists(target) and filesystem.listStatusIterator(target).hasNext()
+    if in_use and not _glob(spark, path, "_{SUCCESS,temporary}"):
+        raise InputError(f"{path} holds something other than an earlier output; not replacing it")
+    return in_use
+
+
 def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
     """Return a writer that replaces an earlier output at `path`, and refuse any other content.
 
     Spark's overwrite mode empties whatever it is pointed at, a mistyped home folder included.
     """
-    spark = df.sparkSession
+    holds_output(df.sparkSession, path)
+    return df.write.mode("overwrite").option(*MARK_SUCCESS)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they exist."""
     filesystem, target = _resolve(spark, path)
-    in_use = filesystem.exists(target) and filesystem.listStatusIterator(target).hasNext()
-    if in_use and not _glob(spark, path, "_{SUCCESS,temporary}"):
-        raise InputError(f"{path} holds something other than an earlier output; not replacing it")
-    return df.write.mode("overwrite").option(*_MARK_SUCCESS)
+    filesystem.mkdirs(target)
+
+
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create a new, empty file."""
+    filesystem, target = _resolve(spark, path)
+    filesystem.create(target, False).close()
+
+
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Rename `path`, if it exists, to a `destination` that does not."""
+    (filesystem, source), (_, target) = _resolve(spark, path), _resolve(spark, destination)
+    if filesystem.exists(source):
+        filesystem.mkdirs(target.getParent())
+        if filesystem.exists(target) or not filesystem.rename(source, target):
+            raise OSError(f"cannot rename {path} to {destination}")
 
 
 def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
@@ -51,7 +77,7 @@ def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> No
 def write_part(df: DataFrame, parent: str, label: str, partition_by: Sequence[str] = ()) -> str:
     """Write `df` to a new folder under `parent`, which `finished_parts` lists once it is whole."""
     name = f"{label}-{uuid.uuid4().hex}"
-    df.write.option(*_MARK_SUCCESS).parquet(f"{parent}/{name}", partitionBy=list(partition_by))
+    df.write.option(*MARK_SUCCESS).parquet(f"{parent}/{name}", partitionBy=list(partition_by))
     return name
 
 
@@ -68,6 +94,6 @@ def finished_parts(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
-def subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """List the partition folders of a table by name."""
-    return [entry.getPath().getName() for entry in _glob(spark, folder, "*=*")]
+def subfolders(spark: SparkSession, folder: str, pattern: str = "*=*") -> list[str]:
+    """List by name the partition folders of a table, or whatever else fits `pattern`."""
+    return [entry.getPath().getName() for entry in _glob(spark, folder, pattern)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.partitions import spread
 from touchline.sources.folders import arrow_uri
-from touchline.sources.tables import require_columns, write_table
+from touchline.sources.tables import findable_by, require_columns, write_table
 
 
 def read_html_folder(listing: DataFrame, folder: str) -> DataFrame:
@@ -53,4 +53,4 @@ def read_html_folder(listing: DataFrame, folder: str) -> DataFrame:
 
 def ingest_html_folder(listing: DataFrame, folder: str, output: str) -> DataFrame:
     """Turn a folder of saved pages into the page table at `output`, and return that table."""
-    return write_table(read_html_folder(listing, folder), output)
+    return write_table(read_html_folder(listing, folder), output, **findable_by("url"))

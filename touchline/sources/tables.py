@@ -5,13 +5,17 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.errors import InputError
-from touchline.operators.partitions import spread
+from touchline.operators.partitions import spread, spread_pages
 from touchline.sources.folders import replacing_writer
 
+# So many pages are a few megabytes on disk.
+ROWS_PER_GROUP = 2000
+
 SCHEMAS = {
     "league_pages": """page_id bigint, url string, comp_id string, season string,
         fetched_at timestamp_ntz, html string""",
     "team_pages": "page_id bigint, url string, fetched_at timestamp_ntz, html string",
+    "raw_pages": "page_id bigint, url string, fetched_at timestamp_ntz, html string",
     "pages": "page_id bigint, url string, html string",
     "team_manifest": "team_seq bigint, team_name string, team_id string, url string",
     "match_logs": """row_id bigint, saved_at timestamp_ntz, season string, team string,
@@ -37,15 +41,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of pages that are all to be parsed."""
+    return spread_pages(read_table(spark, data_dir, name))
+
+
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows each take much work, such as pages, so that all cores share it."""
+    """Read a table whose rows each take much work, so that all cores share it."""
     table = read_table(spark, data_dir, name)
     return spread(table, table.columns[0])
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def findable_by(column: str, rows_per_group: int = ROWS_PER_GROUP) -> dict[str, object]:
+    """Parquet options that let a filter on some values of `column` skip nearly all row groups.
+
+    Each group gets a Bloom filter, which works however the rows are ordered. A filter is asked once
+    for every wanted value, so it is sized to err very rarely, at 5 to 10 bytes a row.
+    """
+    return {
+        f"parquet.bloom.filter.enabled#{column}": True,
+        f"parquet.bloom.filter.expected.ndv#{column}": rows_per_group,
+        f"parquet.bloom.filter.fpp#{column}": 1e-6,
+        "parquet.block.row.count.limit": rows_per_group,
+    }
+
+
+def write_table(df: DataFrame, path: str, **options: object) -> DataFrame:
     """Overwrite the Parquet table at `path` and return what it now holds."""
-    replacing_writer(df, path).parquet(path)
+    replacing_writer(df, path).options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

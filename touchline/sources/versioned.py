@@ -1,14 +1,19 @@
 """Parquet tables that are merged into over time and never show a half-finished change."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.errors import InputError
+from touchline.functions.text import sql_text
 from touchline.operators.joins import lookup
-from touchline.sources.folders import finished_parts, write_part
+from touchline.sources.folders import MARK_SUCCESS, finished_parts, subfolders, write_part
+from touchline.sources.tables import ROWS_PER_GROUP, findable_by
 
 
 class VersionedTable:
@@ -53,9 +58,14 @@ class VersionedTable:
         unchanged = lookup(full, changed_keys, self.key, "left_anti")
         return unchanged.unionByName(changes, allowMissingColumns=True)
 
+    def next_number(self) -> int:
+        """The number of the next write; it is greater than that of any before."""
+        versions = self._live_versions()
+        return int(versions[-1].split("-")[0]) + 1 if versions else 0
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be derived from `read()`."""
-        self._write(rows, "full", self._live_versions())
+        self._write(rows, "full")
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """Replace all stored rows of every key that occurs in `rows`, and return `rows` as saved.
@@ -63,7 +73,7 @@ class VersionedTable:
         Keys must not be null.
         """
         versions = self._live_versions()
-        written = self._write(rows, "changes" if versions else "full", versions)
+        written = self._write(rows, "changes" if versions else "full")
         if len(versions) >= self.max_changes:
             self.replace(self.read())
         return self._scan([written])
@@ -80,8 +90,96 @@ class VersionedTable:
             reader = reader.schema(*schemas)
         return reader.parquet(*(f"{self.path}/{version}" for version in versions))
 
-    def _write(self, rows: DataFrame, kind: str, versions: Sequence[str]) -> str:
-        number = int(versions[-1].split("-")[0]) + 1 if versions else 0
-        version = write_part(rows, self.path, "-".join([f"{number:010d}", kind, *self.key]))
+    def _write(self, rows: DataFrame, kind: str) -> str:
+        version = self._save(rows, "-".join([f"{self.next_number():010d}", kind, *self.key]))
         self._written_schemas[version] = rows.schema
         return version
+
+    def _save(self, rows: DataFrame, label: str) -> str:
+        return write_part(rows, self.path, label)
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack a few DataFrames by name; a column that one lacks is null there."""
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), frames)
+
+
+class ClusteredTable(VersionedTable):
+    """A `VersionedTable` of bulky rows, one per `key`, that never shuffles a row it has stored.
+
+    Each version is written with Spark's `bucketBy`, sorted and with Bloom filters on the key. To
+    read, join or fold versions, only keys move to the buckets. The number of buckets is that of the
+    first write, by default the session's shuffle partitions.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        n_buckets: int | None = None,
+        rows_per_group: int = ROWS_PER_GROUP,
+    ):
+        found = [name.removeprefix("buckets=") for name in subfolders(spark, path, "buckets=*")]
+        wanted = n_buckets or spark.conf.get("spark.sql.shuffle.partitions")
+        self.n_buckets = int(found[0] if found else wanted)
+        self._options = findable_by(key, rows_per_group)
+        super().__init__(spark, f"{path}/buckets={self.n_buckets}", [key])
+
+    def read(self) -> DataFrame:
+        return union_all(self._current_parts())
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Deal new rows to their buckets and merge them in; of a repeated key one row is kept."""
+        copy = F.row_number().over(Window.partitionBy(self.key).orderBy(self.key))
+        dealt = rows.repartition(self.n_buckets, *self.key).withColumn("_copy", copy)
+        return super().merge(dealt.where("_copy = 1").drop("_copy"))
+
+    def join(self, narrow: DataFrame, how: str = "left_semi") -> DataFrame:
+        """Join the current rows, where they lie, to a table with one short row per key."""
+        return union_all([self._join(part, narrow, how) for part in self._current_parts()])
+
+    def _join(self, rows: DataFrame, narrow: DataFrame, how: str) -> DataFrame:
+        """A hash join, because a merge join would sort the bulky side."""
+        dealt = narrow.repartition(self.n_buckets, *self.key)
+        return rows.join(dealt.hint("shuffle_hash"), self.key, how)
+
+    def _current_parts(self) -> list[DataFrame]:
+        """Each version's rows that no later version has replaced."""
+        parts = [self._scan([version]) for version in self._live_versions()]
+        if not parts:
+            raise InputError(f"there is no table at {self.path}")
+        keys = [part.select(self.key) for part in parts]
+        older = [
+            self._join(part, union_all(keys[at + 1 :]), "left_anti")
+            for at, part in enumerate(parts[:-1])
+        ]
+        return [*older, parts[-1]]
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """Spark knows buckets only of catalog tables. Dropping an external one leaves its files."""
+        name = f"touchline_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def _scan(self, versions: Sequence[str]) -> DataFrame:
+        (version,), (key,) = versions, self.key
+        columns = super()._scan(versions).schema.toDDL()
+        with self._catalog_entry() as name:
+            self.spark.sql(
+                f"""CREATE TABLE {name} ({columns}) USING parquet
+                    CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.n_buckets} BUCKETS
+                    LOCATION {sql_text(f"{self.path}/{version}")}"""
+            )
+            return self.spark.table(name)
+
+    def _save(self, rows: DataFrame, label: str) -> str:
+        version, (key,) = f"{label}-{uuid.uuid4().hex}", self.key
+        writer = rows.write.bucketBy(self.n_buckets, key).sortBy(key)
+        writer = writer.option(*MARK_SUCCESS).options(**self._options)
+        with self._catalog_entry() as name:
+            writer.saveAsTable(name, "parquet", path=f"{self.path}/{version}")
+        return version
