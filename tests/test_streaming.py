@@ -54,20 +54,25 @@ def test_a_file_dated_a_year_back_still_counts(deliver):
     assert_rows(job.read(), [(at(0), 2, 1, 0, 0.5)])
 
 
-def test_a_batch_reads_and_rewrites_only_the_bucket_of_its_team(deliver, tmp_path):
-    def win(row_id, team_id, day):
+def test_a_batch_rewrites_only_the_teams_that_it_changed(deliver, tmp_path):
+    def win(row_id, team, day):
         fixed = {"season": "s", "match_result": "W", "gf": "1", "ga": "0", "saved_at": at(0)}
-        return dict(fixed, row_id=row_id, team_id=team_id, match_date=f"2025-01-0{day}")
+        return dict(fixed, row_id=row_id, team_id=str(team), match_date=f"2025-01-0{day}")
 
-    deliver(TeamRecords, [win(row_id, team_id, 1) for row_id, team_id in enumerate("abcdef")])
-    stored = list((tmp_path / "output" / "matches").glob("*/bucket=*/*.parquet"))
-    others = [file for file in stored if "a" not in pq.read_table(file)["team_id"].to_pylist()]
-    for file in others:
+    deliver(TeamRecords, [win(team, team, 1) for team in range(3000)])
+    stored = {file: file.read_bytes() for file in (tmp_path / "output").rglob("*.parquet")}
+    for file in stored:
         # Corrupted on purpose, so that reading it would fail.
         file.write_bytes(b"unreadable")
-    records = deliver(TeamRecords, [win(9, "a", 2)]).read()
-    assert_rows(records.select("team_id", "wins"), zip("abcdef", [2, 1, 1, 1, 1, 1]))
-    assert others and len(list((tmp_path / "output" / "matches").glob("0*1-32-*/bucket=*"))) == 1
+    superseded = [win(-team, team, 1) for team in range(1000, 2000)]
+    job = deliver(TeamRecords, [win(5000 + team, team, 2) for team in range(1000)] + superseded)
+    written = set((tmp_path / "output").rglob("*.parquet")) - set(stored)
+    teams = {team for file in written for team in pq.read_table(file)["team_id"].to_pylist()}
+    assert teams == set(map(str, range(1000)))
+    for file, content in stored.items():
+        file.write_bytes(content)
+    expected = [(str(team), 1 + (team < 1000)) for team in range(3000)]
+    assert_rows(job.read().select("team_id", "wins"), expected)
 
 
 def test_a_very_late_fetch_unites_two_bursts(deliver):

@@ -1,16 +1,22 @@
 """Keeping the match dataset and the season records current."""
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from touchline.analytics.matches import record_totals
+from touchline.functions.parsing import iso_date
 from touchline.operators.extract import parse_pages
 from touchline.operators.grids import PAGE_GRID
 from touchline.operators.joins import hand_out
 from touchline.operators.locate import locate
 from touchline.operators.newest import newest
-from touchline.operators.partitions import spread
-from touchline.plans.current import MATCH_KEY, current_matches, with_goals
+from touchline.operators.partitions import spread_pages
+from touchline.plans.current import MATCH_KEY, with_goals
 from touchline.plans.datasets import MATCHES, TEAM_TAGS, match_rows
 from touchline.plans.page_store import FETCH_ORDER
 from touchline.plans.team_runs import ROW_ORDER
@@ -45,11 +51,12 @@ class MatchIngest(StreamJob):
         return feed
 
     def save(self, batch: DataFrame) -> None:
-        located = locate(parse_pages(spread(batch, "page_id")), MATCHES)
-        located = located.select("url", *FETCH_ORDER, "status", *PAGE_GRID)
+        located = locate(parse_pages(spread_pages(batch)), MATCHES)
+        located = located.select("url", *FETCH_ORDER, "status", "detail", *PAGE_GRID)
         with cached(located):
             self.failures.merge(located.where("status != 'ok'").drop(*PAGE_GRID))
-            latest = newest(located.where("status = 'ok'").drop("status"), ["url"], FETCH_ORDER)
+            found = located.where("status = 'ok'").drop("status", "detail")
+            latest = newest(found, ["url"], FETCH_ORDER)
             offered = hand_out(self._lines, latest, ["url"], "team_seq", "inner")
             with cached(offered):
                 self._save_newer(offered)
@@ -72,30 +79,59 @@ class MatchIngest(StreamJob):
 class TeamRecords(StreamJob):
     """Each team's record per season, while its saved matches repeat and get corrected.
 
-    The stream keeps the newest row of each match. The teams that a batch touches are then totalled
-    afresh, so a correction undoes what the older row had added, even if it moves the match to
-    another season or takes its result away. Matches are filed in `n_buckets` by team, and a batch
-    reads only the buckets of its own teams; choose the number so that a bucket stays small.
+    The stream's state has, for each team, the newest row of each of its match days. A batch reads
+    the state of its own teams only. Those whose matches it changed are totalled afresh and saved,
+    so a correction undoes what the older row had added, even if it moves the match to another
+    season or takes its result away.
     """
 
     FEED = "match_logs"
     KEY = ("team_id",)
-
-    def __init__(self, spark: SparkSession, output: str, n_buckets: int = 32):
-        super().__init__(spark, output)
-        self._matches = BucketedTable(spark, f"{output}/matches", MATCH_KEY, n_buckets)
+    _FACTS = "season string, match_result string, gf string, ga string"
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        return current_matches(feed, "season", "match_result", "gf", "ga")
+        # A version is (team_id, match_date, saved_at, row_id, facts), so newer ones sort later.
+        def keep_newest(versions: Iterable[tuple]) -> list[tuple]:
+            return list({version[:2]: version for version in sorted(versions)}.values())
+
+        def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Drop superseded rows before the shuffle, which spares a much-saved team's task."""
+            for batch in batches:
+                kept = keep_newest(zip(*(column.to_pylist() for column in batch.columns)))
+                yield pa.record_batch(list(map(list, zip(*kept))), batch.schema)
+
+        def update(
+            team: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+        ) -> Iterator[pd.DataFrame]:
+            known = current = [(*team, *rest) for rest in zip(*state.get)] if state.exists else []
+            for rows in arrivals:
+                current = keep_newest([*current, *rows.itertuples(index=False, name=None)])
+            if current != known:
+                _, *columns = map(list, zip(*current))
+                state.update(tuple(columns))
+                yield pd.DataFrame({"team_id": team, "facts": [columns[-1]]})
+
+        seconds = "cast(saved_at - TIMESTAMP_NTZ '1970-01-01' AS decimal(20, 6))"
+        versions = feed.withColumn("day", iso_date(F.col("match_date"))).selectExpr(
+            "team_id",
+            "unix_date(day) AS match_date",
+            f"bigint({seconds} * 1000000) AS saved_at",
+            "row_id",
+            "to_json(struct(season, match_result, gf, ga)) AS facts",
+        )
+        versions = versions.dropna(subset=MATCH_KEY).fillna(-(2**62), ["saved_at", "row_id"])
+        state = "days array<int>, saves array<bigint>, ids array<bigint>, facts array<string>"
+        teams = versions.mapInArrow(thin_out, versions.schema).groupBy("team_id")
+        changed, forever = "team_id string, facts array<string>", GroupStateTimeout.NoTimeout
+        return teams.applyInPandasWithState(update, changed, state, "update", forever)
 
     def save(self, batch: DataFrame) -> None:
-        batch = batch.repartition(*MATCH_KEY)
         with cached(batch):
-            touched = batch.select("team_id").distinct()
-            matches = with_goals(self._matches.upsert(batch).join(touched, "team_id", "left_semi"))
-            records = matches.groupBy("season", "team_id").agg(*record_totals())
+            facts = batch.select("team_id", F.explode("facts").alias("facts"))
+            matches = facts.select("team_id", F.inline(F.array(F.from_json("facts", self._FACTS))))
+            records = with_goals(matches).groupBy("season", "team_id").agg(*record_totals())
             # The bare team ids make sure that a team left without any record loses its stored ones.
-            self.table.merge(records.unionByName(touched, allowMissingColumns=True))
+            self.table.merge(records.unionByName(batch.select("team_id"), allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         return self.table.read().where("played > 0")
