@@ -1,5 +1,6 @@
 """The pages here are made up for the tests, and their broken markup is deliberate."""
 
+import random
 import re
 import time
 from html import unescape
@@ -8,8 +9,9 @@ import pytest
 
 from tests.llm.support import stored_rows, table, with_clashes
 from tests.support import assert_rows, plan_of
-from touchline.llm.html_blocks import text_blocks
-from touchline.llm.main_text import extract_main_text, page_main_texts
+from touchline.llm import html_blocks
+from touchline.llm.html_blocks import CONTENT, UNMARKED, text_blocks
+from touchline.llm.main_text import STOP_WORDS, BlockRules, extract_main_text, page_main_texts
 
 PROSE = "The river is wide at the foot of the hill and it runs to the sea. " * 4 + "End."
 FAIR = "It was a cold day in the north, and the boats of the town were kept in port."
@@ -64,15 +66,15 @@ def test_each_kind_of_page(spark):
     assert extract_main_text(pages.limit(0)).isEmpty()
 
 
-def test_article_markup_never_removes_what_the_rules_keep(spark):
+def test_article_markup_removes_no_prose_and_adds_no_teasers(spark):
     head = "<div class=post-header><h1>Title</h1><p>By Ann</p></div>"
     story, teasers = f"<p>{PROSE}</p>" * 2, f"<article><p>{FAIR}</p></article>" * 3
     cases = [
         (f"{head}<div class=text>{story}</div>", ["Title", "By Ann", PROSE, PROSE]),
         (f"{head}{LINKS}<div class=text>{FAIR}</div>{FURNITURE}", ["Title", "By Ann", FAIR]),
-        (f"<main>{story}</main>{teasers}", [PROSE, PROSE, *[FAIR] * 3]),
-        (f"{teasers}<div>{story}</div>{LINKS}<p>Imprint", [*[FAIR] * 3, PROSE, PROSE]),
-        (f"<main>{story}<pre>{JARGON}</pre></main>{teasers}", [PROSE, PROSE, JARGON, *[FAIR] * 3]),
+        (f"<main>{story}</main>{teasers}", [PROSE, PROSE]),
+        (f"{teasers}<div>{story}</div>{LINKS}<p>Imprint", [PROSE, PROSE]),
+        (f"<main>{story}<pre>{JARGON}</pre></main>{teasers}", [PROSE, PROSE, JARGON]),
         (f"<main><p>Sign in<article><h1>Title</h1>{story}</article>", ["Title", PROSE, PROSE]),
     ]
     rows = [(n, html) for n, (html, _) in enumerate(cases)]
@@ -80,6 +82,117 @@ def test_article_markup_never_removes_what_the_rules_keep(spark):
     assert_rows(found, [(n, "\n".join(blocks)) for n, (_, blocks) in enumerate(cases)])
 
 
+def texts_of(spark, markup, rules=BlockRules()):
+    pages = table(spark, "page_id bigint, html string", enumerate(markup))
+    return [row.text for row in sorted(extract_main_text(pages, rules).collect())]
+
+
+def test_a_word_in_a_name_or_an_unknown_language_deletes_no_article(spark):
+    russian = "Река широка у подножия холма и течёт через луга прямо к морю. " * 4 + "Конец."
+    polish = "Rzeka jest szeroka u podnóża wzgórza i płynie przez łąki ku morzu. " * 4 + "Koniec."
+    title, body = "<h1>Title</h1>", f"<p>{PROSE}</p>"
+    cases = {
+        f"<main>{title}<article class='post comments-open'>{body}": ["Title", PROSE],
+        f"<article>{title}<div class='article-body share-enabled'>{body}": ["Title", PROSE],
+        f"<article>{body}<section id=binary-search><h2>Sub</h2>{body}": [PROSE, "Sub", PROSE],
+        f"{title}<div class='widget widget-theme-post-content'>{body}": ["Title", PROSE],
+        f"<form>{LINKS}<h2>Title</h2>{body}<div>Send</div></form>": ["Title", PROSE],
+        f"{LINKS}<div>{russian}</div>{LINKS}<div>Вход</div>": [russian],
+        f"{LINKS}<div>{polish}</div>{FURNITURE}": [polish],
+        f"<main>{body}</main>" + f"<article><h2>Buy</h2><p>{FAIR}</article>" * 40: [PROSE],
+        f"<article>{body}<div class=acme-share>Share</div>{body}": [PROSE, PROSE],
+        f"<article>{body}<ol class=user-comments-list><li class=content>{PROSE}": [PROSE],
+    }
+    assert texts_of(spark, cases) == ["\n".join(blocks) for blocks in cases.values()]
+
+
+def test_the_stop_words_decide_between_blocks_that_look_alike(spark):
+    page = [f"<div>{PROSE}</div><div>{JARGON} {JARGON} {JARGON}</div>"]
+    assert texts_of(spark, page) == [PROSE]
+    greek = BlockRules(stop_words=frozenset(JARGON.split()[:5]))
+    assert texts_of(spark, page, greek) == [f"{JARGON} {JARGON} {JARGON}"]
+
+
+def by_plain_passes(html):
+    blocks = text_blocks(html)
+    shut = [b.standing == html_blocks.FURNITURE or b.link_share > 0.5 for b in blocks]
+    words = [block.text.lower().split(" ") for block in blocks]
+    shares = [sum(word in STOP_WORDS for word in own) / len(own) for own in words]
+    prose = [at for at, block in enumerate(blocks) if len(block.text) >= 70 and not shut[at]]
+    if sum(len(blocks[at].text) * (shares[at] - 0.12) for at in prose) < 0:
+        shares = [1.0] * len(blocks)
+
+    def alone(at, block):
+        declared = block.standing == CONTENT
+        if declared and block.tag == "h1":
+            return "good"
+        if at not in prose:
+            return "bad" if shut[at] else "inner" if declared and not heading(block) else "short"
+        if shares[at] >= 0.2 and (declared or len(block.text) >= 200):
+            return "good"
+        return "fair" if declared or shares[at] >= 0.12 else "bad"
+
+    def heading(block):
+        return bool(re.fullmatch("h[1-6]", block.tag))
+
+    def good_neighbours(at):
+        sides = range(at - 1, -1, -1), range(at + 1, len(blocks))
+        nearest = [[n for n in side if labels[n] in ("good", "bad")][:1] for side in sides]
+        return [n for (n,) in filter(None, nearest) if labels[n] == "good"]
+
+    def supporters(at):
+        own = blocks[at]
+        counts = [own.standing >= UNMARKED or other.region == own.region for other in blocks]
+        return [n for n in good_neighbours(at) if counts[n]]
+
+    def fair_stays(at, block):
+        good = [other for other, label in zip(blocks, labels) if label == "good"]
+        best = max(b.standing for b, label in zip(blocks, labels) if label in ("fair", "inner"))
+        return (
+            len(good_neighbours(at)) == 2
+            or (labels[at] == "fair" and supporters(at))
+            or (block.standing == CONTENT and block.region in [other.region for other in good])
+            or (all(map(heading, good)) and block.standing >= min(best, UNMARKED))
+        )
+
+    def short_stays(at, block):
+        if heading(block):
+            return any(n > at for n in supporters(at))
+        homes = {(blocks[n].tag, blocks[n].parent) for n in supporters(at)}
+        return len(supporters(at)) == 2 or (block.tag == "p" and ("p", block.parent) in homes)
+
+    labels = [alone(at, block) for at, block in enumerate(blocks)]
+    for open_labels, stays in ((("fair", "inner"), fair_stays), (("short",), short_stays)):
+        labels = [
+            ("good" if stays(at, blocks[at]) else "bad") if label in open_labels else label
+            for at, label in enumerate(labels)
+        ]
+    return "\n".join(block.text for block, label in zip(blocks, labels) if label == "good")
+
+
+def test_both_passes_equal_their_plain_version_on_random_layouts(spark):
+    rng = random.Random(7)
+    frames = ["div", "div", "article", "main", "nav", "form", "div class=ad", "div id=my-search"]
+    leaves = [f"<{tag}>{{}}</{tag}>" for tag in ("p", "p", "p", "div", "li", "h1", "h2")]
+
+    def layout(depth):
+        if depth == 0 or rng.random() < 0.5:
+            return rng.choice(leaves).format(rng.choice([PROSE, FAIR, JARGON, LINKS, "One", "Two"]))
+        tag, inside = rng.choice(frames), (layout(depth - 1) for _ in range(rng.randrange(5)))
+        return f"<{tag}>{''.join(inside)}</{tag.split()[0]}>"
+
+    markup = ["".join(layout(3) for _ in range(4)) for _ in range(1500)]
+    assert texts_of(spark, markup) == list(map(by_plain_passes, markup))
+
+
+def test_stored_pages_keep_their_prose_without_any_article_markup(spark, medium):
+    markup = [html for (html,) in stored_rows(medium, "pages", "html")]
+    bare = [re.sub('</?article>| (?:class|id)="[^"]*"', "", html) for html in markup]
+    pairs = zip(texts_of(spark, markup), texts_of(spark, bare))
+    blocks = [(len(block), block in kept) for whole, kept in pairs for block in whole.split("\n")]
+    assert sum(size for size, is_kept in blocks if is_kept) > 0.97 * sum(n for n, _ in blocks)
+
+
 @pytest.mark.parametrize("junk", ["<!--", "<a x='", "<script>", "<", "<div>", "<b></i>", "<a b "])
 def test_junk_takes_linear_time(junk):
     started = time.process_time()

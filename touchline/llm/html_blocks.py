@@ -2,12 +2,13 @@
 
 import re
 from collections import Counter
-from collections.abc import Collection
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
-# How far the markup vouches for a block, from page furniture to a declared article.
-FURNITURE, UNMARKED, CONTENT, ARTICLE = -1, 0, 1, 2
+# What the markup says of a block: that it is page furniture, that it may be, nothing, or that it is
+# part of the article.
+FURNITURE, DOUBTFUL, UNMARKED, CONTENT = range(-2, 2)
 
 # Every alternative also ends at the end of the page, so that broken markup costs linear time.
 _MARKUP = re.compile(
@@ -28,7 +29,7 @@ _BLOCK_TAGS = frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Tags, ARIA roles and words in class names and ids that mark the parts of a page.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select svg".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner
     breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
@@ -37,49 +38,56 @@ _FURNITURE_WORDS = frozenset(
     sponsor sponsored subscribe toolbar widget""".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Words that only say where a part is or what it is made of, as in comment-list or top-banner.
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block body bottom box button buttons col column container form global
+    holder icons inline inner item items layout left link links list outer page panel posts primary
+    reader right row secondary section signup site slot stories text thread top unit user wrap
+    wrapper""".split()
+)
 # A class such as has-sidebar or tag-cookies says nothing about what its element is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
 
 class Block(NamedTuple):
+    """A block's text, its element, and the `standing` that the marked `region` around it has."""
+
     text: str
     link_share: float
     tag: str
     parent: int
-    zone: int
+    standing: int
+    region: int
+
+
+@dataclass(eq=False)
+class _Part:
+    """An element whose markup says something. What follows from that is settled at the end."""
+
+    kind: str
+    outer: "_Part | None"
+    kinds: frozenset[str]
+    region: int = 0
+    standing: int = UNMARKED
 
 
 class _Element(NamedTuple):
     """An open element, with the tag and parent of the block that text inside it belongs to."""
 
     tag: str
-    zone: int
+    part: _Part
     in_link: bool
     block_tag: str
     block: int
     parent: int
-    number: int = 0
-    chars_before: int = 0
 
 
 def text_blocks(html: str) -> list[Block]:
     """List the blocks of a page in order, with references decoded and white space collapsed.
 
-    Block elements and double line breaks end a block. Scripts, styles and comments are no text, and
-    a stretch of furniture is a single block without text. Some sites wrap everything in a form, or
-    name a wrapper after the sidebar that it also holds. If that leaves neither a title nor declared
-    content, the page is read again, with whatever holds a title and most of the text let in.
+    Block elements and double line breaks end a block. Scripts, styles and comments are no text.
     """
-    page = _read(html, wrappers=())
-    if not any(block.tag == "h1" or block.zone > UNMARKED for block in page.blocks):
-        wrappers = {number for number, n in page.titled_furniture if 2 * n > page.plain_chars}
-        if wrappers:
-            page = _read(html, wrappers)
-    return page.blocks
-
-
-def _read(html: str, wrappers: Collection[int]) -> "_Page":
-    page, position = _Page(wrappers), 0
+    page, position = _Page(), 0
     for markup in _MARKUP.finditer(html):
         page.add_text(html[position : markup.start()])
         position = markup.end()
@@ -90,25 +98,23 @@ def _read(html: str, wrappers: Collection[int]) -> "_Page":
             page.open(tag.lower(), attributes, position)
     page.add_text(html[position:])
     page.end_block()
-    while page.stack:
-        page.pop()
-    return page
+    _settle(page.parts, [holder for *_, holder in page.blocks])
+    return [
+        Block(text, share, held.block_tag, held.parent, held.part.standing, held.part.region)
+        for text, share, held in page.blocks
+    ]
 
 
 class _Page:
-    def __init__(self, wrappers: Collection[int]):
-        self.wrappers = wrappers
-        self.stack = [_Element("", UNMARKED, False, "", 0, 0)]
+    def __init__(self):
+        self.stack = [_Element("", _Part("page", None, frozenset()), False, "", 0, 0)]
         self.n_open = Counter()
-        self.blocks, self.pieces, self.link_chars = [], [], 0
+        self.parts, self.blocks, self.pieces, self.link_chars = [], [], [], 0
         self.holder, self.after_break = None, False
-        # Characters outside links so far, and (number, such characters) of furniture with a title.
-        self.plain_chars, self.titled_furniture, self.last_title = 0, [], 0
 
     def add_text(self, raw: str) -> None:
         element = self.stack[-1]
-        self.plain_chars += 0 if element.in_link else len(raw.strip())
-        if not raw or element.zone == FURNITURE:
+        if not raw or "furniture" in element.part.kinds:
             return
         text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
         self.pieces.append(text)
@@ -118,8 +124,7 @@ class _Page:
 
     def end_block(self) -> None:
         if self.holder and (text := " ".join("".join(self.pieces).split())):
-            share, holder = self.link_chars / len(text), self.holder
-            self.blocks.append(Block(text, share, holder.block_tag, holder.parent, holder.zone))
+            self.blocks.append((text, self.link_chars / len(text), self.holder))
         self.pieces, self.link_chars, self.holder = [], 0, None
 
     def open(self, tag: str, attributes: str, number: int) -> None:
@@ -136,55 +141,93 @@ class _Page:
             self.close(tag)
         outer = self.stack[-1]
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-        is_wrapper = number in self.wrappers
         # In highlighted code, a class such as comment marks syntax.
-        zone = outer.zone if self.n_open["pre"] else _zone(tag, values, outer.zone, is_wrapper)
+        part, kind = outer.part, None if self.n_open["pre"] else _kind(tag, values, outer.part)
+        if kind:
+            self.parts.append(part := _Part(kind, part, part.kinds | {kind}, number))
         in_link = outer.in_link or (tag == "a" and "href" in values)
         block = (tag, number, outer.block) if tag in _BLOCK_TAGS else outer[3:6]
-        if zone == FURNITURE and outer.zone != FURNITURE and tag in _BLOCK_TAGS:
-            self.blocks.append(Block("", 0.0, tag, outer.block, FURNITURE))
-        self.stack.append(_Element(tag, zone, in_link, *block, number, self.plain_chars))
+        self.stack.append(_Element(tag, part, in_link, *block))
         self.n_open[tag] += 1
-        if tag == "h1":
-            self.last_title = number
+        if kind == "furniture" and tag in _BLOCK_TAGS:
+            self.blocks.append(("", 0.0, self.stack[-1]))
 
     def close(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
             self.end_block()
         still_open = self.n_open[tag]
         while still_open and self.n_open[tag] == still_open:
-            self.pop()
+            self.n_open[self.stack.pop().tag] -= 1
 
-    def pop(self) -> None:
-        element = self.stack.pop()
-        self.n_open[element.tag] -= 1
-        if element.zone == FURNITURE and self.last_title > element.number:
-            self.titled_furniture.append((element.number, self.plain_chars - element.chars_before))
 
+def _kind(tag: str, attributes: dict[str, str], outer: _Part) -> str | None:
+    """What an element's own markup calls it, if anything.
 
-def _zone(tag: str, attributes: dict[str, str], outer: int, is_wrapper: bool) -> int:
-    """Judge an element by its own markup and the zone around it."""
+    It is 'named' as furniture only by a name that means nothing else, such as cookie-notice. One
+    such word among others, as in binary-search, or beside a name for content, is mere 'doubt'.
+    """
     style = attributes.get("style", "").replace(" ", "").lower()
-    if "hidden" in attributes or "display:none" in style:
-        return FURNITURE
-    if tag in _FURNITURE_TAGS and not (is_wrapper and tag == "form"):
-        return FURNITURE
+    if "hidden" in attributes or "display:none" in style or tag in _FURNITURE_TAGS:
+        return "furniture"
+    if tag in ("html", "body"):
+        return None
     if tag == "main" or attributes.get("role") == "main":
-        return max(outer, CONTENT)
-    if outer == FURNITURE or tag in ("html", "body"):
-        return outer
-    words = set()
+        return "main"
     # A heading's id usually repeats its wording.
     telling = ("class", "role") if re.fullmatch(r"h\d", tag) else ("class", "role", "id")
-    for name in " ".join(attributes.get(key, "") for key in telling).split():
-        parts = [part.lower() for part in _NAME_PART.findall(name)]
-        if _QUALIFIERS.isdisjoint(parts):
-            words.update(parts)
-    if is_wrapper:
-        words &= _CONTENT_WORDS
-    is_header = tag == "header" or "header" in words
-    if words & _FURNITURE_WORDS or (is_header and outer == UNMARKED and not words & _CONTENT_WORDS):
-        return FURNITURE
+    names = " ".join(attributes.get(key, "") for key in telling).split()
+    is_named, words = False, set()
+    for own in ({word.lower() for word in _NAME_PART.findall(name)} for name in names):
+        if own & _FURNITURE_WORDS and not own - _FURNITURE_WORDS - _LAYOUT_WORDS - _CONTENT_WORDS:
+            is_named = True
+        elif not own & _QUALIFIERS:
+            words |= own
+    has_content_name = bool(words & _CONTENT_WORDS)
+    in_content = has_content_name or outer.kinds & {"article", "content", "main"}
+    if (tag == "header" or "header" in words) and not in_content:
+        return "furniture"
+    if is_named and not has_content_name:
+        return "named" if tag in _BLOCK_TAGS else "furniture"
+    if tag == "form":
+        return "form"
     if tag == "article" or attributes.get("itemprop") == "articleBody":
-        return ARTICLE
-    return max(outer, CONTENT) if words & _CONTENT_WORDS else outer
+        return "article"
+    if is_named or (words & _FURNITURE_WORDS and not has_content_name):
+        return "doubt"
+    return "content" if has_content_name else None
+
+
+def _settle(parts: list[_Part], holders: list[_Element]) -> None:
+    """Give each part its standing, in the light of the whole page.
+
+    A form or a named part that holds the page's title wraps the page, and is only doubtful. So is
+    an article outside the page's main element, or one of several that lacks the title: a teaser.
+    """
+
+    def rank(heading: _Element) -> tuple:
+        kinds = heading.part.kinds
+        return heading.block_tag, "named" in kinds, not kinds & {"article", "content", "main"}
+
+    title = min((one for one in holders if one.block_tag in ("h1", "h2")), key=rank, default=None)
+    titled, part = set(), title and title.part
+    while part:
+        if title.block_tag == "h1" or part.kind == "form":
+            titled.add(part)
+        part = part.outer
+    shown = [part for part in parts if not part.outer.kinds & {"furniture", "named", "article"}]
+    count = Counter(part.kind for part in shown)
+    for part in parts:
+        outer, beside_main = part.outer, count["main"] and "main" not in part.kinds
+        if "furniture" in part.kinds or (outer.standing == FURNITURE and part.kind != "main"):
+            part.standing = FURNITURE
+        elif part.kind in ("form", "named", "doubt"):
+            part.standing = DOUBTFUL if part.kind == "doubt" or part in titled else FURNITURE
+        elif part.kind == "article" and "article" not in outer.kinds:
+            is_teaser = part not in titled and (beside_main or count["article"] > 1)
+            part.standing = DOUBTFUL if is_teaser else CONTENT
+        elif outer.standing == UNMARKED and not beside_main:
+            part.standing = CONTENT
+        elif outer.standing < UNMARKED and (part.kind == "main" or part in titled):
+            part.standing = CONTENT
+        else:
+            part.standing, part.region = outer.standing, outer.region

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from touchline.functions.binding import let
 from touchline.llm.corpus import read_corpus, use_small_batches
-from touchline.llm.html_blocks import ARTICLE, CONTENT, FURNITURE, UNMARKED, text_blocks
+from touchline.llm.html_blocks import CONTENT, FURNITURE, UNMARKED, text_blocks
 
 # The commonest function words of English, German, French, Spanish, Italian, Portuguese and Dutch.
 STOP_WORDS = frozenset(
@@ -43,7 +43,8 @@ _BLOCKS = pa.list_(
             "link_share": pa.float64(),
             "tag": pa.string(),
             "parent": pa.int64(),
-            "zone": pa.int32(),
+            "standing": pa.int32(),
+            "region": pa.int64(),
         }
     )
 )
@@ -64,10 +65,12 @@ class BlockRules:
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """Replace the column `html` by `text`: the main blocks in page order, joined by newlines.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms and comments that the markup declares
-    are always left out. All other blocks are judged, and what the rules keep stays. A declared
-    article can only add to that: a want of stop words is not held against its blocks, so tables,
-    code and other languages survive.
+    Only what the markup plainly declares to be a menu, header, footer, sidebar, notice, advert,
+    form or comment is left out unjudged. Any other hint just shifts the rules. In a declared
+    article a block needs less length, and a want of stop words leaves it open instead of bad, so
+    tables and code survive beside prose. A doubtful part, such as a teaser, is kept for prose of
+    its own but gains little from its neighbours. On a page that the stop words do not fit, because
+    it is in another language, length and links decide alone.
 
     Null or empty html, and a page without main text, give an empty text. Pages of any length are
     read whole, and broken markup never raises. Repeated rows stay repeated, and an empty table
@@ -79,101 +82,98 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
         sources = (str(page.as_buffer(), "utf-8", "replace") for page in batch.fill_null(""))
         return pa.array(map(text_blocks, sources), _BLOCKS, size=len(batch))
 
-    def main_texts(blocks: Column) -> Column:
-        kept = F.transform(_readings(blocks, rules), lambda reading: _good_places(reading, rules))
-        places = F.sort_array(F.array_distinct(F.flatten(kept)))
-        return F.transform(places, lambda place: blocks[place]["text"])
-
     use_small_batches(pages.sparkSession)
     blocks = let(cut_into_blocks("html"), lambda cut: _measured(cut, rules))
-    return pages.withColumn("text", F.array_join(let(blocks, main_texts), "\n")).drop("html")
+    judged = let(blocks, lambda measured: _judge_alone(measured, rules))
+    settled = let(let(judged, _settle_fair_blocks), _settle_short_blocks)
+    text = F.array_join(F.filter(settled, _is_good)["text"], "\n")
+    return pages.withColumn("text", text).drop("html")
 
 
 def _is_good(block: Column) -> Column:
     return block["label"] == _GOOD
 
 
+def _is_heading(block: Column) -> Column:
+    return block["tag"].isin("h1", "h2", "h3", "h4", "h5", "h6")
+
+
+def _is_shut_out(block: Column, rules: BlockRules) -> Column:
+    return (block["standing"] == FURNITURE) | (block["link_share"] > rules.most_link_share)
+
+
 def _measured(blocks: Column, rules: BlockRules) -> Column:
-    """Give every block its `place` in the page and, unless it is short, its `stop_share`."""
+    """Give every block its `n_chars` and, if it could be prose, its `stop_share`."""
 
     def share_of_stop_words(words: Column) -> Column:
         return F.size(F.filter(words, lambda word: word.isin(*rules.stop_words))) / F.size(words)
 
-    def measure(block: Column, place: Column) -> Column:
+    def measure(block: Column) -> Column:
         share = let(F.split(F.lower(block.text), " "), share_of_stop_words)
-        stop_share = F.when(F.length(block.text) >= rules.short_length, share)
-        return block.withField("place", place).withField("stop_share", stop_share)
+        may_be_prose = (F.length(block.text) >= rules.short_length) & ~_is_shut_out(block, rules)
+        counted = block.withField("n_chars", F.length(block.text))
+        return counted.withField("stop_share", F.when(may_be_prose, share))
 
     return F.transform(blocks, measure)
 
 
-def _good_places(blocks: Column, rules: BlockRules) -> Column:
-    """Run both passes over some blocks, and give the places of those that end up good."""
-    judged = F.transform(blocks, lambda block: _judge_alone(block, rules))
-    settled = let(let(judged, _settle_fair_blocks), _settle_short_blocks)
-    return F.filter(settled, _is_good)["place"]
-
-
-def _readings(blocks: Column, rules: BlockRules) -> Column:
-    """List the runs of blocks to judge: the whole page as if unmarked, and its declared parts.
+def _judge_alone(blocks: Column, rules: BlockRules) -> Column:
+    """The first pass. The stop words fit a page if all its prose has a fair share of them."""
 
-    A part counts if it has the title or a quarter of the text. Around such an article, content
-    markup counts only if it has prose of its own, since it is often just the page's frame.
-    """
+    def add_surplus(total: Column, block: Column) -> Column:
+        return total + F.zeroifnull(block.n_chars * (block.stop_share - rules.fair_stop_share))
 
-    def plain_chars(some: Column) -> Column:
-        return F.aggregate(
-            some, F.lit(0.0), lambda total, one: total + F.length(one.text) * (1 - one.link_share)
+    def judge(block: Column, words_fit: Column) -> Column:
+        declared, is_long = block.standing == CONTENT, block.n_chars >= rules.long_length
+        share = F.when(words_fit, block.stop_share).otherwise(1.0)
+        label = (
+            F.when(declared & (block.tag == "h1"), _GOOD)
+            .when(_is_shut_out(block, rules), _BAD)
+            .when(block.stop_share.isNull(), _SHORT)
+            .when((share >= rules.good_stop_share) & (declared | is_long), _GOOD)
+            .when((share >= rules.fair_stop_share) | declared, _FAIR)
+            .otherwise(_BAD)
         )
+        return block.withField("label", label)
 
-    def if_credible(zone: int) -> Column:
-        def check(inside: Column) -> Column:
-            titled = F.array_contains(inside["tag"], "h1") & (F.size(inside) > 1)
-            return F.when(titled | (4 * plain_chars(inside) > plain_chars(blocks)), inside)
-
-        return let(F.filter(blocks, lambda block: block.zone >= zone), check)
+    words_fit = F.aggregate(blocks, F.lit(0.0), add_surplus) >= 0
+    return let(words_fit, lambda fit: F.transform(blocks, lambda block: judge(block, fit)))
 
-    def unmarked(block: Column) -> Column:
-        return block.withField("zone", F.least(block.zone, F.lit(UNMARKED)))
 
-    def is_prose_outside_article(block: Column) -> Column:
-        return (block.zone == CONTENT) & _is_good(_judge_alone(unmarked(block), rules))
+def _supports(other: Column, block: Column) -> Column:
+    """Whether a neighbour is good and counts: for a doubtful block, only one of its own region."""
+    return _is_good(other) & ((block.standing >= UNMARKED) | (other.region == block.region))
 
-    def with_article(article: Column) -> Column:
-        wider = article.isNull() | F.exists(blocks, is_prose_outside_article)
-        return F.array(F.transform(blocks, unmarked), article, F.when(wider, if_credible(CONTENT)))
 
-    return F.filter(let(if_credible(ARTICLE), with_article), lambda reading: reading.isNotNull())
+def _settle_fair_blocks(blocks: Column) -> Column:
+    """Prose of middling length needs a good neighbour, unless the page has nothing better.
 
+    The short blocks of a declared article, but for headings, are settled along with it: they stay
+    if anything in that article is good.
+    """
 
-def _judge_alone(block: Column, rules: BlockRules) -> Column:
-    declared = block.zone > UNMARKED
-    is_long = F.length(block.text) >= rules.long_length
-    label = (
-        F.when(declared & (block.tag == "h1"), _GOOD)
-        .when((block.zone == FURNITURE) | (block.link_share > rules.most_link_share), _BAD)
-        .when(block.stop_share.isNull(), _SHORT)
-        .when((block.stop_share >= rules.good_stop_share) & (declared | is_long), _GOOD)
-        .when((block.stop_share >= rules.fair_stop_share) | declared, _FAIR)
-        .otherwise(_BAD)
+    def is_open(block: Column) -> Column:
+        in_article = (block.label == _SHORT) & (block.standing == CONTENT) & ~_is_heading(block)
+        return (block.label == _FAIR) | in_article
+
+    def settle(page: Column) -> Column:
+        def stays(block: Column, before: Column, after: Column) -> Column:
+            supported = _supports(before, block) | _supports(after, block)
+            return (
+                (_is_good(before) & _is_good(after))
+                | (supported & (block.label == _FAIR))
+                | ((block.standing == CONTENT) & F.array_contains(page.proven, block.region))
+                | (~page.has_prose & (block.standing >= F.least(page.best, F.lit(UNMARKED))))
+            )
+
+        return _inherit(blocks, is_open, stays)
+
+    page = F.struct(
+        F.array_distinct(F.filter(blocks, _is_good)["region"]).alias("proven"),
+        F.exists(blocks, lambda block: _is_good(block) & ~_is_heading(block)).alias("has_prose"),
+        F.array_max(F.filter(blocks, is_open)["standing"]).alias("best"),
     )
-    return block.withField("label", label)
-
-
-def _settle_fair_blocks(blocks: Column) -> Column:
-    """Prose of middling length needs one good neighbour, unless the page has nothing better."""
-
-    def settle(has_good: Column) -> Column:
-        return _inherit(
-            blocks,
-            _FAIR,
-            lambda block, before, after: _is_good(before)
-            | _is_good(after)
-            | (block.zone > UNMARKED)
-            | ~has_good,
-        )
-
-    return let(F.exists(blocks, _is_good), settle)
+    return let(page, settle)
 
 
 def _settle_short_blocks(blocks: Column) -> Column:
@@ -182,34 +182,37 @@ def _settle_short_blocks(blocks: Column) -> Column:
     def belongs(block: Column, before: Column, after: Column) -> Column:
         def vouches(other: Column) -> Column:
             sibling = (other.parent == block.parent) & (other.tag == "p") & (block.tag == "p")
-            return _is_good(other) & (sibling | (block.zone > UNMARKED))
+            return _supports(other, block) & sibling
 
-        between = (_is_good(before) & _is_good(after)) | vouches(before) | vouches(after)
-        return F.when(block.tag.rlike(r"^h\d$"), _is_good(after)).otherwise(between)
+        follows, precedes = _supports(before, block), _supports(after, block)
+        between = (follows & precedes) | vouches(before) | vouches(after)
+        return F.when(_is_heading(block), precedes).otherwise(between)
 
-    return _inherit(blocks, _SHORT, belongs)
+    return _inherit(blocks, lambda block: block.label == _SHORT, belongs)
 
 
 def _inherit(
-    blocks: Column, open_label: int, is_good: Callable[[Column, Column, Column], Column]
+    blocks: Column,
+    is_open: Callable[[Column], Column],
+    is_good: Callable[[Column, Column, Column], Column],
 ) -> Column:
-    """Decide the blocks with `open_label`, run by run, from the decided blocks around each run.
+    """Decide the open blocks, run by run, from the decided blocks around each run.
 
-    The edges count as good neighbours of a declared article, and as bad ones of a whole page.
+    The edges of the page count as bad neighbours.
     """
+    facts = {"label": "int", "tag": "string", "parent": "long", "region": "long"}
 
-    def post(place: Column, label: Column, tag: Column, parent: Column) -> Column:
-        named = {"place": place, "label": label, "tag": tag, "parent": parent}
-        return F.struct(*(value.alias(name) for name, value in named.items()))
+    def post(block: Column, place: Column) -> Column:
+        return F.struct((place + 1).alias("place"), *(block[name].alias(name) for name in facts))
 
     def edge(place: Column) -> Column:
-        label = F.when(F.array_min(blocks["zone"]) > UNMARKED, _GOOD).otherwise(_BAD)
-        return F.array(post(place, label, F.lit(""), F.lit(-1).cast("long")))
+        bad = (F.lit(_BAD).cast(kind).alias(name) for name, kind in facts.items())
+        return F.array(F.struct(place.alias("place"), *bad))
 
     def settle_run(before: Column, after: Column) -> Column:
         def settle(block: Column) -> Column:
             inherited = F.when(is_good(block, before, after), _GOOD).otherwise(_BAD)
-            label = F.when(block.label == open_label, inherited).otherwise(block.label)
+            label = F.when(is_open(block), inherited).otherwise(block.label)
             return block.withField("label", label)
 
         return F.transform(F.slice(blocks, before.place + 1, after.place - before.place), settle)
@@ -219,7 +222,7 @@ def _inherit(
         afters = F.concat(decided, edge(F.size(blocks)))
         return F.flatten(F.zip_with(befores, afters, settle_run))
 
-    posts = F.transform(blocks, lambda one, place: post(place + 1, one.label, one.tag, one.parent))
+    posts = F.transform(blocks, post)
     return let(F.filter(posts, lambda one: one.label.isin(_BAD, _GOOD)), settle_runs)
 
 
