@@ -1,83 +1,70 @@
-"""An exact set-containment join of many token sets against a list of templates.
+"""An exact set-containment join of many token sets against a table of templates.
 
 It follows the filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"
 (2008), and runs on built-in functions alone.
 """
 
-import math
-from collections.abc import Collection, Sequence
-from fractions import Fraction
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.errors import InputError
-from touchline.llm.corpus import literal_table
+from touchline.operators.joins import lookup
+from touchline.scratch import materialize
 
 
-def _needed_overlap(template: Collection[str], threshold: float) -> int:
-    """The fewest tokens of `template` that make up the share `threshold` of it."""
-    if not template or not 0 < threshold <= 1:
-        raise InputError("a template needs tokens, and the threshold must be in (0, 1]")
-    return math.ceil(Fraction(str(threshold)) * len(template))
-
-
-def containment_join(
-    blocks: DataFrame, templates: Sequence[frozenset[str]], threshold: float
-) -> DataFrame:
-    """Pair each `block` with every template of which its distinct `tokens` hold `threshold`.
+def containment_join(entries: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
+    """Pair each block with every template of whose distinct tokens it holds the share `threshold`.
 
+    `entries` has `block` and `token`, and is read twice; `templates` has `template` and `token`.
     Tokens are ordered from rare to common by their count over all blocks. A block that holds
     enough of a template must then share one of the template's first few tokens within its own
-    first ones, so only those meet in the join. Returns `block`, `template` (its place in the
-    list), the `shared` tokens and `containment`. `blocks` is read twice. All that is collected or
-    broadcast is bounded by the size of `templates`.
+    first ones, so only those meet in the join. Returns `block`, `template`, the `shared` tokens and
+    `containment`. Nothing is collected, and a template side is broadcast only if Spark finds it
+    small.
     """
-    order = _rare_first(blocks, frozenset().union(*templates))
-    rank = {token: place for place, token in enumerate(order)}
-    ordered = [sorted(template, key=rank.get) for template in templates]
-    needed = [_needed_overlap(template, threshold) for template in templates]
-    prefixes = [tokens[: len(tokens) - least + 1] for tokens, least in zip(ordered, needed)]
-    catalogue = literal_table(
-        blocks.sparkSession,
-        zip(range(len(templates)), ordered, prefixes, needed),
-        "template int, wanted array<string>, prefix array<string>, needed int",
-    )
+    if not 0 < threshold <= 1:
+        raise InputError("the threshold must be in (0, 1]")
+    counts = entries.groupBy("token").count()
+    order = templates.select("token").distinct().join(counts, "token", "left").fillna(0, "count")
+    order = materialize(order, "token-order")
+
+    def rare_first(rows: DataFrame, key: str, name: str) -> DataFrame:
+        tokens = F.sort_array(F.collect_set(F.struct("count", "token")))["token"]
+        return lookup(rows, order, ["token"], "inner").groupBy(key).agg(tokens.alias(name))
+
+    needed = F.ceil(F.size("wanted") * F.lit(Decimal(str(threshold)))).cast("int")
+    catalogue = rare_first(templates, "template", "wanted").withColumn("needed", needed)
+    catalogue = materialize(catalogue, "templates")
+    least = catalogue.agg(F.min("needed")).first()[0] or 1
+    blocks = rare_first(entries, "block", "tokens").where(F.size("tokens") >= least)
+    blocks = materialize(blocks, "block-tokens")
+
     postings = catalogue.selectExpr(
-        "template", "needed", "size(wanted) AS n_wanted", "posexplode(prefix) AS (place, token)"
+        "template",
+        "needed",
+        "size(wanted) AS n_wanted",
+        "posexplode(slice(wanted, 1, size(wanted) - needed + 1)) AS (place, token)",
     )
-
-    indexed = sorted(set().union(*prefixes))
-    probes = (
-        blocks.where(F.exists("tokens", lambda token: token.isin(indexed)))
-        .where(F.size("tokens") >= min(needed))
-        .select("block", F.array_intersect(F.lit(order), "tokens").alias("tokens"))
-        .selectExpr(
-            "*",
-            f"posexplode(slice(tokens, 1, greatest(0, size(tokens) - {min(needed)} + 1)))"
-            " AS (own_place, token)",
-        )
+    probes = blocks.selectExpr(
+        "block",
+        "size(tokens) AS n_tokens",
+        f"posexplode(slice(tokens, 1, size(tokens) - {least} + 1)) AS (own_place, token)",
     )
-    long_enough = F.size("tokens") >= F.col("needed")
-    in_own_prefix = F.col("own_place") <= F.size("tokens") - F.col("needed")
-    most_still_to_come = F.expr("min(least(n_wanted - place, size(tokens) - own_place) - 1)")
+    long_enough, in_own_prefix = "n_tokens >= needed", "own_place <= n_tokens - needed"
+    most_still_to_come = F.expr("min(least(n_wanted - place, n_tokens - own_place) - 1)")
     candidates = (
-        probes.join(F.broadcast(postings), "token")
-        .where(long_enough & in_own_prefix)
-        .groupBy("block", "template", "needed", "tokens")
+        lookup(probes, postings, ["token"], "inner")
+        .where(f"{long_enough} AND {in_own_prefix}")
+        .groupBy("block", "template", "needed")
         .agg((F.count("*") + most_still_to_come).alias("possible"))
         .where("possible >= needed")
+        .select("block", "template")
     )
     return (
-        candidates.join(F.broadcast(catalogue.select("template", "wanted")), "template")
+        lookup(candidates.join(blocks, "block"), catalogue, ["template"], "inner")
         .withColumn("shared", F.array_intersect("wanted", "tokens"))
         .where("size(shared) >= needed")
         .selectExpr("block", "template", "shared", "size(shared) / size(wanted) AS containment")
     )
-
-
-def _rare_first(blocks: DataFrame, vocabulary: frozenset[str]) -> list[str]:
-    """Order the templates' tokens; no other token can add to an overlap."""
-    tokens = blocks.select(F.explode("tokens").alias("token"))
-    counts = dict(tokens.where(F.col("token").isin(*vocabulary)).groupBy("token").count().collect())
-    return sorted(vocabulary, key=lambda token: (counts.get(token, 0), token))

@@ -1,7 +1,7 @@
 """License scans: which licenses a document names, and which license notices it holds."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +9,22 @@ from pyspark.sql import functions as F
 from touchline.errors import InputError
 from touchline.functions.binding import let
 from touchline.llm.containment_join import containment_join
-from touchline.llm.corpus import lower_ascii, read_corpus
+from touchline.llm.corpus import literal_table, lower_ascii, pin_keys, read_corpus
 from touchline.scratch import materialize
 
 # Names that count wherever their words stand in a row, and their labels.
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+# The Creative Commons licenses by their short and their full names.
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+NOTICE_COLUMNS = "label string, notice string"
 # Labels with the customary notice, or the best-known sentence, of each license.
 NOTICES = (
     ("agpl", "licensed under the GNU Affero General Public License"),
@@ -24,19 +34,19 @@ NOTICES = (
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
     ),
-    ("cc-by", "Licensed under CC BY 4.0"),
-    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    (
-        "cc-by-nc",
-        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    (
-        "cc-by-sa",
-        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    ("bsl", "Distributed under the Boost Software License, Version 1.0"),
+    *(
+        (f"cc-{short.lower()}", notice)
+        for short, full in _CREATIVE_COMMONS.items()
+        for notice in (
+            f"Licensed under CC {short} 4.0",
+            f"licensed under a Creative Commons {full} 4.0 International License",
+        )
     ),
     ("cc0", "CC0 1.0 Universal Public Domain Dedication"),
+    ("epl", "Licensed under the Eclipse Public License, Version 2.0"),
+    ("epl", "made available under the terms of the Eclipse Public License 2.0"),
+    ("gfdl", "under the terms of the GNU Free Documentation License"),
     ("gpl", "licensed under the GNU General Public License"),
     (
         "isc",
@@ -55,6 +65,7 @@ NOTICES = (
 )
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_PAIR = "get(words, place - 1) || ' ' || word"
 # A block ends at an empty line or at a line that ends a sentence, so wrapped notices stay whole.
 _BLOCK_END = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|[ \t\r]*+\n)"
 
@@ -69,42 +80,57 @@ _BEST_MATCHES = """filter(matches, one -> NOT exists(matches, other ->
 class LicenseScan:
     """One pass over `docs` (`doc_id`, `text`), from which matches and a summary can be read.
 
-    A block of text matches a notice if it holds the share `threshold` of the notice's distinct
-    words, in any order; A-Z are lower-cased. Everything runs on built-in functions.
+    `notices` is a table of `label` and `notice`, of any length, by default the `NOTICES`. A block
+    of text matches a notice if it holds the share `threshold` of the notice's distinct pairs of
+    neighbouring words; A-Z are lower-cased. Everything runs on built-in functions.
 
     Null and empty texts have no words and no labels, and texts of any length are read whole. Every
     row is reported by itself, whether its id is null, repeated or unique. Notices that fit a block
-    equally well all count. An empty table gives no rows, and further columns are ignored.
+    equally well all count, and one without a label or of fewer than two words fits none. An empty
+    table gives no rows, and further columns are ignored.
     """
 
     def __init__(
         self,
         docs: DataFrame,
-        notices: Sequence[tuple[str, str]] = NOTICES,
+        notices: DataFrame | None = None,
         names: Mapping[str, str] = NAMES,
         threshold: float = 0.8,
     ):
-        if not notices or not names:
-            raise InputError("a license scan needs at least one notice and one name")
-        self.labels = [label for label, _ in notices]
-        self.templates = [frozenset(_words(text)) for _, text in notices]
+        if not names:
+            raise InputError("a license scan needs at least one name")
+        if notices is None:
+            notices = literal_table(docs.sparkSession, NOTICES, NOTICE_COLUMNS)
         self.threshold = threshold
-        vocabulary = sorted(frozenset().union(*self.templates))
-
-        def telling_words(words: Column, place: Column) -> Column:
-            tokens = F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
-            return F.struct(place.alias("block_pos"), tokens.alias("tokens"))
-
-        block_words = F.transform(
-            F.split("text", _BLOCK_END), lambda block: F.regexp_extract_all(block, F.lit(_WORD), 0)
+        templates = notices.where("label IS NOT NULL").select(
+            F.struct("label", F.sha2("notice", 256).alias("digest")).alias("template"),
+            _words_of(lower_ascii(F.col("notice"))).alias("words"),
         )
+        templates = _word_pairs(templates).selectExpr("template", "pair_hash", f"{_PAIR} AS token")
+        self.templates = materialize(templates.dropna(), "notice-tokens")
+        vocabulary = pin_keys(self.templates.drop("template").distinct(), "notice-vocabulary")
+
         lowered = docs.select("doc_id", lower_ascii(F.col("text")).alias("text"))
-        scanned = lowered.withColumn("words", block_words).select(
+        split = lowered.withColumn("blocks", F.transform(F.split("text", _BLOCK_END), _words_of))
+        described = split.select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
-            F.expr("aggregate(words, 0L, (total, block) -> total + size(block))").alias("n_words"),
-            _mentions(F.col("text"), F.flatten("words"), names).alias("mentions"),
-            F.transform("words", telling_words).alias("blocks"),
+            F.expr("aggregate(blocks, 0L, (total, words) -> total + size(words)) AS n_words"),
+            _mentions(F.col("text"), F.flatten("blocks"), names).alias("mentions"),
+            "blocks",
+        )
+        pairs = _word_pairs(described.selectExpr("*", "posexplode(blocks) AS (block_pos, words)"))
+        # Pairs meet by their hash, and only those that do are spelt out and compared. Written with
+        # an equals sign, that comparison would become a join key, computed for every word.
+        same_words = F.expr(f"startswith(token || ' ', {_PAIR} || ' ')")
+        is_token = (pairs["pair_hash"] == vocabulary["pair_hash"]) & same_words
+        # The row of a text's first word is kept in any case, and stands for the text itself.
+        scanned = (
+            pairs.join(vocabulary, is_token, "left")
+            .withColumn("is_first", F.expr("block_pos = 0 AND coalesce(place, 0) = 0"))
+            .where("is_first OR token IS NOT NULL")
+            .withColumn("mentions", F.expr("if(is_first, mentions, NULL)"))
+            .select("row", "doc_id", "n_words", "mentions", "block_pos", "token")
         )
         self.scanned = materialize(scanned, "license-scan")
 
@@ -125,7 +151,7 @@ class LicenseScan:
             .groupBy("row")
             .agg(F.collect_set("label").alias("noticed"), F.max("containment").alias("score"))
         )
-        return self.scanned.join(found, "row", "left").selectExpr(
+        return self.scanned.where("token IS NULL").join(found, "row", "left").selectExpr(
             "doc_id",
             "n_words",
             "mentions",
@@ -134,12 +160,21 @@ class LicenseScan:
         )
 
     def _pairs(self) -> DataFrame:
-        blocks = self.scanned.select("row", "doc_id", F.inline("blocks")).select(
-            F.struct("row", "doc_id", "block_pos").alias("block"), "tokens"
+        entries = self.scanned.where("token IS NOT NULL").select(
+            F.struct("row", "doc_id", "block_pos").alias("block"), "token"
         )
-        label = F.lit(self.labels)[F.col("template")].alias("label")
-        pairs = containment_join(blocks, self.templates, self.threshold)
-        return pairs.select("block.*", label, "containment", "shared")
+        pairs = containment_join(entries, self.templates.drop("pair_hash"), self.threshold)
+        return pairs.select("block.*", "template.label", "containment", "shared")
+
+
+def _words_of(lowered: Column) -> Column:
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+
+
+def _word_pairs(rows: DataFrame) -> DataFrame:
+    """Give each `word` of `words` a row, with its `place` and its hash with the word before."""
+    words = rows.selectExpr("*", "posexplode_outer(words) AS (place, word)")
+    return words.withColumn("pair_hash", F.expr("xxhash64(get(words, place - 1), word)"))
 
 
 def _words(text: str) -> list[str]:
