@@ -5,10 +5,20 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from tests.llm.support import lower_ascii, stored_rows, table, with_clashes
 from tests.support import assert_rows, plan_of
-from touchline.llm.url_filter import SITE_RULE_COLUMNS, SITE_RULES, judge_urls, url_verdicts
+from touchline.llm import url_rules
+from touchline.llm.url_filter import (
+    SITE_RULE_COLUMNS,
+    SITE_RULES,
+    judge_urls,
+    label_urls,
+    url_verdicts,
+)
 from touchline.llm.url_rules import mine_rules
+from touchline.session import temporary_settings
 
 LABELLED = "url string, blocked boolean"
 MINED = "tokens array<string>, anchor string, support double, confidence double"
@@ -44,7 +54,9 @@ def test_long_common_addresses_do_not_blow_up_and_no_labels_give_no_rules(spark)
     assert mine_rules(labelled.limit(0)).isEmpty()
 
 
-def test_site_rules_come_first_and_the_longest_wins(spark):
+@pytest.mark.parametrize("broadcast_bytes", [2**25, -1])
+def test_site_rules_come_first_and_the_longest_wins(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(url_rules, "_BROADCAST_BYTES", broadcast_bytes)
     cases = [
         (None, "", "", None, "allow"),
         ("example.net/de", "", "", None, "allow"),
@@ -70,6 +82,43 @@ def test_site_rules_come_first_and_the_longest_wins(spark):
     assert judge_urls(pages.limit(0), site.limit(0), mined.limit(0)).isEmpty()
 
 
+def test_a_common_anchor_is_shared_out_when_the_rules_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(url_rules, "_BROADCAST_BYTES", -1)
+    rows = spark.range(6000).selectExpr("id", "array('hot', string(id)) AS words")
+    rules = table(spark, MINED, [(["hot"], "hot", 0.1, 1.0)])
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = url_rules.matching_rules(rows, rules).selectExpr("spark_partition_id()").collect()
+    assert len(tasks) == 6000 and max(Counter(tasks).values()) < 4000
+
+
+def test_labels_reach_addresses_by_document_id_and_seed_word(spark):
+    known = {"x://a/1": True, "x://a/2.html": False, "x://poker.a/2": True, "x://poker.a/": True}
+    urls = [*known, "x://a/1", None, "", "x://a/3", "x://a/4", f"x://a/{'9' * 99}"]
+    rows = [(1, 1, 0), (1, 0, None), (2, 1, 0), (3, None, 0), (None, 0, 1)]
+    labels = with_clashes(table(spark, "doc_id bigint, quality int, toxic int", rows), "url")
+    pages = with_clashes(table(spark, "url string", zip(urls)), "doc_id blocked unwanted")
+    assert_rows(label_urls(pages, labels), [*known.items(), ("x://a/1", True)])
+    assert label_urls(pages.limit(0), labels.limit(0)).isEmpty()
+
+
+def test_the_report_mines_a_rule_of_two_tokens_and_applies_it_to_unlabelled_hosts(spark, tmp_path):
+    rng, pages, labels, expected = random.Random(15), [], [], []
+    for page_id in range(1500):
+        words, is_labelled = rng.sample("free win news blog shop wiki".split(), 3), page_id < 1000
+        host = f"{'seen' if is_labelled else 'new'}.{rng.choice(['com', 'org', 'net'])}"
+        pages.append((page_id, f"http://{host}/fr/{'-'.join(words)}/{page_id}"))
+        is_bad = {"free", "win"} <= set(words)
+        labels += [(page_id, int(not is_bad), 0)] * is_labelled
+        blocked = host.endswith("net") or (is_bad and not host.endswith("org"))
+        rule = "path:free path:win" if is_bad else None
+        expected.append((page_id, "block" if blocked else "allow", rule))
+    table(spark, "page_id bigint, url string", pages).write.parquet(f"{tmp_path}/pages.parquet")
+    judged = table(spark, "doc_id bigint, quality int, toxic int", labels)
+    judged.write.parquet(f"{tmp_path}/labels.parquet")
+    report = url_verdicts(spark, str(tmp_path))
+    assert_rows(report.select("page_id", "verdict", "mined_rule"), expected)
+
+
 def test_the_report_on_stored_tables_needs_no_python(spark, medium):
     expected = []
     for page_id, url in stored_rows(medium, "pages", "page_id", "url"):

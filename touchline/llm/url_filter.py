@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.corpus import literal_table, read_corpus
-from touchline.llm.url_rules import matching_rules, mine_rules, url_host, url_path, url_tokens
+from touchline.llm.url_rules import (
+    join_rules,
+    matching_rules,
+    mine_rules,
+    url_host,
+    url_path,
+    url_tokens,
+)
 from touchline.operators.joins import lookup
 
 SITE_RULE_COLUMNS = "verdict string, host string, path string"
@@ -69,13 +76,10 @@ def _fitting_site_rules(addresses: DataFrame, site_rules: DataFrame) -> DataFram
         " AS site",
     )
     depth = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    return (
-        addresses.withColumn("labels", F.split(url_host(F.col("url")), r"\."))
-        .select("url", F.explode(F.expr(_DOMAINS.format(depth=depth))).alias("domain"))
-        .join(rules, "domain")
-        .where(url_path(F.col("url")).startswith(F.col("prefix")))
-        .select("url", "site")
-    )
+    labelled = addresses.withColumn("labels", F.split(url_host(F.col("url")), r"\."))
+    probes = labelled.select("url", F.explode(F.expr(_DOMAINS.format(depth=depth))).alias("domain"))
+    on_host = join_rules(probes, rules, "domain")
+    return on_host.where(url_path(F.col("url")).startswith(F.col("prefix"))).select("url", "site")
 
 
 def label_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
@@ -83,6 +87,10 @@ def label_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
 
     A page whose path ends in the id of a labelled document is blocked if that is toxic or of low
     quality. A page with one of the `SEED_WORDS` in its host is blocked in any case.
+
+    Of repeated labels, one against the document is enough. A null address, and a label whose nulls
+    leave the matter open, give no row. Repeated pages stay repeated, empty tables give nothing, and
+    further columns are ignored.
     """
     url = F.col("url")
     doc_id = F.regexp_extract(url_path(url), r"/([0-9]+)(?:\.html|/)?\z", 1).try_cast("long")

@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.errors import InputError
-from touchline.llm.corpus import lower_ascii
-from touchline.operators.joins import lookup
+from touchline.llm.corpus import lower_ascii, pin_keys
+from touchline.operators.joins import hand_out, lookup
 from touchline.operators.partitions import spread
 from touchline.scratch import materialize
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+# Rules of up to so much text are broadcast.
+_BROADCAST_BYTES = 2**25
 
 
 def url_host(url: Column) -> Column:
@@ -150,4 +152,19 @@ def matching_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     common as `host:com` leads to hardly any rule.
     """
     probes = rows.withColumn("anchor", F.explode("words"))
-    return probes.join(rules, "anchor").where("size(array_except(tokens, words)) = 0")
+    return join_rules(probes, rules, "anchor").where("size(array_except(tokens, words)) = 0")
+
+
+def join_rules(probes: DataFrame, rules: DataFrame, key: str) -> DataFrame:
+    """Join on a `key`, such as a host or a token, that most of the `probes` may share.
+
+    Rules whose measured size allows it are broadcast, and no probe moves. Otherwise the probes that
+    no rule waits for are dropped before the shuffle, and those of frequent keys are salted.
+    """
+    n_bytes = rules.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if n_bytes <= _BROADCAST_BYTES:
+        return probes.join(F.broadcast(rules), key)
+    awaited = pin_keys(rules.select(F.xxhash64(key).alias("key_hash")).distinct(), "rule-keys")
+    hopeful = probes.join(awaited, F.xxhash64(key) == F.col("key_hash"), "left_semi")
+    numbered = hopeful.withColumn("probe", F.xxhash64(*probes.columns))
+    return hand_out(numbered, rules, [key], "probe", "inner").drop("probe")
