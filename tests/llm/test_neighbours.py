@@ -1,11 +1,12 @@
 import math
+import os
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.support import stored_rows, table, with_clashes
-from tests.support import rows_of
+from tests.support import Tables, rows_of
 from touchline.llm.centroids import CentroidGraph, balanced_centroids, distances, unit
 from touchline.llm.neighbours import VectorIndex, nearest_embeddings
 from touchline.llm.vector_scan import best_neighbours
@@ -69,6 +70,21 @@ def test_rising_floors_lose_no_neighbour_among_ties_repeated_ids_and_overlapping
         assert [(one["vec_id"], one["loss"]) for one in best] == list(expected.items())[:k]
 
 
+@pytest.mark.parametrize("kind, most", [("clustered", 0.1), ("stored", 1.0)])
+def test_fewer_pairs_are_scored_than_by_brute_force(spark, kind, most):
+    if kind == "stored":
+        folder = Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+        rows = stored_rows(folder, "embeddings", "vec_id", "embedding")
+    else:
+        rng = np.random.default_rng(13)
+        points = rng.normal(size=(100, 32))[rng.integers(100, size=12_000)]
+        rows = list(enumerate(unit(points + rng.normal(size=points.shape) / 3).tolist()))
+    vectors, expected = table(spark, VECTORS, rows), list(brute_force(rows, 20))
+    index = VectorIndex(vectors)
+    assert recall(rows_of(index.search(vectors.where("vec_id % 20 = 0"), 20)), expected) >= 0.9
+    assert 0 < index.pairs_scored.value < most * len(expected) / 20 * len(rows)
+
+
 def test_odd_rows(spark):
     rows = [
         (0, [1.0, 0.0]),

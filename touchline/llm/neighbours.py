@@ -10,9 +10,11 @@ import logging
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,15 @@ _SAMPLE_ROWS_PER_LIST = 8
 _ROWS_AT_ONCE = 512
 
 
+class Tuning(NamedTuple):
+    """A way to search, and what it gave on a sample: the share of the table scored per query."""
+
+    scored_share: float
+    recall: float
+    ratio: float
+    replicas: int
+
+
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """Keep `vec_id` and `embedding` where there is an id and a finite vector that is not zero."""
     finite = F.forall("embedding", lambda part: F.abs(part) < math.inf)
@@ -54,6 +65,7 @@ class VectorIndex:
     about `list_rows`; a larger table needs a larger sample to keep its lists that short. A vector
     joins up to `replicas` lists whose squared distance is within `slack` times the least. A list
     that outgrows `shard_rows` is dealt over several shards, so no task holds many more vectors.
+    `pairs_scored` counts the inner products that searches have taken.
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite number,
     take no part, as candidates or as queries. Shorter vectors are padded with zeros. Ties go to the
@@ -77,7 +89,8 @@ class VectorIndex:
             F.count("*"), F.max(F.size("embedding")), F.max(length)
         ).first()
         self.width, longest = width or 1, longest or 1.0
-        self.shard_rows = shard_rows
+        self.n_rows, self.replicas = n_rows, replicas
+        self.pairs_scored = vectors.sparkSession.sparkContext.accumulator(0)
 
         sample = _sample(vectors, min(sample_rows, max(1, sample_bytes // (8 * self.width))))
         points = lift_vectors(matrix(sample["embedding"], self.width), longest)
@@ -86,16 +99,22 @@ class VectorIndex:
 
         assign = partial(_assign, self.graph, self.width, longest, replicas, slack)
         self.postings = materialize(vectors.withColumn("lists", _lists(assign)), "vector-postings")
-        sizes = self.postings.select(F.explode("lists")).groupBy("col").count().collect()
-        self.layout = _pack(dict(sizes), len(self.graph.centroids), shard_rows)
+        ranked = self.postings.select(F.posexplode("lists")).groupBy("pos", "col").count().toArrow()
+        posted = np.zeros((replicas, len(self.graph.centroids)), np.int64)
+        posted[ranked["pos"], ranked["col"]] = ranked["count"]
+        # Row r has the length of each list if a vector stands in its r + 1 nearest lists at most.
+        self.sizes = posted.cumsum(axis=0)
+        self.layout = _pack(self.sizes[-1], shard_rows)
 
     def calibrate(
         self, queries: DataFrame, k: int, recall: float = 0.96, sample_rows: int = 200
-    ) -> tuple[float, float]:
-        """Find a pruning ratio that reaches `recall`; return it with the recall it measured.
+    ) -> Tuning:
+        """Find the cheapest pruning ratio and number of replicas that reach `recall`.
 
-        Up to `sample_rows` of the queries are answered by brute force over all rows, and the ratio
-        is raised until the lists that the graph opens for them hold enough of those answers.
+        Up to `sample_rows` of the queries are answered by brute force over all rows. For each
+        number of replicas, the ratio is raised until the lists that the graph opens for them hold
+        enough of those answers. Replicas let a query open fewer lists but make each longer, and
+        are scored in each; where vectors form no clusters, they cost more than they save.
         """
         sample = _sample(usable_vectors(queries), sample_rows)
         scan = partial(_scan_everything, sample, self.width, k)
@@ -103,33 +122,46 @@ class VectorIndex:
         answers = self.postings.join(F.broadcast(truth), "vec_id").select("query_id", "lists")
         answers = answers.distinct().collect()
         if not answers:
-            return 1.0, 1.0
+            return Tuning(0.0, 1.0, 1.0, 1)
         points = lift_queries(matrix(sample["embedding"], self.width))
         row_of = {query_id: row for row, query_id in enumerate(sample["vec_id"].to_pylist())}
         relative = distances(points, self.graph.centroids)
         relative /= relative.min(axis=1, keepdims=True)
-        needed = [relative[row_of[query_id], lists].min() for query_id, lists in answers]
-        ratio = float(np.quantile(needed, recall, method="higher"))
-        while True:
-            opened = [set(self.graph.route(point, ratio).tolist()) for point in points]
-            hits = [not opened[row_of[query_id]].isdisjoint(lists) for query_id, lists in answers]
-            if np.mean(hits) >= recall:
-                return ratio, float(np.mean(hits))
-            ratio += max(0.1 * (ratio - 1), 1e-6)
+
+        def tune(replicas: int) -> Tuning:
+            wanted = [(row_of[query_id], lists[:replicas]) for query_id, lists in answers]
+            needed = [relative[row, lists].min() for row, lists in wanted]
+            ratio = float(np.quantile(needed, recall, method="higher"))
+            while True:
+                routes = [self.graph.route(point, ratio) for point in points]
+                opened = [set(route.tolist()) for route in routes]
+                reached = np.mean([not opened[row].isdisjoint(lists) for row, lists in wanted])
+                if reached >= recall:
+                    scored = np.mean([self.sizes[replicas - 1, route].sum() for route in routes])
+                    return Tuning(float(scored / self.n_rows), float(reached), ratio, replicas)
+                ratio += max(0.1 * (ratio - 1), 1e-6)
+
+        return min(map(tune, range(1, self.replicas + 1)))
 
     def search(
-        self, queries: DataFrame, k: int, ratio: float | None = None, block_rows: int = 4096
+        self,
+        queries: DataFrame,
+        k: int,
+        ratio: float | None = None,
+        replicas: int | None = None,
+        block_rows: int = 4096,
     ) -> DataFrame:
         """Give each query's `k` nearest found, other than itself, with their exact inner products.
 
-        Returns `query_id`, `rank` (from 1), `vec_id` and `score`. Without a `ratio`, one is
-        calibrated first. It is widened for a query whose lists are too short to fill `k` ranks.
+        Returns `query_id`, `rank` (from 1), `vec_id` and `score`. A vector is looked for in its
+        first `replicas` lists, by default all. Without a `ratio`, both are calibrated first. The
+        ratio is widened for a query whose lists are too short to fill `k` ranks.
         """
         if k < 1 or (ratio is not None and ratio < 1):
             raise InputError("a search needs k and a pruning ratio of at least 1")
         if ratio is None:
-            ratio, recall = self.calibrate(queries, k)
-            log.info("A pruning ratio of %.3f gives a recall of %.3f on the sample", ratio, recall)
+            *_, ratio, replicas = tuning = self.calibrate(queries, k)
+            log.info("Searching with %s", tuning)
         homes = self.postings.groupBy(F.col("lists")[0]).agg(F.count_distinct("vec_id")).collect()
         route = partial(_route, self.graph, self.width, ratio, dict(homes), k + 1)
         routed = materialize(usable_vectors(queries).withColumn("lists", _lists(route)), "routed")
@@ -143,10 +175,11 @@ class VectorIndex:
             return counted.selectExpr(*rows.columns, f"{block} AS block").groupBy("shard", "block")
 
         asked = in_blocks(visits, "pmod(xxhash64(vec_id), n_blocks)")
-        stored = self._by_shard(self.postings, everywhere=False)
+        in_use = self.postings.withColumn("lists", F.slice("lists", 1, replicas or self.replicas))
+        stored = self._by_shard(in_use, everywhere=False)
         met = asked.cogroup(in_blocks(stored, "explode(sequence(0L, n_blocks - 1))"))
-        width = self.width
-        return _merge(met.applyInArrow(lambda a, b: _scan_shard(a, b, width, k), _BEST), k)
+        scan = partial(_scan_shard, self.width, k, self.pairs_scored)
+        return _merge(met.applyInArrow(lambda asking, held: scan(asking, held), _BEST), k)
 
     def _by_shard(self, rows: DataFrame, everywhere: bool) -> DataFrame:
         schema = f"{rows.schema.toDDL()}, shard bigint"
@@ -201,11 +234,10 @@ def _route(
     return [lists_for(point) for point in lift_queries(matrix(queries, width))]
 
 
-def _pack(sizes: dict[int, int], n_lists: int, shard_rows: int) -> np.ndarray:
+def _pack(sizes: np.ndarray, shard_rows: int) -> np.ndarray:
     """Give each list its first shard and its number of shards; neighbouring lists share one."""
-    layout, shard, filled = np.zeros((2, n_lists), np.int64), 0, 0
-    for number in range(n_lists):
-        size = sizes.get(number, 0)
+    layout, shard, filled = np.zeros((2, len(sizes)), np.int64), 0, 0
+    for number, size in enumerate(sizes):
         if filled and filled + size > shard_rows:
             shard, filled = shard + 1, 0
         layout[:, number] = shard, max(1, math.ceil(size / shard_rows))
@@ -235,10 +267,13 @@ def _deal(
             yield copies.append_column("shard", pa.array(visits // _ROWS_AT_ONCE))
 
 
-def _scan_shard(queries: pa.Table, candidates: pa.Table, width: int, k: int) -> pa.Table:
+def _scan_shard(
+    width: int, k: int, pairs_scored: Accumulator, queries: pa.Table, candidates: pa.Table
+) -> pa.Table:
     queries, candidates = _one_batch(queries), _one_batch(candidates)
     asking, stored = list_members(queries["lists"]), list_members(candidates["lists"])
     meetings = [(rows, stored[number]) for number, rows in asking.items() if number in stored]
+    pairs_scored.add(sum(len(rows) * len(columns) for rows, columns in meetings))
     return pa.table(best_neighbours(queries, candidates, meetings, width, k))
 
 
