@@ -1,4 +1,6 @@
 import random
+from itertools import combinations
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from touchline.llm.language_id import (
     predict_language,
     train_language_model,
 )
+from touchline.llm.language_model import Tournament
 
 LABELLED = "lang string, text string"
 # Made-up syllables. The three Romance stand-ins share all but one of theirs.
@@ -65,6 +68,34 @@ def test_odd_texts(spark, model):
     assert keep_identified(docs, model, ["de"]).count() == 1
 
 
+def test_the_vote_is_that_of_all_duels_and_a_tie_goes_to_the_first_class():
+    rng, classes, slots, values = np.random.default_rng(3), list("abcd"), [0, 2], np.ones(2)
+    for _ in range(300):
+        weights = rng.integers(-1, 2, (3, 6)).astype(float)
+        margins = dict(zip(combinations(classes, 2), weights[slots].sum(axis=0)))
+        winners = [pair[int(margin < 0)] for pair, margin in margins.items()]
+        margins |= {(second, first): -margin for (first, second), margin in margins.items()}
+        worst = {one: min(m for pair, m in margins.items() if pair[0] == one) for one in classes}
+        best = min(classes, key=lambda one: (-winners.count(one), -worst[one], one))
+        expected = best, pytest.approx(1 / (1 + np.exp(-3 * worst[best])))
+        assert Tournament(classes, weights).winner(slots, values) == expected
+    cycle = Tournament(list("abc"), np.array([[1.0, -1.0, 1.0]]))
+    assert cycle.winner([0], np.ones(1))[0] == "a"
+
+
+def test_unlisted_labels_form_learned_families_and_rare_ones_stop_nothing(spark):
+    names = {"es": "k1", "de": "k2", "pt": "k3"}
+    rows = [(names[lang], text) for lang, text in texts(1, 30) if lang in names]
+    rows += [("k4", text.replace("keit", "heid")) for lang, text in rows if lang == "k2"]
+    dirt = [(f"dirt{n}", "some word") for n in range(301)]
+    model = train_language_model(
+        table(spark, LABELLED, rows + dirt), max_languages=4, max_learned_families=2
+    )
+    assert [family.classes for family in model.languages.values()] == [["k1", "k3"], ["k2", "k4"]]
+    found = table(spark, LABELLED, rows).select("lang", predict_language(model, "text").lang_pred)
+    assert np.mean([lang == predicted for lang, predicted in rows_of(found)]) > 0.97
+
+
 def test_one_language_and_none(spark):
     docs = table(spark, LABELLED, [("en", "word"), (None, "1")])
     for rows, expected in ((docs, ("en", 1.0)), (docs.limit(0), ("und", 0.0))):
@@ -78,5 +109,6 @@ def test_held_out_accuracy_on_stored_tables(spark, medium):
     truth = dict(stored_rows(medium, "documents", "doc_id", "lang"))
     found = document_languages(spark, medium.folder).collect()
     right = [truth[row.doc_id] == row.lang_pred for row in found if row.held_out]
-    assert len(found) == len(truth) and 0.15 < len(right) / len(found) < 0.25
+    folds = [(doc_id, crc32(str(doc_id).encode()) % 5 == 0) for doc_id in truth]
+    assert sorted(row[:2] for row in found) == sorted(folds)
     assert np.mean(right) > 0.98

@@ -4,6 +4,7 @@ Related languages differ in details that a flat classifier spends little effort
 of them gets a linear SVM of its own, and a text meets only the pairs of its own family.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import combinations
@@ -13,19 +14,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.errors import InputError
 from touchline.llm.corpus import read_corpus, use_small_batches
 from touchline.llm.language_model import (
     N_FEATURES,
     Featurizer,
     LanguageModel,
     Tournament,
+    alike_groups,
+    mean_features,
     train_svm,
 )
 from touchline.operators.joins import lookup
 from touchline.scratch import materialize
 
-# ISO 639-1 codes by language family. Any other label is a family to itself.
+log = logging.getLogger(__name__)
+
+# ISO 639-1 codes by language family.
 FAMILIES = {
     "baltic": ("lt", "lv"),
     "celtic": ("br", "cy", "ga", "gd"),
@@ -49,22 +53,31 @@ def train_language_model(
     families: Mapping[str, Sequence[str]] = FAMILIES,
     texts_per_class: int = 1500,
     max_languages: int = 300,
+    max_learned_families: int = 40,
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of `labelled`; no other column is read.
 
     Each SVM is fitted in a task of its own on at most `texts_per_class` distinct texts a side,
     those with the least hashes, so that the model depends on neither partitioning nor copies. Rows
-    without a label or a letter teach nothing. The model has 64 KB for each pair of families and
-    each pair of related languages, so more than `max_languages` different labels are refused.
+    without a label or a letter teach nothing.
+
+    The model has 64 KB for each pair of families and each pair of related languages. Labels that
+    `families` does not list are therefore a family each only up to `max_learned_families`, and are
+    otherwise grouped into that many by their n-grams. The sample has the `max_languages` labels
+    with the most texts, ties in code point order; rarer ones, mostly dirt, are not learned.
     """
     use_small_batches(labelled.sparkSession)
     sample = materialize(_least_hashes(labelled, texts_per_class), "language-sample")
     family_of = {code: family for family, codes in families.items() for code in codes}
-    languages = sample.where("place = 1").select("lang").take(max_languages + 1)
-    if len(languages) > max_languages:
-        raise InputError(f"the column lang has over {max_languages} different labels")
+    ranked = sample.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages + 1)
+    if len(ranked) > max_languages:
+        log.warning("Labels as rare as %r are not learned", ranked[-1].lang)
+    languages = sorted(row.lang for row in ranked[:max_languages])
+    unlisted = [language for language in languages if language not in family_of]
+    if len(unlisted) > max_learned_families:
+        family_of |= _learn_families(sample, unlisted, max_learned_families)
     members = defaultdict(list)
-    for (language,) in sorted(languages):
+    for language in languages:
         members[family_of.get(language, language)].append(language)
 
     # A contest names its classes, and the languages whose texts stand for each of them.
@@ -80,6 +93,20 @@ def train_language_model(
     return LanguageModel(between_families, dict(zip(members, within)))
 
 
+def _learn_families(sample: DataFrame, languages: list[str], count: int) -> dict[str, str]:
+    """Put `languages` into `count` families of like size, each named after its first member."""
+
+    def describe(texts: pa.Table) -> pa.Table:
+        profile = mean_features(map(_decode, texts.sort_by("place")["text"]))
+        return pa.table({"lang": texts["lang"][:1], "profile": [profile.tobytes()]})
+
+    own = sample.where(F.col("lang").isin(languages)).groupBy("lang")
+    found = dict(own.applyInArrow(describe, "lang string, profile binary").collect())
+    profiles = np.array([np.frombuffer(found[language]) for language in languages])
+    groups = alike_groups(profiles, np.arange(len(languages)), count)
+    return {languages[member]: languages[min(group)] for group in groups for member in group}
+
+
 def _least_hashes(labelled: DataFrame, wanted: int) -> DataFrame:
     """Number each language's texts by hash, after a filter that leaves about twice `wanted`."""
     texts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
@@ -151,7 +178,9 @@ def keep_identified(
     """Keep the rows, with all their columns, whose `text` is in one of `languages` (default: any).
 
     Texts without a letter go, as do those scoring under `least_score`. A model that learned nothing
-    has no grounds to reject a text with letters. Repeated rows share their fate.
+    has no grounds to reject a text with letters. Repeated rows share their fate, and an empty table
+    stays empty. The score only compares learned languages, so a text in a language without labels
+    can pass as the learned one that it is most like.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(_LETTER))

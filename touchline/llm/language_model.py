@@ -1,6 +1,6 @@
 """The task-side half of language identification: features, linear SVMs and their vote."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
@@ -47,6 +47,25 @@ class Featurizer:
         return self.folded.take(points)
 
 
+def mean_features(texts: Iterable[str]) -> np.ndarray:
+    """The features of a typical one of `texts`, as a dense unit vector."""
+    total = np.zeros(N_FEATURES)
+    for slots, values in filter(None, map(Featurizer(), texts)):
+        total[slots] += values
+    return total / max(np.linalg.norm(total), 1e-12)
+
+
+def alike_groups(profiles: np.ndarray, members: np.ndarray, count: int) -> list[np.ndarray]:
+    """Cut `members` into `count` groups of like size, always across their widest spread."""
+    if count == 1:
+        return [members]
+    centred = profiles[members] - profiles[members].mean(axis=0)
+    _, axes = np.linalg.eigh(centred @ centred.T)
+    ordered, half = members[np.argsort(axes[:, -1], kind="stable")], count // 2
+    low, high = np.split(ordered, [len(members) * half // count])
+    return alike_groups(profiles, low, half) + alike_groups(profiles, high, count - half)
+
+
 def train_svm(
     texts: Sequence[str], signs: Sequence[int], cost: float = 1.0, epochs: int = 12
 ) -> np.ndarray:
