@@ -88,9 +88,16 @@ def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     assert read_warc(spark, str(tmp_path)).isEmpty()
 
 
-def test_stored_pages_make_the_round_trip(spark, medium):
-    expected = [
-        (page_id, len(html.encode()), hashlib.sha1(html.encode()).hexdigest())
-        for page_id, html in stored_rows(medium, "pages", "page_id", "html")
-    ]
-    assert_rows(warc_round_trip(spark, medium.folder).drop("record_type", "refers_to"), expected)
+def test_stored_pages_and_copies_of_them_make_the_round_trip(spark, medium, tmp_path):
+    rows = stored_rows(medium, "pages", "page_id", "url", "html")
+    copies = [html for *_, html in rows[:20]] + ["é" * 500, "x" * 999, None]
+    rows += [(sign * (10**6 + n), None, html) for n, html in enumerate(copies) for sign in (1, -1)]
+    stored = table(spark, "page_id bigint, url string, html string", rows)
+    stored.write.parquet(f"{tmp_path}/pages.parquet")
+    expected = []
+    for page_id, _, html in rows:
+        payload, owner = (html or "").encode(), max(row[0] for row in rows if row[2] == html)
+        is_revisit = len(payload) >= 1000 and owner != page_id
+        record = ("revisit", owner) if is_revisit else ("response", None)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *record))
+    assert_rows(warc_round_trip(spark, str(tmp_path)), expected)

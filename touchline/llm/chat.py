@@ -144,6 +144,10 @@ def audit_conversations(examples: DataFrame, tokenizer: ChatTokenizer) -> DataFr
     tokenizer these are exactly the trained texts. Each part of a long conversation is parsed,
     decoded and counted where it lies. SHA-256 is sequential, so the bytes to be hashed then stream
     through one task in order, along with each part's counts.
+
+    `examples` are the rows of `format_conversations`, which has settled nulls, ties and repeats. A
+    conversation without trained text gets the digest of nothing, an empty table gives no rows, and
+    further columns are ignored.
     """
 
     def read_back(part: dict) -> dict:
