@@ -20,7 +20,10 @@ from touchline.sources.tables import write_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are not clearly in any of the languages the corpus is labelled with."""
+    """Drop texts without a letter, and those torn between the corpus's labelled languages.
+
+    A text in a language that has no label stays if it clearly leans towards one that has.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
