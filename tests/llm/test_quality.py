@@ -14,7 +14,9 @@ from tests.llm.support import DOCS, prose, stored_rows, table, with_clashes
 from tests.support import assert_rows, plan_of, rows_of
 from touchline.errors import InputError
 from touchline.llm.corpus import read_corpus
+from touchline.llm.fill_in_middle import FillInMiddle
 from touchline.llm.ngrams import repeated_word_counts
+from touchline.llm.periodic_runs import find_runs
 from touchline.llm.quality import (
     QualityRules,
     document_quality,
@@ -133,3 +135,12 @@ def test_all_stored_documents_are_scored_where_they_lie(spark, small):
     assert_rows(result, judged([(doc_id, text, doc_id in trusted) for doc_id, text in docs]))
     plan = plan_of(result.where("kept"))
     assert "Exchange" not in plan and plan.count("score_texts(") == 1
+
+
+def test_the_kept_texts_can_be_collapsed_and_made_into_samples_in_one_plan(spark):
+    words = [f"w{n}" for n in range(60)]
+    docs = table(spark, FLAGGED, [(1, " ".join(words + ["la"] * 12), True), (2, "short", False)])
+    good = judge_quality(docs, fit_likelihood_ratio(docs)).where("kept")
+    samples = FillInMiddle().transform(find_runs(good).selectExpr("doc_id", "collapsed_text text"))
+    restored = FillInMiddle().restore(samples.fim_text, samples.form)
+    assert_rows(samples.select("doc_id", restored), [(1, " ".join([*words, "la"]))])
