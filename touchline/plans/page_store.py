@@ -5,7 +5,6 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.errors import InputError
 from touchline.operators.newest import newest
 from touchline.operators.partitions import spread_pages
 from touchline.scratch import materialize, materialize_with, scratch_folder
@@ -55,13 +54,11 @@ class PageStore:
         Further columns, such as a league page's season, are stored along with the page, and so is
         `delivery`, a number that grows with every merge.
         """
-        notes = fetches.selectExpr("source", "url", *FETCH_ORDER, "html IS NULL AS failed")
+        named = "coalesce(source, raise_error('every fetch needs a source')) AS source"
+        notes = fetches.selectExpr(named, "url", *FETCH_ORDER, "html IS NULL AS failed")
         served = self._ledger.merge(notes).where("NOT failed").drop("failed")
         offered = newest(served, ["source", "url"], FETCH_ORDER)
-        figures = "collect_set(source)", "count_if(source IS NULL)"
-        offered, sources, n_sourceless = materialize_with(offered, "offered-pages", *figures)
-        if n_sourceless:
-            raise InputError("every fetch needs a source")
+        offered, sources = materialize_with(offered, "offered-pages", "collect_set(source)")
         for source in sources:
             of_source, shelf = F.col("source") == source, self._shelf(source)
             newer = offered.where(of_source)

@@ -94,6 +94,16 @@ def finished_parts(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def has_part_files(spark: SparkSession, folder: str) -> bool:
+    """Whether a write has left any data file; the listing stops at the first."""
+    filesystem, target = _resolve(spark, folder)
+    entries = filesystem.listStatusIterator(target)
+    while entries.hasNext():
+        if entries.next().getPath().getName().startswith("part-"):
+            return True
+    return False
+
+
 def subfolders(spark: SparkSession, folder: str, pattern: str = "*=*") -> list[str]:
     """List by name the partition folders of a table, or whatever else fits `pattern`."""
     return [entry.getPath().getName() for entry in _glob(spark, folder, pattern)]

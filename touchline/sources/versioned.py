@@ -12,7 +12,13 @@ from pyspark.sql.types import StructType
 from touchline.errors import InputError
 from touchline.functions.text import sql_text
 from touchline.operators.joins import lookup
-from touchline.sources.folders import MARK_SUCCESS, finished_parts, subfolders, write_part
+from touchline.sources.folders import (
+    MARK_SUCCESS,
+    finished_parts,
+    has_part_files,
+    subfolders,
+    write_part,
+)
 from touchline.sources.tables import ROWS_PER_GROUP, findable_by
 
 
@@ -78,8 +84,11 @@ class VersionedTable:
             self.replace(self.read())
         return self._scan([written])
 
+    def _versions(self) -> list[str]:
+        return finished_parts(self.spark, self.path)
+
     def _live_versions(self) -> list[str]:
-        names = finished_parts(self.spark, self.path)
+        names = self._versions()
         last_full = max((i for i, name in enumerate(names) if "-full-" in name), default=0)
         return names[last_full:]
 
@@ -144,6 +153,11 @@ class ClusteredTable(VersionedTable):
         dealt = narrow.repartition(self.n_buckets, *self.key)
         return rows.join(dealt.hint("shuffle_hash"), self.key, how)
 
+    def _versions(self) -> list[str]:
+        """A bucketed write of no rows leaves no file, and so not even a schema to read."""
+        finished = super()._versions()
+        return [name for name in finished if has_part_files(self.spark, f"{self.path}/{name}")]
+
     def _current_parts(self) -> list[DataFrame]:
         """Each version's rows that no later version has replaced."""
         parts = [self._scan([version]) for version in self._live_versions()]
