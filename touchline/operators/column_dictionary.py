@@ -18,6 +18,8 @@ from touchline.scratch import materialize, materialize_with, scratch_folder
 
 _HEADER_ID = "unhex(sha2(to_json(struct(dataset, names, edges)), 256)) AS header_id"
 _NAME = ["dataset", "parts", "number"]
+# So few names of distinct headers go through the same steps in one partition, without shuffles.
+_RUNS_IN_ONE_TASK = 20_000
 
 
 def _complete(grids: DataFrame) -> DataFrame:
@@ -65,16 +67,22 @@ class ColumnDictionary:
             f"{slot_width('slot')} AS width",
             "0L AS skip",
         )
-        figures = "collect_set(dataset)", "count_if(width > 1)"
-        self._runs, datasets, n_folded = materialize_with(runs, "header-runs", *figures)
+        figures = "count(*)", "count_if(width > 1)", "collect_set(dataset)"
+        runs, n_runs, n_folded, datasets = materialize_with(runs, "header-runs", *figures)
         if n_folded:
-            self._runs = materialize(_cut_alike(self._runs), "header-runs")
+            runs, n_runs = materialize_with(_cut_alike(runs), "header-runs", "count(*)")
+        is_short = n_runs <= _RUNS_IN_ONE_TASK
+
+        def sized(df: DataFrame) -> DataFrame:
+            return df.coalesce(1).hint("shuffle_hash") if is_short else df
+
         self.datasets, self.path = sorted(datasets), scratch_folder(spark, "column-names")
+        self._runs = sized(runs)
         first_seen = F.expr("min(struct(first_grid, slot, skip)) AS first_seen")
         distinct = self._runs.groupBy(*_NAME, "width").agg(first_seen)
-        ranges = in_ranges(distinct, "dataset", "first_seen")
+        ranges = in_ranges(distinct, "dataset", "first_seen", is_short=is_short)
         ranges.write.parquet(self.path)
-        ranges = spark.read.schema(ranges.schema).parquet(self.path)
+        ranges = sized(spark.read.schema(ranges.schema).parquet(self.path))
         self._ranked = sum_before(ranges, "width", "col_order", "first_seen", ["dataset"])
         self._totals = ranges.groupBy("dataset").agg(F.sum("width").alias("n_cols"))
 

@@ -30,10 +30,13 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, start: int = 0)
     return ranges.withColumn(name, F.expr(f"_id + array({literal})[_range]")).drop("_range", "_id")
 
 
-def in_ranges(df: DataFrame, *order: str) -> DataFrame:
-    """Sort rows and note each one's partition as `_range`. Store the result to pin the ranges."""
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ranged.withColumn("_range", F.spark_partition_id())
+def in_ranges(df: DataFrame, *order: str, is_short: bool = False) -> DataFrame:
+    """Sort rows and note each one's partition as `_range`. Store the result to pin the ranges.
+
+    A table that was counted and `is_short` makes one range, which takes no sampling or shuffle.
+    """
+    ranged = df.coalesce(1) if is_short else df.repartitionByRange(*order)
+    return ranged.sortWithinPartitions(*order).withColumn("_range", F.spark_partition_id())
 
 
 def sum_before(

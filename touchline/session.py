@@ -13,6 +13,10 @@ _START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression is most of the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One export generates more classes than the default cache of 100 holds, and would recompile.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, each compilation asks over the network for every name.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 _DEFAULT_SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
