@@ -2,7 +2,6 @@ import random
 from dataclasses import replace
 from types import SimpleNamespace
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import pages as brute_force
