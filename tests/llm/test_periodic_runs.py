@@ -3,6 +3,7 @@
 import random
 import re
 import time
+import tracemalloc
 from hashlib import sha256
 
 import numpy as np
@@ -72,6 +73,18 @@ def test_deep_suffix_trees_take_no_quadratic_time(words):
     assert time.process_time() - started < 20
 
 
+@pytest.mark.parametrize("vocabulary, bytes_per_word", [(1, 400), (2, 400), (10_000, 200)])
+def test_memory_is_a_small_multiple_of_the_words(vocabulary, bytes_per_word):
+    words = prose(random.Random(3), 20_000, vocabulary)
+    tracemalloc.start()
+    try:
+        word_runs(words, 12)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < bytes_per_word * len(words)
+
+
 def test_odd_tied_nested_and_repeated_texts(spark):
     texts = [
         None,

@@ -46,8 +46,9 @@ def find_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
     period. `collapsed_text` joins by one space the words that no run has after its first period.
 
     A null or empty text has no runs and collapses to nothing. A text is searched whole, however
-    long, in about 500 bytes of memory per word. Repeated rows stay repeated, and an empty table
-    stays empty. Other columns pass through, except that the two new ones replace their namesakes.
+    long, in about 200 bytes of memory per word of prose, or twice that if it has very few different
+    words. Repeated rows stay repeated, and an empty table stays empty. Other columns pass through,
+    except that the two new ones replace their namesakes.
     """
     use_small_batches(docs.sparkSession)
     spark_type = DataType.fromDDL(_FOUND)

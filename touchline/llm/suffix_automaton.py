@@ -6,9 +6,14 @@ same place. A link-cut tree (Sleator and Tarjan, 1983) keeps those segments, so
 path with the new end visits each of them once, in amortised logarithmic time per word.
 """
 
+from array import array
 from collections.abc import Hashable, Iterator, Sequence
 
 
+def _zeros(count: int) -> array:
+    return array("i", [0]) * count
+
+
 class _LastEnds:
     """The suffix-link tree, cut into paths of states that last occurred at the same end.
 
@@ -17,20 +22,20 @@ class _LastEnds:
     """
 
     def __init__(self, n_states: int):
-        self.parent, self.left, self.right, self.colour = ([0] * n_states for _ in range(4))
+        self.parent, self.left, self.right, self.colour = (_zeros(n_states) for _ in range(4))
 
     def insert_above(self, state: int, clone: int) -> None:
         """Put a clone just above its original, whose occurrences it shares."""
         shorter = self.left[clone] = self.left[state]
         self.parent[shorter], self.parent[clone], self.left[state] = clone, state, clone
 
-    def access(self, leaf: int, state: int, end: int) -> list[tuple[int, int]]:
-        """Hang `leaf` under `state` and colour the whole path above it with `end`.
+    def access(self, end: int, state: int) -> list[tuple[int, int]]:
+        """Hang the state of the first `end` words under `state`, and colour its path with `end`.
 
         Returns the longest state and the previous end of each segment that the path crossed.
         """
         parent, left, right, colour = self.parent, self.left, self.right, self.colour
-        parent[leaf], below, segments = state, leaf, []
+        parent[end], below, segments = state, end, []
         while state:
             if left[parent[state]] == state or right[parent[state]] == state:
                 self._splay(state)
@@ -69,28 +74,33 @@ def squares(words: Sequence[Hashable]) -> Iterator[tuple[int, int, int]]:
     The square ends before word `end`, and `start` is as far left as its period reaches. A segment
     gives one if its previous end lies no further back than its longest suffix is long. None is
     missed, since the half of such a square cannot occur again between its two copies.
+
+    State i stands for the first i words, and clones come after those. Most states only ever move on
+    to the next, which the text itself records; one gets `moves` once a suffix link points to it.
     """
-    moves, length, link = [{}], [0], [-1]
-    last_ends, whole = _LastEnds(2 * len(words) + 1), 0
+    if not words:
+        return
+    moves = [{words[0]: 1}] + [None] * len(words)
+    length, link = array("i", range(len(moves))), _zeros(len(moves))
+    last_ends, link[0] = _LastEnds(2 * len(words) + 1), -1
     for end, word in enumerate(words, 1):
-        state, whole = whole, len(moves)
-        moves.append({})
-        length.append(end)
-        link.append(0)
-        while state >= 0 and (known := moves[state].setdefault(word, whole)) == whole:
+        state = link[end - 1]
+        while state >= 0 and (known := moves[state].setdefault(word, end)) == end:
             state = link[state]
-        if state >= 0 and length[known] == length[state] + 1:
-            link[whole] = known
-        elif state >= 0:
-            clone = len(moves)
-            moves.append(moves[known].copy())
-            length.append(length[state] + 1)
-            link.append(link[known])
-            link[known] = link[whole] = clone
-            last_ends.insert_above(known, clone)
-            while state >= 0 and moves[state][word] == known:
-                moves[state][word] = clone
-                state = link[state]
-        for state, previous in last_ends.access(whole, link[whole], end):
+        if state >= 0:
+            onward = moves[known] or {words[known]: known + 1}
+            if length[known] == length[state] + 1:
+                link[end], moves[known] = known, onward
+            else:
+                clone = len(moves)
+                moves.append(onward.copy())
+                length.append(length[state] + 1)
+                link.append(link[known])
+                link[known] = link[end] = clone
+                last_ends.insert_above(known, clone)
+                while state >= 0 and moves[state][word] == known:
+                    moves[state][word] = clone
+                    state = link[state]
+        for state, previous in last_ends.access(end, link[end]):
             if end - previous <= length[state]:
                 yield previous - length[state], end, end - previous
