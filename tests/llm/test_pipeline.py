@@ -1,7 +1,8 @@
 import random
+from collections import Counter
 
 import corpus_pipeline
-from tests.llm.support import table, with_clashes
+from tests.llm.support import prose, table, with_clashes
 from tests.support import rows_of
 from touchline.llm import corpus
 
@@ -39,6 +40,28 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, mon
     assert set(kept[3]) <= set(kept[2]) and kept[3].count(20) == 3
 
 
+def test_the_mix_repeats_whole_documents_until_each_source_has_its_share(spark, tmp_path):
+    rng, sources = random.Random(15), ["a"] * 10 + ["b"] * 100 + ["c"] * 200 + [None] * 90
+    rows = [
+        (doc_id, " ".join(prose(rng, rng.randint(1, 40))), "en", source)
+        for doc_id, source in enumerate(sources)
+    ]
+    mixed = corpus_pipeline.mix_sources(spark, table(spark, DOCUMENTS, rows), str(tmp_path))
+    copies, sizes, taken = Counter(map(tuple, mixed.collect())), Counter(), Counter()
+    for row in rows:
+        sizes[row[3]] += len(row[1].split())
+        taken[row[3]] += len(row[1].split()) * copies[row]
+
+    # The weights are 5, 2, 1 and 5. The first source stops at three times its size.
+    rest = sizes.total() - 3 * sizes["a"]
+    targets = {"a": 3 * sizes["a"], "b": rest * 2 / 8, "c": rest / 8, None: rest * 5 / 8}
+    assert set(copies) <= set(rows) and max(copies.values()) == 3
+    for source, target in targets.items():
+        assert abs(taken[source] - target) <= 20
+        whole = int(target // sizes[source])
+        assert {copies[row] for row in rows if row[3] == source} <= {whole, whole + 1}
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     table(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, ITEMS, []).write.parquet(f"{tmp_path}/benchmark.parquet")
