@@ -12,7 +12,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def let_sql(body: str, **values: str) -> str:
-    """The same in SQL text. Each of the named `values` may use those before it."""
+    """The same in SQL text. Each of the named `values` may use those before it.
+
+    A value starts a fold over nothing, whose last step is the body. Unlike `transform`, that makes
+    no deep copy of the result, which here can be a whole table.
+    """
     for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
+        body = f"aggregate(array(), {value}, (held, nothing) -> held, {name} -> {body})"
     return body

@@ -95,19 +95,22 @@ def section() -> Column:
 def each_column(runs: DataFrame, position: str) -> DataFrame:
     """Repeat each row for all `width` columns of its run, a share of them at a time.
 
-    `position` counts on from the run's first column, and so does a `column_name`.
+    `position` counts on from the run's first column, and so does a `column_name`. Nearly all runs
+    have one column; they pass with a null step, so that no sequence is built for them.
     """
-    counted = {position: F.expr(f"{position} + _step")}
+    counted = {position: F.expr(f"{position} + coalesce(_step, 0)")}
     if "column_name" in runs.columns:
         parts, first = name_parts("column_name"), name_number("column_name")
         stem = f"struct({parts} AS parts, {first} AS first)"
         runs = runs.withColumn("_stem", F.expr(f"if(width > 1, {stem}, NULL)"))
         later = "array_join(_stem.parts, string(_stem.first + _step))"
-        counted["column_name"] = F.expr(f"if(_step = 0, column_name, {later})")
+        counted["column_name"] = F.expr(f"if(_step > 0, {later}, column_name)")
+    shares = f"if(width > 1, sequence(0, width - 1, {_COLUMNS_PER_SHARE}), NULL)"
     last = f"least(_share + {_COLUMNS_PER_SHARE}, width) - 1"
     return (
-        runs.selectExpr("*", f"explode(sequence(0, width - 1, {_COLUMNS_PER_SHARE})) AS _share")
-        .selectExpr("*", f"explode(sequence(_share, {last})) AS _step")
+        runs.where("width > 0")
+        .selectExpr("*", f"explode_outer({shares}) AS _share")
+        .selectExpr("*", f"explode_outer(sequence(_share, {last})) AS _step")
         .withColumns(counted)
         .drop("width", "_stem", "_share", "_step")
     )
