@@ -70,6 +70,33 @@ def test_folded_columns_unfold_to_the_names_and_cells_of_brute_force(spark):
     assert_rows(list_headers(pages), brute_force.table_headers(tables))
 
 
+def test_chained_and_nested_rowspans_agree_with_brute_force(spark):
+    rng = random.Random(6)
+
+    def cell():
+        span = f"rowspan={rng.choice([2, 3, 11, 40])} colspan={rng.choice('0112')}"
+        return f"<td {span if rng.random() < 0.06 else ''}>{rng.randrange(100)}"
+
+    def row():
+        return "<tr>" + "".join(cell() for _ in range(rng.randrange(4)))
+
+    pages = pages_of(spark, ["<table>" + "".join(row() for _ in range(70)) for _ in range(60)])
+    tables = SimpleNamespace(team_pages=pages.collect())
+    assert_rows(list_cells(pages), brute_force.table_cells(tables))
+    assert_rows(describe_tables(pages), brute_force.table_catalog(tables))
+
+
+def test_very_long_tables_with_rowspans_come_out_whole(spark):
+    n_rows, head = 100_000, "<table><tr><th>Date<th>Comp"
+    one_tall_cell = f"<tr><td rowspan={n_rows}>a<td>0" + "".join(
+        f"<tr><td>{n}" for n in range(1, n_rows)
+    )
+    pairs = "".join(f"<tr><td rowspan=2>a<td>{n}<tr><td>{n + 1}" for n in range(0, n_rows, 2))
+    located = locate(parse_pages(pages_of(spark, [head + one_tall_cell, head + pairs])), MATCHES)
+    expected = [["a", str(n)] for n in range(n_rows)]
+    assert [(row.status, row.rows == expected) for row in located.collect()] == [("ok", True)] * 2
+
+
 def test_short_names_of_folded_columns_stay_distinct(spark):
     markup = [f"<table><tr><th colspan=30>Pos<th>{n}<tr><th>a<tr><td colspan=60>x" for n in "b5"]
     markup.append(markup[1].replace(">5", ">50"))

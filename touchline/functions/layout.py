@@ -15,63 +15,96 @@ _MAX_EFFORT = 2**27
 # So many columns after each edge keep a slot each, which leaves ordinary tables unfolded.
 _UNFOLDED = 8
 _PLACED = "array<struct<start bigint, stop bigint, text string, below int>>"
+_NO_CELLS = f"cast(array() AS {_PLACED})"
 
 
-def _for_each_cover(lines: str, result: str, result_type: str) -> str:
-    """Walk down `lines` and list `result`, an expression of each line's `cover`.
+def _stretches(lines: str) -> str:
+    """Cut `lines` wherever no rowspan crosses, and give the `top` and `bottom` of each stretch.
 
-    That is the cells which show in the line, with their columns; null if it has no span and none
-    reaches it. Those from above come first and win where two overlap. Without a rowspan in the
-    table, no line depends on another and each is a walk of its own.
+    Every line reaches down to some line, at least to itself. Of these reaches in ascending order,
+    the nth is n exactly if none of the first n lines reaches further.
     """
-    none = f"cast(array() AS {_PLACED})"
+    reaches = f"transform({lines}, (line, at) -> at + coalesce(array_max(line.cells.below), 0))"
+    return let_sql(
+        """transform(bottoms, (bottom, n) ->
+            named_struct('top', coalesce(get(bottoms, n - 1) + 1, 0), 'bottom', bottom))""",
+        bottoms=f"filter(sort_array({reaches}), (reach, at) -> reach = at)",
+    )
+
+
+def _step(line: str, result: str) -> str:
+    """Place the cells of `line` around those that `walk` has from `above`, and add its `result`."""
     first_free = """aggregate(blocked, coalesce(try_element_at(own, -1).stop, 0L),
         (free, tall) -> if(tall.start <= free, greatest(free, tall.stop), free))"""
     single = "named_struct('text', text, 'width', 1L, 'below', 0)"
+    placed = let_sql(
+        """named_struct(
+            'start', start, 'stop', start + cell.width, 'text', cell.text, 'below', cell.below)""",
+        start=first_free,
+    )
     own = f"""aggregate(
-        coalesce(line.cells, transform(line.texts, text -> {single})),
-        {none},
-        (own, cell) -> concat(own, transform(array({first_free}), start -> named_struct(
-            'start', start, 'stop', start + cell.width, 'text', cell.text, 'below', cell.below
-        ))))"""
-    cover = let_sql(f"concat(walk.above, {own})", blocked="sort_array(walk.above)")
-    reaching_on = f"""transform(
-        filter(coalesce(cover, {none}), cell -> cell.below > 0), cell -> named_struct(
-            'start', cell.start, 'stop', cell.stop, 'text', cell.text, 'below', cell.below - 1))"""
-    step = let_sql(
+        coalesce({line}.cells, transform({line}.texts, text -> {single})),
+        {_NO_CELLS},
+        (own, cell) -> concat(own, array({placed})))"""
+    reaching_on = """transform(filter(cover, cell -> cell.below > 0), cell -> named_struct(
+        'start', cell.start, 'stop', cell.stop, 'text', cell.text, 'below', cell.below - 1))"""
+    return let_sql(
         f"named_struct('above', {reaching_on}, 'results', concat(walk.results, array({result})))",
-        cover=f"if(line.cells IS NULL AND size(walk.above) = 0, NULL, {cover})",
+        blocked="sort_array(walk.above)",
+        cover=f"concat(walk.above, {own})",
     )
-    has_rowspan = f"exists({lines}.cells, cells -> array_max(cells.below) > 0)"
-    return f"""flatten(transform(
-        if({has_rowspan}, array({lines}), transform({lines}, line -> array(line))),
-        stretch -> aggregate(
-            stretch,
-            named_struct('above', {none}, 'results', cast(array() AS array<{result_type}>)),
-            (walk, line) -> {step}).results))"""
+
+
+def _for_each_cover(lines: str, stretches: str, result: str, result_type: str) -> str:
+    """List for every line `result`, an expression of its `cover`, or null if it has none.
+
+    The cover is the cells which show in the line, with their columns; a line has none if it has no
+    span and none reaches it. Cells from above come first and win where two overlap. Each of the
+    `stretches` is a walk of its own. A list is copied to extend it, so a walk goes in legs of about
+    the root of its length, and only a finished leg joins the long list.
+    """
+    no_results = f"cast(array() AS array<{result_type}>)"
+    leg = "(int(sqrt(stretch.bottom - stretch.top)) + 1)"
+    walk = f"""aggregate(
+        sequence(stretch.top, stretch.bottom, {leg}),
+        named_struct('above', {_NO_CELLS}, 'results', {no_results}),
+        (done, top) -> aggregate(
+            sequence(top, least(top + {leg} - 1, stretch.bottom)),
+            named_struct('above', done.above, 'results', {no_results}),
+            (walk, at) -> {_step(f"{lines}[at]", result)},
+            walk -> named_struct('above', walk.above, 'results', concat(done.results, walk.results))
+        )).results"""
+    is_plain = f"{lines}[stretch.top].cells IS NULL"
+    return f"flatten(transform({stretches}, stretch -> if({is_plain}, array(NULL), {walk})))"
+
+
+def _most_texts(lines: str) -> str:
+    return f"coalesce(array_max(transform({lines}, line -> size(line.texts))), 0)"
 
 
 def table_width(lines: str) -> str:
     """The number of columns of the widest line, found without keeping any cell."""
-    width = "coalesce(array_max(cover.stop), size(line.texts))"
-    return f"coalesce(array_max({_for_each_cover(lines, width, 'bigint')}), 0)"
+    widths = _for_each_cover(lines, _stretches(lines), "array_max(cover.stop)", "bigint")
+    return f"greatest(array_max({widths}), {_most_texts(lines)})"
 
 
-def _walking_effort(lines: str) -> str:
-    """An upper estimate of the steps of `_for_each_cover`, which copies a list to extend it."""
+def _walking_effort(lines: str, stretches: str) -> str:
+    """An upper estimate of the steps of `_for_each_cover`."""
+    tallest = f"array_max(transform({stretches}, stretch -> stretch.bottom - stretch.top))"
+    per_cell = f"32 + widest / 16 + sqrt(coalesce({tallest}, 0)) / 4"
     return let_sql(
-        f"""(size(spanning) + n_copies * widest) * (32 + widest / 16)
-            + sign(n_copies) * pow(size({lines}), 2) / 16""",
+        f"(size(spanning) + n_copies * widest) * ({per_cell})",
         spanning=f"flatten(filter({lines}.cells, cells -> cells IS NOT NULL))",
         n_copies="aggregate(spanning.below, 0D, (total, below) -> total + below)",
-        widest=f"coalesce(array_max(transform({lines}, line -> size(line.texts))), 0) + 1",
+        widest=f"{_most_texts(lines)} + 1",
     )
 
 
 def line_covers(lines: str) -> str:
     """The cover of every line; null if working them out would hold up other pages."""
-    walkable = f"{lines} IS NOT NULL AND {_walking_effort(lines)} <= {_MAX_EFFORT}"
-    return f"if({walkable}, {_for_each_cover(lines, 'cover', _PLACED)}, NULL)"
+    walkable = f"{_walking_effort(lines, 'stretches')} <= {_MAX_EFFORT}"
+    covers = _for_each_cover(lines, "stretches", "cover", _PLACED)
+    return let_sql(f"if({walkable}, {covers}, NULL)", stretches=_stretches(lines))
 
 
 def table_shape(lines: str, covers: str) -> str:
