@@ -1,10 +1,12 @@
 """Tables that were cut out of their pages earlier but never cleaned, typed or stacked."""
 
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.errors import MiscountError
 from touchline.functions.headers import flat_names
 from touchline.functions.parsing import decimal_number, drop_thousands_commas
 from touchline.functions.text import strip_white_space
@@ -23,6 +25,7 @@ from touchline.operators.joins import lookup
 from touchline.operators.numbering import row_offsets
 from touchline.plans.datasets import TEAM_TAGS
 from touchline.scratch import materialize, scratch_folder
+from touchline.session import side_by_side
 from touchline.sources.folders import replacing_writer
 from touchline.sources.publication import Publication
 from touchline.sources.stacked_csv import write_stacked
@@ -86,7 +89,8 @@ def export_stacked(raw: DataFrame, output: str) -> DataFrame:
 
     Grids are shuffled once, into the order of the CSV. They are also stored beside it, for
     `read_stacked`. Returns every cell of the stacked datasets by `row_index` and `col_order`, null
-    where a row's own grid lacks the column.
+    where a row's own grid lacks the column. Nothing is published unless each dataset's files hold
+    as many rows as its grids.
     """
     spark = raw.sparkSession
     grids = with_row_counts(_named(raw)).withColumn("names", tagged_names(TEAM_TAGS))
@@ -96,14 +100,30 @@ def export_stacked(raw: DataFrame, output: str) -> DataFrame:
         staged = publication.stage("grids")
         replacing_writer(grids, staged).partitionBy("shelf").parquet(staged)
         grids = _read_grids(spark, staged)
-        columns = ColumnDictionary(grids, "grid_id")
-        for dataset in columns.datasets:
-            rows = _stacked_rows(columns.align(_of_dataset(grids, dataset)).orderBy("grid_id"))
-            write_stacked(rows, columns, dataset, publication.stage(_dataset_folder(dataset)))
-    rows = _stacked_rows(columns.align(_numbered(_read_grids(spark, f"{output}/grids"))))
+        columns, offsets, sizes = side_by_side(
+            spark,
+            partial(ColumnDictionary, grids, "grid_id"),
+            partial(_offsets, grids),
+            grids.groupBy("dataset").sum("n_rows").collect,
+        )
+        aligned = columns.align(grids)
+
+        def write(dataset: str, n_promised: int) -> None:
+            rows = _stacked_rows(_of_dataset(aligned, dataset).orderBy("grid_id"))
+            path = publication.stage(_dataset_folder(dataset))
+            if (n_rows := write_stacked(rows, columns, dataset, path)) != n_promised:
+                raise MiscountError(f"wrote {n_rows} rows of {dataset}, but it has {n_promised}")
+
+        names, *_ = side_by_side(
+            spark,
+            partial(materialize, columns.columns(), "columns"),
+            *(partial(write, *size) for size in sizes),
+        )
+    numbered = _read_grids(spark, f"{output}/grids").join(offsets, "grid_id", "left")
+    rows = _stacked_rows(columns.align(numbered))
     cells = stacked_cells(rows.select("dataset", "row_index", "cells", "layout"))
     cells = each_column(cells, "col_order")
-    named = lookup(cells, materialize(columns.columns(), "columns"), ["dataset", "col_order"])
+    named = lookup(cells, names, ["dataset", "col_order"])
     place = ("dataset", "row_index", "int(col_order) AS col_order")
     return named.selectExpr(*place, "column_name", "cell")
 
@@ -112,10 +132,9 @@ def _read_grids(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_STORED_GRID).parquet(path).where("n_rows > 0")
 
 
-def _numbered(grids: DataFrame) -> DataFrame:
+def _offsets(grids: DataFrame) -> DataFrame:
     """The offsets are stored, so that Spark knows their size and need not shuffle grids to see."""
-    offsets = materialize(row_offsets(grids, "grid_id", ["dataset"]), "row-offsets")
-    return grids.join(offsets, "grid_id", "left")
+    return materialize(row_offsets(grids, "grid_id", ["dataset"]), "row-offsets")
 
 
 def _of_dataset(grids: DataFrame, dataset: str) -> DataFrame:
@@ -128,8 +147,9 @@ def _stacked_rows(grids: DataFrame) -> DataFrame:
 
 def read_stacked(spark: SparkSession, output: str, dataset: str) -> DataFrame:
     """Give `row_index`, `names` and `cells` of a dataset that `export_stacked` wrote."""
-    grids = _numbered(_of_dataset(_read_grids(spark, f"{output}/grids"), dataset))
-    return _stacked_rows(grids).select("row_index", "names", "cells")
+    grids = _of_dataset(_read_grids(spark, f"{output}/grids"), dataset)
+    numbered = grids.join(_offsets(grids), "grid_id", "left")
+    return _stacked_rows(numbered).select("row_index", "names", "cells")
 
 
 def clean_grids(spark: SparkSession, data_dir: str) -> DataFrame:
