@@ -31,11 +31,15 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
+def needs_quotes(text: Column) -> Column:
+    """Whether `text` has a comma, a quote or a line break."""
+    return reduce(or_, map(text.contains, ',"\n\r'))
+
+
 def csv_field(cell: Column) -> Column:
-    """Write null as nothing, and quote only text with a comma, a quote or a line break."""
+    """Write null as nothing, and quote only text that `needs_quotes`."""
     quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-    special = reduce(or_, map(cell.contains, ',"\n\r'))
-    return F.when(cell.isNull(), "").when(special, quoted).otherwise(cell)
+    return F.when(cell.isNull(), "").when(needs_quotes(cell), quoted).otherwise(cell)
 
 
 def csv_record(cells: Column) -> Column:

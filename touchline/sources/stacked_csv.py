@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.csv_text import csv_field
+from touchline.functions.csv_text import csv_field, needs_quotes
 from touchline.operators.column_dictionary import ColumnDictionary
 from touchline.sources import csv_parts
 from touchline.sources.folders import arrow_uri, make_folder, make_marker
@@ -40,10 +40,16 @@ def output_name(n_rows: Column) -> Column:
 
 
 def _pieces(rows: DataFrame) -> DataFrame:
-    """Give each record as one text or, if it is very wide, as texts with numbers of repeats."""
-    fields = F.transform("layout", lambda step: csv_field(F.get("cells", step["slot"])))
+    """Give each record as one text or, if it is very wide, as texts with numbers of repeats.
+
+    Most records need no quotes and have no runs, which is found out once for all their cells.
+    """
+    quoted = F.transform("layout.slot", lambda slot: csv_field(F.get("cells", slot)))
+    bare = F.expr("transform(layout.slot, slot -> coalesce(get(cells, slot), ''))")
+    fields = F.when(needs_quotes(F.array_join("cells", "")), quoted).otherwise(bare)
     run = "if(step.width = 1, field, array_join(array_repeat(field, int(step.width)), ','))"
-    record = rf"array_join(zip_with(fields, layout, (field, step) -> {run}), ',') || '\n'"
+    runs = f"if(n_cols = size(layout), fields, zip_with(fields, layout, (field, step) -> {run}))"
+    record = rf"array_join({runs}, ',') || '\n'"
     is_last = "step.col_order + step.width = n_cols"
     in_runs = rf"""flatten(zip_with(fields, layout, (field, step) -> array(
         named_struct('text', field || ',', 'times', step.width - 1, 'ends_record', false),
