@@ -15,7 +15,7 @@ from tests.support import assert_rows, plan_of, rows_of
 from touchline.errors import InputError
 from touchline.llm.corpus import read_corpus
 from touchline.llm.fill_in_middle import FillInMiddle
-from touchline.llm.ngrams import repeated_word_counts
+from touchline.llm.ngrams import hashed_ngrams, repeated_word_counts
 from touchline.llm.periodic_runs import find_runs
 from touchline.llm.quality import (
     QualityRules,
@@ -41,7 +41,9 @@ def repeat_words(words, width=8):
 
 def buckets_of(text):
     token = rb"[0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff\x20\x09-\x0D]+"
-    hashes = [xxh3_64_intdigest(found) for found in re.findall(token, (text or "").encode())]
+    found = re.findall(token, (text or "").encode())
+    marked = [b" " if one == before else one for before, one in zip([None, *found], found)]
+    hashes = list(map(xxh3_64_intdigest, marked))
     singles = [value * 0x9E3779B97F4A7C15 % 2**64 for value in hashes]
     pairs = [(one + other) * 0x9E3779B97F4A7C15 % 2**64 for one, other in zip(singles, hashes[1:])]
     return [value >> 46 for value in singles + pairs]
@@ -74,6 +76,25 @@ def test_repeated_windows_are_exact_and_end_with_their_text(texts, width):
     assert found.tolist() == [repeat_words(words, width) for words in texts]
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.text("aaé. \n", max_size=12), max_size=4))
+def test_ngrams_and_ditto_marks_end_with_their_text(texts):
+    grams = hashed_ngrams([text.encode() for text in texts], 2, 2**18)
+    found = [pair for owners, buckets in grams for pair in zip(owners.tolist(), buckets.tolist())]
+    assert sorted(found) == sorted((n, b) for n, text in enumerate(texts) for b in buckets_of(text))
+
+
+def test_stuttering_is_rejected_but_one_doubled_word_is_not(spark):
+    rng = random.Random(5)
+    good = [prose(rng, 60, 300) for _ in range(200)]
+    # Deliberately corrupted texts, made up for this test.
+    stuttered = [[word for word in prose(rng, 20, 300) for _ in range(5)] for _ in range(5)]
+    texts = [*good, good[0][:1] + good[0], *stuttered]
+    docs = table(spark, FLAGGED, [(n, " ".join(words), n < 100) for n, words in enumerate(texts)])
+    rejected = verdicts(docs).where("NOT kept").select("doc_id", "base_failed")
+    assert_rows(rejected, [(n, False) for n in range(201, 206)])
+
+
 def test_figures_scores_and_verdicts_of_odd_long_and_repeated_rows(spark):
     rng = random.Random(3)
     good = [" ".join(prose(rng, 60, 300)) for _ in range(60)]
@@ -124,7 +145,7 @@ def test_held_out_labels_are_met(spark, medium):
     held_out = judge_quality(docs, model).join(labels.where("doc_id % 2 = 1"), "doc_id")
     shares = held_out.where("NOT base_failed").selectExpr("quality", "double(kept) AS kept")
     kept = dict(shares.groupBy("quality").avg("kept").collect())
-    assert kept[1] > 0.99 and kept[0] < 0.15
+    assert kept[1] > 0.99 and kept[0] < 0.03
 
 
 def test_all_stored_documents_are_scored_where_they_lie(spark, small):

@@ -17,6 +17,8 @@ _BYTE_KIND = bytes(
 )
 # 2**64 over the golden ratio, the factor of Fibonacci hashing.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+# No token holds white space, so this is the hash of none of them.
+_DITTO = np.uint64(xxh3_64_intdigest(b" "))
 
 
 def _owners(words: Words) -> np.ndarray:
@@ -40,11 +42,16 @@ def split_tokens(texts: Sequence[bytes]) -> Words:
 def hashed_ngrams(
     texts: Sequence[bytes], order: int, n_buckets: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 1 to `order` tokens, give every n-gram's text number and bucket."""
+    """For each length from 1 to `order` tokens, give every n-gram's text number and bucket.
+
+    A token that equals the one before it in its text counts as a ditto mark. Stuttering would
+    otherwise be spread over a pair for each word, every one too rare to be evidence.
+    """
     tokens = split_tokens(texts)
     terms = tokens.terms.to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxh3_64_intdigest, terms), np.uint64)[tokens.codes]
     owners, grams = _owners(tokens), np.zeros_like(hashes)
+    hashes[1:][(np.diff(tokens.codes) == 0) & (np.diff(owners) == 0)] = _DITTO
     for shift in range(order):
         count = max(0, len(hashes) - shift)
         grams = (grams[:count] + hashes[shift:]) * _GOLDEN

@@ -58,10 +58,11 @@ def fit_likelihood_ratio(
 ) -> LikelihoodRatio:
     """Count the n-grams of every `text`, and apart from that those of the rows that are `trusted`.
 
-    Tokens are runs of letters and digits and runs of punctuation. Each bucket starts with
-    `smoothing` raw occurrences and their share of trusted ones, so one with little evidence has
-    little say. Every row counts in full, repeats too; a null text has no n-grams and a null flag is
-    not trusted. Without any trusted n-gram, as for an empty table, all ratios are 1.
+    Tokens are runs of letters and digits and runs of punctuation; all that repeat the token before
+    them count as one and the same. Each bucket starts with `smoothing` raw occurrences and their
+    share of trusted ones, so one with little evidence has little say. Every row counts in full,
+    repeats too; a null text has no n-grams and a null flag is not trusted. Without any trusted
+    n-gram, as for an empty table, all ratios are 1.
     """
     if not (0 < n_buckets <= _MOST_BUCKETS and order > 0 and smoothing > 0):
         raise InputError(f"order and smoothing must be positive, n_buckets 1 to {_MOST_BUCKETS}")
