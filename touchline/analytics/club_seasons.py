@@ -13,6 +13,7 @@ from touchline.plans.current import STUDY_END, current_injuries, known_length, p
 from touchline.plans.leagues import parse_league_pages, standings
 from touchline.scratch import materialize, scratch_folder
 from touchline.sources.csv_folder import write_csv
+from touchline.sources.publication import Publication
 from touchline.sources.tables import read_table
 
 _CLUB_SEASON = ["season", "team_id"]
@@ -41,7 +42,7 @@ def export_club_seasons(
     injuries = current_injuries(reports, "season", "returned_on")
     injuries = injuries.join(links.select("report_id", "team_id"), "report_id")
     injuries = materialize(injuries, "club-injuries")
-    write_csv(lookup(injuries, clubs, _CLUB_SEASON, "left_anti"), f"{output}/unmatched_injuries")
+    unmatched = lookup(injuries, clubs, _CLUB_SEASON, "left_anti")
 
     load = played_matches(match_logs, "season").groupBy(_CLUB_SEASON).count()
     burden = injuries.groupBy(_CLUB_SEASON).agg(
@@ -59,7 +60,9 @@ def export_club_seasons(
         "days_lost",
     )
     study = materialize(study.fillna(0, ["n_matches", "n_injuries", "days_lost"]), "club-seasons")
-    write_csv(study, f"{output}/club_seasons")
+    with Publication(study.sparkSession, output) as publication:
+        write_csv(unmatched, publication.stage("unmatched_injuries"))
+        write_csv(study, publication.stage("club_seasons"))
     return study
 
 

@@ -19,6 +19,7 @@ from touchline.plans.current import (
 )
 from touchline.scratch import materialize, scratch_folder
 from touchline.sources.csv_folder import write_csv
+from touchline.sources.publication import Publication
 from touchline.sources.tables import read_table
 
 _SQUAD = ["season", "folded_club"]
@@ -86,11 +87,13 @@ def export_study_table(
         ),
         "injury-totals",
     )
-    write_csv(totals.where("row_id IS NULL").select("unmatched.*"), f"{output}/unmatched_injuries")
+    unmatched = totals.where("row_id IS NULL").select("unmatched.*")
     study = totals.where("row_id IS NOT NULL").select(
         "profile.*", "n_injuries", "days_lost", "first_injured_on"
     )
-    write_csv(study, f"{output}/player_injuries")
+    with Publication(study.sparkSession, output) as publication:
+        write_csv(unmatched, publication.stage("unmatched_injuries"))
+        write_csv(study, publication.stage("player_injuries"))
     return study
 
 

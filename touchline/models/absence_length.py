@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.text import group_label, or_unknown
-from touchline.models.training import report_quality
+from touchline.models.training import publish_model
 from touchline.operators.joins import lookup
 from touchline.plans.current import current_injuries, known_length
 from touchline.scratch import materialize, scratch_folder
-from touchline.sources.tables import read_table, write_table
+from touchline.sources.tables import read_table
 
 FIRST_HELD_OUT_DAY = date(2023, 7, 1)
 
@@ -75,7 +75,7 @@ def train_length_model(
     injuries = current_injuries(reports, "injury", "age", "returned_on")
     injuries = materialize(injuries.withColumn("actual_days", known_length()), "injuries")
     training = injuries.where(F.col("returned_on") < first_held_out).dropna(subset=["actual_days"])
-    model = write_table(fit_lengths(training), f"{output}/model")
+    model = materialize(fit_lengths(training), "length-model")
     scored = predict_lengths(model, injuries.where(F.col("injured_on") >= first_held_out))
     errors = scored.withColumn("typical", training.select(F.median("actual_days")).scalar())
     figures = errors.selectExpr(
@@ -83,7 +83,7 @@ def train_length_model(
         "avg(abs(actual_days - predicted_days)) AS mean_absolute_error",
         "avg(abs(actual_days - typical)) AS baseline_error",
     )
-    report_quality(figures, output)
+    publish_model(model, figures, output)
     return scored.select("report_id", "actual_days", "predicted_days")
 
 

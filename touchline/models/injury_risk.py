@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import leading_number
-from touchline.models.training import feature_array, fit_classifier, report_quality, with_chances
+from touchline.models.training import feature_array, fit_classifier, publish_model, with_chances
 from touchline.operators.joins import lookup
 from touchline.plans.current import PLAYER_KEY, current_players
 from touchline.scratch import materialize, scratch_folder
@@ -89,9 +89,8 @@ def train_risk_model(
     held_out = F.col("season") >= first_held_out
     training = examples.where(~held_out).withColumn("label", F.col("injured").cast("int"))
     model = fit_classifier(training, len(_FEATURES), n_classes=2)
-    model.write().overwrite().save(f"{output}/model")
     scored = score_risk(model, examples.where(held_out))
-    report_quality(risk_quality(scored), output)
+    publish_model(model, risk_quality(scored), output)
     return scored
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.parsing import leading_number
-from touchline.models.training import feature_array, fit_classifier, report_quality, with_chances
+from touchline.models.training import feature_array, fit_classifier, publish_model, with_chances
 from touchline.operators.joins import lookup
 from touchline.plans.current import MATCH_KEY, played_matches
 from touchline.scratch import materialize, scratch_folder
@@ -97,9 +97,8 @@ def train_outcome_model(
     held_out = F.col("match_date") >= first_held_out
     training = examples.where(~held_out).withColumn("label", F.expr(_LABEL))
     model = fit_classifier(training, len(_FEATURES), n_classes=3)
-    model.write().overwrite().save(f"{output}/model")
     scored = score_outcomes(model, examples.where(held_out))
-    report_quality(outcome_quality(scored, training), output)
+    publish_model(model, outcome_quality(scored, training), output)
     return scored
 
 

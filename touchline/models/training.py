@@ -1,4 +1,4 @@
-"""What the predictive models share: fitting a classifier and reporting its quality."""
+"""What the predictive models share: fitting a classifier and publishing it with its quality."""
 
 import logging
 from collections.abc import Sequence
@@ -8,6 +8,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from touchline.sources.folders import make_marker
+from touchline.sources.publication import Publication
 from touchline.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -40,8 +42,21 @@ def with_chances(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
     return scored.select(*rows.drop("features").columns, chances)
 
 
-def report_quality(figures: DataFrame, output: str) -> Row:
-    """Save a model's one row of held-out figures as `quality` under `output`, and log it."""
-    quality = write_table(figures, f"{output}/quality").first()
+def publish_model(
+    model: LogisticRegressionModel | DataFrame, figures: DataFrame, output: str
+) -> Row:
+    """Save a `model` and its one row of held-out figures as `quality` under `output`, and log them.
+
+    Both are replaced together, so the figures are always those of the model beside them.
+    """
+    spark = figures.sparkSession
+    with Publication(spark, output) as publication:
+        path = publication.stage("model")
+        if isinstance(model, DataFrame):
+            write_table(model, path)
+        else:
+            model.save(path)
+            make_marker(spark, f"{path}/_SUCCESS")
+        quality = write_table(figures, publication.stage("quality")).first()
     log.info("Quality of the model in %s: %s", output, quality.asDict())
     return quality

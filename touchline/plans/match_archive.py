@@ -15,6 +15,7 @@ from touchline.plans.team_runs import run_inputs
 from touchline.scratch import materialize, scratch_folder
 from touchline.sources.csv_files import RECORD_KEY, read_files
 from touchline.sources.csv_folder import write_csv
+from touchline.sources.publication import Publication
 from touchline.sources.tables import read_table, write_table
 
 _WEAKEST_FIRST = ["grid", "file", "history"]
@@ -52,8 +53,6 @@ def export_archive(
     older = _from_origin(loaded, "file", *RECORD_KEY).unionByName(
         _from_origin(stacked, "grid", "row_index"), allowMissingColumns=True
     )
-    write_table(unkeyed_rows(older), f"{output}/quarantine")
-
     merged = _from_origin(MatchHistory(spark, history).table.read(), "history")
     rows = keyed_rows(older.unionByName(merged, allowMissingColumns=True)).withColumn(
         "strength", F.array_position(F.lit(_WEAKEST_FIRST), F.col("origin"))
@@ -71,7 +70,9 @@ def export_archive(
         "n_rows",
     )
     archive = materialize(archive, "match-archive")
-    write_csv(archive, f"{output}/matches")
+    with Publication(spark, output) as publication:
+        write_table(unkeyed_rows(older), publication.stage("quarantine"))
+        write_csv(archive, publication.stage("matches"))
     return archive
 
 

@@ -11,7 +11,7 @@ from touchline.plans.datasets import MATCHES, match_rows
 from touchline.plans.team_runs import ROW_ORDER, collect_tables, run_inputs
 from touchline.scratch import materialize, scratch_folder
 from touchline.sources.csv_folder import read_csv, write_csv
-from touchline.sources.folders import replacing_writer
+from touchline.sources.publication import Publication
 from touchline.sources.tables import read_spread, read_table, write_table
 from touchline.sources.versioned import VersionedTable
 
@@ -60,13 +60,14 @@ def compact_matches(match_logs: DataFrame) -> DataFrame:
 
 
 def export_compacted(match_logs: DataFrame, output: str) -> DataFrame:
-    """Write the compacted `matches`, one folder per season, and a `quarantine` of the rest."""
-    write_table(unkeyed_rows(match_logs), f"{output}/quarantine")
+    """Publish the compacted `matches`, one folder per season, and a `quarantine` of the rest."""
+    spark = match_logs.sparkSession
     # Spark files a blank season under the same folder as a missing one.
     compacted = compact_matches(match_logs).withColumn("blank_season", F.col("season") == "")
-    path = f"{output}/matches"
-    replacing_writer(compacted, path).partitionBy("season").parquet(path)
-    published = match_logs.sparkSession.read.schema(compacted.schema).parquet(path)
+    with Publication(spark, output) as publication:
+        write_table(unkeyed_rows(match_logs), publication.stage("quarantine"))
+        write_table(compacted, publication.stage("matches"), ["season"])
+    published = spark.read.schema(compacted.schema).parquet(f"{output}/matches")
     restored = published.withColumn("season", F.expr("if(blank_season, '', season)"))
     return restored.select(compacted.columns).drop("blank_season")
 

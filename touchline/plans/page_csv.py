@@ -16,7 +16,8 @@ from touchline.plans.datasets import MATCHES, PLAYERS
 from touchline.plans.page_store import latest_pages
 from touchline.plans.team_runs import log_visible_tables
 from touchline.scratch import materialize, scratch_folder
-from touchline.sources.folders import change_extension, replacing_writer
+from touchline.sources.folders import change_extension, folder_writer
+from touchline.sources.publication import replacing
 from touchline.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -75,8 +76,9 @@ def export_one_page(page: DataFrame, output: str, describe: bool = False) -> dic
         text, path = texts.where(F.col("dataset") == dataset), f"{output}/{dataset}"
         # The text writer adds the last line feed itself.
         lines = text.selectExpr("left(csv_text, length(csv_text) - 1) AS lines")
-        replacing_writer(lines.coalesce(1), path).text(path)
-        change_extension(page.sparkSession, path, ".txt", ".csv")
+        with replacing(page.sparkSession, path) as folder:
+            folder_writer(lines.coalesce(1)).text(folder)
+            change_extension(page.sparkSession, folder, ".txt", ".csv")
         log.info("Wrote %d rows to %s", n_rows, path)
     return {outcome.dataset: outcome.status for outcome in outcomes}
 

@@ -26,7 +26,7 @@ from touchline.operators.numbering import row_offsets
 from touchline.plans.datasets import TEAM_TAGS
 from touchline.scratch import materialize, scratch_folder
 from touchline.session import side_by_side
-from touchline.sources.folders import replacing_writer
+from touchline.sources.folders import folder_writer
 from touchline.sources.publication import Publication
 from touchline.sources.stacked_csv import write_stacked
 from touchline.sources.tables import read_spread, read_table, write_table
@@ -98,7 +98,7 @@ def export_stacked(raw: DataFrame, output: str) -> DataFrame:
     grids = grids.withColumn("shelf", F.crc32("dataset"))
     with Publication(spark, output) as publication:
         staged = publication.stage("grids")
-        replacing_writer(grids, staged).partitionBy("shelf").parquet(staged)
+        folder_writer(grids).partitionBy("shelf").parquet(staged)
         grids = _read_grids(spark, staged)
         columns, offsets, sizes = side_by_side(
             spark,

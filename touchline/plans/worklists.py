@@ -24,6 +24,7 @@ from touchline.sources.csv_files import (
     read_files,
     split_files,
 )
+from touchline.sources.publication import Publication
 from touchline.sources.tables import read_table, write_table
 from touchline.sources.versioned import VersionedTable
 from touchline.sources.worklist import TEAM_COLUMNS, TEAM_FIELDS, WORKLIST_COLUMNS, write_worklist
@@ -162,11 +163,13 @@ def load_worklist_files(files: DataFrame, output: str) -> DataFrame:
     needed = F.lit(list(TEAM_COLUMNS))
     absent = F.coalesce(F.array_except(needed, "names"), needed)
     rejected = split_files(files).select("file_id", F.explode(absent).alias("missing_column"))
-    write_table(rejected, f"{output}/rejected_files")
     records = good_records(all_records(files)).withColumn("accepted", F.size(absent) == 0)
     lines = materialize(pick_columns(records, TEAM_FIELDS), "worklist-lines").where("accepted")
     lines = number_rows(lines, RECORD_KEY, "team_seq").select("team_seq", "file_id", *TEAM_COLUMNS)
-    return write_table(flag_problems(lines), f"{output}/worklist")
+    with Publication(files.sparkSession, output) as publication:
+        write_table(rejected, publication.stage("rejected_files"))
+        schema = write_table(flag_problems(lines), publication.stage("worklist")).schema
+    return files.sparkSession.read.schema(schema).parquet(f"{output}/worklist")
 
 
 def failed_team_worklist(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.text import null_if_missing
-from touchline.sources.folders import replacing_writer
+from touchline.sources.folders import folder_writer
+from touchline.sources.publication import replacing
 from touchline.sources.tables import require_columns
 
 # A file with quoted line breaks cannot be split, so its size decides the size of a reading task.
@@ -14,11 +15,12 @@ _DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite `path` with UTF-8 CSV that other tools read: minimal quoting, null as nothing.
+    """Replace `path` by UTF-8 CSV that other tools read: minimal quoting, null as nothing.
 
-    Spark's defaults would trim values and escape quotes with a backslash.
+    Spark's defaults would trim values and escape quotes with a backslash. A write that fails leaves
+    the earlier output as it was.
     """
-    replacing_writer(df, path).options(
+    writer = folder_writer(df).options(
         header=True,
         encoding="UTF-8",
         lineSep="\n",
@@ -28,7 +30,9 @@ def write_csv(df: DataFrame, path: str) -> None:
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=_MAX_RECORDS_PER_FILE,
         **_DOUBLED_QUOTES,
-    ).csv(path)
+    )
+    with replacing(df.sparkSession, path) as folder:
+        writer.csv(folder)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:

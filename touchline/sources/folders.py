@@ -37,13 +37,18 @@ def holds_output(spark: SparkSession, path: str) -> bool:
     return in_use
 
 
-def replacing_writer(df: DataFrame, path: str) -> DataFrameWriter:
-    """Return a writer that replaces an earlier output at `path`, and refuse any other content.
+def parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
+    """Give the folder that `path` lies in, spelt in full, and its name there."""
+    filesystem, target = _resolve(spark, path)
+    target = filesystem.makeQualified(target)
+    if target.isRoot():
+        raise InputError(f"{path} is the root of its file system; name a folder in it")
+    return target.getParent().toString(), target.getName()
+
 
-    Spark's overwrite mode empties whatever it is pointed at, a mistyped home folder included.
-    """
-    holds_output(df.sparkSession, path)
-    return df.write.mode("overwrite").option(*MARK_SUCCESS)
+def folder_writer(df: DataFrame) -> DataFrameWriter:
+    """Return a writer for a folder that is new or empty. It deletes nothing, and marks its end."""
+    return df.write.mode("append").option(*MARK_SUCCESS)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -2,6 +2,8 @@
 
 import logging
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -12,12 +14,14 @@ from touchline.sources.folders import (
     make_folder,
     make_marker,
     move,
+    parent_and_name,
     subfolders,
 )
 
 log = logging.getLogger(__name__)
 
 _JOURNAL = "_publications"
+_ALONE = "only-"
 
 
 class Publication:
@@ -31,21 +35,21 @@ class Publication:
     which may be expired after a run that succeeded. An output folder takes one run at a time.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
-        self.spark, self.output = spark, output.rstrip("/")
+    def __init__(self, spark: SparkSession, output: str, journal: str = _JOURNAL):
+        self.spark, self.output, self._journal = spark, output.rstrip("/"), journal
         label = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
-        earlier = finished_parts(spark, f"{self.output}/{_JOURNAL}")
+        earlier = finished_parts(spark, f"{self.output}/{journal}")
         number = int(earlier[-1].split("-")[0]) + 1 if earlier else 0
-        self._folder = f"{self.output}/{_JOURNAL}/{number:010d}-{label}"
+        self._folder = f"{self.output}/{journal}/{number:010d}-{label}"
 
     def __enter__(self) -> "Publication":
-        finish_publication(self.spark, self.output)
+        _finish(self.spark, self.output, self._journal)
         return self
 
     def __exit__(self, error_type: type | None, *_: object) -> None:
         if error_type is None:
             make_marker(self.spark, f"{self._folder}/_SUCCESS")
-            finish_publication(self.spark, self.output)
+            _finish(self.spark, self.output, self._journal)
 
     def stage(self, name: str) -> str:
         """Return where to write the new `name`, unless that would replace what is no output."""
@@ -58,10 +62,34 @@ class Publication:
             make_folder(self.spark, self.stage(name))
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give the folder in which to write the single output `path`, and refuse what is no output.
+
+    A first output is written in place. A later one is a `Publication`, so the earlier one survives
+    a failure and may be an input of its successor. Each output has a journal of its own, which lets
+    jobs replace different ones in one folder at the same time.
+    """
+    parent, name = parent_and_name(spark, path)
+    journal = f"{_JOURNAL}/{_ALONE}{name}"
+    _finish(spark, parent.rstrip("/"), journal)
+    if holds_output(spark, path):
+        with Publication(spark, parent, journal) as publication:
+            yield publication.stage(name)
+    else:
+        yield path
+
+
 def finish_publication(spark: SparkSession, output: str) -> None:
-    """Put in place whatever the last decided publication under `output` has not moved yet."""
-    for decided in finished_parts(spark, f"{output}/{_JOURNAL}")[-1:]:
-        folder = f"{output}/{_JOURNAL}/{decided}"
+    """Put in place whatever the last decided publications under `output` have not moved yet."""
+    _finish(spark, output, _JOURNAL)
+    for alone in subfolders(spark, f"{output}/{_JOURNAL}", f"{_ALONE}*"):
+        _finish(spark, output, f"{_JOURNAL}/{alone}")
+
+
+def _finish(spark: SparkSession, output: str, journal: str) -> None:
+    for decided in finished_parts(spark, f"{output}/{journal}")[-1:]:
+        folder = f"{output}/{journal}/{decided}"
         for name in subfolders(spark, f"{folder}/new", "*"):
             move(spark, f"{output}/{name}", f"{folder}/replaced/{name}-{uuid.uuid4().hex}")
             move(spark, f"{folder}/new/{name}", f"{output}/{name}")

@@ -1,12 +1,13 @@
 """The input tables, each stored as `<name>.parquet` in one data folder."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.errors import InputError
 from touchline.operators.partitions import spread, spread_pages
-from touchline.sources.folders import replacing_writer
+from touchline.sources.folders import folder_writer
+from touchline.sources.publication import replacing
 
 # So many pages are a few megabytes on disk.
 ROWS_PER_GROUP = 2000
@@ -66,9 +67,12 @@ def findable_by(column: str, rows_per_group: int = ROWS_PER_GROUP) -> dict[str,
     }
 
 
-def write_table(df: DataFrame, path: str, **options: object) -> DataFrame:
-    """Overwrite the Parquet table at `path` and return what it now holds."""
-    replacing_writer(df, path).options(**options).parquet(path)
+def write_table(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object
+) -> DataFrame:
+    """Replace the Parquet table at `path`, whole or not at all, and return what it now holds."""
+    with replacing(df.sparkSession, path) as folder:
+        folder_writer(df).options(**options).parquet(folder, partitionBy=list(partition_by))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
