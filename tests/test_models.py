@@ -19,6 +19,7 @@ from touchline.catalog import REPORTS
 from touchline.errors import ConvergenceError
 from touchline.models import absence_length, injury_risk, match_outcome, player_roles
 from touchline.models.strengths import fit_strengths
+from touchline.scratch import materialize_with
 from touchline.sources.tables import read_table
 
 SPLIT = date(2023, 7, 1)
@@ -41,6 +42,8 @@ def saved_quality(spark, folder):
     ],
 )
 def test_every_row_gets_a_sound_score(spark, tables, name, sound):
+    # Exports observe their writes, and models must work in the same session afterwards.
+    materialize_with(spark.range(1), "observed", "count(*)")
     assert REPORTS[name](spark, tables.folder).where(f"({sound}) IS NOT TRUE").isEmpty()
 
 

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from touchline.scratch import scratch_folder
 from touchline.sources.folders import make_marker
 from touchline.sources.publication import Publication
 from touchline.sources.tables import write_table
@@ -32,7 +33,12 @@ def fit_classifier(examples: DataFrame, n_features: int, n_classes: int) -> Logi
     )
     rows = examples.select("features", "label").unionByName(smoothing)
     regression = LogisticRegression(featuresCol="vector", regParam=1e-3, maxIter=50, tol=1e-4)
-    return regression.fit(rows.select(array_to_vector(F.col("features")).alias("vector"), "label"))
+    model = regression.fit(rows.select(array_to_vector(F.col("features")).alias("vector"), "label"))
+    # A fresh model holds the session in its training summary, and a session that has ever observed
+    # a write cannot be sent to tasks. A loaded model has no summary.
+    path = scratch_folder(examples.sparkSession, "classifier")
+    model.save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def with_chances(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
