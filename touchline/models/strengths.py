@@ -1,11 +1,16 @@
 """Attack and defence strengths that allow for the strength of a club's opponents."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.errors import ConvergenceError
 from touchline.operators.joins import lookup
+from touchline.operators.partitions import partitions_for
 from touchline.plans.current import scored_matches
 from touchline.scratch import materialize
 from touchline.sources.tables import read_table
@@ -18,6 +23,14 @@ _SWEEPS_REMEMBERED = 5
 _LARGEST_LOG = 30
 
 
+class _Schedule(NamedTuple):
+    """What all sweeps read: `clubs` partitioned by their number, `meetings` by the opponent's."""
+
+    clubs: DataFrame
+    meetings: DataFrame
+    n_partitions: int
+
+
 def fit_strengths(
     match_logs: DataFrame, tolerance: float = 8e-4, max_sweeps: int = 300
 ) -> DataFrame:
@@ -27,19 +40,19 @@ def fit_strengths(
     same defences, and defence likewise for goals conceded, so a low defence is a good one. Each
     depends on the other, and the two are solved together to within the relative `tolerance`.
     """
-    pairings = _pairings(match_logs)
-    defences = _solve_defences(pairings, tolerance, max_sweeps)
-    attacks = _strength_against(pairings, defences, "goals_for")
-    return attacks.selectExpr(*_TEAM, "n_matches", "strength AS attack").join(
-        defences.withColumnRenamed("strength", "defence"), _TEAM
-    )
+    with _schedule(_pairings(match_logs)) as schedule:
+        defences = _solve_defences(schedule, tolerance, max_sweeps)
+        attacks = _strength_against(schedule, defences, "goals_for")
+        both = attacks.join(defences.withColumnRenamed("strength", "defence").hint("merge"), "club")
+        fitted = both.selectExpr(*_TEAM, "n_matches", "strength AS attack", "defence")
+        return materialize(fitted, "fitted-strengths")
 
 
 def _pairings(match_logs: DataFrame) -> DataFrame:
-    """Total the goals per club and opponent; `par` is what the season's mean would have given."""
+    """Total the matches and goals per club and opponent."""
     pairings = (
         scored_matches(match_logs, *_TEAM, "opponent")
-        .dropna(subset=["team", "opponent"])
+        .dropna(subset=[*_TEAM, "opponent"])
         .groupBy(*_TEAM, "opponent")
         .agg(
             F.expr("count(*) AS n_matches"),
@@ -47,28 +60,67 @@ def _pairings(match_logs: DataFrame) -> DataFrame:
             F.expr("sum(goals_against) AS goals_against"),
         )
     )
-    pairings = materialize(pairings, "pairings")
+    return materialize(pairings, "pairings")
+
+
+def _clubs(pairings: DataFrame) -> DataFrame:
+    """Give each club of each season a number as `club`, its totals and the season's mean goals."""
+    sums = [F.sum(name).alias(name) for name in ("n_matches", "goals_for", "goals_against")]
     means = pairings.groupBy("season").agg(F.expr("sum(goals_for) / sum(n_matches) AS mean_goals"))
-    with_par = lookup(pairings, means, ["season"]).selectExpr("*", "n_matches * mean_goals AS par")
-    return materialize(with_par, "pairings")
+    clubs = lookup(pairings.groupBy(_TEAM).agg(*sums), means, ["season"])
+    return materialize(clubs.withColumn("club", F.monotonically_increasing_id()), "clubs")
 
 
-def _strength_against(pairings: DataFrame, others: DataFrame, goals: str) -> DataFrame:
-    """Relate each club's `goals` to those `expected` from the `strength` of its opponents."""
-    opponents = others.selectExpr("season", "team AS opponent", "strength")
-    expected = f"sum(par * coalesce(strength, 1)) + {PRIOR_GOALS}"
-    return (
-        lookup(pairings, opponents, ["season", "opponent"])
-        .groupBy(_TEAM)
-        .agg(
-            F.expr("sum(n_matches) AS n_matches"),
-            F.expr(f"{expected} AS expected"),
-            F.expr(f"(sum({goals}) + {PRIOR_GOALS}) / ({expected}) AS strength"),
-        )
+@contextmanager
+def _schedule(pairings: DataFrame) -> Iterator[_Schedule]:
+    """Replace names by numbers and keep the result in place, so that no sweep has to move it.
+
+    Opponents that are no club of that season have no strength to find, and so no meetings.
+    """
+    clubs, n_partitions = _clubs(pairings), partitions_for(pairings)
+    numbers = clubs.select(*_TEAM, "club").hint("merge")
+    meetings = (
+        pairings.join(numbers, _TEAM)
+        .selectExpr("season", "opponent AS team", "club", "n_matches")
+        .join(numbers.withColumnRenamed("club", "opponent"), _TEAM)
+        .select("opponent", "club", "n_matches")
+    )
+    kept = [
+        table.repartition(n_partitions, key).sortWithinPartitions(key).persist()
+        for table, key in ((clubs, "club"), (meetings, "opponent"))
+    ]
+    try:
+        yield _Schedule(*kept, n_partitions)
+    finally:
+        for table in kept:
+            table.unpersist()
+
+
+def _strength_against(schedule: _Schedule, others: DataFrame, goals: str) -> DataFrame:
+    """Relate each club's `goals` to those `expected` from the `strength` of its opponents.
+
+    Every match counts 1, and those against rated opponents add the `excess` of their strength.
+    """
+    clubs, meetings, n_partitions = schedule
+    opponents = others.repartition(n_partitions, "club").selectExpr("club AS opponent", "strength")
+    faced = (
+        meetings.join(opponents.hint("merge"), "opponent")
+        .selectExpr("club", "n_matches * (strength - 1) AS excess")
+        .repartition(n_partitions, "club")
+        .groupBy("club")
+        .agg(F.expr("sum(excess) AS excess"))
+    )
+    expected = f"mean_goals * (n_matches + coalesce(excess, 0)) + {PRIOR_GOALS}"
+    return clubs.join(faced.hint("merge"), "club", "left").selectExpr(
+        "club",
+        *_TEAM,
+        "n_matches",
+        f"{expected} AS expected",
+        f"({goals} + {PRIOR_GOALS}) / ({expected}) AS strength",
     )
 
 
-def _solve_defences(pairings: DataFrame, tolerance: float, max_sweeps: int) -> DataFrame:
+def _solve_defences(schedule: _Schedule, tolerance: float, max_sweeps: int) -> DataFrame:
     """Sweep from defences to attacks and back until the defences stand still.
 
     In logarithms a sweep is a contraction, which bounds the remaining error by the last step times
@@ -76,16 +128,16 @@ def _solve_defences(pairings: DataFrame, tolerance: float, max_sweeps: int) -> D
     few results whose steps cancel best (Anderson, 1965). Only the steps' inner products leave the
     executors.
     """
-    state = pairings.select(_TEAM).distinct()
+    state = schedule.clubs.select("club")
     guess, remembered, last_step = "0D", [], np.inf
     for sweep in range(max_sweeps):
         bounded = f"least(greatest({guess}, -{_LARGEST_LOG}), {_LARGEST_LOG})"
         state = state.drop("expected").withColumn("guess", F.expr(bounded))
-        defences = state.selectExpr(*_TEAM, "exp(guess) AS strength")
-        attacks = _strength_against(pairings, defences, "goals_for")
-        swept = _strength_against(pairings, attacks, "goals_against").join(state, _TEAM)
-        swept = swept.selectExpr(
-            *_TEAM,
+        defences = state.selectExpr("club", "exp(guess) AS strength")
+        attacks = _strength_against(schedule, defences, "goals_for")
+        swept = _strength_against(schedule, attacks, "goals_against")
+        swept = swept.join(state.hint("merge"), "club").selectExpr(
+            "club",
             "expected",
             *(f"{column}_{earlier}" for earlier in remembered for column in ("result", "step")),
             f"ln(strength) AS result_{sweep}",
@@ -98,7 +150,7 @@ def _solve_defences(pairings: DataFrame, tolerance: float, max_sweeps: int) -> D
             f"max(abs(step_{sweep}))", "max(expected)", f"array({products})"
         ).first()
         if step is None or step * expected / PRIOR_GOALS <= tolerance:
-            return state.selectExpr(*_TEAM, f"exp(result_{sweep}) AS strength")
+            return state.selectExpr("club", f"exp(result_{sweep}) AS strength")
         if step > 2 * last_step:
             guess, remembered = f"result_{sweep}", [sweep]
         else:
