@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.text import UNKNOWN, group_label, or_unknown, tidy_label
 from touchline.operators.intervals import interval_changes, merge_intervals, running_total
+from touchline.operators.partitions import partitions_for
 from touchline.operators.subtotals import ALL
 from touchline.plans.current import STUDY_END, current_injuries, known_length
 from touchline.sources.tables import read_table
@@ -72,7 +73,12 @@ def _days_covered(injuries: DataFrame, study_end: date) -> DataFrame:
 def spells(reports: DataFrame, study_end: date = STUDY_END) -> DataFrame:
     """Merge each player's overlapping, nested and touching injuries into spells out."""
     covered = _days_covered(current_injuries(reports, "returned_on"), study_end)
-    merged = merge_intervals(covered, ["club", "player"], F.expr("count(*) AS n_injuries"))
+    merged = merge_intervals(
+        covered,
+        ["club", "player"],
+        F.expr("count(*) AS n_injuries"),
+        n_partitions=partitions_for(reports),
+    )
     return merged.selectExpr(
         "club",
         "player",
@@ -113,7 +119,11 @@ def players_out_per_day(
     injuries = current_injuries(reports, "league", "returned_on").withColumns(
         {"league": group_label("league"), "injured_on": first_counted}
     )
-    absences = merge_intervals(_days_covered(injuries, study_end), ["league", "club", "player"])
+    absences = merge_intervals(
+        _days_covered(injuries, study_end),
+        ["league", "club", "player"],
+        n_partitions=partitions_for(reports),
+    )
     per_club = (
         interval_changes(absences, ["league", "club"])
         .groupBy("league", "club", "day")

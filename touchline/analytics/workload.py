@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from touchline.analytics.matches import rest_days
 from touchline.operators.intervals import interval_changes, merge_intervals, running_total
 from touchline.operators.joins import lookup
+from touchline.operators.partitions import partitions_for
 from touchline.plans.current import (
     STUDY_END,
     current_injuries,
@@ -36,7 +37,9 @@ def results_with_players_out(
         "bigint(unix_date(injured_on)) + 1 AS start",
         f"coalesce(unix_date(returned_on), {2**32}) AS end",
     )
-    absences = merge_intervals(missed.where("start < end"), ["club", "player"])
+    absences = merge_intervals(
+        missed.where("start < end"), ["club", "player"], n_partitions=partitions_for(reports)
+    )
     matches = played_matches(match_logs, "season", "team").select(
         F.col("team").alias("club"),
         F.unix_date("match_date").alias("day"),

@@ -11,13 +11,22 @@ from pyspark.sql import functions as F
 
 
 def merge_intervals(
-    intervals: DataFrame, keys: Sequence[str], *totals: Column, reach: Column | None = None
+    intervals: DataFrame,
+    keys: Sequence[str],
+    *totals: Column,
+    reach: Column | None = None,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Merge each group's intervals from `start` to `end` wherever they overlap or touch.
 
     `reach` says up to when the next interval may start and still join, by default `end`.
     `totals` are aggregates over the intervals that were merged.
+
+    A task holds its intervals in a sort and several hash tables at once, at many times the shuffled
+    size by which Spark would cut the tasks. For large inputs, give `n_partitions` by their rows.
     """
+    if n_partitions is not None:
+        intervals = intervals.repartition(n_partitions, *keys)
     in_order = Window.partitionBy(*keys).orderBy("start", "end")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     reached = F.max(F.col("end") if reach is None else reach).over(earlier)
