@@ -1,6 +1,6 @@
 """Elo ratings of all clubs, across leagues and cups."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.plans.current import played_matches
@@ -47,14 +47,20 @@ def _pairings_by_month(match_logs: DataFrame) -> DataFrame:
 
 
 def _play_month(ratings: DataFrame, pairings: DataFrame) -> DataFrame:
-    """Give the ratings of all clubs so far after one month's pairings."""
+    """Give the ratings of all clubs so far after one month's pairings.
+
+    The ratings are joined by a shuffle even where they are small enough to broadcast, since they
+    would pass through the driver again for every month.
+    """
     lead = f"coalesce(own, {START_RATING}) - coalesce(other, {START_RATING})"
     change = f"{K_FACTOR} * (score - n_matches / (1 + power(10, -({lead}) / 400)))"
+    opponents = ratings.selectExpr("team AS opponent", "rating AS other").hint("merge")
     return (
-        pairings.join(ratings.selectExpr("team", "rating AS own"), "team", "left")
-        .join(ratings.selectExpr("team AS opponent", "rating AS other"), "opponent", "left")
-        .selectExpr("team", "month_start", "n_matches", f"{change} AS change")
+        pairings.join(opponents, "opponent", "left")
+        .drop("opponent")
         .unionByName(ratings.select("team", "rating"), allowMissingColumns=True)
+        .withColumn("own", F.max("rating").over(Window.partitionBy("team")))
+        .withColumn("change", F.expr(change))
         .groupBy("team")
         .agg(
             F.expr("max(month_start) AS month_start"),
