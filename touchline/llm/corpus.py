@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.scratch import materialize
+from touchline.session import use_small_batches
 
 # Two million rows of three or four numbers are a hash table of about 200 MB.
 _BROADCAST_ROWS = 2_000_000
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,16 +18,6 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Send rows to Python 8 MB at a time from now on, unless the session has chosen a size.
-
-    With Spark's default, texts come in batches so large that their copies on both sides take
-    hundreds of megabytes per core, outside the heap.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8000000")
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """Turn a few rows of configuration into a DataFrame that needs no Python worker."""
     structs = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
