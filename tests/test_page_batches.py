@@ -22,6 +22,7 @@ MOST_BYTES = 8_000_000 + len(PADDING)
 PAGE_REPORTS = [
     "top_scorer_split",
     "league_team_ids",
+    "standings_validation",
 ]
 
 
