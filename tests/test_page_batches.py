@@ -23,6 +23,7 @@ PAGE_REPORTS = [
     "top_scorer_split",
     "league_team_ids",
     "standings_validation",
+    "manifest_merge",
 ]
 
 
