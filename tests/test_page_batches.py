@@ -24,6 +24,7 @@ PAGE_REPORTS = [
     "league_team_ids",
     "standings_validation",
     "manifest_merge",
+    "standings_all_columns",
 ]
 
 
