@@ -25,6 +25,7 @@ PAGE_REPORTS = [
     "standings_validation",
     "manifest_merge",
     "standings_all_columns",
+    "standings_reconciliation",
 ]
 
 
