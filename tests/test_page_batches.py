@@ -23,6 +23,7 @@ PAGE_REPORTS = [
     "top_scorer_split",
     "club_season_dataset",
     "league_team_ids",
+    "resume_match_run",
     "standings_validation",
     "manifest_merge",
     "standings_all_columns",
