@@ -24,6 +24,7 @@ PAGE_REPORTS = [
     "club_season_dataset",
     "league_team_ids",
     "resume_match_run",
+    "match_archive_export",
     "standings_validation",
     "manifest_merge",
     "standings_all_columns",
