@@ -26,6 +26,7 @@ PAGE_REPORTS = [
     "resume_match_run",
     "match_archive_export",
     "league_to_datasets_run",
+    "header_keyword_audit",
     "standings_validation",
     "manifest_merge",
     "standings_all_columns",
