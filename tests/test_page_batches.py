@@ -27,6 +27,7 @@ PAGE_REPORTS = [
     "match_archive_export",
     "league_to_datasets_run",
     "header_keyword_audit",
+    "stream_match_ingest",
     "standings_validation",
     "manifest_merge",
     "standings_all_columns",
