@@ -28,6 +28,7 @@ PAGE_REPORTS = [
     "league_to_datasets_run",
     "header_keyword_audit",
     "stream_match_ingest",
+    "match_page_changes",
     "standings_validation",
     "manifest_merge",
     "standings_all_columns",
