@@ -27,6 +27,7 @@ PAGE_REPORTS = [
     "match_archive_export",
     "league_to_datasets_run",
     "header_keyword_audit",
+    "all_players",
     "stream_match_ingest",
     "match_page_changes",
     "standings_validation",
